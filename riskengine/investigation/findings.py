@@ -139,3 +139,11 @@ def against_labels(labelled_findings: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def confidence_histogram(findings: DataFrame) -> DataFrame:
+    """Findings per regulatory flag and tenth of confidence; the top tenth includes certainty."""
+    tenth = F.least(F.floor(F.col("ai_confidence") * 10), F.lit(9))
+    return findings.groupBy("regulatory_flag", (tenth / 10).alias("confidence_from")).agg(
+        F.count("*").alias("finding_count"), F.sum("amount").alias("total_amount")
+    )

@@ -100,3 +100,8 @@ def findings_daily_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 def findings_vs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assessor's precision and recall at each risk level and confidence."""
     return findings.against_labels(_labelled_findings(spark, data_dir))
+
+
+def findings_confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the assessor is of each regulatory flag, in tenths of confidence."""
+    return findings.confidence_histogram(_labelled_findings(spark, data_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from riskengine.bronze.ingest import land_feed
 from riskengine.parallel import run_together
-from riskengine.plans.audit import FAILED, OK, SKIPPED, WARN, AuditLog, Step
+from riskengine.plans.audit import FAILED, OK, SKIPPED, STEPS_TABLE, WARN, AuditLog, Step
 from riskengine.plans.observability import audit_report
 from riskengine.plans.publish import newest_silver, publish
 from riskengine.plans.refresh import ACCOUNTS, SILVER_SOURCES, STOCKS, TRANSFERS, refresh_gold
@@ -63,7 +63,8 @@ class _DailyRun:
             return bool(new_dates), self._landed(feed).count()
 
         is_new, rows = zip(*self._for_each(DELIVERED_FEEDS, land))
-        return OK if any(is_new) else SKIPPED, sum(rows)
+        is_repeat = self.lake.exists(STEPS_TABLE) and not any(is_new)
+        return SKIPPED if is_repeat else OK, sum(rows)
 
     def silver(self) -> Outcome:
         """Rebuild if a landing is not in the marker, which is advanced only after success."""

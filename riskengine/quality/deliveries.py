@@ -26,7 +26,7 @@ GATES = {
 }
 
 
-def _delivery_date() -> Column:
+def delivery_date() -> Column:
     return utc_date("ingestion_timestamp").alias("delivery_date")
 
 
@@ -42,7 +42,7 @@ def gate_report(feeds: Mapping[str, DataFrame], fail_fast: bool = False) -> Data
     def gated(rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
         counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
         return (
-            rows.groupBy(_delivery_date())
+            rows.groupBy(delivery_date())
             .agg(F.count("*").alias("checked_rows"), *counts)
             .unpivot(["delivery_date", "checked_rows"], list(faults), "check_name", "failing_rows")
             .select("delivery_date", "check_name", "checked_rows", "failing_rows")
@@ -57,6 +57,16 @@ def gate_report(feeds: Mapping[str, DataFrame], fail_fast: bool = False) -> Data
     return report
 
 
+def rejection_reasons(rejected: Mapping[str, DataFrame]) -> DataFrame:
+    """For rows with a `reason` and a `delivery_date`: how often, and since when, each one occurs."""
+    reasons = _stacked({name: rows.select("reason", "delivery_date") for name, rows in rejected.items()})
+    return reasons.groupBy("table_name", "reason").agg(
+        F.count("*").alias("rejected_rows"),
+        F.min("delivery_date").alias("first_seen"),
+        F.max("delivery_date").alias("last_seen"),
+    )
+
+
 def doubled_deliveries(raw: DataFrame) -> DataFrame:
     """Per delivery date, how often transfers repeat within it or were sent before.
 
@@ -66,7 +76,7 @@ def doubled_deliveries(raw: DataFrame) -> DataFrame:
     first_seen = F.min("delivery_date").over(Window.partitionBy(*key))
     rows, copies_per_key = F.col("row_count"), F.col("row_count") / F.col("distinct_keys")
     return (
-        raw.groupBy(*key, _delivery_date())
+        raw.groupBy(*key, delivery_date())
         .count()
         .withColumn("is_resent", F.col("delivery_date") > first_seen)
         .groupBy("delivery_date")

@@ -3,9 +3,13 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskengine.bronze.layouts import LAYOUTS
+from riskengine.bronze.records import parse_lines
 from riskengine.gold import queue
 from riskengine.quality import deliveries, monitors, scans
+from riskengine.silver import stocks, transactions
 from riskengine.silver.load import stamped
 from riskengine.silver.tables import Silver
 from riskengine.sources.feeds import DELIVERED_FEEDS, Feeds, time_span
@@ -63,6 +67,20 @@ def landing_gate_report(spark: SparkSession, data_dir: str, fail_fast: bool = Fa
     return deliveries.gate_report(_feeds(spark, data_dir, *DELIVERED_FEEDS), fail_fast)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why landing and silver set rows aside, to take up with the owner of each feed."""
+    feeds = Feeds(spark, data_dir)
+    rejected = {
+        feed: cleaning.rejected(feeds[feed]).select("reason", deliveries.delivery_date())
+        for feed, cleaning in (("raw_transactions", transactions), ("raw_stock_prices", stocks))
+    }
+    lines = feeds["source_file_lines"].withColumnRenamed("delivered_on", "delivery_date")
+    for layout in LAYOUTS:
+        parsed = parse_lines(lines.where(F.col("dataset") == layout.dataset), layout)
+        rejected[f"{layout.dataset}_lines"] = parsed.dropna(subset="reason")
+    return deliveries.rejection_reasons(rejected)
+
+
 def doubled_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot deliveries that landed twice, and count repeated and resent transfers."""
     return deliveries.doubled_deliveries(Feeds(spark, data_dir)["raw_transactions"])

@@ -35,6 +35,12 @@ def typology_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.typology_breakdown(activity.fraud_rate_by_type(transfers))
 
 
+def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers, mean amount and laundering rate for each hour of the day."""
+    transfers = Silver(spark, data_dir).transactions
+    return overview.hourly_trend(activity.hourly_pattern_analysis(transfers))
+
+
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hours of the day in which most laundering happens."""
     transfers = Silver(spark, data_dir).transactions
@@ -79,3 +85,13 @@ def recent_market_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_type_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mobile-money activity, fraud and discrepancies for each transaction type and hour."""
     return wallets.activity_by(Silver(spark, data_dir).balances, "txn_type", "hour_of_simulation")
+
+
+def balance_fraud_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mobile-money types in which fraud and balance discrepancies concentrate."""
+    return wallets.activity_by(Silver(spark, data_dir).balances, "txn_type")
+
+
+def balance_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mobile-money volume, fraud and discrepancies for each day since the feed began."""
+    return wallets.activity_by(Silver(spark, data_dir).balances, "day_of_simulation")

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskengine import policy
 from riskengine.functions.clock import is_off_hours
 from riskengine.functions.labels import UNKNOWN, amount_label, legal_form_name, mapped
-from riskengine.functions.numbers import count_ones, percent, round_half_up, sum_or_zero
+from riskengine.functions.numbers import count_ones, percent, rate_pct, round_half_up, sum_or_zero
 from riskengine.gold.activity import CORRIDOR
 from riskengine.operators.ranking import ascending, top_per_key, top_ranked
 
@@ -74,14 +74,22 @@ def typology_breakdown(fraud_rates: DataFrame) -> DataFrame:
     )
 
 
-def _hour_label() -> Column:
-    return F.when(is_off_hours(F.col("hour_of_day")), "OFF-HOURS").otherwise("business hours")
+def hourly_trend(hourly_patterns: DataFrame) -> DataFrame:
+    """The course of a day: `hourly_pattern_analysis` added up over the payment formats."""
+    transfers, laundering = F.sum("transaction_count"), F.sum("fraud_count")
+    label = F.when(is_off_hours(F.col("hour_of_day")), "OFF-HOURS").otherwise("business hours")
+    return hourly_patterns.groupBy("hour_of_day").agg(
+        transfers.alias("transaction_count"),
+        (F.sum(F.col("avg_amount") * F.col("transaction_count")) / transfers).alias("avg_amount"),
+        laundering.alias("laundering_count"),
+        rate_pct(laundering, transfers).alias("laundering_rate_pct"),
+        label.alias("hour_label"),
+    )
 
 
 def peak_hours(hourly_patterns: DataFrame, count: int = 5) -> DataFrame:
-    hours = hourly_patterns.groupBy("hour_of_day").agg(F.sum("fraud_count").alias("laundering_count"))
-    order = [F.desc("laundering_count"), F.asc("hour_of_day")]
-    return top_ranked(hours, order, count, "hour_rank").withColumn("hour_label", _hour_label())
+    hours = hourly_trend(hourly_patterns).select("hour_of_day", "laundering_count", "hour_label")
+    return top_ranked(hours, [F.desc("laundering_count"), F.asc("hour_of_day")], count, "hour_rank")
 
 
 def hottest_corridors(

@@ -96,9 +96,10 @@ def _with_watch_marks(transfers: DataFrame, watched: WatchLists) -> DataFrame:
 
     Lists too long to broadcast meet only those few wires, so the bulk is not shuffled again.
     """
-    banks = watched.banks.selectExpr("bank_id AS from_bank", "true AS watched_bank").distinct()
-    accounts = watched.accounts.selectExpr("account_number AS account", "true AS watched_account")
-    accounts = accounts.distinct()
+    banks = watched.banks.selectExpr("bank_id AS from_bank").distinct()
+    banks = banks.withColumn("watched_bank", F.lit(True))
+    accounts = watched.accounts.selectExpr("account_number AS account").distinct()
+    accounts = accounts.withColumn("watched_account", F.lit(True))
     if fits_broadcast(banks) and fits_broadcast(accounts):
         marked = transfers.join(F.broadcast(banks), "from_bank", "left")
         return marked.join(F.broadcast(accounts), "account", "left")

@@ -1,10 +1,11 @@
 """One home folder and one catalog namespace: the place where a deployment keeps its results."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from riskengine.sources.paths import SharedPath
 from riskengine.sources.scratch import scratch_folder
@@ -72,13 +73,23 @@ class Lakehouse:
         else:
             self.replace(table, rows)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions in which the rows fall, and leave all others untouched."""
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: str, covering: Collection = ()
+    ) -> None:
+        """Replace the partitions in which the rows fall, and leave all others untouched.
+
+        Partitions in `covering` are replaced even if no row falls in them.
+        """
         if not self.exists(table):
             self.replace(table, rows, partition_by)
             return
+        written = Observation()
+        if covering:
+            rows = rows.observe(written, F.collect_set(partition_by).alias("partitions"))
         writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location(table).uri, mode="overwrite", compression="snappy")
+        if covering:
+            self.empty_partitions(table, partition_by, {*covering} - {*written.get["partitions"]})
         self.spark.catalog.recoverPartitions(self.full_name(table))
 
     def empty_partitions(self, table: str, partition_by: str, values: Iterable) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskengine.sources.lakehouse import Lakehouse
@@ -73,7 +73,8 @@ class PartitionedTable:
 
         Partitions in `covering` are replaced even if no row falls in them.
         """
-        self._write(rows.hint("rebalance", self.partition_by), covering)
+        clustered = rows.hint("rebalance", self.partition_by)
+        self.lake.replace_partitions(self.name, clustered, self.partition_by, covering)
 
     def swap(self, rows: DataFrame, covering: Collection = ()) -> None:
         """Like `overwrite`, for rows that were computed from this table."""
@@ -96,15 +97,5 @@ class PartitionedTable:
         return self.lake.home / "changes" / self.name
 
     def _apply(self, change: SharedPath, staged: DataFrame, covering: Collection = ()) -> None:
-        self._write(staged, covering)
+        self.lake.replace_partitions(self.name, staged, self.partition_by, covering)
         (change / _APPLIED).write_text("")
-
-    def _write(self, rows: DataFrame, covering: Collection) -> None:
-        if not covering:
-            self.lake.replace_partitions(self.name, rows, self.partition_by)
-            return
-        written = Observation()
-        rows = rows.observe(written, F.collect_set(self.partition_by).alias("partitions"))
-        self.lake.replace_partitions(self.name, rows, self.partition_by)
-        emptied = set(covering) - set(written.get["partitions"])
-        self.lake.empty_partitions(self.name, self.partition_by, emptied)

@@ -32,7 +32,7 @@ class VersionedTable:
         """Store the rows as the next version, valid from `as_of`, and return its number."""
         number = (self._latest(F.lit(True)) or 0) + 1
         numbered = rows.withColumn("version_no", F.lit(number))
-        self.lake.replace_partitions(self.name, numbered, "version_no")
+        self.lake.replace_partitions(self.name, numbered, "version_no", covering=[number])
         entry = (number, as_of, datetime.now(UTC), "create" if number == 1 else "replace")
         self.lake.append(self._history_table, small_frame(self.lake.spark, [entry], HISTORY_SCHEMA))
         return number

@@ -1,72 +1,131 @@
-"""Layering: money that is passed on from account to account, changing currency at every step."""
+"""Layering: money that is passed on from account to account, changing currency at every step.
 
-from itertools import count
+Each transfer carries the best `chain` known to end with it, as a struct whose natural order puts
+the best first: the longest, then the one with the earliest and the smallest origin.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections import defaultdict, deque
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from riskengine.functions.clock import HOUR
 from riskengine.operators.joins import lookup
-from riskengine.operators.ranking import first_per_key
 from riskengine.silver.transactions import KEY
-from riskengine.sources.scratch import materialize, materialize_counted
+from riskengine.sources.scratch import materialize
 
 MAX_WAIT_HOURS = 72
 
-_HANDOVER = ["account", "payment_currency", "second"]
+_DEPARTURE = ["account", "payment_currency", "second"]
 
 
 def layering_chains(transfers: DataFrame, max_wait_hours: int = MAX_WAIT_HOURS) -> DataFrame:
     """Each transfer that continues a chain, with the length and origin of the longest such chain.
 
     A transfer continues another if it leaves the account that the other reached, in the currency
-    received, later but within the wait. Pass k keeps the transfers that end a chain of k, so the
-    work shrinks with every pass, and there are as many passes as the longest chain has steps.
+    received, later but within the wait. In every pass, each task follows all chains through its own
+    range of time, and a join then extends them by one step, also from range to range. So the passes
+    number no more than the ranges, and no more than the longest chain has steps.
     """
-    ends = materialize(
+    wait = max_wait_hours * HOUR
+    second = F.unix_seconds("ts")
+    switches = materialize(
         transfers.where("is_cross_currency AND account != account_1").select(
             *KEY, "account_1", "payment_currency", "receiving_currency",
-            F.unix_seconds("ts").alias("second"),
-            F.lit(1).alias("chain_length"),
-            F.struct("ts", "account").alias("origin"),
+            second.alias("second"),
+            _chain(F.lit(-1), second, F.col("account")).alias("chain"),
         )
     )
-    files = []
-    for length in count(2):
-        origins = _earliest_origins(ends, max_wait_hours * HOUR)
-        continued = lookup(ends.drop("origin"), origins, _HANDOVER, KEY, "inner")
-        ends, found = materialize_counted(continued.withColumn("chain_length", F.lit(length)))
-        if not found:
-            break
-        files += ends.inputFiles()
-    every_length = transfers.sparkSession.read.schema(ends.schema).parquet(*files)
-    return first_per_key(every_length, KEY, [F.desc("chain_length")]).selectExpr(
-        *KEY, "account_1", "chain_length", "origin.ts AS origin_ts", "origin.account AS origin_account"
+    followers, improved = _extended_by_one_step(switches, wait, "inner")
+    while improved:
+        in_time_order = followers.repartitionByRange("second", *KEY).sortWithinPartitions("second")
+        swept = materialize(in_time_order.mapInArrow(_sweeper(wait), followers.schema))
+        followers, improved = _extended_by_one_step(swept, wait, "left")
+    return followers.select(
+        *KEY,
+        "account_1",
+        (-F.col("chain.minus_length")).alias("chain_length"),
+        F.timestamp_seconds("chain.origin_second").alias("origin_ts"),
+        "chain.origin_account",
+    )
+
+
+def _chain(minus_length: Column, origin_second: Column, origin_account: Column) -> Column:
+    return F.struct(
+        minus_length.alias("minus_length"),
+        origin_second.alias("origin_second"),
+        origin_account.alias("origin_account"),
     )
 
 
-def _earliest_origins(ends: DataFrame, wait: int) -> DataFrame:
-    """For each account, currency and time of a departure, the least origin that has just arrived.
+def _extended_by_one_step(rows: DataFrame, wait: int, how: str) -> tuple[DataFrame, int]:
+    """Let each transfer take the best chain on offer to it; also count those that gained by it."""
+    gains = Observation()
+    offered = lookup(rows, _offers(rows, wait), _DEPARTURE, KEY, how)
+    offered = offered.observe(gains, F.count_if(F.col("offer") < F.col("chain")).alias("rows"))
+    extended = materialize(offered.withColumn("chain", F.least("chain", "offer")).drop("offer"))
+    return extended, gains.get["rows"]
+
+
+def _offers(rows: DataFrame, wait: int) -> DataFrame:
+    """For each account, currency and time of a departure, the best chain that it could continue.
 
     Arrivals and departures are never paired. Time is cut into blocks as long as the wait, so what
     is still waiting either came earlier in the block or expires later in it: two running minima.
-    Events are merged per instant first, which bounds a block however busy the account is.
+    Events are merged per minute first, which bounds a block however busy the account is.
     """
-    arrived = ("account_1 AS account", "receiving_currency AS payment_currency")
+    arrivals = rows.select(
+        F.col("account_1").alias("account"),
+        F.col("receiving_currency").alias("payment_currency"),
+        "second",
+        F.col("chain").withField("minus_length", F.col("chain.minus_length") - 1).alias("arriving"),
+    )
+    expiries = arrivals.withColumn("second", F.col("second") + wait)
     events = (
-        ends.selectExpr(*_HANDOVER, "true AS departs")
-        .unionByName(ends.selectExpr(*arrived, "second", "origin AS arriving"), True)
-        .unionByName(ends.selectExpr(*arrived, f"second + {wait} AS second", "origin AS expiring"), True)
+        rows.select(*_DEPARTURE, F.lit(True).alias("departs"))
+        .unionByName(arrivals, allowMissingColumns=True)
+        .unionByName(expiries.withColumnRenamed("arriving", "expiring"), allowMissingColumns=True)
     )
     block = Window.partitionBy("account", "payment_currency", "block")
     earlier = block.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
     now_or_later = block.orderBy(F.desc("second")).rowsBetween(Window.unboundedPreceding, 0)
-    origin = F.least(F.min("arriving").over(earlier), F.min("expiring").over(now_or_later))
+    best = F.least(F.min("arriving").over(earlier), F.min("expiring").over(now_or_later))
     return (
-        events.groupBy(*_HANDOVER)
+        events.groupBy(*_DEPARTURE)
         .agg(*(F.min(name).alias(name) for name in ("departs", "arriving", "expiring")))
         .withColumn("block", F.floor(F.col("second") / wait))
-        .withColumn("origin", origin)
-        .where("departs AND origin IS NOT NULL")
-        .select(*_HANDOVER, "origin")
+        .withColumn("offer", best)
+        .where("departs AND offer IS NOT NULL")
+        .select(*_DEPARTURE, "offer")
     )
+
+
+def _sweeper(wait: int):
+    """A self-contained function that passes chains along one range of time-ordered transfers."""
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Per account and currency: arrivals that no later one beats, oldest and best first.
+        waiting, under_way, now = defaultdict(deque), [], None
+        for batch in batches:
+            chains = []
+            needed = batch.select([*_DEPARTURE, "account_1", "receiving_currency", "chain"])
+            for sender, paid, second, receiver, received, known in zip(*needed.to_pydict().values()):
+                if second != now:
+                    for place, offer in under_way:
+                        while waiting[place] and waiting[place][-1][1] >= offer:
+                            waiting[place].pop()
+                        waiting[place].append((now + wait, offer))
+                    under_way, now = [], second
+                offers = waiting.get((sender, paid))
+                while offers and offers[0][0] < second:
+                    offers.popleft()
+                chain = tuple(known.values())
+                chain = min(chain, offers[0][1]) if offers else chain
+                under_way.append(((receiver, received), (chain[0] - 1, *chain[1:])))
+                chains.append(chain)
+            position = batch.schema.get_field_index("chain")
+            yield batch.set_column(position, "chain", pa.array(chains, batch["chain"].type))
+
+    return sweep

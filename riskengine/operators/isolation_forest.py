@@ -5,8 +5,9 @@ map over all rows. A forest has at most `trees * 2 * sample_size` nodes, whateve
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ NODE_SCHEMA = """
     segment string, tree_id int, node_id int, depth int,
     feature string, split_value double, sample_count int"""
 
+_BATCHES_SCORED_TOGETHER = 10
+
 
 @dataclass(frozen=True)
 class ForestSpec:
@@ -49,9 +52,10 @@ def grow_forests(
     candidates = (
         rows.select(SEGMENT, *features, uniform_draw(spec.seed, *key).alias("draw"))
         .where(F.col("draw") < by_segment(into_pool))
+        .withColumn("reach", by_segment(into_tree))
         .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(spec.trees - 1))))
         .withColumn("draw", uniform_draw(spec.seed, "draw", "tree_id"))
-        .where(F.col("draw") < by_segment(into_tree))
+        .where("draw < reach")
     )
     tasks = min(spec.trees, rows.sparkSession.sparkContext.defaultParallelism)
     grow = _tree_grower(list(features), spec.sample_size, spec.seed)
@@ -93,7 +97,7 @@ def expected_depth(points: np.ndarray) -> np.ndarray:
 
 
 def _as_full_trees(nodes: pd.DataFrame, features: Sequence[str]) -> tuple:
-    """One forest as arrays indexed by tree and node, with all paths made equally long.
+    """Each feature's split values, and the trees as arrays in which all paths are equally long.
 
     Below a leaf the split is infinite, so a row keeps going left. The bottom node that it reaches
     holds the leaf's share of the forest's mean path length, relative to the length expected.
@@ -108,7 +112,8 @@ def _as_full_trees(nodes: pd.DataFrame, features: Sequence[str]) -> tuple:
     walked = leaves["depth"] + expected_depth(leaves["sample_count"].to_numpy())
     bottom = leaves["node_id"] * 2 ** (height - leaves["depth"])
     lengths[leaves["tree_id"], bottom] = (walked / usual if usual else 1.0) / trees
-    return height, axes, splits, lengths
+    cuts = [np.unique(splits[axes == axis]) for axis in range(len(features))]
+    return cuts, height, axes, splits, lengths
 
 
 def isolation_score(spark: SparkSession, nodes: pd.DataFrame, features: Sequence[str]) -> Column:
@@ -123,19 +128,25 @@ def isolation_score(spark: SparkSession, nodes: pd.DataFrame, features: Sequence
         for axes, splits, lengths in zip(*arrays):
             node = np.ones(len(points), np.intp)
             for _ in range(height):
-                above = values.take(row_starts + axes.take(node)) > splits.take(node)
-                node += node
-                node += above
+                node = 2 * node + (values.take(row_starts + axes.take(node)) > splits.take(node))
             total += lengths.take(node)
         return total
 
+    def walk_distinct(points: np.ndarray, cuts: list[np.ndarray], *trees) -> np.ndarray:
+        # Rows that no split of the forest tells apart take the same paths, so one walks for all.
+        cell = np.zeros(len(points), np.intp)
+        for feature_cuts, column in zip(cuts, points.T):
+            cell = pd.factorize(cell * (len(feature_cuts) + 1) + feature_cuts.searchsorted(column))[0]
+        return walk(points[np.unique(cell, return_index=True)[1]], *trees)[cell]
+
     @F.pandas_udf("double")
-    def relative_path_length(segments: pd.Series, batch: pd.DataFrame) -> pd.Series:
-        points, result = batch.to_numpy(np.float64), np.full(len(batch), np.nan)
-        for name, forest in forests.value.items():
-            members = np.flatnonzero(segments == name)
-            if members.size:
-                result[members] = walk(points[members], *forest)
-        return pd.Series(result)
-
-    return F.pow(2.0, -relative_path_length(SEGMENT, F.struct(*features)))
+    def relative_path_length(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for several in batched(batches, _BATCHES_SCORED_TOGETHER):
+            rows = pd.concat(several, ignore_index=True)
+            points, result = rows.drop(columns=SEGMENT).to_numpy(float), np.full(len(rows), np.nan)
+            for name, members in rows.groupby(SEGMENT).indices.items():
+                if name in forests.value:
+                    result[members] = walk_distinct(points[members], *forests.value[name])
+            yield pd.Series(result)
+
+    return F.pow(2.0, -relative_path_length(F.struct(SEGMENT, *features)))

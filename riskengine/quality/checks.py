@@ -1,15 +1,22 @@
 """Declarative checks. All checks of a table are measured in one pass, and all are reported."""
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskengine.functions.labels import first_match
 from riskengine.sources.scratch import small_frame
 
+_GATE_MESSAGE = "stopped by a row with "
+
 
 class QualityError(Exception):
     """Data failed a check that must hold before work goes on."""
@@ -73,6 +80,22 @@ def measure(rows: DataFrame, checks: Sequence[Check]) -> list[Outcome]:
     ]
 
 
+@contextmanager
+def enforcing(rows: DataFrame, faults: Mapping[str, Column]) -> Iterator[DataFrame]:
+    """The rows behind a gate that no faulty one passes, at the cost of no extra scan.
+
+    The first such row fails the action in the block before it commits, with a `QualityError`.
+    """
+    fault = first_match((condition, name) for name, condition in faults.items())
+    stop = F.raise_error(F.concat(F.lit(_GATE_MESSAGE), fault))
+    try:
+        yield rows.where(F.when(fault.isNull(), True).otherwise(stop)) if faults else rows
+    except (PySparkException, Py4JJavaError) as error:
+        if stopped := re.search(rf"{_GATE_MESSAGE}\w+", str(error)):
+            raise QualityError(stopped.group()) from error
+        raise
+
+
 def verify_row_count(name: str, stored: DataFrame, expected: int) -> None:
     """Read a written table back, and stop if rows were lost or doubled on the way."""
     if (found := stored.count()) != expected:

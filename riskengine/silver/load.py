@@ -5,13 +5,13 @@ from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskengine import policy
 from riskengine.functions.numbers import is_positive_amount
 from riskengine.parallel import run_together
-from riskengine.quality.checks import QualityError, verify_row_count
+from riskengine.quality.checks import enforcing, verify_row_count
 from riskengine.silver import accounts, balances, stocks, transactions
 from riskengine.silver.transactions import WatchLists
 from riskengine.sources.lakehouse import Lakehouse
@@ -72,33 +72,25 @@ class SilverLoad:
         rejected: DataFrame | None = None,
         strict: bool = False,
     ) -> DataFrame:
-        rows = stamped(rows).persist()
-        preparations = [partial(self._pass_gate, table, rows, gate, strict or self.fail_fast)]
+        actions = [partial(self._write, table, stamped(rows), gate, strict or self.fail_fast)]
         if rejected is not None:
-            quarantine = DatedFolders(self.lake.home / "quarantine" / table).folder(self.run_date)
-            preparations.append(partial(write_and_reread, rejected, quarantine))
-        folder = silver_folders(self.lake, table).folder(self.run_date)
-        writes = [partial(write_and_reread, rows, folder)]
+            quarantine = DatedFolders(self.lake.home / "quarantine" / table)
+            actions.append(partial(write_and_reread, rejected, quarantine.folder(self.run_date)))
+        return run_together(self.lake.spark, actions)[0]
+
+    def _write(self, table: str, rows: DataFrame, gate: dict[str, Column], strict: bool) -> DataFrame:
+        """Clean, gate, count and write in a single pass; the table is a copy of that folder."""
+        enforced, reported = (gate, {}) if strict else ({}, gate)
+        seen, counts = Observation(), [F.count_if(reported[name]).alias(name) for name in reported]
+        with enforcing(rows, enforced) as checked:
+            checked = checked.observe(seen, F.count("*").alias("rows"), *counts)
+            stored = silver_folders(self.lake, table).replace(self.run_date, checked)
+        is_faulty = any(seen.get[name] for name in reported)
+        log.log(logging.WARNING if is_faulty else logging.INFO, "%s: %s", table, seen.get)
         if self.replace_tables:
-            writes.append(partial(self.lake.replace, table, rows))
-        try:
-            expected, *_ = run_together(self.lake.spark, preparations)
-            copies = run_together(self.lake.spark, writes)
-        finally:
-            rows.unpersist()
-        run_together(self.lake.spark, [partial(verify_row_count, table, c, expected) for c in copies])
-        folder.mark_complete()
-        return copies[-1]
-
-    @staticmethod
-    def _pass_gate(table: str, rows: DataFrame, gate: dict[str, Column], strict: bool) -> int:
-        """Count the rows and each kind of fault in one pass; return the number of rows."""
-        total, *counts = rows.agg(F.count("*"), *map(F.count_if, gate.values())).first()
-        found = {name: count for name, count in zip(gate, counts) if count}
-        if found and strict:
-            raise QualityError(f"{table} was not written: {found}")
-        log.log(logging.WARNING if found else logging.INFO, "%s: %d rows, %s", table, total, found)
-        return total
+            stored = self.lake.replace(table, stored)
+        verify_row_count(table, stored, seen.get["rows"])
+        return stored
 
 
 def load_balances(lake: Lakehouse, raw: DataFrame) -> DataFrame:

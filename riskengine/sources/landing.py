@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskengine.sources.paths import SharedPath
+from riskengine.sources.scratch import small_frame
 
 DATE = "date"
 
@@ -70,16 +71,30 @@ class DatedFolders:
         """
         if not days:
             return
-        (
-            rows.where(F.col(DATE).isin(list(days)))
-            .hint("rebalance", DATE, *subfolders)
-            .write.partitionBy(DATE, *subfolders)
-            .options(partitionOverwriteMode="dynamic", **self.file_format.options)
-            .save(self.root.uri, self.file_format.name, "overwrite")
-        )
+        due = rows.where(F.col(DATE).isin(list(days)))
+        self._write(due.hint("rebalance", DATE, *subfolders), *subfolders)
         for day in days:
             self.folder(day).mark_complete()
 
+    def replace(self, day: date, rows: DataFrame) -> DataFrame:
+        """Make the day's folder hold just these rows, and read them from there.
+
+        The old content stays until all rows are computed, so a job that fails leaves it intact.
+        """
+        folder, options = self.folder(day), self.file_format.options
+        files_before = folder.names()
+        self._write(rows.withColumn(DATE, F.lit(day)))
+        # Without rows Spark leaves the folder as it was.
+        if folder.names() == files_before:
+            nothing = small_frame(folder.spark, [], rows.schema.toDDL())
+            nothing.write.save(folder.uri, self.file_format.name, "overwrite", **options)
+        folder.mark_complete()
+        return folder.spark.read.load(folder.uri, self.file_format.name, rows.schema, **options)
+
+    def _write(self, dated: DataFrame, *subfolders: str) -> None:
+        writer = dated.write.partitionBy(DATE, *subfolders).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.root.uri, self.file_format.name, "overwrite", **self.file_format.options)
+
     def read(self, schema: StructType) -> DataFrame:
         """The rows of all complete folders, with their `date`."""
         spark = self.root.spark

@@ -54,6 +54,20 @@ def test_a_transfer_follows_within_72_hours_in_the_currency_received(spark):
 
 def test_chains_of_any_length_are_followed_to_their_end(spark):
     there, back = ("A", "B", "Yen", "Euro"), ("B", "A", "Euro", "Yen")
-    rows = [hop(*way[:2], 70 * step, *way[2:]) for step, way in enumerate([there, back] * 15)]
+    rows = [hop(*way[:2], 70 * step, *way[2:]) for step, way in enumerate([there, back] * 500)]
     chains = layering_chains(silver_transfers(spark, rows))
-    assert values(chains, "ts", "chain_length", "origin_ts") == [(at(70 * n), n + 1, at(0)) for n in range(1, 30)]
+    assert values(chains, "ts", "chain_length", "origin_ts") == [(at(70 * n), n + 1, at(0)) for n in range(1, 1000)]
+
+
+def test_chains_through_a_hub_and_across_many_tasks_equal_the_listing_of_all(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    random = Random(8)
+    names = [f"N{number}" for number in range(20)] + ["HUB"] * 10
+    rows = [
+        hop(*random.choices(names, k=2), 6 * random.randrange(150), *random.sample(["A", "B", "C"], 2))
+        for _ in range(1000)
+    ]
+    expected = sql_result("layering_chains", write_feeds(tmp_path, raw_transactions=rows))
+    assert max(values(expected, "chain_length")) > 10
+    assert_same_rows(layering_chains(silver_transfers(session, rows)), expected)

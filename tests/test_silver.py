@@ -97,12 +97,17 @@ def test_a_load_stamps_quarantines_and_is_replaced_by_its_rerun(spark, lake):
     assert values(quarantined, "reason") == ["bad_amount", "bad_label", "bad_timestamp"]
 
 
-def test_the_gate_stops_a_faulty_cleaning_before_anything_is_written(spark, lake):
-    faulty = silver_transfers(spark, [transfer()]).withColumn("amount_paid", F.lit(-1.0))
-    with patch.object(transactions, "clean", return_value=faulty), pytest.raises(QualityError):
-        SilverLoad(lake).transactions(frame(spark, "raw_transactions", []), watch_lists(spark))
-    assert not lake.exists("silver_transactions")
-    assert silver_folders(lake, "silver_transactions").dates() == []
+def test_the_gate_stops_a_faulty_cleaning_and_leaves_the_last_load_in_place(spark, lake):
+    load, raw = SilverLoad(lake, day(9)), frame(spark, "raw_transactions", [transfer()])
+    load.transactions(raw, watch_lists(spark))
+    faulty = silver_transfers(spark, [transfer()]).withColumn("amount_paid", -F.col("amount_paid"))
+    with (
+        patch.object(transactions, "clean", return_value=faulty),
+        pytest.raises(QualityError, match="bad_amount"),
+    ):
+        load.transactions(raw, watch_lists(spark))
+    folder = spark.read.parquet(silver_folders(lake, "silver_transactions").root.uri)
+    assert values(folder, "amount_paid") == values(lake["silver_transactions"], "amount_paid") == [100]
 
 
 def test_faulty_accounts_are_reported_and_stop_the_load_only_on_request(spark, lake, caplog):

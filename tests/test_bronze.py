@@ -73,7 +73,8 @@ def test_a_stopped_landing_is_completed_and_finished_dates_are_skipped(lake, lan
 def test_silent_tickers_are_reported_and_fail_the_job_only_if_all_are(spark, lake):
     def land_prices(lines):
         delivered = frame(spark, "source_file_lines", lines)
-        return ingest.ingest_ticker_files(delivered, [lake.home / "t"], lake.home / "bad", lake.home / "silent")
+        target, quarantine, report = (lake.home / name for name in ("target", "bad", "silent"))
+        return ingest.ingest_ticker_files(delivered, [target], quarantine, report)
 
     silent = file_lines("MUTE.csv", "stocks", ["Date,Close"])
     with pytest.raises(ingest.NothingDelivered):
@@ -85,7 +86,11 @@ def test_silent_tickers_are_reported_and_fail_the_job_only_if_all_are(spark, lak
 
 @pytest.mark.parametrize(
     ("names", "chosen"),
-    [(["z.csv", "stocks_raw.csv"], "stocks_raw.csv"), (["z.csv", "é 1/2*.csv", ""], "é 1/2*.csv"), ([""], "")],
+    [
+        (["z.csv", "stocks_raw.csv"], "stocks_raw.csv"),
+        (["z.csv", "é 1/2*.csv", ""], "é 1/2*.csv"),
+        ([""], ""),
+    ],
 )
 def test_only_the_current_file_of_the_newest_folder_is_read(spark, lake, names, chosen):
     pulls = [price(delivered_day=1), *(price(delivered_day=2, file_name=name) for name in names)]

@@ -80,7 +80,8 @@ def assert_verdicts_follow_from_scores(rows: pd.DataFrame, contamination: float
     assert list(rows.confidence_tier) == list((rows.ml_flag + rows.rule_flag).map(TIERS))
     if "score_band" in rows:
         reached = [raw >= raw.quantile(level) - 1e-15 for level in (0.8, 0.6, 0.4, 0.2)]
-        assert list(rows.score_band) == list(np.select(reached, ["Critical", "High", "Elevated", "Moderate"], "Low"))
+        bands = np.select(reached, ["Critical", "High", "Elevated", "Moderate"], "Low")
+        assert list(rows.score_band) == list(bands)
 
 
 def test_scores_agree_with_an_independently_grown_forest(rows, awkward_dir):
@@ -116,7 +117,8 @@ def test_the_forest_is_a_hundred_well_formed_trees(spark, awkward_dir):
     assert [nodes[tree, 1]["sample_count"] for tree in range(100)] == [256] * 100
     assert len({nodes[tree, 1]["split_value"] for tree, _ in nodes}) == 100
     for (tree, number), node in nodes.items():
-        children = [nodes[tree, child]["sample_count"] for child in (2 * number, 2 * number + 1) if (tree, child) in nodes]
+        below = [(tree, 2 * number), (tree, 2 * number + 1)]
+        children = [nodes[child]["sample_count"] for child in below if child in nodes]
         assert node["depth"] == int(math.log2(number)) <= 8
         assert (node["feature"] is None) == (node["split_value"] is None) == (not children)
         assert not children or (len(children), sum(children)) == (2, node["sample_count"])
@@ -165,7 +167,8 @@ def test_contamination_sweep(scored, rows):
         flagged = rows[rows.raw_score > cut]
         hits, positives = flagged.is_fraud.sum(), rows.is_fraud.sum()
         assert found == pytest.approx([
-            len(rows), positives, cut, len(flagged), hits, flagged.rule_flag.sum(), hits / len(flagged), hits / positives,
+            len(rows), positives, cut, len(flagged), hits, flagged.rule_flag.sum(),
+            hits / len(flagged), hits / positives,
         ])
 
 
@@ -178,13 +181,15 @@ def test_daily_trend(silver, scored, rows, awkward_dir):
         assert found["score_histogram"] == list(np.histogram(day.anomaly_score, 10, (0, 100))[0])
         assert found["avg_score"] == pytest.approx(day.anomaly_score.mean())
         assert (found["scored_rows"], found["rule_rows"]) == (len(day), day.rule_flag.sum())
-        assert all(found[f"{tier.lower()}_count"] == sum(day.confidence_tier == tier) for tier in TIERS.values())
+        for tier in TIERS.values():
+            assert found[f"{tier.lower()}_count"] == sum(day.confidence_tier == tier)
 
 
 def test_top_alerts(spark, awkward_dir, alert_rows):
     top = table(jobs.top_alerts(spark, awkward_dir)).sort_values("alert_rank")
     columns = [*KEY, "entity_name", "anomaly_score", "confidence_tier"]
-    pd.testing.assert_frame_equal(top[columns], alert_rows[columns].head(20).reset_index(drop=True), check_dtype=False)
+    expected = alert_rows[columns].head(20).reset_index(drop=True)
+    pd.testing.assert_frame_equal(top[columns], expected, check_dtype=False)
     assert list(top.score_bucket) == [75 if s >= 75 else 50 if s >= 50 else 0 for s in top.anomaly_score]
 
 
@@ -214,13 +219,15 @@ def test_account_evidence(scored, rows, alert_rows):
         own = alert_rows[alert_rows.account_id == found["account_id"]]
         counts = {
             "dual": sum(own.ml_flag & own.rule_flag), "cross_currency": own.is_cross_currency.sum(),
-            "high_value_wire": own.is_high_value_wire.sum(), "ml": own.ml_flag.sum(), "rule": own.rule_flag.sum(),
+            "high_value_wire": own.is_high_value_wire.sum(),
+            "ml": own.ml_flag.sum(), "rule": own.rule_flag.sum(),
         }
         assert found["facts"] == [fact for fact, count in counts.items() if count]
         counts |= {"alert": len(own), **{f"rule{n}": own[f"rule{n}_flag"].sum() for n in (1, 2, 3)}}
         assert {name: found[f"{name}_count"] for name in counts} == counts
         best = own.anomaly_score.max()
-        standing = [best, own.anomaly_score.mean(), 100 * sum(alert_rows.anomaly_score < best) // len(alert_rows)]
+        percentile = 100 * sum(alert_rows.anomaly_score < best) // len(alert_rows)
+        standing = [best, own.anomaly_score.mean(), percentile]
         expected = pytest.approx(standing) if len(own) else [None] * 3
         assert [found["max_score"], found["avg_score"], found["score_percentile"]] == expected
 
@@ -241,7 +248,9 @@ def test_worklist(silver, scored, alert_rows, awkward_dir):
     assert values(cases.worklist(partial_queue, scored.where("NOT account_id <=> 'A02'"))) == expected
 
 
-def test_findings_carry_their_score_and_a_rerun_of_one_date_leaves_the_others(spark, lake, scored, awkward_dir, tmp_path):
+def test_findings_carry_their_score_and_a_rerun_of_one_date_leaves_the_others(
+    spark, lake, scored, awkward_dir, tmp_path
+):
     written = materialize(risk_findings_writeback(spark, awkward_dir, lake))
     unscored = written.drop("anomaly_score")
     assert_same_rows(unscored, sql_result("final_findings", awkward_dir).select(unscored.columns))

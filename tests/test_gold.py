@@ -31,17 +31,19 @@ QUEUE_EXAMPLE = [
 def test_priority_is_base_plus_truncated_boost(spark):
     scores = values(queue.priorities(silver_transfers(spark, QUEUE_EXAMPLE)), "account_id", "priority_score")
     assert dict(scores) == {
-        "confirmed": 80, "repeated": 70, "repeated, 100k": 76, "repeated, 10M": 90, "both": 90, "both, 10M": 100,
+        "confirmed": 80, "repeated": 70, "repeated, 100k": 76, "repeated, 10M": 90,
+        "both": 90, "both, 10M": 100,
     }
 
 
 def test_evidence_added_up_in_steps_gives_the_same_queue(spark):
     transfers = silver_transfers(spark, QUEUE_EXAMPLE)
-    assert_same_rows(queue.scored(queue.combined(queue.evidence(transfers, "ts"))), queue.priorities(transfers))
+    in_steps = queue.combined(queue.evidence(transfers, "ts"))
+    assert_same_rows(queue.scored(in_steps), queue.priorities(transfers))
 
 
 def test_a_corridor_is_named_by_its_smallest_account_only(spark):
-    rows = [transfer(1, account="A", account_1="B"), transfer(2, account="C", account_1="C"), transfer(to_bank=3)]
+    rows = [transfer(1), transfer(2, account="C", account_1="C"), transfer(to_bank=3)]
     register = accounts.clean(frame(spark, "raw_accounts", [account("A"), account("C", bank_name="Other")]))
     corridors = activity.cross_bank_flow(silver_transfers(spark, rows), register, min_transfers=1)
     assert values(corridors, "from_bank_name", "to_bank_name") == [("First Bank", "Institution 2")]
@@ -60,7 +62,8 @@ def test_equal_returns_share_a_rank_and_no_return_ranks_last(spark):
 def test_stress_needs_both_shares_to_fall_on_that_very_day(spark):
     falls = [price(0, 9.0, ticker="ZBNKA"), price(0, 9.0, ticker="ZBNKB"), price(1, 9.0, ticker="ZBNKA")]
     transfers = silver_transfers(spark, [transfer(0), transfer(24, is_laundering=1), transfer(24 * 5)])
-    context = market.transaction_market_context(transfers, stocks.clean(frame(spark, "raw_stock_prices", falls)))
+    prices = stocks.clean(frame(spark, "raw_stock_prices", falls))
+    context = market.transaction_market_context(transfers, prices)
     assert values(context, "transaction_date", "is_market_stress_day", "laundering_intensity_vs_10d_avg") == [
         (day(0), True, None), (day(1), False, 2.0), (day(5), False, 0.0),
     ]
@@ -74,7 +77,8 @@ def test_single_accounts_and_routes_are_looked_up_in_stored_tables(spark, lake,
     lake.replace("cross_bank_flow", activity.cross_bank_flow(transfers, register, min_transfers=1))
     account_case_file(spark, awkward_dir, lake)
 
-    assert values(lookups.owner_profile(lake, "A"), "entity_name", "transaction_count") == [("Acme Corporation", 3)]
+    owner = lookups.owner_profile(lake, "A")
+    assert values(owner, "entity_name", "transaction_count") == [("Acme Corporation", 3)]
     assert values(lookups.owner_profile(lake, "X")) == []
     assert values(lookups.corridor(lake, 1, 2), "transaction_count") == [4]
     assert values(lookups.corridor(lake, 2, 1)) == []

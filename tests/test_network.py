@@ -33,7 +33,8 @@ def test_a_round_trip_is_at_most_five_strictly_later_transfers_within_a_week(spa
 @pytest.mark.parametrize(("accounts", "transfers"), [(12, 150), (120, 900)])
 def test_round_trips_around_hubs_equal_the_listing_of_all_paths(spark, tmp_path, accounts, transfers):
     random = Random(accounts)
-    names = [f"N{number}" for number in range(accounts)] + ["HUB"] * (accounts // 3) + ["HUB2"] * (accounts // 6)
+    names = [f"N{number}" for number in range(accounts)]
+    names += ["HUB"] * (accounts // 3) + ["HUB2"] * (accounts // 6)
     rows = [hop(*random.choices(names, k=2), 12 * random.randrange(200)) for _ in range(transfers)]
     expected = sql_result("round_trip_accounts", write_feeds(tmp_path, raw_transactions=rows))
     assert len(set(values(expected, "fewest_hops"))) > 1
@@ -47,7 +48,8 @@ def test_a_transfer_follows_within_72_hours_in_the_currency_received(spark):
         hop("B", "only A", 83, "Euro", "Yen"), hop("B", "too late", 83.5, "Euro", "Yen"),
         hop("B", "other currency", 12, "Yen", "Euro"),
     ]
-    assert values(layering_chains(silver_transfers(spark, rows)), "account_1", "chain_length", "origin_account") == [
+    chains = layering_chains(silver_transfers(spark, rows))
+    assert values(chains, "account_1", "chain_length", "origin_account") == [
         ("last minute", 2, "X"), ("only A", 2, "A"),
     ]
 
@@ -56,7 +58,8 @@ def test_chains_of_any_length_are_followed_to_their_end(spark):
     there, back = ("A", "B", "Yen", "Euro"), ("B", "A", "Euro", "Yen")
     rows = [hop(*way[:2], 70 * step, *way[2:]) for step, way in enumerate([there, back] * 500)]
     chains = layering_chains(silver_transfers(spark, rows))
-    assert values(chains, "ts", "chain_length", "origin_ts") == [(at(70 * n), n + 1, at(0)) for n in range(1, 1000)]
+    expected = [(at(70 * step), step + 1, at(0)) for step in range(1, 1000)]
+    assert values(chains, "ts", "chain_length", "origin_ts") == expected
 
 
 def test_chains_through_a_hub_and_across_many_tasks_equal_the_listing_of_all(spark, tmp_path):

@@ -34,7 +34,8 @@ def test_salted_join_spreads_a_hot_key_over_the_tasks(spark_without_broadcast):
     session = spark_without_broadcast.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    joined = salted_join(skewed_facts(session), session.range(6000).toDF("k"), ["k"], ["id"], rows_per_salt=50)
+    keys = session.range(6000).toDF("k")
+    joined = salted_join(skewed_facts(session), keys, ["k"], ["id"], rows_per_salt=50)
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 6000 / 4
 
 

@@ -63,9 +63,8 @@ def test_a_failed_gold_table_fails_the_refresh_after_all_are_on_record(spark, la
 
 def test_the_daily_flow_survives_a_stop_and_picks_up_a_backdated_delivery(spark, lake, tmp_path):
     def run(folder, transfers, day_number):
-        data_dir = write_feeds(
-            tmp_path / folder, raw_transactions=transfers, raw_accounts=[account()], raw_stock_prices=[price()]
-        )
+        others = {"raw_accounts": [account()], "raw_stock_prices": [price()]}
+        data_dir = write_feeds(tmp_path / folder, raw_transactions=transfers, **others)
         steps = run_daily(Feeds(spark, data_dir), lake, day(day_number))
         return {step.name: (step.status, step.figure) for step in steps}
 

@@ -81,7 +81,7 @@ def test_the_quarantine_summary_accounts_for_every_row_that_is_not_kept(spark, a
     [reconciled] = records(sql_result("silver_reconciliation", awkward_dir))
     assert rejected["raw_transactions"] == reconciled["rejected_rows"]
     assert rejected["raw_stock_prices"] > 0
-    lines = dict(values(run_sql("SELECT dataset, count(*) FROM source_file_lines WHERE line_no > 1 GROUP BY 1", awkward_dir)))
-    for dataset, delivered in lines.items():
+    count_lines = "SELECT dataset, count(*) FROM source_file_lines WHERE line_no > 1 GROUP BY 1"
+    for dataset, delivered in values(run_sql(count_lines, awkward_dir)):
         landed = sql_result(f"bronze_ingest_{dataset}", awkward_dir).num_rows
         assert rejected[f"{dataset}_lines"] == delivered - landed

@@ -40,7 +40,8 @@ def test_a_large_cross_bank_wire_is_labelled_on_two_signals(spark):
         ({"amount_paid": 2_000_000.0, "to_bank": None}, None),
         ({"amount_paid": 2_000_000.0, "account": None}, None),
     ]
-    rows = [transfer(hour, payment_format="Wire", is_laundering=None, **case) for hour, (case, _) in enumerate(cases)]
+    wire = {"payment_format": "Wire", "is_laundering": None}
+    rows = [transfer(hour, **wire, **case) for hour, (case, _) in enumerate(cases)]
     cleaned = transactions.clean(frame(spark, "raw_transactions", rows), watch_lists(spark, [7], ["W", "W"]))
     assert [label for _, label in values(cleaned, "ts", "is_laundering")] == [label for _, label in cases]
 
@@ -132,7 +133,8 @@ def test_a_stopped_merge_recovers_and_a_repeat_changes_nothing(spark, lake, stop
         transfer(3, 5, account="badly resent", is_laundering=2),
         transfer(30, 5, account="new"),
     ]
-    table, everything = DeliveryMerge(lake, watch_lists(spark)), frame(spark, "raw_transactions", first + second)
+    table = DeliveryMerge(lake, watch_lists(spark))
+    everything = frame(spark, "raw_transactions", first + second)
     table.merge(frame(spark, "raw_transactions", first))
     with stopping_in(Lakehouse, stop_in):
         table.merge(everything)

@@ -97,7 +97,8 @@ def test_versions_are_read_by_number_or_time(lake, rows):
     assert values(table.version(1)) == values(table.as_of(march[1].replace(hour=23))) == [("a", 1, 0)]
     assert values(table.version(2)) == []
     assert values(table.as_of(march[3])) == [("a", 3, 0)]
-    assert values(table.history(), "version_no", "operation") == [(1, "create"), (2, "replace"), (3, "replace")]
+    history = values(table.history(), "version_no", "operation")
+    assert history == [(1, "create"), (2, "replace"), (3, "replace")]
     with pytest.raises(LookupError):
         table.as_of(march[0])
 

@@ -94,4 +94,5 @@ def test_a_restated_day_revises_later_averages_across_long_gaps(spark, lake, del
 def test_streamed_scores_equal_those_of_the_batch_run(spark, lake, awkward_dir):
     streamed = stream_anomaly_scoring(spark, awkward_dir, lake)
     assert Detector.is_stored(lake)
-    assert_same_rows(streamed, detect(Silver(spark, awkward_dir).stored_transactions).scored.select(streamed.columns))
+    in_batch = detect(Silver(spark, awkward_dir).stored_transactions).scored
+    assert_same_rows(streamed, in_batch.select(streamed.columns))

@@ -19,14 +19,14 @@ def parse_minute(text: Column) -> Column:
     A shape test followed by a cast takes a fraction of the time of a format-driven parse.
     """
     dashed = F.replace(text, F.lit("/"), F.lit("-"))
-    well_formed = text.rlike(r"^\d{4}/\d\d/\d\d \d\d:\d\d\z")
+    well_formed = text.rlike(r"^(?!0000)\d{4}/\d\d/\d\d \d\d:\d\d\z")
     wall_clock = F.when(well_formed, dashed.try_cast("timestamp_ntz"))
     return F.timestamp_seconds((wall_clock - _epoch()).cast("long"))
 
 
 def parse_leading_date(text: Column) -> Column:
     """Read the `yyyy-MM-dd` that the text starts with; null if there is no such date."""
-    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d"), text.substr(1, 10).try_cast("date"))
+    return F.when(text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d"), text.substr(1, 10).try_cast("date"))
 
 
 def utc_date(time: Column | str) -> Column:

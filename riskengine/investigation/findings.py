@@ -1,5 +1,6 @@
 """Turn an outside assessor's free-form replies into findings, and keep track of them."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from riskengine.gold.market import with_market
 from riskengine.gold.senders import ANALYST_NAMES, TRANSFER_KEY
 from riskengine.operators.joins import lookup
 from riskengine.operators.ranking import first_per_key
+from riskengine.sources.landing import distinct_dates
 from riskengine.sources.scratch import materialize
 
 # The answers that the assessor may give.
@@ -72,6 +74,10 @@ class Assessments:
         self._valid = self._replies.where("reason IS NULL")
         self._transfers = transfers
 
+    @cached_property
+    def run_dates(self) -> list[date]:
+        return distinct_dates(self._replies, "run_date")
+
     @cached_property
     def findings(self) -> DataFrame:
         """The last valid reply of each day on each known transfer, with the transfer's columns."""

@@ -80,9 +80,10 @@ def risk_findings_writeback(
     scored = detect(silver.stored_transactions).scored
     assessments = findings.Assessments(silver.feeds["assessor_replies"], scored)
     table = PartitionedTable(lake, "risk_findings", "run_date")
-    table.overwrite(findings.findings_table(assessments.findings, silver.stocks))
+    table.overwrite(findings.findings_table(assessments.findings, silver.stocks), assessments.run_dates)
     stored = table.read()
-    PartitionedTable(lake, "quarantined_replies", "run_date").overwrite(assessments.rejected(stored))
+    quarantine = PartitionedTable(lake, "quarantined_replies", "run_date")
+    quarantine.overwrite(assessments.rejected(table.read(assessments.run_dates)), assessments.run_dates)
     return stored.select("run_date", *stored.drop("run_date").columns)
 
 

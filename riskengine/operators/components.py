@@ -16,18 +16,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor each time, so even a long chain takes few passes, and a hub's
     neighbours are only ever aggregated, never listed or paired.
     """
-    members = None
+    levels = []
     for seed in count():
-        leaders = materialize(_leaders(edges, seed))
-        if members is None:
-            members = leaders.toDF("node", "component")
-        else:
-            members = _relabelled(members, "component", leaders, spread_by="node")
-        edges = _relabelled(edges, "src", leaders, spread_by="dst")
-        edges = _relabelled(edges, "dst", leaders, spread_by="src")
+        levels.append(materialize(_leaders(edges, seed)))
+        edges = _relabelled(edges, "src", levels[-1], spread_by="dst")
+        edges = _relabelled(edges, "dst", levels[-1], spread_by="src")
         edges, remaining = materialize_counted(edges.where("src != dst").distinct())
         if not remaining:
-            return members
+            break
+    # Resolving from the smallest level up joins the largest one only once.
+    members = levels.pop()
+    while levels:
+        members = _relabelled(levels.pop(), "leader", members, spread_by="node")
+    return members.toDF("node", "component")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -45,5 +46,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabelled(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -> DataFrame:
-    led = lookup(rows, leaders.toDF(column, "leader"), [column], [spread_by])
-    return led.withColumn(column, F.coalesce("leader", column)).select(rows.columns)
+    led = lookup(rows, leaders.toDF(column, "_new"), [column], [spread_by])
+    return led.withColumn(column, F.coalesce("_new", column)).select(rows.columns)

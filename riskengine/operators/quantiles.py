@@ -6,6 +6,7 @@ sought. Two or three scans are typical, and no value is shuffled.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskengine.sources.scratch import small_frame
+from riskengine.functions.labels import first_match, mapped
 
 CELLS_PER_PASS = 200_000
 
@@ -82,14 +83,17 @@ def exact_quantiles(
 
 
 def _look_inside(values: DataFrame, spans: set[tuple], cells: int) -> dict[str, pd.DataFrame]:
-    bounds = small_frame(values.sparkSession, spans, "series string, start double, stop double")
-    value, start, stop = F.col("value"), F.col("start"), F.col("stop")
-    inside = values.join(F.broadcast(bounds), "series").where(value.between(start, stop))
-    return _histograms(inside, start, F.floor((value - start) / (stop - start) * cells))
+    """Cut each (series, low, high) into cells of equal width, and count only the values in those."""
+    value, cases = F.col("value"), defaultdict(list)
+    for number, (name, low, high) in enumerate(sorted(spans)):
+        cell = number * (cells + 1) + F.floor((value - low) / (high - low) * cells)
+        cases[name].append((value.between(low, high), cell))
+    cell = mapped(F.col("series"), {name: first_match(cases[name]) for name in cases})
+    return _histograms(values.where(cell.isNotNull()), cell)
 
 
-def _histograms(values: DataFrame, *cell: Column) -> dict[str, pd.DataFrame]:
-    counted = values.groupBy("series", *cell).agg(
+def _histograms(values: DataFrame, cell: Column) -> dict[str, pd.DataFrame]:
+    counted = values.groupBy("series", cell).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")
     )
     cells = counted.select("series", "low", "high", "rows").toArrow().to_pandas()

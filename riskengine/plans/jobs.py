@@ -1,4 +1,7 @@
-"""Multi-table jobs. Each reads the feeds in `data_dir` and writes to `lake`, or a temporary one."""
+"""Jobs over many tables of `lake`, or of a temporary one.
+
+They work on the silver that the lakehouse holds; what it lacks is made from the feeds in `data_dir`.
+"""
 
 from collections.abc import Callable
 from datetime import date
@@ -15,7 +18,7 @@ from riskengine.plans.publish import BATCH, publish, publish_in_batches
 from riskengine.plans.refresh import ACCOUNTS, STOCKS, TRANSFERS, refresh_gold
 from riskengine.quality import scans
 from riskengine.silver import accounts, stocks, transactions
-from riskengine.silver.load import STAMPS, silver_folders, stamped, today
+from riskengine.silver.load import STAMPS, silver_folders, stamped, stored_silver, today
 from riskengine.silver.tables import Silver
 from riskengine.sources.feeds import Feeds
 from riskengine.sources.lakehouse import Lakehouse
@@ -29,13 +32,15 @@ def _for_each_silver_table(
 ) -> list[DataFrame]:
     silver = Silver(spark, data_dir)
     tables = {TRANSFERS: silver.transactions, ACCOUNTS: silver.accounts, STOCKS: silver.stocks}
-    return run_together(spark, [partial(action, name, stamped(tables[name])) for name in tables])
+    return run_together(spark, [partial(action, name, rows) for name, rows in tables.items()])
 
 
-def _write_silver_folder(lake: Lakehouse, table: str, rows: DataFrame) -> None:
-    folder = silver_folders(lake, table).folder(today())
-    write_and_reread(rows, folder)
-    folder.mark_complete()
+def _ensure_silver_folder(lake: Lakehouse, table: str, rows: DataFrame) -> None:
+    folders = silver_folders(lake, table)
+    if not folders.complete_dates():
+        folder = folders.folder(today())
+        write_and_reread(stamped(rows), folder)
+        folder.mark_complete()
 
 
 def publish_silver_tables(
@@ -48,7 +53,7 @@ def publish_silver_tables(
     lake = lake or Lakehouse.temporary(spark)
 
     def published(table: str, rows: DataFrame) -> DataFrame:
-        _write_silver_folder(lake, table, rows)
+        _ensure_silver_folder(lake, table, rows)
         for _ in range(publications):
             publish(lake, table)
         figures = [
@@ -72,7 +77,7 @@ def publish_silver_append(
     lake = lake or Lakehouse.temporary(spark)
 
     def published(table: str, rows: DataFrame) -> DataFrame:
-        _write_silver_folder(lake, table, rows)
+        _ensure_silver_folder(lake, table, rows)
         publish_in_batches(lake, table, batches)
         stored = lake[table].drop(BATCH, *STAMPS)
         nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in stored.columns]
@@ -86,9 +91,9 @@ def publish_silver_append(
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Store silver, rebuild all fourteen gold tables from it, and list those the catalog holds."""
+    """Rebuild all fourteen gold tables from stored silver, and list those the catalog holds."""
     lake = lake or Lakehouse.temporary(spark)
-    _for_each_silver_table(spark, data_dir, lake.replace)
+    _for_each_silver_table(spark, data_dir, partial(stored_silver, lake))
     counts = {step.name: step.figure for step in refresh_gold(AuditLog(lake))}
     listed = [(table, counts[table]) for table in lake.table_names() if table in counts]
     return small_frame(spark, listed, "table_name string, row_count bigint")
@@ -100,7 +105,7 @@ def gold_schema_tests(
     """Test the stored gold tables for nulls and repeats, building those that are not there yet."""
     audit = AuditLog(lake or Lakehouse.temporary(spark))
     if missing := [table for table in scans.REQUIRED_COLUMNS if not audit.lake.exists(table)]:
-        _for_each_silver_table(spark, data_dir, audit.lake.replace)
+        _for_each_silver_table(spark, data_dir, partial(stored_silver, audit.lake))
         refresh_gold(audit, missing)
     results = scans.scan_gold(audit.lake)
     audit.record_column_tests(results)

@@ -1,5 +1,6 @@
 """Declarative checks. All checks of a table are measured in one pass, and all are reported."""
 
+import logging
 import operator
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from riskengine.functions.labels import first_match
 from riskengine.sources.scratch import small_frame
 
+log = logging.getLogger(__name__)
+
 _GATE_MESSAGE = "stopped by a row with "
 
 
@@ -51,7 +54,12 @@ class Scan:
     def passed(self) -> bool:
         return not self.failures
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
+    def report(self, spark: SparkSession) -> DataFrame:
+        """Log the overall verdict, and return one row per check."""
+        if self.passed:
+            log.info("%s passed all %d checks", self.table, len(self.outcomes))
+        else:
+            log.warning("%s failed %s", self.table, ", ".join(name for name, _, _ in self.failures))
         return small_frame(spark, self.outcomes, "check_name string, metric double, passed boolean")
 
 

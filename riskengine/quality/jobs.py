@@ -10,7 +10,7 @@ from riskengine.bronze.records import parse_lines
 from riskengine.gold import queue
 from riskengine.quality import deliveries, monitors, scans
 from riskengine.silver import stocks, transactions
-from riskengine.silver.load import stamped
+from riskengine.silver.load import stored_silver
 from riskengine.silver.tables import Silver
 from riskengine.sources.feeds import DELIVERED_FEEDS, Feeds, time_span
 from riskengine.sources.lakehouse import Lakehouse
@@ -20,11 +20,6 @@ def _feeds(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFra
     return {name: Feeds(spark, data_dir)[name] for name in names}
 
 
-def _stored(lake: Lakehouse, table: str, rows: DataFrame) -> DataFrame:
-    """The silver table as the lakehouse holds it; one that it lacks is stored first."""
-    return lake[table] if lake.exists(table) else lake.replace(table, stamped(rows))
-
-
 def quality_scan_transactions(
     spark: SparkSession,
     data_dir: str,
@@ -33,8 +28,8 @@ def quality_scan_transactions(
 ) -> DataFrame:
     """Check the stored silver transfers, giving each measured value and its verdict."""
     lake = lake or Lakehouse.temporary(spark)
-    stored = _stored(lake, "silver_transactions", Silver(spark, data_dir).transactions)
-    return scans.scan_transactions(stored, row_bounds).to_frame(spark)
+    stored = stored_silver(lake, "silver_transactions", Silver(spark, data_dir).transactions)
+    return scans.scan_transactions(stored, row_bounds).report(spark)
 
 
 def quality_scan_balances(
@@ -45,8 +40,8 @@ def quality_scan_balances(
 ) -> DataFrame:
     """Check the stored silver mobile-money table, giving each measured value and its verdict."""
     lake = lake or Lakehouse.temporary(spark)
-    stored = _stored(lake, "balance_silver", Silver(spark, data_dir).balances)
-    return scans.scan_balances(stored, row_bounds).to_frame(spark)
+    stored = stored_silver(lake, "balance_silver", Silver(spark, data_dir).balances)
+    return scans.scan_balances(stored, row_bounds).report(spark)
 
 
 def quality_scan_stocks(
@@ -58,8 +53,8 @@ def quality_scan_stocks(
 ) -> DataFrame:
     """Check the stored silver prices, and keep the rows whose high lies below their low."""
     lake = lake or Lakehouse.temporary(spark)
-    stored = _stored(lake, "silver_stocks", Silver(spark, data_dir).stocks)
-    return scans.scan_stocks(stored, lake, expected_rows, expected_tickers).to_frame(spark)
+    stored = stored_silver(lake, "silver_stocks", Silver(spark, data_dir).stocks)
+    return scans.scan_stocks(stored, lake, expected_rows, expected_tickers).report(spark)
 
 
 def landing_gate_report(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
@@ -108,7 +103,7 @@ def silver_reconciliation(
 ) -> DataFrame:
     """Balance the landed transfers against the stored silver table, with label and wire rates."""
     lake, silver = lake or Lakehouse.temporary(spark), Silver(spark, data_dir)
-    _stored(lake, "silver_transactions", silver.transactions)
+    stored_silver(lake, "silver_transactions", silver.transactions)
     return monitors.reconciliation(lake, "silver_transactions", silver.feeds["raw_transactions"])
 
 

@@ -103,3 +103,8 @@ def load_balances(lake: Lakehouse, raw: DataFrame) -> DataFrame:
         valid - stored.count(),
     )
     return stored
+
+
+def stored_silver(lake: Lakehouse, table: str, rows: DataFrame) -> DataFrame:
+    """The silver table as the lakehouse holds it; one that it lacks is first made of these rows."""
+    return lake[table] if lake.exists(table) else lake.replace(table, stamped(rows))

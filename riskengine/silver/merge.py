@@ -78,7 +78,7 @@ class DeliveryMerge:
         unseen = lookup(recent, deliveries, ["ingestion_timestamp"], ["amount_paid"], "left_semi")
         arrivals = mergeable_copies(unseen, self.watched)
         arrivals = arrivals.withColumns({"first_load": load_no, "last_load": load_no})
-        days = self._table.merge(arrivals, partial(_winners_with_loads, load_no=load_no))
+        days = self._table.merge(arrivals, transactions.KEY, partial(_winners_with_loads, load_no=load_no))
         self.lake.append(self._ledger, deliveries.withColumn("load_no", load_no))
         return days
 

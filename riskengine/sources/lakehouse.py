@@ -75,22 +75,26 @@ class Lakehouse:
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, covering: Collection = ()
-    ) -> None:
-        """Replace the partitions in which the rows fall, and leave all others untouched.
+    ) -> list:
+        """Replace the partitions in which the rows fall, and return their dates or numbers.
 
-        Partitions in `covering` are replaced even if no row falls in them.
+        Partitions in `covering` are replaced even if no row falls in them. All others stay untouched.
         """
-        if not self.exists(table):
+        seen = Observation()
+        rows = rows.observe(seen, F.collect_set(partition_by).alias("partitions"))
+        if self.exists(table):
+            writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.location(table).uri, mode="overwrite", compression="snappy")
+            self.spark.catalog.recoverPartitions(self.full_name(table))
+        else:
             self.replace(table, rows, partition_by)
-            return
-        written = Observation()
-        if covering:
-            rows = rows.observe(written, F.collect_set(partition_by).alias("partitions"))
-        writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location(table).uri, mode="overwrite", compression="snappy")
-        if covering:
-            self.empty_partitions(table, partition_by, {*covering} - {*written.get["partitions"]})
-        self.spark.catalog.recoverPartitions(self.full_name(table))
+        written = sorted(seen.get["partitions"])
+        self.empty_partitions(table, partition_by, set(covering) - set(written))
+        return written
+
+    def partitions(self, table: str) -> list[str]:
+        """The partition values that the table has, as text."""
+        return [name.partition("=")[2] for name in self.location(table).names()]
 
     def empty_partitions(self, table: str, partition_by: str, values: Iterable) -> None:
         """Leave no rows in the partitions of these whole numbers or dates."""

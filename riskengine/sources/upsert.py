@@ -1,20 +1,25 @@
 """Upserts into a partitioned Parquet table that touch only the partitions concerned."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskengine.operators.joins import fits_broadcast
+from riskengine.parallel import run_together
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.paths import SharedPath
-from riskengine.sources.scratch import OwnFolder, write_and_reread
+from riskengine.sources.scratch import OwnFolder, materialize, write_and_reread
 
 BUCKET = "bucket"
 BUCKETS = 8
 
 _APPLIED = "_APPLIED"
 
+Resolver = Callable[[DataFrame], DataFrame]
+
 
 def with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Add a partition column for tables that have no natural one."""
@@ -27,6 +32,19 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_se
     return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), how)
 
 
+def _split_by_keys(stored: DataFrame, late: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share a key with a late one, and the rest, which need no shuffle.
+
+    If the late keys are too many to broadcast, all stored rows count among the first.
+    """
+    fingerprint = F.xxhash64(*key)
+    late_keys = late.select(fingerprint.alias("_late"))
+    if not fits_broadcast(late_keys):
+        return stored, stored.limit(0)
+    matched = partial(stored.join, F.broadcast(late_keys), fingerprint == F.col("_late"))
+    return matched("left_semi"), matched("left_anti")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table with one writer, partitioned by a date or a bucket number.
@@ -47,18 +65,26 @@ class PartitionedTable:
         """The partitions in which the rows fall; the calendar or the bucket count bounds them."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
 
-    def merge(self, arrivals: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list:
+    def merge(self, arrivals: DataFrame, key: Sequence[str], resolve: Resolver) -> list:
         """Add rows, letting `resolve` choose among stored and new copies of a key.
 
-        All copies of a key must fall in one partition. Returns the partitions that were touched.
+        All copies of a key must fall in one partition. Most rows open a new one and are simply
+        written; only the late ones meet stored rows. Returns the partitions that were touched.
         """
-        touched = self.partitions_of(arrivals)
         if not self.recover():
-            self.overwrite(resolve(arrivals))
-        elif touched:
-            stored = self.read(touched).select(arrivals.columns)
-            self.swap(resolve(stored.unionByName(arrivals)))
-        return touched
+            return self.overwrite(resolve(arrivals))
+        is_late = F.col(self.partition_by).cast("string").isin(self.lake.partitions(self.name))
+        opened, late = run_together(
+            self.lake.spark,
+            [
+                partial(self.overwrite, resolve(arrivals.where(~is_late))),
+                partial(materialize, arrivals.where(is_late)),
+            ],
+        )
+        if reopened := self.partitions_of(late):
+            contested, settled = _split_by_keys(self.read(reopened).select(late.columns), late, key)
+            self._swap(settled.unionByName(self._clustered(resolve(contested.unionByName(late)))))
+        return sorted(opened + reopened)
 
     def replace_keys(self, keys: DataFrame, key: str, rows: DataFrame) -> None:
         """Delete all rows of the keys and insert the given ones, so a key may be left with none."""
@@ -68,21 +94,13 @@ class PartitionedTable:
             others = rows_of_keys(self.read(touched), keys, key, "left_anti")
             self.swap(others.unionByName(rows), covering=touched)
 
-    def overwrite(self, rows: DataFrame, covering: Collection = ()) -> None:
-        """Replace partitions with rows that a rerun can compute without reading this table.
-
-        Partitions in `covering` are replaced even if no row falls in them.
-        """
-        clustered = rows.hint("rebalance", self.partition_by)
-        self.lake.replace_partitions(self.name, clustered, self.partition_by, covering)
+    def overwrite(self, rows: DataFrame, covering: Collection = ()) -> list:
+        """`Lakehouse.replace_partitions`, for rows that a rerun can compute without this table."""
+        return self.lake.replace_partitions(self.name, self._clustered(rows), self.partition_by, covering)
 
     def swap(self, rows: DataFrame, covering: Collection = ()) -> None:
         """Like `overwrite`, for rows that were computed from this table."""
-        change = OwnFolder(self._staging, "change")
-        staged = write_and_reread(rows.hint("rebalance", self.partition_by), change)
-        change.mark_complete()
-        self._apply(change, staged, covering)
-        change.remove()
+        self._swap(self._clustered(rows), covering)
 
     def recover(self) -> bool:
         """Finish a swap that an earlier run began, and tell whether the table exists."""
@@ -96,6 +114,17 @@ class PartitionedTable:
     def _staging(self) -> SharedPath:
         return self.lake.home / "changes" / self.name
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows gathered by partition for full-sized files; a large one still spans many tasks."""
+        return rows.hint("rebalance", self.partition_by)
+
+    def _swap(self, rows: DataFrame, covering: Collection = ()) -> None:
+        change = OwnFolder(self._staging, "change")
+        staged = write_and_reread(rows, change)
+        change.mark_complete()
+        self._apply(change, staged, covering)
+        change.remove()
+
     def _apply(self, change: SharedPath, staged: DataFrame, covering: Collection = ()) -> None:
         self.lake.replace_partitions(self.name, staged, self.partition_by, covering)
         (change / _APPLIED).write_text("")

@@ -28,24 +28,23 @@ def near_threshold(raw: DataFrame) -> DataFrame:
     )
 
 
-def bursts(transfers: DataFrame) -> DataFrame:
-    """Runs of at least three of an account's transfers with no pause of more than 24 hours.
+def daily_totals(transfers: DataFrame) -> DataFrame:
+    """One row per account and day. No pause of 24 hours fits in a day, so a burst never splits one."""
+    return transfers.groupBy("account", DAY).agg(
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
+        F.count("*").alias("transfers"),
+        F.sum("amount_paid").alias("amount"),
+        F.count_if(clock.is_off_hours(clock.utc_hour("ts"))).alias("off_hours"),
+    )
+
 
-    No such pause fits inside a day, so days are totalled first and then linked. However busy an
-    account is, its window holds one row per day.
-    """
+def bursts(days: DataFrame) -> DataFrame:
+    """Link `daily_totals` into runs of three or more transfers with no pause above 24 hours."""
     by_day = Window.partitionBy("account").orderBy(DAY)
     pause = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(by_day))
     return (
-        transfers.groupBy("account", DAY)
-        .agg(
-            F.min("ts").alias("first"),
-            F.max("ts").alias("last"),
-            F.count("*").alias("transfers"),
-            F.sum("amount_paid").alias("amount"),
-            F.count_if(clock.is_off_hours(clock.utc_hour("ts"))).alias("off_hours"),
-        )
-        .withColumn("starts_anew", as_flag(pause > clock.DAY))
+        days.withColumn("starts_anew", as_flag(pause > clock.DAY))
         .withColumn("burst", F.sum("starts_anew").over(by_day))
         .groupBy("account", "burst")
         .agg(
@@ -75,10 +74,10 @@ class LiveStructuringAlerts:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = materialize(near_threshold(batch))
         seen = PartitionedTable(self.lake, f"{self.name}_transfers", DAY)
-        seen.merge(arrivals, lambda copies: copies.distinct())
+        seen.merge(arrivals, transactions.KEY, lambda copies: copies.distinct())
 
         senders = with_bucket(arrivals.select("account").distinct(), "account", self.buckets)
-        alerts = bursts(rows_of_keys(seen.read(), senders, "account"))
+        alerts = bursts(rows_of_keys(daily_totals(seen.read()), senders, "account"))
         self.table.replace_keys(senders, "account", with_bucket(alerts, "account", self.buckets))
 
     def read(self) -> DataFrame:

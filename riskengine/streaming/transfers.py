@@ -35,10 +35,11 @@ class LiveSilver:
     def __call__(self, batch: DataFrame, batch_id: int) -> list[date]:
         """Upsert the valid rows and quarantine the others; return the days that were touched."""
         quarantine = self.lake.home / "quarantine" / self.name / f"batch={batch_id}"
+        copies = mergeable_copies(batch, self.watched)
         days, _ = run_together(
             batch.sparkSession,
             [
-                partial(self.table.merge, mergeable_copies(batch, self.watched), winning_copies),
+                partial(self.table.merge, copies, transactions.KEY, winning_copies),
                 partial(write_and_reread, transactions.rejected(batch), quarantine),
             ],
         )
@@ -118,7 +119,7 @@ class LiveScores:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         copies = mergeable_copies(batch, self.watched).withColumn("copy", F.struct("*"))
         scored = self.detector.score(detector_input(copies.withColumnsRenamed(ANALYST_NAMES), "copy"))
-        self.table.merge(scored.select("copy.*", *self.VERDICT), winning_copies)
+        self.table.merge(scored.select("copy.*", *self.VERDICT), transactions.KEY, winning_copies)
 
     def read(self) -> DataFrame:
         return self.table.read().withColumnsRenamed(ANALYST_NAMES).select(*TRANSFER_KEY, *self.VERDICT)

@@ -5,6 +5,8 @@ from unittest.mock import patch
 
 import pytest
 
+from riskengine.sources.lakehouse import Lakehouse
+
 
 @contextmanager
 def stopping_in(owner, method: str, when=lambda *args, **kwargs: True, after: bool = False):
@@ -20,3 +22,12 @@ def stopping_in(owner, method: str, when=lambda *args, **kwargs: True, after: bo
 
     with patch.object(owner, method, interrupted), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+def stopping_in_swap():
+    """Fail an upsert after its change is staged, as it begins to replace stored partitions."""
+
+    def is_swap(lake, table, rows, *options):
+        return any("/changes/" in file for file in rows.inputFiles())
+
+    return stopping_in(Lakehouse, "replace_partitions", is_swap)

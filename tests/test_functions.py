@@ -24,6 +24,7 @@ def check(spark):
 
 def test_minutes_are_parsed_strictly_and_in_utc(check):
     unreadable = ["2025/02/29 10:00", "2025/03/09 24:00", "2025-03-09 02:30", "2025/3/9 2:30", "", None]
+    unreadable.append("0000/01/01 00:00")
     check(clock.parse_minute, "string", {"2025/03/09 02:30": datetime(2025, 3, 9, 2, 30)})
     check(clock.parse_minute, "string", dict.fromkeys(unreadable))
 

@@ -1,4 +1,5 @@
 import logging
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -10,7 +11,7 @@ from riskengine.silver.load import SilverLoad, load_balances, silver_folders
 from riskengine.silver.merge import DeliveryMerge
 from riskengine.sources.lakehouse import Lakehouse
 from tests.support.compare import values
-from tests.support.failures import stopping_in
+from tests.support.failures import stopping_in, stopping_in_swap
 from tests.support.rows import account, day, frame, mobile, price, silver_transfers, transfer, watch_lists
 
 
@@ -125,8 +126,16 @@ def test_the_balance_load_reports_what_it_dropped(spark, lake, caplog):
     assert "dropped 1 rows for their amount and 2 as repeats" in caplog.text
 
 
-@pytest.mark.parametrize("stop_in", ["replace_partitions", "append"])
-def test_a_stopped_merge_recovers_and_a_repeat_changes_nothing(spark, lake, stop_in):
+@pytest.mark.parametrize(
+    "stopping",
+    [
+        partial(stopping_in, Lakehouse, "replace_partitions"),
+        stopping_in_swap,
+        partial(stopping_in, Lakehouse, "append"),
+    ],
+    ids=["before any write", "in the swap", "before the ledger"],
+)
+def test_a_stopped_merge_recovers_and_a_repeat_changes_nothing(spark, lake, stopping):
     first = [transfer(1, account="kept"), transfer(2, account="resent"), transfer(3, account="badly resent")]
     second = [
         transfer(2, 5, account="resent", to_bank=9),
@@ -136,7 +145,7 @@ def test_a_stopped_merge_recovers_and_a_repeat_changes_nothing(spark, lake, stop
     table = DeliveryMerge(lake, watch_lists(spark))
     everything = frame(spark, "raw_transactions", first + second)
     table.merge(frame(spark, "raw_transactions", first))
-    with stopping_in(Lakehouse, stop_in):
+    with stopping():
         table.merge(everything)
 
     assert table.merge(everything) == [day(0), day(1)]

@@ -14,7 +14,7 @@ from riskengine.sources.scratch import materialize, shared_root, small_frame
 from riskengine.sources.upsert import PartitionedTable
 from riskengine.sources.versions import VersionedTable
 from tests.support.compare import values
-from tests.support.failures import stopping_in
+from tests.support.failures import stopping_in, stopping_in_swap
 
 
 @pytest.fixture
@@ -56,9 +56,9 @@ def test_a_fresh_catalog_finds_earlier_tables_and_appends_to_them(spark, lake, r
 
 def test_merge_rewrites_only_the_partitions_it_touches(lake, rows):
     table = PartitionedTable(lake, "t", "part")
-    table.merge(rows(("a", 1, 1), ("b", 2, 2), ("c", 1, 2)), newest)
+    table.merge(rows(("a", 1, 1), ("b", 2, 2), ("c", 1, 2)), ["key"], newest)
     untouched = (lake.location("t") / "part=1").names()
-    assert table.merge(rows(("b", 1, 2), ("c", 2, 2), ("d", 1, 3)), newest) == [2, 3]
+    assert table.merge(rows(("b", 1, 2), ("c", 2, 2), ("d", 1, 3)), ["key"], newest) == [2, 3]
     assert values(table.read()) == [("a", 1, 1), ("b", 2, 2), ("c", 2, 2), ("d", 1, 3)]
     assert (lake.location("t") / "part=1").names() == untouched
     assert (lake.home / "changes" / "t").names() == []
@@ -66,13 +66,13 @@ def test_merge_rewrites_only_the_partitions_it_touches(lake, rows):
 
 def test_a_swap_that_lost_a_partition_halfway_is_finished_once(lake, rows):
     table = PartitionedTable(lake, "t", "part")
-    table.merge(rows(("a", 1, 1), ("b", 1, 1)), newest)
-    with stopping_in(Lakehouse, "replace_partitions"):
-        table.merge(rows(("b", 2, 1)), newest)
+    table.merge(rows(("a", 1, 1), ("b", 1, 1)), ["key"], newest)
+    with stopping_in_swap():
+        table.merge(rows(("b", 2, 1)), ["key"], newest)
     lake.empty_partitions("t", "part", [1])
 
-    table.merge(rows(("b", 3, 1)), newest)
-    table.merge(rows(("c", 1, 2)), newest)
+    table.merge(rows(("b", 3, 1)), ["key"], newest)
+    table.merge(rows(("c", 1, 2)), ["key"], newest)
     assert values(table.read()) == [("a", 1, 1), ("b", 3, 1), ("c", 1, 2)]
 
 

@@ -28,9 +28,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     columns = StructType.fromDDL(layout.schema).fields
     positions = [F.array_position("names", layout.header_of(c.name)).cast("int") - 1 for c in columns]
-    headers = (
-        file_headers(lines)
-        .select("file_name", F.array_size("names").alias("width"), F.array(positions).alias("at"))
+    headers = file_headers(lines).select(
+        "file_name", F.array_size("names").alias("width"), F.array(positions).alias("at")
     )
     texts = {
         column.name: csv_text.field_text(F.get("fields", F.col("at")[index]))
@@ -47,9 +46,11 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         (F.array_size("fields") != F.col("width"), "wrong_field_count"),
         *((F.col(name).isNotNull() & numbers[name].isNull(), f"bad_{name}") for name in numbers),
     ]
+    # Behind a generator the line is split once; a later filter would inline the split at every use.
+    fields = F.explode(F.array(csv_text.split_record(F.col("line_text"))))
     return (
         lookup(lines.where(F.col("line_no") != HEADER_LINE), headers, ["file_name"], ["line_no"])
-        .withColumn("fields", csv_text.split_record(F.col("line_text")))
+        .withColumn("fields", fields)
         .withColumns(texts)
         .withColumns({"reason": first_match(faults), **numbers})
         .drop("fields", "width", "at")

@@ -38,6 +38,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _job_named(name: str) -> Callable[..., DataFrame]:
+    if name not in all_jobs():
+        raise argparse.ArgumentTypeError(f"there is no job {name!r}; see `riskengine list`")
+    return all_jobs()[name]
+
+
 def job_options(job: Callable, settings: Sequence[str]) -> dict:
     """Read `name=value` settings by the types of the job's parameters; other than text as JSON."""
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
@@ -76,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument(
         "--strict", action="store_true", help=f"exit with {CHECKS_FAILED} if any check failed"
     )
-    run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from `list`")
+    run.add_argument("job", type=_job_named, help="a name from `list`")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job option")
     run.add_argument("--output", help="new folder for the whole result as Parquet")
     return parser
@@ -90,9 +96,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return 0
     if args.command == "run":
-        job = all_jobs()[args.job]
         try:
-            options = job_options(job, args.set)
+            options = job_options(args.job, args.set)
         except ValueError as error:
             parser.error(str(error))
 
@@ -108,9 +113,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if args.command == "report":
         audit_report(lake).orderBy("kind", "name").show(1000, truncate=60)
         return 0
-    if "lake" in inspect.signature(job).parameters:
+    if "lake" in inspect.signature(args.job).parameters:
         options["lake"] = lake
-    result = job(spark, args.data, **options)
+    result = args.job(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:

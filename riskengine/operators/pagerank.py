@@ -1,57 +1,56 @@
-"""Weighted PageRank by power iteration, run until it has converged."""
+"""Weighted PageRank, iterated until it has converged.
 
-from pyspark.sql import DataFrame, Observation
+All jumps land evenly, so the scores are proportional to the fixed point of "a node has 1 plus what
+flows in along its edges". A step towards it is one join and one sum. After each pass of several
+steps the last few are blended so that their errors cancel (reduced rank extrapolation), which saves
+about two passes in three.
+"""
+
+from itertools import count, pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from riskengine.operators.joins import lookup
+from riskengine.operators.joins import fits_broadcast, lookup
 from riskengine.sources.scratch import materialize, materialize_counted
 
 STEPS_PER_PASS = 8
 
+# A node's score after the latest step and after each of the four before.
+_SCORES = [f"score_{age}" for age in range(5)]
+
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """For distinct edges (`src`, `dst`, `weight`): `node`, `out_weight`, `in_weight`, `score`.
 
     A walk at a node without outgoing edges jumps to any node. The scores add up to 1, and the last
     step changed them by no more than `tolerance` in total.
-
-    All jumps land evenly, so they add the same amount to every node. That amount is measured once
-    per pass, and the steps within a pass are nothing but a join and a sum each.
     """
-    ends = edges.selectExpr("src AS node", "weight AS sent", "0 AS received").unionByName(
-        edges.selectExpr("dst AS node", "0 AS sent", "weight AS received")
-    )
+    ends = edges.selectExpr("stack(2, src, bigint(weight), 0L, dst, 0L, bigint(weight)) AS (node, sent, got)")
     nodes, node_count = materialize_counted(
-        ends.groupBy("node").agg(
-            F.sum("sent").alias("out_weight"), F.sum("received").alias("in_weight")
-        )
+        ends.groupBy("node").agg(F.sum("sent").alias("out_weight"), F.sum("got").alias("in_weight"))
     )
-    ranked = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
     if not node_count:
-        return ranked
+        return nodes.withColumn("score", F.lit(0.0))
     moves = materialize(_moves(edges, nodes, damping))
-    jumping = 1 - damping
-    while True:
-        scores = ranked
+    if fits_broadcast(moves):
+        moves = F.broadcast(moves)
+    scores, start, latest = nodes, F.lit(1.0), F.col(_SCORES[0])
+    for steps_done in count(STEPS_PER_PASS, STEPS_PER_PASS):
+        scores = scores.select("node", *(start.alias(name) for name in _SCORES))
         for _ in range(STEPS_PER_PASS):
-            scores = _step(scores, moves, jumping / node_count)
-        score, measured = F.col("score"), Observation()
-        jump_chance = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
-        ranked = materialize(
-            scores.join(nodes, "node").observe(
-                measured,
-                F.sum(score).alias("total"),
-                F.sum(score * jump_chance).alias("jumping"),
-                F.sum(F.abs(score - F.col("previous"))).alias("change"),
-            )
-        )
-        total, jumping, change = (measured.get[name] for name in ("total", "jumping", "change"))
-        if change <= tolerance * total:
-            return ranked.select(*nodes.columns, (score / total).alias("score"))
+            scores = _step(scores, moves)
+        scores, measured = _stored_and_measured(scores)
+        if measured["change"] <= tolerance * measured["total"]:
+            return nodes.join(scores.select("node", (latest / measured["total"]).alias("score")), "node")
+        # Plain steps are sure to keep this pace. Blending only while it is kept guarantees an end.
+        keeps_pace = measured["change"] <= 2 * node_count * damping**steps_done
+        start = _blended(np.array(measured["overlaps"])) if keeps_pace else latest
 
 
 def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The chance of following each edge, plus a loop without one that carries a node's score on."""
+    """The chance of following each edge, plus a loop without one that carries a node's scores on."""
     senders = nodes.select(F.col("node").alias("src"), "out_weight")
     chance = damping * F.col("weight") / F.col("out_weight")
     followed = lookup(edges, senders, ["src"], ["dst"]).select("src", "dst", chance.alias("chance"))
@@ -59,14 +58,25 @@ def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return followed.unionByName(loops, allowMissingColumns=True)
 
 
-def _step(scores: DataFrame, moves: DataFrame, from_jumps: float) -> DataFrame:
-    score, chance = F.col("score"), F.col("chance")
-    return (
-        scores.select(F.col("node").alias("src"), "score")
-        .join(moves, "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            (F.coalesce(F.sum(score * chance), F.lit(0.0)) + from_jumps).alias("score"),
-            F.max(F.when(chance.isNull(), score)).alias("previous"),
-        )
-    )
+def _step(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    flowed = f"1 + coalesce(sum({_SCORES[0]} * chance), 0)"
+    aged = [f"max(if(chance IS NULL, {name}, NULL))" for name in _SCORES[:-1]]
+    along_moves = scores.withColumnRenamed("node", "src").join(moves, "src")
+    return along_moves.groupBy("dst").agg(*map(F.expr, [flowed, *aged])).toDF("node", *_SCORES)
+
+
+def _stored_and_measured(scores: DataFrame) -> tuple[DataFrame, dict]:
+    """Write the scores out, with their total, the last change and the changes' inner products."""
+    changes, measured = [F.col(new) - F.col(old) for new, old in pairwise(_SCORES)], Observation()
+    overlaps = F.array(*(F.array(*(F.sum(one * other) for other in changes)) for one in changes))
+    figures = {"total": F.sum(_SCORES[0]), "change": F.sum(F.abs(changes[0])), "overlaps": overlaps}
+    stored = materialize(scores.observe(measured, *(figures[name].alias(name) for name in figures)))
+    return stored, measured.get
+
+
+def _blended(overlaps: np.ndarray) -> Column:
+    """The weighted mean of the recent scores for which the same mean of their changes is least."""
+    sizes = np.sqrt(np.diag(overlaps))
+    regular = overlaps / np.outer(sizes, sizes) + 1e-12 * np.eye(len(sizes))
+    weights = np.linalg.solve(regular, 1 / sizes) / sizes
+    return sum(F.col(name) * float(weight) for name, weight in zip(_SCORES, weights / weights.sum()))

@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskengine.functions.labels import mapped
-
 SEGMENT = "segment"
 
 
@@ -23,7 +21,8 @@ class Scaling:
 
 def by_segment(values: Mapping[str, float]) -> Column:
     """The number that belongs to each row's segment."""
-    return mapped(F.col(SEGMENT), values).cast("double")
+    position = F.array_position(F.lit(list(values)).cast("array<string>"), F.col(SEGMENT))
+    return F.get(F.lit(list(values.values())).cast("array<double>"), position.cast("int") - 1)
 
 
 def z_names(features: Sequence[str]) -> list[str]:

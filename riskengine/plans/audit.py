@@ -1,5 +1,6 @@
 """The audit trail: what each run built and tested. Its tables are only ever appended to."""
 
+import time
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -27,6 +28,11 @@ class Step(NamedTuple):
     figure: int | None
     seconds: float
 
+    @classmethod
+    def ended(cls, name: str, status: str, figure: int | None, started: float) -> "Step":
+        """A step that ends now and began at this reading of `time.monotonic`."""
+        return cls(name, status, figure, round(time.monotonic() - started, 3))
+
 
 @dataclass(frozen=True)
 class AuditLog:

@@ -44,18 +44,18 @@ class _DailyRun:
 
     def run(self) -> list[Step]:
         stages = (self.bronze, self.silver, self.quality, self.publish, self.gold, self.tests, self.report)
-        steps = []
+        return [self._audited(stage) for stage in stages]
+
+    def _audited(self, stage: Callable[[], Outcome]) -> Step:
+        """Run a stage and put it on record at once, also if it raises."""
+        started, outcome = time.monotonic(), (FAILED, None)
         try:
-            for stage in stages:
-                started, outcome = time.monotonic(), (FAILED, None)
-                try:
-                    outcome = stage()
-                finally:
-                    steps.append(Step(stage.__name__, *outcome, time.monotonic() - started))
-                    log.info("%s", steps[-1])
+            outcome = stage()
         finally:
-            self.audit.record_steps("stage", steps)
-        return steps
+            step = Step.ended(stage.__name__, *outcome, started)
+            log.info("%s: %s, figure %s, %.1f s", *step)
+            self.audit.record_steps("stage", [step])
+        return step
 
     def bronze(self) -> Outcome:
         def land(feed: str) -> tuple[bool, int]:
@@ -84,7 +84,7 @@ class _DailyRun:
         def clean(table: str) -> Step:
             started = time.monotonic()
             rows = loaders[table](self._landed(SILVER_SOURCES[table][0])).count()
-            return Step(table, OK, rows, time.monotonic() - started)
+            return Step.ended(table, OK, rows, started)
 
         steps = self._for_each(loaders, clean)
         self.audit.record_steps("silver", steps)

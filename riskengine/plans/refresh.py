@@ -74,4 +74,4 @@ def _build(lake: Lakehouse, table: str) -> Step:
     except Exception:
         log.exception("could not build %s", table)
         status, count = FAILED, None
-    return Step(table, status, count, time.monotonic() - started)
+    return Step.ended(table, status, count, started)

@@ -58,13 +58,14 @@ def gate_report(feeds: Mapping[str, DataFrame], fail_fast: bool = False) -> Data
 
 
 def rejection_reasons(rejected: Mapping[str, DataFrame]) -> DataFrame:
-    """For rows with a `reason` and a `delivery_date`: how often, and since when, each one occurs."""
+    """How often, and from which `delivery_date` to which, each `reason` occurs; null is none."""
     reasons = _stacked({name: rows.select("reason", "delivery_date") for name, rows in rejected.items()})
-    return reasons.groupBy("table_name", "reason").agg(
-        F.count("*").alias("rejected_rows"),
+    counts = reasons.groupBy("table_name", "reason").agg(
+        F.count("reason").alias("rejected_rows"),
         F.min("delivery_date").alias("first_seen"),
         F.max("delivery_date").alias("last_seen"),
     )
+    return counts.where("rejected_rows > 0")
 
 
 def doubled_deliveries(raw: DataFrame) -> DataFrame:

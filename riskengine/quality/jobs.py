@@ -71,8 +71,8 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     lines = feeds["source_file_lines"].withColumnRenamed("delivered_on", "delivery_date")
     for layout in LAYOUTS:
-        parsed = parse_lines(lines.where(F.col("dataset") == layout.dataset), layout)
-        rejected[f"{layout.dataset}_lines"] = parsed.dropna(subset="reason")
+        own_lines = lines.where(F.col("dataset") == layout.dataset)
+        rejected[f"{layout.dataset}_lines"] = parse_lines(own_lines, layout)
     return deliveries.rejection_reasons(rejected)
 
 

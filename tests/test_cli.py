@@ -30,10 +30,13 @@ def test_options_are_read_by_the_types_of_the_parameters():
     }
 
 
-def test_an_unknown_option_is_a_usage_error(sample_dir, capsys):
+@pytest.mark.parametrize(
+    ("job", "complaint"), [("peak_hours", "no option 'colour'"), ("peak", "no job 'peak'")]
+)
+def test_an_unknown_job_or_option_is_a_usage_error(sample_dir, capsys, job, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["run", "peak_hours", "--data", sample_dir, "--set", "colour=red"])
-    assert "no option 'colour'" in capsys.readouterr().err
+        cli.main(["run", job, "--data", sample_dir, "--set", "colour=red"])
+    assert complaint in capsys.readouterr().err
 
 
 def test_a_job_stores_its_table_and_writes_its_result(spark, sample_dir, tmp_path):

@@ -118,8 +118,14 @@ def random_graph() -> dict:
 
 @pytest.mark.parametrize(
     "weights",
-    [random_graph(), {(0, 1): 1, (1, 0): 3, (2, 0): 1, (2, 3): 1}, {(0, 1): 1}],
-    ids=["random", "closed pair", "one edge"],
+    [
+        random_graph(),
+        {(0, 1): 1, (1, 0): 3, (2, 0): 1, (2, 3): 1},
+        {(0, 1): 1, (1, 2): 1, (2, 0): 1},
+        {(node, node // 2): 1 for node in range(2, 1024)},
+        {(0, 1): 1},
+    ],
+    ids=["random", "closed pair", "even cycle", "deep tree", "one edge"],
 )
 def test_pagerank_equals_the_solved_linear_system(spark, weights):
     nodes = sorted({node for edge in weights for node in edge})
@@ -132,4 +138,4 @@ def test_pagerank_equals_the_solved_linear_system(spark, weights):
     edges = small_frame(spark, [(*edge, n) for edge, n in weights.items()], "src int, dst int, weight bigint")
     ranked = values(pagerank(edges), "node", "out_weight", "in_weight", "score")
     assert [row[:3] for row in ranked] == list(zip(nodes, sent, received))
-    assert [row[3] for row in ranked] == pytest.approx(expected, abs=1e-8)
+    assert [row[3] for row in ranked] == pytest.approx(expected, abs=1e-9)

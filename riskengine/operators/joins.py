@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskengine.sources.scratch import materialize
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 10_000
+MAX_SALTS_PER_KEY = 100_000
 MAX_HOT_KEYS = 10_000
 
 
@@ -62,7 +63,7 @@ def salted_join(
         .orderBy(F.desc("_salts"), "_hot_key")
         .limit(MAX_HOT_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS_PER_KEY))
 
     def salted(rows, salt):
         marked = rows.join(F.broadcast(hot_keys), fingerprint == F.col("_hot_key"), "left")

@@ -20,7 +20,7 @@ from riskengine.plans.observability import audit_report
 from riskengine.plans.publish import newest_silver, publish
 from riskengine.plans.refresh import ACCOUNTS, SILVER_SOURCES, STOCKS, TRANSFERS, refresh_gold
 from riskengine.quality import scans
-from riskengine.silver.load import SilverLoad
+from riskengine.silver.load import SilverLoad, silver_folders
 from riskengine.silver.transactions import WatchLists
 from riskengine.sources.feeds import DELIVERED_FEEDS, Feeds
 from riskengine.sources.lakehouse import Lakehouse
@@ -74,6 +74,8 @@ class _DailyRun:
         if marker.read_text() == state and all(newest_silver(self.lake, t) for t in SILVER_SOURCES):
             return SKIPPED, sum(self._for_each(SILVER_SOURCES, lambda t: self._cleaned(t).count()))
 
+        if any(day > self.run_date for day in silver_folders(self.lake, TRANSFERS).dates()):
+            raise ValueError(f"silver dated after {self.run_date} would be published instead of this run's")
         load = SilverLoad(self.lake, self.run_date, replace_tables=False)
         loaders = {
             TRANSFERS: partial(load.transactions, watched=WatchLists.read(self.feeds)),

@@ -6,12 +6,11 @@ from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskengine.functions.clock import utc_date
 from riskengine.sources.feeds import SCHEMAS
 from riskengine.sources.lakehouse import Lakehouse
-from riskengine.sources.landing import DATE, distinct_dates
+from riskengine.sources.landing import DATE, DatedFolders, distinct_dates
 from riskengine.sources.paths import SharedPath
 
 
@@ -52,19 +51,17 @@ class DeliveryStream:
             .awaitTermination()
         )
 
-    def replay(self, history: DataFrame, live: LiveTable, instalments: int = 3) -> None:
-        """Backfill: put past deliveries in the inbox, oldest first, draining after each instalment.
-
-        The rows are passed on as they are, and the stream resumes from its progress each time.
-        """
-        delivered_on = utc_date("ingestion_timestamp")
-        days = distinct_dates(history.select(delivered_on.alias(DATE)))
-        periods = list(batched(days, ceil(len(days) / instalments))) if days else [(None,)]
-        for period in periods:
-            first, last = period[0], period[-1]
-            folder = self.inbox / f"deliveries_{first}_{last}"
-            if not folder.is_complete():
-                rows = history.where(delivered_on.between(F.lit(first), F.lit(last)))
-                rows.write.parquet(folder.uri, mode="overwrite")
-                folder.mark_complete()
+    def catch_up(self, deliveries: DataFrame, live: LiveTable, instalments: int = 3) -> None:
+        """Land the delivery dates that the inbox lacks, oldest first, draining after each instalment."""
+        landing = DatedFolders(self.inbox)
+        dated = deliveries.withColumn(DATE, utc_date("ingestion_timestamp"))
+        delivered = distinct_dates(dated)
+        if not delivered:
+            # No file will ever start a batch, but the table should exist.
+            live(deliveries, 0)
+        elif missing := landing.missing(delivered):
+            for days in batched(missing, ceil(len(missing) / instalments)):
+                landing.land(dated, days)
+                self.drain(live)
+        else:
             self.drain(live)

@@ -1,6 +1,6 @@
-"""Backfills: stream the deliveries in `data_dir` into a live table of `lake`, and return the table.
+"""Jobs that land the new deliveries in `data_dir`, stream them into a live table, and return it.
 
-To keep a table current afterwards, call `DeliveryStream.drain` whenever files have arrived.
+Where something else lands the files, call `DeliveryStream.drain` whenever some have arrived.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,11 @@ from riskengine.streaming.structuring import LiveStructuringAlerts
 from riskengine.streaming.transfers import LiveDailySummary, LiveQueue, LiveScores, LiveSilver
 
 
-def _backfilled(
+def _caught_up(
     lake: Lakehouse, data_dir: str, live: LiveTable, feed: str = "raw_transactions"
 ) -> DataFrame:
-    stream = DeliveryStream(lake, feed, inbox=lake.home / "inbox" / feed)
-    stream.replay(Feeds(lake.spark, data_dir)[feed], live)
+    stream = DeliveryStream(lake, feed, inbox=lake.home / "bronze" / feed)
+    stream.catch_up(Feeds(lake.spark, data_dir)[feed], live)
     return live.read()
 
 
@@ -29,7 +29,7 @@ def stream_silver_transactions(
 ) -> DataFrame:
     """Keep the silver transfers current, each exactly once however often and late it is sent."""
     lake = lake or Lakehouse.temporary(spark)
-    return _backfilled(lake, data_dir, LiveSilver(lake, Silver(spark, data_dir).watched))
+    return _caught_up(lake, data_dir, LiveSilver(lake, Silver(spark, data_dir).watched))
 
 
 def stream_daily_summary(
@@ -38,7 +38,7 @@ def stream_daily_summary(
     """Keep the daily summary current, revising earlier days for late rows and corrections."""
     lake = lake or Lakehouse.temporary(spark)
     transfers = LiveSilver(lake, Silver(spark, data_dir).watched, "live_daily_summary_transfers")
-    return _backfilled(lake, data_dir, LiveDailySummary(transfers))
+    return _caught_up(lake, data_dir, LiveDailySummary(transfers))
 
 
 def stream_investigation_queue(
@@ -47,7 +47,7 @@ def stream_investigation_queue(
     """Keep the investigation queue current: accounts enter it, are rescored and leave it."""
     lake, silver = lake or Lakehouse.temporary(spark), Silver(spark, data_dir)
     transfers = LiveSilver(lake, silver.watched, "live_investigation_queue_transfers")
-    return _backfilled(lake, data_dir, LiveQueue(transfers, materialize(silver.accounts))).select(
+    return _caught_up(lake, data_dir, LiveQueue(transfers, materialize(silver.accounts))).select(
         "account_id", "entity_name", "bank_name", "indicator_count",
         "total_amount", "max_amount", "is_laundering", "priority_score",
     )
@@ -58,7 +58,7 @@ def stream_stock_indicators(
 ) -> DataFrame:
     """Keep price changes and moving averages current as pulls add and restate days."""
     lake = lake or Lakehouse.temporary(spark)
-    return _backfilled(lake, data_dir, LiveIndicators(lake), "raw_stock_prices").select(
+    return _caught_up(lake, data_dir, LiveIndicators(lake), "raw_stock_prices").select(
         "ticker", "trade_date", "close_price", "daily_return", "price_change",
         "moving_avg_7d", "moving_avg_30d",
     )
@@ -69,7 +69,7 @@ def stream_structuring_alerts(
 ) -> DataFrame:
     """Keep an alert for each burst of transfers just below the reporting threshold."""
     lake = lake or Lakehouse.temporary(spark)
-    return _backfilled(lake, data_dir, LiveStructuringAlerts(lake))
+    return _caught_up(lake, data_dir, LiveStructuringAlerts(lake))
 
 
 def stream_anomaly_scoring(
@@ -79,4 +79,4 @@ def stream_anomaly_scoring(
     lake, silver = lake or Lakehouse.temporary(spark), Silver(spark, data_dir)
     if not Detector.is_stored(lake):
         fit_detector(silver.stored_transactions).save(lake)
-    return _backfilled(lake, data_dir, LiveScores(lake, silver.watched, Detector.load(lake)))
+    return _caught_up(lake, data_dir, LiveScores(lake, silver.watched, Detector.load(lake)))

@@ -78,6 +78,8 @@ def test_the_daily_flow_survives_a_stop_and_picks_up_a_backdated_delivery(spark,
     assert (outcome["bronze"], outcome["silver"], outcome["publish"]) == ((OK, 5), (OK, 4), (OK, 4))
     assert values(lake["daily_transaction_summary"], "total_transactions") == [2]
     assert values(audit_report(lake).where("name = 'silver'"), "runs", "failed_runs") == [(3, 1)]
+    with pytest.raises(ValueError, match="dated after"):
+        run("run date in the past", [transfer(3, delivered_day=9)], 59)
 
 
 def test_the_audit_report_shows_lineage_history_and_slowdowns(lake):

@@ -8,13 +8,13 @@ from riskengine.silver.tables import Silver
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.paths import SharedPath
 from riskengine.streaming.deliveries import DeliveryStream
-from riskengine.streaming.jobs import stream_anomaly_scoring
+from riskengine.streaming.jobs import stream_anomaly_scoring, stream_silver_transactions
 from riskengine.streaming.prices import LiveIndicators
 from riskengine.streaming.structuring import LiveStructuringAlerts
 from riskengine.streaming.transfers import LiveDailySummary, LiveQueue, LiveSilver
 from tests.support.compare import assert_same_rows, values
 from tests.support.failures import stopping_in
-from tests.support.rows import account, at, day, frame, price, transfer, watch_lists, write_feed
+from tests.support.rows import account, at, day, frame, price, transfer, watch_lists, write_feed, write_feeds
 
 
 @pytest.fixture
@@ -46,6 +46,17 @@ def test_newer_copies_replace_and_older_or_rejected_ones_do_not(spark, lake, del
     assert sorted(deliver(silver).inputFiles()) == files
 
 
+def test_a_job_that_is_run_again_takes_in_only_new_deliveries(spark, lake, tmp_path):
+    first = [transfer(1), transfer(2, amount_paid=0.0)]
+    for folder, rows in (("first", first), ("same", first), ("grown", [*first, transfer(30, 2)])):
+        data_dir = write_feeds(tmp_path / folder, raw_transactions=rows)
+        stored = stream_silver_transactions(spark, data_dir, lake)
+    assert values(stored, "ts") == [at(1), at(30)]
+    quarantine = lake.home / "quarantine" / "live_transactions"
+    assert quarantine.names() == ["batch=0", "batch=1"]
+    assert spark.read.parquet(quarantine.uri).count() == 1
+
+
 def test_a_batch_that_stopped_between_its_writes_is_done_again(spark, lake, deliver):
     summary = LiveDailySummary(LiveSilver(lake, watch_lists(spark)))
     deliver(summary, [transfer(1), transfer(25)])

@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructType
 
 from riskengine.bronze.layouts import Layout
 from riskengine.functions import csv_text
+from riskengine.functions.evaluation import computed_once
 from riskengine.functions.labels import first_match
 from riskengine.operators.joins import lookup
 
@@ -46,11 +47,9 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         (F.array_size("fields") != F.col("width"), "wrong_field_count"),
         *((F.col(name).isNotNull() & numbers[name].isNull(), f"bad_{name}") for name in numbers),
     ]
-    # Behind a generator the line is split once; a later filter would inline the split at every use.
-    fields = F.explode(F.array(csv_text.split_record(F.col("line_text"))))
     return (
         lookup(lines.where(F.col("line_no") != HEADER_LINE), headers, ["file_name"], ["line_no"])
-        .withColumn("fields", fields)
+        .withColumn("fields", computed_once(csv_text.split_record(F.col("line_text"))))
         .withColumns(texts)
         .withColumns({"reason": first_match(faults), **numbers})
         .drop("fields", "width", "at")

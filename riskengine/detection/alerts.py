@@ -1,5 +1,6 @@
 """Views of a detection run: its figures, its trend, and the alerts to read first."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,7 +12,7 @@ from riskengine.detection.model import is_alert, one_segment
 from riskengine.detection.rules import SINGLE_RULES
 from riskengine.functions.clock import utc_date
 from riskengine.functions.labels import first_match
-from riskengine.functions.numbers import count_ones
+from riskengine.functions.numbers import count_ones, rate_pct
 from riskengine.gold.market import with_market
 from riskengine.gold.senders import TRANSFER_KEY
 from riskengine.operators.quantiles import exact_quantiles
@@ -96,6 +97,18 @@ def daily_trend(scored: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def stress_comparison(trend: DataFrame) -> DataFrame:
+    """`daily_trend` added up to one row for the stress days and one for the calm days."""
+    rows, alerts = F.sum("scored_rows"), F.sum(F.col("high_count") + F.col("medium_count"))
+    return trend.groupBy("is_market_stress_day").agg(
+        F.count("*").alias("days"),
+        rows.alias("scored_rows"),
+        (F.sum(F.col("avg_score") * F.col("scored_rows")) / rows).alias("avg_score"),
+        rate_pct(alerts, rows).alias("alert_rate_pct"),
+        rate_pct(F.sum("high_count"), rows).alias("high_alert_rate_pct"),
+    )
+
+
 def top_alerts(scored: DataFrame, count: int = 20) -> DataFrame:
     """The highest-scoring alerts of rows that carry their queue entry."""
     bucket = first_match(((F.col("anomaly_score") >= floor, floor) for floor in SCORE_BUCKETS), 0)
@@ -125,7 +138,7 @@ class AlertSearch:
             criteria.append(F.col("bank_name").isin(*self.banks))
         if self.currencies:
             criteria.append(F.col("receiving_currency").isin(*self.currencies))
-        return reduce(lambda left, right: left & right, criteria)
+        return reduce(operator.and_, criteria)
 
 
 def search(scored: DataFrame, wanted: AlertSearch, page_size: int = PAGE_SIZE) -> DataFrame:

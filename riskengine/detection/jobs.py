@@ -116,6 +116,11 @@ def anomaly_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.daily_trend(_scored(silver), silver.stocks)
 
 
+def stress_score_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether scores and alerts rise on days of market stress, against the calm days."""
+    return alerts.stress_comparison(anomaly_score_trend(spark, data_dir))
+
+
 def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty alerts with the highest anomaly score."""
     return alerts.top_alerts(_scored_in_context(Silver(spark, data_dir)))

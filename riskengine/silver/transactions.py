@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskengine import policy
 from riskengine.functions.clock import parse_minute
+from riskengine.functions.evaluation import computed_once
 from riskengine.functions.labels import first_match
 from riskengine.functions.numbers import as_flag, is_positive_amount, is_true
 from riskengine.operators.joins import fits_broadcast, lookup
@@ -58,7 +59,7 @@ def valid_copies(raw: DataFrame) -> DataFrame:
     """The raw rows that silver accepts, with their time read; a transfer may have several."""
     bad_amount, bad_timestamp, bad_label = faults(F.col("ts")).values()
     return (
-        raw.withColumn("ts", parse_minute(F.col("txn_timestamp")))
+        raw.withColumn("ts", computed_once(parse_minute(F.col("txn_timestamp"))))
         .select(*FIELDS, "ingestion_timestamp")
         .where(~bad_amount & ~bad_label & ~bad_timestamp)
     )

@@ -185,6 +185,18 @@ def test_daily_trend(silver, scored, rows, awkward_dir):
             assert found[f"{tier.lower()}_count"] == sum(day.confidence_tier == tier)
 
 
+def test_stress_comparison(silver, scored, rows, awkward_dir):
+    context = sql_result("transaction_market_context", awkward_dir)
+    is_stressed = rows.txn_time.dt.date.map(dict(values(context, "transaction_date", "is_market_stress_day")))
+    compared = values(alerts.stress_comparison(alerts.daily_trend(scored, silver.stocks)))
+    assert len(compared) == 2
+    for stressed, *found in compared:
+        own = rows[is_stressed == stressed]
+        rates = [100 * own.confidence_tier.isin(tiers).mean() for tiers in (["HIGH", "MEDIUM"], ["HIGH"])]
+        expected = [own.txn_time.dt.date.nunique(), len(own), own.anomaly_score.mean(), *rates]
+        assert found == pytest.approx(expected, abs=5e-5)
+
+
 def test_top_alerts(spark, awkward_dir, alert_rows):
     top = table(jobs.top_alerts(spark, awkward_dir)).sort_values("alert_rank")
     columns = [*KEY, "entity_name", "anomaly_score", "confidence_tier"]

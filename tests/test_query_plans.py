@@ -25,6 +25,7 @@ def test_silver_shuffles_transfers_once_and_drops_copies_before_that(spark, samp
     assert "row_number(), 1, Partial" in text
     assert "GreaterThan(amount_paid,0.0)" in text
     assert "job_version" not in text
+    assert text.count("RLIKE") == 1
 
 
 def test_filters_on_keys_pass_the_deduplication_and_reach_the_scan(spark, sample_dir, plan):

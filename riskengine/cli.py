@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from riskengine.plans.audit import WARN
 from riskengine.plans.daily import run_daily
 from riskengine.plans.observability import audit_report
+from riskengine.quality.scans import Expectations
 from riskengine.session import start_session
 from riskengine.silver.load import today
 from riskengine.sources.feeds import Feeds
@@ -79,6 +80,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--namespace", default="riskengine", help="namespace of its tables")
         command.add_argument("--master", help="Spark master, unless spark-submit gives one")
     daily.add_argument("--run-date", type=date.fromisoformat, default=today())
+    usual = Expectations()
+    daily.add_argument("--transfers", type=int, nargs=2, default=usual.transfers, help="range expected")
+    daily.add_argument("--prices", type=int, default=usual.prices, help="price rows expected")
+    daily.add_argument("--tickers", type=int, default=usual.tickers, help="tickers expected")
     daily.add_argument(
         "--strict", action="store_true", help=f"exit with {CHECKS_FAILED} if any check failed"
     )
@@ -106,7 +111,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = start_session(args.master)
     lake = Lakehouse(spark, args.home, args.namespace) if args.home else None
     if args.command == "daily":
-        steps = run_daily(Feeds(spark, args.data), lake, args.run_date)
+        expected = Expectations(tuple(args.transfers), args.prices, args.tickers)
+        steps = run_daily(Feeds(spark, args.data), lake, args.run_date, expected)
         for step in steps:
             print(f"{step.name:10}{step.status:9}{step.figure:>14,}{step.seconds:9.1f} s")
         return CHECKS_FAILED if args.strict and steps[-1].status == WARN else 0

@@ -8,6 +8,7 @@ import json
 import logging
 import time
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -28,19 +29,25 @@ from riskengine.sources.landing import DATE, DatedFolders
 
 log = logging.getLogger(__name__)
 
+FeedsByName = Feeds | Mapping[str, DataFrame]
 Outcome = tuple[str, int]
 
 
-def run_daily(feeds: Feeds | Mapping[str, DataFrame], lake: Lakehouse, run_date: date) -> list[Step]:
+def run_daily(
+    feeds: FeedsByName, lake: Lakehouse, run_date: date, expected: scans.Expectations = scans.Expectations()
+) -> list[Step]:
     """Take the feeds through all stages into the lakehouse, and return each stage's outcome."""
-    return _DailyRun(feeds, lake, run_date).run()
+    return _DailyRun(feeds, lake, run_date, expected, AuditLog(lake)).run()
 
 
+@dataclass
 class _DailyRun:
-    def __init__(self, feeds: Feeds | Mapping[str, DataFrame], lake: Lakehouse, run_date: date):
-        self.feeds, self.lake, self.run_date = feeds, lake, run_date
-        self.audit = AuditLog(lake)
-        self.failed_checks = 0
+    feeds: FeedsByName
+    lake: Lakehouse
+    run_date: date
+    expected: scans.Expectations
+    audit: AuditLog
+    failed_checks: int = 0
 
     def run(self) -> list[Step]:
         stages = (self.bronze, self.silver, self.quality, self.publish, self.gold, self.tests, self.report)
@@ -94,11 +101,12 @@ class _DailyRun:
         return OK, sum(step.figure for step in steps)
 
     def quality(self) -> Outcome:
+        transfers, prices, tickers = self.expected
         results = run_together(
             self.lake.spark,
             [
-                partial(scans.scan_transactions, self._cleaned(TRANSFERS)),
-                partial(scans.scan_stocks, self._cleaned(STOCKS), self.lake),
+                partial(scans.scan_transactions, self._cleaned(TRANSFERS), transfers),
+                partial(scans.scan_stocks, self._cleaned(STOCKS), self.lake, prices, tickers),
             ],
         )
         self.audit.record_scans(results)

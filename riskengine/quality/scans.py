@@ -33,6 +33,14 @@ REQUIRED_COLUMNS = {
 UNIQUE_COLUMNS = {"investigation_queue": "account_id"}
 
 
+class Expectations(NamedTuple):
+    """How large a full load should be."""
+
+    transfers: tuple[int, int] = EXPECTED_TRANSFERS
+    prices: int = EXPECTED_PRICES
+    tickers: int = EXPECTED_TICKERS
+
+
 def _transfer_checks(amount: str, label: str, row_bounds: tuple[int, int]) -> list[Check]:
     fewest, most = row_bounds
     return [

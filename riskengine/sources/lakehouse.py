@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from riskengine.sources.paths import SharedPath
 from riskengine.sources.scratch import scratch_folder
 
+_CLAIM = "riskengine tables in "
+_CREATED = "_CREATED"
+
 
 def checked_name(name: str) -> str:
     """The name, if it is safe to use in SQL and as a folder name."""
@@ -28,8 +31,14 @@ class Lakehouse:
         self.spark = spark
         self.home = SharedPath(spark, home).absolute()
         self.namespace = checked_name(namespace)
-        location = (self.home / "tables").uri.replace("'", r"\'")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+        location = (self.home / "tables").uri
+        spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {namespace} COMMENT :comment LOCATION :location",
+            {"comment": _CLAIM + location, "location": location},
+        )
+        comment = spark.catalog.getDatabase(namespace).description or ""
+        if comment.startswith(_CLAIM) and comment != _CLAIM + location:
+            raise ValueError(f"the namespace {namespace} already serves {comment.removeprefix(_CLAIM)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lakehouse":
@@ -65,6 +74,7 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.full_name(table), format="parquet", mode="overwrite")
+        (self.location(table) / _CREATED).write_text("")
         return self[table]
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -104,11 +114,11 @@ class Lakehouse:
                 self[table].drop(partition_by).limit(0).write.parquet(folder.uri, mode="overwrite")
 
     def _register(self, table: str) -> bool:
-        """Enter the files of an earlier session in the catalog; false if there are none."""
-        content = self.location(table).names()
+        """Enter the files of an earlier session in the catalog, unless their first write was cut short."""
+        location, name = self.location(table), self.full_name(table)
+        content = location.names() if (location / _CREATED).exists() else []
         if content:
-            name = self.full_name(table)
-            self.spark.catalog.createTable(name, self.location(table).uri, "parquet")
+            self.spark.catalog.createTable(name, location.uri, "parquet")
             if "=" in content[0]:
                 self.spark.catalog.recoverPartitions(name)
         return bool(content)

@@ -3,6 +3,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from riskengine import cli
+from tests.support.rows import account, price, transfer, write_feeds
 
 JOBS = cli.all_jobs()
 
@@ -44,3 +45,16 @@ def test_a_job_stores_its_table_and_writes_its_result(spark, sample_dir, tmp_pat
     assert cli.main(["run", "fraud_rate_by_type", "--data", sample_dir, *folders]) == 0
     stored = spark.table("riskengine.fraud_rate_by_type")
     assert spark.read.parquet(str(tmp_path / "out")).count() == stored.count() > 0
+
+
+def test_a_strict_daily_run_fails_only_on_unmet_expectations(tmp_path, capsys):
+    data_dir = write_feeds(
+        tmp_path / "feeds",
+        raw_transactions=[transfer(is_laundering=1)], raw_accounts=[account()], raw_stock_prices=[price()],
+    )
+    place = ["--home", str(tmp_path / "home"), "--namespace", "strict"]
+    daily = ["daily", "--data", data_dir, *place, "--strict", "--prices", "1", "--tickers", "1"]
+    assert cli.main([*daily, "--transfers", "1", "9"]) == 0
+    assert cli.main([*daily, "--transfers", "2", "9"]) == cli.CHECKS_FAILED
+    assert cli.main(["report", *place]) == 0
+    assert "[row_count]" in capsys.readouterr().out

@@ -54,6 +54,20 @@ def test_a_fresh_catalog_finds_earlier_tables_and_appends_to_them(spark, lake, r
     assert values(later["plain"]) == values(later["parted"]) == [("a", 1, 1), ("b", 1, 2)]
 
 
+def test_files_of_an_unfinished_write_are_no_table(lake, rows):
+    rows(("a", 1, 1)).write.parquet(lake.location("t").uri)
+    assert not lake.exists("t")
+    assert values(lake.replace("t", rows(("b", 1, 1))), "key") == ["b"]
+
+
+def test_a_namespace_serves_one_home(spark, tmp_path):
+    home, namespace = str(tmp_path / "the team's lake"), f"test_{uuid4().hex}"
+    Lakehouse(spark, home, namespace).replace("t", spark.range(3))
+    assert Lakehouse(spark, home, namespace)["t"].count() == 3
+    with pytest.raises(ValueError, match="already serves"):
+        Lakehouse(spark, str(tmp_path / "elsewhere"), namespace)
+
+
 def test_merge_rewrites_only_the_partitions_it_touches(lake, rows):
     table = PartitionedTable(lake, "t", "part")
     table.merge(rows(("a", 1, 1), ("b", 2, 2), ("c", 1, 2)), ["key"], newest)

@@ -58,13 +58,15 @@ def exact_sum(amount: str) -> Column:
     return F.coalesce(F.when(F.max(F.abs(amount)) < 1e18, in_decimals), F.sum(amount))
 
 
-def round_half_up(value: Column, digits: int) -> Column:
+def round_half_up(value: Column, digits: int, operand: Column | None = None) -> Column:
     """Round the result of float arithmetic on decimal inputs as exact arithmetic would.
 
     The mean of 1.0001 and 1.0002 is a true half that floating point may put just below the half.
-    Moving the value away from zero by the size of that noise restores it.
+    Moving the value away from zero by the size of that noise restores it. A difference carries the
+    noise of its operands however small it is, so for a difference name one as `operand`.
     """
-    noise = F.least(F.abs(value) * 1e-14 + 1e-12, F.lit(10.0 ** -(digits + 3)))
+    size = F.abs(value) if operand is None else F.abs(value) + F.abs(operand)
+    noise = F.least(size * 1e-14 + 1e-12, F.lit(10.0 ** -(digits + 3)))
     return F.round(value + F.signum(value) * noise, digits)
 
 

@@ -22,7 +22,7 @@ def clean(raw: DataFrame) -> DataFrame:
     # Float noise can put the mean of equal amounts below them all.
     mean_amount = positive.select(F.greatest(F.avg(amount), F.min(amount))).scalar()
     old_orig, new_orig, old_dest, new_dest = map(F.col, BALANCES)
-    gap = round_half_up(old_orig - amount - new_orig, 2)
+    gap = round_half_up(old_orig - amount - new_orig, 2, F.abs(old_orig) + amount)
     type_codes = {name: code for code, name in enumerate(policy.MOBILE_TYPES)}
     return (
         first_per_key(positive.select(*KEY, *DETAILS), KEY, ascending(*DETAILS))
@@ -33,8 +33,8 @@ def clean(raw: DataFrame) -> DataFrame:
                 "hour_of_simulation": F.pmod(step, STEPS_PER_DAY),
                 "type_encoded": mapped(kind, type_codes),
                 "balance_gap": gap,
-                "balance_diff_orig": round_half_up(new_orig - old_orig, 2),
-                "balance_diff_dest": round_half_up(new_dest - old_dest, 2),
+                "balance_diff_orig": round_half_up(new_orig - old_orig, 2, old_orig),
+                "balance_diff_dest": round_half_up(new_dest - old_dest, 2, old_dest),
                 "is_balance_discrepancy": gap != 0,
                 "risk_flag": is_true(kind.isin(*policy.OUTGOING_MOBILE_TYPES) & (amount > mean_amount)),
             }

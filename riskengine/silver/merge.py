@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,7 +62,7 @@ class DeliveryMerge:
     def _ledger(self) -> str:
         return f"{self.name}_deliveries"
 
-    def merge(self, raw: DataFrame) -> list[date]:
+    def merge(self, raw: DataFrame) -> list[str]:
         """Upsert the deliveries that the ledger lacks, and return the days that were rewritten."""
         deliveries = raw.select("ingestion_timestamp").distinct()
         if self.lake.exists(self._ledger):

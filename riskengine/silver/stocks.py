@@ -63,7 +63,8 @@ def with_indicators(days: DataFrame) -> DataFrame:
         "moving_avg_7d": F.avg(close).over(trailing(SHORT_WINDOW)),
         "moving_avg_30d": F.avg(close).over(trailing(LONG_WINDOW)),
     }
-    rounded = {name: round_half_up(F.col(name), 4) for name in figures}
+    operands = {"price_change": close, "price_range": high}
+    rounded = {name: round_half_up(F.col(name), 4, operands.get(name)) for name in figures}
     return days.withColumns(figures).withColumns(
         {**rounded, "is_positive_day": is_true(close > opening)}
     )

@@ -85,13 +85,13 @@ class Lakehouse:
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, covering: Collection = ()
-    ) -> list:
-        """Replace the partitions in which the rows fall, and return their dates or numbers.
+    ) -> list[str]:
+        """Replace the partitions in which the rows fall, and return their values as text.
 
         Partitions in `covering` are replaced even if no row falls in them. All others stay untouched.
         """
         seen = Observation()
-        rows = rows.observe(seen, F.collect_set(partition_by).alias("partitions"))
+        rows = rows.observe(seen, F.collect_set(F.col(partition_by).cast("string")).alias("partitions"))
         if self.exists(table):
             writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.location(table).uri, mode="overwrite", compression="snappy")
@@ -99,7 +99,7 @@ class Lakehouse:
         else:
             self.replace(table, rows, partition_by)
         written = sorted(seen.get["partitions"])
-        self.empty_partitions(table, partition_by, set(covering) - set(written))
+        self.empty_partitions(table, partition_by, set(map(str, covering)) - set(written))
         return written
 
     def partitions(self, table: str) -> list[str]:

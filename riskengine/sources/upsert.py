@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskengine.operators.joins import fits_broadcast
@@ -57,15 +57,15 @@ class PartitionedTable:
     name: str
     partition_by: str
 
-    def read(self, partitions: list | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         rows = self.lake[self.name]
-        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(partitions))
+        return rows if partitions is None else rows.where(self._falls_in(partitions))
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the rows fall; the calendar or the bucket count bounds them."""
-        return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
+        return sorted(str(row[0]) for row in rows.select(self.partition_by).distinct().collect())
 
-    def merge(self, arrivals: DataFrame, key: Sequence[str], resolve: Resolver) -> list:
+    def merge(self, arrivals: DataFrame, key: Sequence[str], resolve: Resolver) -> list[str]:
         """Add rows, letting `resolve` choose among stored and new copies of a key.
 
         All copies of a key must fall in one partition. Most rows open a new one and are simply
@@ -73,7 +73,7 @@ class PartitionedTable:
         """
         if not self.recover():
             return self.overwrite(resolve(arrivals))
-        is_late = F.col(self.partition_by).cast("string").isin(self.lake.partitions(self.name))
+        is_late = self._falls_in(self.lake.partitions(self.name))
         opened, late = run_together(
             self.lake.spark,
             [
@@ -94,7 +94,7 @@ class PartitionedTable:
             others = rows_of_keys(self.read(touched), keys, key, "left_anti")
             self.swap(others.unionByName(rows), covering=touched)
 
-    def overwrite(self, rows: DataFrame, covering: Collection = ()) -> list:
+    def overwrite(self, rows: DataFrame, covering: Collection = ()) -> list[str]:
         """`Lakehouse.replace_partitions`, for rows that a rerun can compute without this table."""
         return self.lake.replace_partitions(self.name, self._clustered(rows), self.partition_by, covering)
 
@@ -114,6 +114,10 @@ class PartitionedTable:
     def _staging(self) -> SharedPath:
         return self.lake.home / "changes" / self.name
 
+    def _falls_in(self, partitions: Collection) -> Column:
+        # As text, since a placeholder date such as 0001-01-01 cannot be passed as a date literal.
+        return F.col(self.partition_by).isin(list(map(str, partitions)))
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows gathered by partition for full-sized files; a large one still spans many tasks."""
         return rows.hint("rebalance", self.partition_by)

@@ -1,7 +1,6 @@
 """Consumers of the transfer stream. Each is called with a batch, and offers its table to `read`."""
 
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,7 +31,7 @@ class LiveSilver:
     def table(self) -> PartitionedTable:
         return PartitionedTable(self.lake, self.name, DAY)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> list[date]:
+    def __call__(self, batch: DataFrame, batch_id: int) -> list[str]:
         """Upsert the valid rows and quarantine the others; return the days that were touched."""
         quarantine = self.lake.home / "quarantine" / self.name / f"batch={batch_id}"
         copies = mergeable_copies(batch, self.watched)

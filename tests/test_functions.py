@@ -56,6 +56,14 @@ def test_rounding_agrees_with_decimal_arithmetic_on_halves(spark):
     assert [row[0] for row in means] == list(map(float, exact))
 
 
+def test_a_half_cent_between_large_amounts_rounds_up(spark):
+    random = Random(2)
+    amounts = [Decimal(random.randrange(10**10)) / 100 for _ in range(500)]
+    pairs = [(float(amount + Decimal("0.005")), float(amount)) for amount in amounts]
+    gap = numbers.round_half_up(F.col("a") - F.col("b"), 2, F.col("a"))
+    assert small_frame(spark, pairs, "a double, b double").select(gap).distinct().collect() == [(0.01,)]
+
+
 def test_rounding_leaves_large_values_alone(check):
     cases = {1e13 + 0.25: 1e13 + 0.25, 1e300: 1e300, 0.0: 0.0, None: None}
     check(lambda value: numbers.round_half_up(value, 2), "double", cases)

@@ -148,7 +148,7 @@ def test_a_stopped_merge_recovers_and_a_repeat_changes_nothing(spark, lake, stop
     with stopping():
         table.merge(everything)
 
-    assert table.merge(everything) == [day(0), day(1)]
+    assert table.merge(everything) == ["2025-03-03", "2025-03-04"]
     assert table.merge(everything) == []
     assert values(table.read(), "account", "to_bank", "merge_action") == [
         ("badly resent", 2, "kept"), ("kept", 2, "kept"), ("new", 2, "inserted"), ("resent", 9, "updated"),

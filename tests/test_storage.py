@@ -72,7 +72,7 @@ def test_merge_rewrites_only_the_partitions_it_touches(lake, rows):
     table = PartitionedTable(lake, "t", "part")
     table.merge(rows(("a", 1, 1), ("b", 2, 2), ("c", 1, 2)), ["key"], newest)
     untouched = (lake.location("t") / "part=1").names()
-    assert table.merge(rows(("b", 1, 2), ("c", 2, 2), ("d", 1, 3)), ["key"], newest) == [2, 3]
+    assert table.merge(rows(("b", 1, 2), ("c", 2, 2), ("d", 1, 3)), ["key"], newest) == ["2", "3"]
     assert values(table.read()) == [("a", 1, 1), ("b", 2, 2), ("c", 2, 2), ("d", 1, 3)]
     assert (lake.location("t") / "part=1").names() == untouched
     assert (lake.home / "changes" / "t").names() == []

@@ -66,6 +66,13 @@ def test_a_batch_that_stopped_between_its_writes_is_done_again(spark, lake, deli
     assert values(deliver(summary), *columns) == [(day(0), 3, 2, 1), (day(1), 1, 1, 0)]
 
 
+def test_placeholder_dates_get_days_of_their_own(spark, lake, deliver):
+    days = ["0001/01/01", "1582/10/10", "9999/12/31"]
+    files = [[transfer(txn_timestamp=f"{day} {time}") for day in days] for time in ("08:00", "09:00")]
+    summary = deliver(LiveDailySummary(LiveSilver(lake, watch_lists(spark))), *files)
+    assert values(summary, "total_transactions") == [2, 2, 2]
+
+
 def test_accounts_enter_the_queue_are_rescored_and_leave_it(spark, lake, deliver):
     register = accounts.clean(frame(spark, "raw_accounts", [account()]))
     queue = LiveQueue(LiveSilver(lake, watch_lists(spark)), register)

@@ -72,8 +72,9 @@ class LiveStructuringAlerts:
         return PartitionedTable(self.lake, self.name, BUCKET)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(near_threshold(batch))
-        seen = PartitionedTable(self.lake, f"{self.name}_transfers", DAY)
+        # Few transfers are near the threshold, so a day of them would make a tiny partition.
+        arrivals = materialize(near_threshold(batch).withColumn("week", F.trunc(DAY, "week")))
+        seen = PartitionedTable(self.lake, f"{self.name}_transfers", "week")
         seen.merge(arrivals, transactions.KEY, lambda copies: copies.distinct())
 
         senders = with_bucket(arrivals.select("account").distinct(), "account", self.buckets)

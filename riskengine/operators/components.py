@@ -1,34 +1,56 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskengine.executors import ship_package
 from riskengine.operators.joins import lookup
-from riskengine.sources.scratch import materialize, materialize_counted
+from riskengine.sources.scratch import ScratchScope, materialize, materialize_counted
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For undirected edges (`src`, `dst`), each `node` with a `component` named after a member.
 
     In every pass each node joins the neighbour with the least hash, or stays itself. The graph
     shrinks by a constant factor each time, so even a long chain takes few passes, and a hub's
-    neighbours are only ever aggregated, never listed or paired.
+    neighbours are only ever aggregated, never listed or paired. Once the contracted graph has no
+    more than `edges_per_task` edges, one task does the remaining passes in memory.
     """
-    levels = []
-    for seed in count():
-        levels.append(materialize(_leaders(edges, seed)))
-        edges = _relabelled(edges, "src", levels[-1], spread_by="dst")
-        edges = _relabelled(edges, "dst", levels[-1], spread_by="src")
-        edges, remaining = materialize_counted(edges.where("src != dst").distinct())
-        if not remaining:
-            break
-    # Resolving from the smallest level up joins the largest one only once.
-    members = levels.pop()
-    while levels:
-        members = _relabelled(levels.pop(), "leader", members, spread_by="node")
-    return members.toDF("node", "component")
+    with ScratchScope(edges.sparkSession) as scope:
+        levels = []
+        for seed in count():
+            levels.append(materialize(_leaders(edges, seed)))
+            edges = _relabelled(edges, "src", levels[-1], spread_by="dst")
+            edges = _relabelled(edges, "dst", levels[-1], spread_by="src")
+            edges, remaining = materialize_counted(edges.where("src != dst").distinct())
+            if remaining <= edges_per_task:
+                break
+        if remaining:
+            levels.append(_last_leaders(edges))
+        # Resolving from the smallest level up joins the largest one only once.
+        members = levels.pop()
+        while levels:
+            members = _relabelled(levels.pop(), "leader", members, spread_by="node")
+        return scope.keep(members.toDF("node", "component"))
+
+
+def least_reachable(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0, 1, ... of a graph in memory, the least node of its component."""
+    root = np.arange(nodes)
+    while len(src):
+        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        apart = root[src] != root[dst]
+        src, dst = root[src[apart]], root[dst[apart]]
+    return root
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -45,6 +67,19 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _last_leaders(edges: DataFrame) -> DataFrame:
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        src, dst = pa.Table.from_batches(list(batches)).columns
+        ends = pa.concat_arrays(src.chunks + dst.chunks).dictionary_encode()
+        nodes = ends.dictionary
+        roots = least_reachable(len(nodes), *ends.indices.to_numpy().reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(roots)})
+
+    ship_package(edges.sparkSession)
+    kind = edges.schema["src"].dataType.simpleString()
+    return edges.select("src", "dst").coalesce(1).mapInArrow(resolve, f"node {kind}, leader {kind}")
+
+
 def _relabelled(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -> DataFrame:
     led = lookup(rows, leaders.toDF(column, "_new"), [column], [spread_by])
     return led.withColumn(column, F.coalesce("_new", column)).select(rows.columns)

@@ -6,6 +6,7 @@ iterative jobs, and give the optimizer true sizes to choose join strategies by.
 
 import tempfile
 from collections.abc import Iterable, Sequence
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -20,6 +21,9 @@ from riskengine.parallel import run_together
 from riskengine.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_open_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
 
 
 class OwnFolder(SharedPath):
@@ -48,10 +52,45 @@ def shared_root(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, context.getCheckpointDir())
 
 
+class ScratchScope:
+    """A `with` block that frees the scratch folders made inside it, but for the results it keeps.
+
+    Shuffle files go as each of its queries ends, instead of whenever the JVM collects garbage.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: list[OwnFolder] = []
+
+    def __enter__(self) -> "ScratchScope":
+        self._outer = _open_scope.get()
+        self._cleanup_before = self.spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        _open_scope.set(self)
+        return self
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize the rows so that they outlast the block."""
+        return write_and_reread(rows, _new_folder(self.spark, "rows", self._outer))
+
+    def __exit__(self, *error) -> None:
+        _open_scope.set(self._outer)
+        self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        for folder in self.folders:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder that lasts until the application ends."""
+    """A new folder that lasts until the open `ScratchScope` ends, or else the application."""
+    return _new_folder(spark, purpose, _open_scope.get())
+
+
+def _new_folder(spark: SparkSession, purpose: str, scope: ScratchScope | None) -> OwnFolder:
     folder = OwnFolder(shared_root(spark), purpose)
-    folder.remove_at_exit()
+    if scope:
+        scope.folders.append(folder)
+    else:
+        folder.remove_at_exit()
     return folder
 
 

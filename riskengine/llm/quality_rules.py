@@ -137,12 +137,15 @@ def _within_text(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the keys that occur twice or more, and whether each has occurred before."""
+    """The places of the keys that occur twice or more, in order, and whether each has occurred before."""
     order = np.argsort(keys)
     heads = np.flatnonzero(run_heads(keys[order]))
     sizes = np.diff(heads, append=len(keys))
     places, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-    return places, places > np.repeat(np.minimum.reduceat(places, offsets_of(sizes)[:-1]), sizes)
+    is_later = np.ones(len(keys), bool)
+    is_later[np.minimum.reduceat(places, offsets_of(sizes)[:-1])] = False
+    places.sort()
+    return places, is_later[places]
 
 
 def _repeated_lines(block: TextBlock, words: Spans) -> tuple[np.ndarray, np.ndarray]:

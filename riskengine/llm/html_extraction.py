@@ -5,7 +5,7 @@ smoothed and split into a high and a low cluster. The high lines show in which p
 article is, and that region is then taken whole, so that its short paragraphs are not lost.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -103,13 +103,15 @@ def _area_of(block: Block) -> Block:
 
 def _content_region(lines: list[Line], dense_text: np.ndarray, allowed: np.ndarray) -> tuple[int, int]:
     """The range of lines of the area with most dense text, of others like it, and of their headline."""
-    weights = Counter()
+    weights, kinds = Counter(), defaultdict(set)
     for number in np.flatnonzero(dense_text).tolist():
-        weights[_area_of(lines[number].block)] += dense_text[number]
+        area = _area_of(lines[number].block)
+        weights[area] += dense_text[number]
+        kinds[area].add(lines[number].block.kind)
     best = article = max(weights, key=weights.get)
     while article and article.tag != "article":
         article = article.parent
-    alike = [article] if article else [area for area in weights if area.kind == best.kind]
+    alike = [article] if article else [area for area in weights if kinds[area] & kinds[best]]
     first, end = min(area.first for area in alike), max(area.end for area in alike)
     if not any(line.block.tag == "h1" for line in lines[first:end]):
         above = np.flatnonzero(allowed[:first])[-1 - _LINES_BELOW_HEADLINE :].tolist()

@@ -30,9 +30,11 @@ _ROLE_WORDS = (
 )
 _ROLE_OF_WORD = {word: role for role, words in enumerate(_ROLE_WORDS) for word in words.split()}
 
+# Markers look like `Name:`, `### Name:`, `**Name:**`, `[name]` or `<|name|>`.
 _NAME = r"([^\W\d_][\w.-]{0,23}(?: [\w.-]{1,24})?)"
 _MARKER = re.compile(
-    rf" {{0,3}}(?:(?:#{{1,4}} ?)?{_NAME}:|\*\*{_NAME}(?::\*\*|\*\*:)|\[{_NAME}\]:?|<\|?{_NAME}\|?>:?)(?:\s+|$)"
+    rf" {{0,3}}(?:(?:#{{1,4}} ?)?{_NAME}:|\*\*{_NAME}(?::\*\*|\*\*:)|\[{_NAME}\]:?|<\|?{_NAME}\|?>:?)"
+    r"(?:\s+|$)"
 )
 
 # What a line begins with; the three roles come first.
@@ -150,7 +152,8 @@ def _observe(lines: Sequence[str]) -> tuple[list[int], np.ndarray]:
         in_code ^= number in paired_fences
         after_gap = not numbers or numbers[-1] < number - 1
         numbers.append(number)
-        seen.append((2 * beginning + after_gap, min(len(text).bit_length() // 2, 4), "?.:".find(text[-1]) + 1))
+        length, ending = min(len(text).bit_length() // 2, 4), "?.:".find(text[-1]) + 1
+        seen.append((2 * beginning + after_gap, length, ending))
     features = np.array(seen, np.int64).reshape(-1, len(_FEATURE_SIZES))
     # A gap or a name means little where roles are spelled out, and much where they are not.
     beginnings = set((features[:, 0] // 2).tolist())

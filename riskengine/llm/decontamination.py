@@ -137,10 +137,11 @@ class WindowIndex:
         hit = np.flatnonzero(np.cumsum(np.bincount(first, None, edges) - np.bincount(last + 1, None, edges)))
         per_text = np.searchsorted(hit, words.bounds)
         origin = block.characters_before(block.bounds[owner[hit]])
+        starts, ends = (block.characters_before(at[hit]) - origin for at in (words.starts, words.ends))
         return {
             "n_words": np.diff(words.bounds),
-            "hit_starts": pa.ListArray.from_arrays(per_text, block.characters_before(words.starts[hit]) - origin),
-            "hit_ends": pa.ListArray.from_arrays(per_text, block.characters_before(words.ends[hit]) - origin),
+            "hit_starts": pa.ListArray.from_arrays(per_text, starts),
+            "hit_ends": pa.ListArray.from_arrays(per_text, ends),
             "item_ids": [sorted(found) for found in items],
         }
 

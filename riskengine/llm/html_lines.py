@@ -79,8 +79,8 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
 
 @lru_cache(maxsize=4096)
 def _furniture_words(names: str) -> frozenset[str]:
-    telling = (name for name in names.split() if not _STATE_CLASS.match(name))
-    return _FURNITURE_WORDS.intersection(part.lower() for name in telling for part in _NAME_PART.findall(name))
+    telling = " ".join(name for name in names.split() if not _STATE_CLASS.match(name))
+    return _FURNITURE_WORDS.intersection(map(str.lower, _NAME_PART.findall(telling)))
 
 
 class _LineReader(HTMLParser):
@@ -130,7 +130,7 @@ class _LineReader(HTMLParser):
         unseen, marks = outer.unseen or tag in _UNSEEN_TAGS, _FURNITURE_TAGS & {tag}
         if attributes:
             unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-            marks |= _furniture_words(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
+            marks |= _furniture_words(" ".join(filter(None, map(attributes.get, ("class", "id", "role")))))
         if self._open_tags["article"]:
             marks -= {"header"}
         block = outer.block

@@ -45,7 +45,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+    texts = extract_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def stored_tokens(
@@ -54,7 +55,8 @@ def stored_tokens(
     """Write the token files, by default to scratch space, and list each document as read from them."""
     folder = folder or scratch_folder(spark, "tokens").uri
     write_token_files(read_table(spark, data_dir, "documents"), folder, Encoder(vocabulary))
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +92,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
-    return score_quality(docs, fit_quality_model(docs, labels)).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted")
-    )
+    scores = score_quality(docs, fit_quality_model(docs, labels))
+    predicted = (F.col("score") >= QUALITY_CUT).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

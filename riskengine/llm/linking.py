@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskengine.llm.texts import rows_of
 from riskengine.operators.components import connected_components
 from riskengine.sources.scratch import ScratchScope, materialize, materialize_counted
 
@@ -83,7 +84,7 @@ def _forests(tiled: DataFrame, test: PairTest) -> DataFrame:
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], test: PairTest) -> Iterator[pa.RecordBatch]:
     links = []
-    for _, tile in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("group", "tile")):
+    for _, tile in groupby(rows_of(batches), itemgetter("group", "tile")):
         links += _spanning_forest(list(tile), test)
         if len(links) >= _LINKS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(links)

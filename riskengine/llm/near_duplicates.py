@@ -86,11 +86,12 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_documents: int) ->
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each band value that several nodes have, as their `group`; once, if bands have the same nodes."""
     banded = nodes.select(F.explode("bands").alias("group"), "node")
+    membership = F.struct(F.min("node"), F.bit_xor(F.xxhash64("node")))
     shared = materialize(
         banded.groupBy("group")
-        .agg(F.count("*").alias("size"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("all"))
+        .agg(F.count("*").alias("size"), membership.alias("membership"))
         .where("size > 1")
-        .groupBy("size", "least", "all")
+        .groupBy("membership")
         .agg(F.min("group").alias("group"))
         .select("group")
     )
@@ -117,8 +118,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
     shingled = text_function(docs.sparkSession, as_bytes, "shingles binary", lower_case=True)
     wanted = nodes.select(*DOCUMENT_KEY, "node", "n_shingles", "sketch")
     texts = docs.select(*document_key(docs), "text").join(wanted, list(DOCUMENT_KEY))
-    once = first_per_key(texts, ["node"], ascending("text_key"))
-    return materialize(once.select("node", "n_shingles", "sketch", shingled("text")["shingles"].alias("shingles")))
+    once = first_per_key(texts, ["node"], ascending("text_key")).withColumn("set", shingled("text"))
+    return materialize(once.select("node", "n_shingles", "sketch", "set.shingles"))
 
 
 def _by_sketch(similarity: Similarity, rows: list[dict]) -> Callable[[int, np.ndarray], np.ndarray]:

@@ -105,7 +105,7 @@ class Similarity:
         parity = np.bincount(bits.ravel(), minlength=SKETCH_BITS * len(sets)) & 1
         return {
             "n_shingles": [len(shingles) for shingles in sets],
-            "digest": [blake2b(shingles, digest_size=16).digest() if len(shingles) else None for shingles in sets],
+            "digest": [blake2b(one, digest_size=16).digest() if len(one) else None for one in sets],
             "bands": pa.ListArray.from_arrays(bands * np.arange(len(sets) + 1), keys),
             "sketch": [bitmap.tobytes() for bitmap in np.packbits(parity).reshape(len(sets), -1)],
         }

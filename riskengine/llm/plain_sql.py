@@ -16,7 +16,8 @@ windows AS (
                                            ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)),
 recurring AS (
-    SELECT doc_id, place FROM windows QUALIFY len(five) = 5 AND count(*) OVER (PARTITION BY doc_id, five) > 1),
+    SELECT doc_id, place FROM windows
+    QUALIFY len(five) = 5 AND count(*) OVER (PARTITION BY doc_id, five) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT inside) AS repeats
     FROM (SELECT doc_id, unnest(range(place, place + 5)) AS inside FROM recurring)
@@ -63,7 +64,8 @@ ahead AS (
           FROM texts)),
 windows AS (SELECT id AS item_id, size, ten FROM ahead WHERE is_item AND len(ten) = size),
 offered AS (
-    SELECT id, place, ten, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM ahead WHERE NOT is_item),
+    SELECT id, place, ten, unnest((SELECT list(DISTINCT size) FROM windows)) AS size
+    FROM ahead WHERE NOT is_item),
 hits AS (
     SELECT id, count(DISTINCT inside) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
     FROM (SELECT id, item_id, unnest(range(place, place + windows.size)) AS inside

@@ -151,7 +151,9 @@ def _training_sample(
         sample = materialize(texts.select("draw", "label", ngrams.alias("ngrams")))
         sizes = sorted(sample.select("draw", F.size("ngrams")).collect())
         fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_ngrams, "right")
-        table = (sample.where(F.col("draw") < sizes[fitting][0]) if fitting < len(sizes) else sample).toArrow()
+        if fitting < len(sizes):
+            sample = sample.where(F.col("draw") < sizes[fitting].draw)
+        table = sample.toArrow()
     order = np.argsort(table["draw"].to_numpy())
     examples = [row.values.to_numpy() for row in table["ngrams"]]
     return [examples[row] for row in order], table["label"].to_numpy()[order]

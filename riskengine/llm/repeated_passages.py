@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskengine.llm.corpus import DOCUMENT_KEY, same_document
 from riskengine.llm.shards import PIECE_BITS, Sharding, pieces_of
 from riskengine.llm.suffix_arrays import permuted_common_prefixes, suffix_array
-from riskengine.llm.texts import expanded, run_heads, utf8
+from riskengine.llm.texts import expanded, rows_of, run_heads, utf8
 from riskengine.operators.ranking import ascending, first_per_key
 from riskengine.sources.scratch import ScratchScope, materialize, materialize_counted
 
@@ -81,7 +81,8 @@ def _spans_by_document(docs: DataFrame, window: int, shard_bytes: int) -> DataFr
         sizes = runs.groupBy("shard").agg(F.sum(F.length("content")).alias("size"))
         oversized, count = materialize_counted(sizes.where(F.col("size") > shard_bytes))
         if count:
-            finer, copies = _distinct_runs(fine, materialize(runs.join(oversized, "shard", "semi").drop("shard")))
+            crowded = materialize(runs.join(oversized, "shard", "semi").drop("shard"))
+            finer, copies = _distinct_runs(fine, crowded)
             runs = runs.join(oversized, "shard", "anti").unionByName(finer)
             spans.append(copies)
         by_shard = runs.repartition("shard").sortWithinPartitions("shard")
@@ -100,7 +101,7 @@ def _distinct_runs(sharding: Sharding, pieces: DataFrame) -> tuple[DataFrame, Da
 
 def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     runs, size = [], 0
-    for _, shard in groupby((run for batch in batches for run in batch.to_pylist()), itemgetter("shard")):
+    for _, shard in groupby(rows_of(batches), itemgetter("shard")):
         for run in shard:
             runs.append(run)
             size += len(run["content"])

@@ -29,7 +29,8 @@ _BLOCK_BYTES = 1 << 15
 def pieces_of(docs: DataFrame, window: int) -> DataFrame:
     """The documents as (key, `start`, `content`), cut so that each window lies in exactly one piece."""
     step = 1 << PIECE_BITS
-    texts = docs.select(*document_key(docs), utf8("text").alias("content")).where(F.length("content") >= window)
+    texts = docs.select(*document_key(docs), utf8("text").alias("content"))
+    texts = texts.where(F.length("content") >= window)
     starts = F.explode(F.sequence(F.lit(0), F.length("content") - window, F.lit(step)))
     return texts.withColumn("start", starts).select(
         *DOCUMENT_KEY, "start", F.substring("content", F.col("start") + 1, step + window - 1).alias("content")
@@ -76,9 +77,9 @@ class Sharding:
             anchors = materialize(pieces.select("piece", "content").mapInArrow(self._anchors, schema))
             shared = materialize(
                 anchors.groupBy("anchor")
-                .agg(F.shiftright(F.min("place"), self.shard_bits).alias("shard"), F.sum("picks").alias("picks"))
+                .agg(F.min("place").alias("least"), F.sum("picks").alias("picks"))
                 .where("picks > 1")
-                .drop("picks")
+                .select("anchor", F.shiftright("least", self.shard_bits).alias("shard"))
             )
             return scope.keep(
                 anchors.join(shared, "anchor")

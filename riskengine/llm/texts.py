@@ -129,6 +129,10 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive slices, each of no more than `size` bytes besides its last text."""
     begins = offsets_of(pc.binary_length(texts).to_numpy())[:-1]

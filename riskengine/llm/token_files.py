@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskengine.executors import ship_package
-from riskengine.llm.texts import run_heads
+from riskengine.llm.texts import rows_of, run_heads
 from riskengine.llm.tokenizing import Encoded, Encoder, encodable, id_column
 from riskengine.sources.paths import SharedPath
 from riskengine.sources.scratch import ScratchScope
@@ -54,7 +54,8 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder) -> None:
         return _write_shard(shared.value.encode(batches), uri, token_type)
 
     order = ["doc_id", F.xxhash64("text")]
-    shards = encodable(docs).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _SHARDS)
+    in_order = encodable(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = in_order.mapInArrow(write, _SHARDS)
     bases = {
         f"{unit}_before": F.sum(unit).over(Window.orderBy("shard")) - F.col(unit)
         for unit in ("documents", "tokens")
@@ -74,9 +75,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     manifest = spark.read.parquet(f"{uri}/{MANIFEST}")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch.to_pylist():
-                yield from _read_shard(uri, shard)
+        for shard in rows_of(batches):
+            yield from _read_shard(uri, shard)
 
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, _DOCUMENTS)
 

@@ -49,17 +49,15 @@ def judge_urls(
         max_bits=max_bits,
     )
     winner = F.array_max(F.filter(possible, lambda rule: cascade.contains(_key(rule))))
-    return located.withColumn("winner", winner).select(
-        "page_id", "host", "path", "winner.rule", F.coalesce("winner.verdict", F.lit(unlisted)).alias("verdict")
-    )
+    verdict = F.coalesce("winner.verdict", F.lit(unlisted)).alias("verdict")
+    return located.withColumn("winner", winner).select("page_id", "host", "path", "winner.rule", verdict)
 
 
 def _usable(rules: DataFrame) -> DataFrame:
     """The rules that can fit a URL. In their keys the first slash, if any, begins the path."""
-    plain = rules.select("verdict", ascii_lower("host").alias("host"), F.ifnull("path", F.lit("")).alias("path"))
-    return plain.where(
-        F.col("verdict").isin(ALLOW, BLOCK) & F.col("host").rlike(r"\A[^/]+\z") & F.col("path").rlike(r"\A(/|\z)")
-    )
+    host, path = ascii_lower("host"), F.coalesce("path", F.lit(""))
+    valid = F.col("verdict").isin(ALLOW, BLOCK) & host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
+    return rules.where(valid).select("verdict", host.alias("host"), path.alias("path"))
 
 
 def _key(rule: Column) -> Column:
@@ -82,6 +80,6 @@ def _possible_rules(host: Column, path: Column, depths: Sequence[int], lengths:
     prefixes = F.array(*(F.substring(path, 1, length) for length in lengths)).cast("array<string>")
 
     def of_domain(domain: Column) -> Column:
-        return F.flatten(F.transform(F.array_distinct(prefixes), lambda prefix: both_verdicts(domain, prefix)))
+        return F.flatten(F.transform(F.array_distinct(prefixes), lambda start: both_verdicts(domain, start)))
 
     return F.flatten(F.transform(F.array_distinct(domains), of_domain))

@@ -32,6 +32,27 @@ class ForestSpec:
     sample_size: int = 256
 
 
+def tree_candidates(
+    rows: DataFrame, key: Sequence[str], segment_sizes: Mapping[str, int], spec: ForestSpec
+) -> DataFrame:
+    """Deal rows to trees, each row to each `tree_id` independently, with a `draw` that orders them.
+
+    The first tree to take a row is a geometric variable, so one hash per row rules most rows out
+    for all trees in the scan. Only the others are hashed again, for the trees after their first.
+    """
+    shares = {name: share_to_reach(spec.sample_size, size) for name, size in segment_sizes.items()}
+    rates = {name: -math.log1p(-share) if share < 1 else math.inf for name, share in shares.items()}
+    first_tree = -F.log1p(-uniform_draw(spec.seed, *key)) / by_segment(rates)
+    taken_again = uniform_draw(spec.seed, *key, "tree_id") < by_segment(shares)
+    return (
+        rows.where(first_tree < spec.trees)
+        .withColumn("first_tree", first_tree.cast("int"))
+        .withColumn("tree_id", F.explode(F.sequence("first_tree", F.lit(spec.trees - 1))))
+        .where((F.col("tree_id") == F.col("first_tree")) | taken_again)
+        .withColumn("draw", uniform_draw(spec.seed, "tree_id", *key))
+    )
+
+
 def grow_forests(
     rows: DataFrame,
     key: Sequence[str],
@@ -39,24 +60,8 @@ def grow_forests(
     segment_sizes: Mapping[str, int],
     spec: ForestSpec,
 ) -> DataFrame:
-    """One row per node. The root is node 1, and rows up to a node k's split value go to node 2k.
-
-    Trees draw from a uniform pool of bounded size, so the table is hashed once, not once per tree.
-    """
-    pool_size = spec.trees * spec.sample_size
-    into_pool = {name: share_to_reach(pool_size, size) for name, size in segment_sizes.items()}
-    into_tree = {
-        name: share_to_reach(spec.sample_size, min(size, pool_size))
-        for name, size in segment_sizes.items()
-    }
-    candidates = (
-        rows.select(SEGMENT, *features, uniform_draw(spec.seed, *key).alias("draw"))
-        .where(F.col("draw") < by_segment(into_pool))
-        .withColumn("reach", by_segment(into_tree))
-        .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(spec.trees - 1))))
-        .withColumn("draw", uniform_draw(spec.seed, "draw", "tree_id"))
-        .where("draw < reach")
-    )
+    """One row per node. The root is node 1, and rows up to a node k's split value go to node 2k."""
+    candidates = tree_candidates(rows, key, segment_sizes, spec).select(SEGMENT, "tree_id", "draw", *features)
     tasks = min(spec.trees, rows.sparkSession.sparkContext.defaultParallelism)
     grow = _tree_grower(list(features), spec.sample_size, spec.seed)
     per_tree = candidates.repartition(tasks, SEGMENT, "tree_id").groupBy(SEGMENT, "tree_id")

@@ -1,20 +1,20 @@
 """Layering: money that is passed on from account to account, changing currency at every step.
 
-Each transfer carries the best `chain` known to end with it, as a struct whose natural order puts
-the best first: the longest, then the one with the earliest and the smallest origin.
+Each transfer has a `parent` that it continues, and carries the `chain` that its parents make, as a
+struct whose natural order puts the best first: the longest, then the one with the earliest and the
+smallest origin.
 """
 
-from collections import defaultdict, deque
-from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from riskengine.functions.clock import HOUR
 from riskengine.operators.joins import lookup
 from riskengine.silver.transactions import KEY
-from riskengine.sources.scratch import materialize
+from riskengine.sources.scratch import ScratchScope, materialize
 
 MAX_WAIT_HOURS = 72
 
@@ -25,52 +25,86 @@ def layering_chains(transfers: DataFrame, max_wait_hours: int = MAX_WAIT_HOURS)
     """Each transfer that continues a chain, with the length and origin of the longest such chain.
 
     A transfer continues another if it leaves the account that the other reached, in the currency
-    received, later but within the wait. In every pass, each task follows all chains through its own
-    range of time, and a join then extends them by one step, also from range to range. So the passes
-    number no more than the ranges, and no more than the longest chain has steps.
+    received, later but within the wait. Each first takes the latest such transfer as its parent.
+    Then, in turns, chains are measured by pointer jumping and transfers change to parents with
+    better ones, until none does (policy iteration). Measuring a chain of n steps takes log n joins,
+    however the rows are partitioned.
     """
     wait = max_wait_hours * HOUR
     second = F.unix_seconds("ts")
-    switches = materialize(
-        transfers.where("is_cross_currency AND account != account_1").select(
-            *KEY, "account_1", "payment_currency", "receiving_currency",
-            second.alias("second"),
-            _chain(F.lit(-1), second, F.col("account")).alias("chain"),
-        )
+    alone = F.named_struct(
+        F.lit("minus_length"), F.lit(-1), F.lit("origin_second"), second, F.lit("origin_account"), "account"
     )
-    followers, improved = _extended_by_one_step(switches, wait, "inner")
-    while improved:
-        in_time_order = followers.repartitionByRange("second", *KEY).sortWithinPartitions("second")
-        swept = materialize(in_time_order.mapInArrow(_sweeper(wait), followers.schema))
-        followers, improved = _extended_by_one_step(swept, wait, "left")
-    return followers.select(
-        *KEY,
-        "account_1",
-        (-F.col("chain.minus_length")).alias("chain_length"),
-        F.timestamp_seconds("chain.origin_second").alias("origin_ts"),
-        "chain.origin_account",
+    switches = transfers.where("is_cross_currency AND account != account_1").select(
+        *KEY, "account_1", "payment_currency", "receiving_currency",
+        second.alias("second"), alone.alias("chain"), F.monotonically_increasing_id().alias("id"),
     )
+    with ScratchScope(transfers.sparkSession) as scope:
+        rows = _with_offers(materialize(switches), wait, preference=F.lit(0))
+        rows, settled = materialize(rows.withColumn("parent", F.col("offer.id")).drop("offer")), []
+        for turn in count(1):
+            rows, changed = _with_better_parents(_measured(rows), wait)
+            if not changed:
+                break
+            # Chains of no more steps than there have been turns are final, and can better no other.
+            length = -F.col("chain.minus_length")
+            settled.append(rows.where(length <= turn))
+            rows = rows.where(length > turn).withColumn("parent", F.when(length > turn + 1, F.col("parent")))
+        followers = reduce(DataFrame.unionByName, settled, rows).where("chain.minus_length < -1")
+        return scope.keep(
+            followers.select(
+                *KEY,
+                "account_1",
+                (-F.col("chain.minus_length")).alias("chain_length"),
+                F.timestamp_seconds("chain.origin_second").alias("origin_ts"),
+                "chain.origin_account",
+            )
+        )
 
 
-def _chain(minus_length: Column, origin_second: Column, origin_account: Column) -> Column:
-    return F.struct(
-        minus_length.alias("minus_length"),
-        origin_second.alias("origin_second"),
-        origin_account.alias("origin_account"),
-    )
+def _longer(chain: Column, steps: Column | int) -> Column:
+    return chain.withField("minus_length", chain["minus_length"] - steps)
+
+
+def _counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, Observation]:
+    seen = Observation()
+    return rows.observe(seen, F.count_if(condition).alias("rows")), seen
 
 
-def _extended_by_one_step(rows: DataFrame, wait: int, how: str) -> tuple[DataFrame, int]:
+def _measured(rows: DataFrame) -> DataFrame:
+    """Give each transfer the chain of its parents. Every pass doubles the `steps` to the one `above`."""
+    with ScratchScope(rows.sparkSession) as scope:
+        pointers = rows.withColumns({"above": F.col("parent"), "steps": F.lit(1)})
+        done, climbing = pointers.where("above IS NULL"), pointers.where("above IS NOT NULL")
+        while True:
+            targets = done.union(climbing).selectExpr("id AS above", "struct(above, steps, chain) AS next")
+            jumped = climbing.join(targets, "above").withColumns(
+                {
+                    "chain": _longer(F.col("next.chain"), F.col("steps")),
+                    "above": F.col("next.above"),
+                    "steps": F.col("steps") + F.col("next.steps"),
+                }
+            )
+            jumped, unfinished = _counting(jumped.select(done.columns), F.col("above").isNotNull())
+            jumped = materialize(jumped)
+            done, climbing = done.union(jumped.where("above IS NULL")), jumped.where("above IS NOT NULL")
+            if not unfinished.get["rows"]:
+                return scope.keep(done.select(rows.columns).hint("rebalance"))
+
+
+def _with_better_parents(rows: DataFrame, wait: int) -> tuple[DataFrame, int]:
     """Let each transfer take the best chain on offer to it; also count those that gained by it."""
-    gains = Observation()
-    offered = lookup(rows, _offers(rows, wait), _DEPARTURE, KEY, how)
-    offered = offered.observe(gains, F.count_if(F.col("offer") < F.col("chain")).alias("rows"))
-    extended = materialize(offered.withColumn("chain", F.least("chain", "offer")).drop("offer"))
-    return extended, gains.get["rows"]
+    gains = F.col("offer.preference") < F.col("chain")
+    offered, gained = _counting(_with_offers(rows, wait, preference=_longer(F.col("chain"), 1)), gains)
+    chosen = {
+        "parent": F.when(gains, F.col("offer.id")).otherwise(F.col("parent")),
+        "chain": F.least("chain", "offer.preference"),
+    }
+    return materialize(offered.withColumns(chosen).drop("offer")), gained.get["rows"]
 
 
-def _offers(rows: DataFrame, wait: int) -> DataFrame:
-    """For each account, currency and time of a departure, the best chain that it could continue.
+def _with_offers(rows: DataFrame, wait: int, preference: Column) -> DataFrame:
+    """Add as `offer` the transfer of least `preference`, then the latest, that each could continue.
 
     Arrivals and departures are never paired. Time is cut into blocks as long as the wait, so what
     is still waiting either came earlier in the block or expires later in it: two running minima.
@@ -80,7 +114,7 @@ def _offers(rows: DataFrame, wait: int) -> DataFrame:
         F.col("account_1").alias("account"),
         F.col("receiving_currency").alias("payment_currency"),
         "second",
-        F.col("chain").withField("minus_length", F.col("chain.minus_length") - 1).alias("arriving"),
+        F.struct(preference.alias("preference"), (-F.col("second")).alias("age"), "id").alias("arriving"),
     )
     expiries = arrivals.withColumn("second", F.col("second") + wait)
     events = (
@@ -92,7 +126,7 @@ def _offers(rows: DataFrame, wait: int) -> DataFrame:
     earlier = block.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
     now_or_later = block.orderBy(F.desc("second")).rowsBetween(Window.unboundedPreceding, 0)
     best = F.least(F.min("arriving").over(earlier), F.min("expiring").over(now_or_later))
-    return (
+    offers = (
         events.groupBy(*_DEPARTURE)
         .agg(*(F.min(name).alias(name) for name in ("departs", "arriving", "expiring")))
         .withColumn("block", F.floor(F.col("second") / wait))
@@ -100,32 +134,4 @@ def _offers(rows: DataFrame, wait: int) -> DataFrame:
         .where("departs AND offer IS NOT NULL")
         .select(*_DEPARTURE, "offer")
     )
-
-
-def _sweeper(wait: int):
-    """A self-contained function that passes chains along one range of time-ordered transfers."""
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Per account and currency: arrivals that no later one beats, oldest and best first.
-        waiting, under_way, now = defaultdict(deque), [], None
-        for batch in batches:
-            chains = []
-            needed = batch.select([*_DEPARTURE, "account_1", "receiving_currency", "chain"])
-            for sender, paid, second, receiver, received, known in zip(*needed.to_pydict().values()):
-                if second != now:
-                    for place, offer in under_way:
-                        while waiting[place] and waiting[place][-1][1] >= offer:
-                            waiting[place].pop()
-                        waiting[place].append((now + wait, offer))
-                    under_way, now = [], second
-                offers = waiting.get((sender, paid))
-                while offers and offers[0][0] < second:
-                    offers.popleft()
-                chain = tuple(known.values())
-                chain = min(chain, offers[0][1]) if offers else chain
-                under_way.append(((receiver, received), (chain[0] - 1, *chain[1:])))
-                chains.append(chain)
-            position = batch.schema.get_field_index("chain")
-            yield batch.set_column(position, "chain", pa.array(chains, batch["chain"].type))
-
-    return sweep
+    return lookup(rows, offers, _DEPARTURE, ["id"])

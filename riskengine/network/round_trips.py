@@ -17,30 +17,33 @@ from riskengine import policy
 from riskengine.functions.clock import DAY
 from riskengine.functions.numbers import uniform_draw
 from riskengine.operators.joins import lookup
-from riskengine.sources.scratch import materialize
+from riskengine.sources.scratch import ScratchScope, materialize
 
 MAX_HOPS = 5
 MAX_DAYS = 7
 
 FORWARD, BACKWARD = 1, -1
 
+_LINKS_PER_SLOT = 16
+
 
 def round_trip_accounts(
     transfers: DataFrame, max_hops: int = MAX_HOPS, max_days: int = MAX_DAYS
 ) -> DataFrame:
     """Each account that risk-flagged transfers, strictly one after another, lead back to."""
-    span = max_days * DAY
-    links = materialize(_links(transfers))
+    with ScratchScope(transfers.sparkSession) as scope:
+        return scope.keep(_round_trips(materialize(_links(transfers)), max_hops, max_days * DAY))
+
+
+def _round_trips(links: DataFrame, max_hops: int, span: int) -> DataFrame:
     paths = [
         links.where("next_rank <= rank").selectExpr(
-            "way", "node AS hub", "rank AS hub_rank", "next AS node",
+            "way", "node AS hub", "rank AS hub_rank", "next AS node", "next_rank AS rank",
             "time AS left_hub", "time AS reached", "1 AS hops",
         )
     ]
     for hops in range(2, max_hops + 1):
-        longer = _extended(paths[-1], links, span)
-        if hops == max_hops:
-            longer = longer.where(_is_closed())
+        longer = _extended(paths[-1], links, span, closing=hops == max_hops)
         paths.append(materialize(longer.withColumn("hops", F.lit(hops))))
     every_path = reduce(DataFrame.unionByName, paths)
     from_hubs = every_path.where(_is_closed()).selectExpr(
@@ -87,26 +90,36 @@ def _links(transfers: DataFrame) -> DataFrame:
     )
 
 
-def _extended(paths: DataFrame, links: DataFrame, span: int) -> DataFrame:
+def _extended(paths: DataFrame, links: DataFrame, span: int, closing: bool) -> DataFrame:
     """The paths one transfer longer, keeping for each last transfer the latest start from the hub.
 
     Of a hub's paths to one account only one is the best at any time, so they become intervals that
-    do not overlap, and each transfer continues at most one. The join goes day by day.
+    do not overlap, and each transfer continues at most one. The join goes by slots of time: days
+    for a quiet account, and down to minutes for a busy one, whose rows thus spread over many tasks
+    and meet few intervals that they miss. With `closing`, only steps back to the hub are joined.
     """
+    width = F.least(F.greatest(F.floor(span * _LINKS_PER_SLOT / F.col("rank")), F.lit(60)), F.lit(DAY))
+    on = ["way", "node", "slot"]
+    if closing:
+        on.append("hub")
+        paths = paths.where(F.col("way") == BACKWARD)
+        links = links.where(F.col("way") == BACKWARD).withColumn("hub", F.col("next"))
     in_order = Window.partitionBy("way", "hub", "node").orderBy("reached", "left_hub")
     superseded = F.lead("reached").over(in_order)
-    days = F.sequence(F.floor(F.col("reached") / DAY), F.floor(F.col("until") / DAY))
+    slots = F.sequence(F.floor(F.col("reached") / width), F.floor(F.col("until") / width))
     waiting = (
         paths.where("node != hub")
         .withColumns({"left_hub": F.max("left_hub").over(in_order), "until": superseded})
         .withColumn("until", F.least("until", F.col("left_hub") + span))
         .where("until > reached")
-        .withColumn("day", F.explode(days))
+        .withColumn("slot", F.explode(slots))
+        .drop("rank")
     )
+    step = F.col("next").alias("node"), F.col("next_rank").alias("rank"), F.col("time").alias("reached")
     return (
-        waiting.join(links.withColumn("day", F.floor(F.col("time") / DAY)), ["way", "node", "day"])
+        waiting.join(links.withColumn("slot", F.floor(F.col("time") / width)), on)
         .where("time > reached AND time <= until AND next_rank <= hub_rank")
-        .groupBy("way", "hub", "hub_rank", F.col("next").alias("node"), F.col("time").alias("reached"))
+        .groupBy("way", "hub", "hub_rank", *step)
         .agg(F.max("left_hub").alias("left_hub"))
     )
 

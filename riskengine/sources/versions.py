@@ -29,8 +29,13 @@ class VersionedTable:
         return small_frame(self.lake.spark, [], HISTORY_SCHEMA)
 
     def commit(self, rows: DataFrame, as_of: datetime) -> int:
-        """Store the rows as the next version, valid from `as_of`, and return its number."""
-        number = (self._latest(F.lit(True)) or 0) + 1
+        """Store the rows as the next version, valid from `as_of`, and return its number.
+
+        What was known at a time cannot change, so a version stored for that very time is kept.
+        """
+        if stored := self._latest(F.col("as_of") == F.lit(as_of)):
+            return stored
+        number = (self.history().agg(F.max("version_no")).first()[0] or 0) + 1
         numbered = rows.withColumn("version_no", F.lit(number))
         self.lake.replace_partitions(self.name, numbered, "version_no", covering=[number])
         entry = (number, as_of, datetime.now(UTC), "create" if number == 1 else "replace")
@@ -41,11 +46,12 @@ class VersionedTable:
         return self._rows(F.col("version_no") == number, f"numbered {number}")
 
     def as_of(self, time: datetime) -> DataFrame:
-        """The newest version that was valid at the time."""
+        """The version that was valid at the time, in whatever order the versions were stored."""
         return self._rows(F.col("as_of") <= F.lit(time), f"as of {time}")
 
     def _latest(self, condition: Column) -> int | None:
-        return self.history().where(condition).agg(F.max("version_no")).first()[0]
+        newest = F.max_by("version_no", F.struct("as_of", "version_no"))
+        return self.history().where(condition).agg(newest).first()[0]
 
     def _rows(self, condition: Column, description: str) -> DataFrame:
         number = self._latest(condition)

@@ -83,9 +83,17 @@ def ingest_ticker_files(
 
 
 def land_feed(rows: DataFrame, landing: DatedFolders, *subfolders: str) -> list[date]:
-    """Land an already typed feed by the date of each delivery; return the dates that were new."""
+    """Land an already typed feed by the date of each delivery; return the dates that were new.
+
+    A landed date is left as it is, with a warning if the feed now holds more rows for it.
+    """
     dated = rows.withColumn(DATE, utc_date("ingestion_timestamp"))
-    new_dates = landing.missing(distinct_dates(dated))
+    delivered = dict(dated.groupBy(DATE).count().collect())
+    new_dates = landing.missing(delivered)
+    if len(new_dates) < len(delivered):
+        for day, landed in sorted(landing.read(rows.schema).groupBy(DATE).count().collect()):
+            if delivered.get(day, 0) > landed:
+                log.warning("%s lacks %d rows that came later", landing.folder(day), delivered[day] - landed)
     landing.land(dated, new_dates, *subfolders)
     return new_dates
 

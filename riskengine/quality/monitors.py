@@ -29,8 +29,8 @@ def reconciliation(lake: Lakehouse, table: str, raw: DataFrame) -> DataFrame:
 
     The raw side is counted without the stored table, so a load that lost rows does not add up.
     """
-    files = lake.location(table).file_sizes()
-    log.info("%s: %d files, %.1f MB", table, len(files), sum(files.values()) / 2**20)
+    files, size = lake.location(table).data_files()
+    log.info("%s: %d files, %.1f MB", table, files, size / 2**20)
     copies = transactions.valid_copies(raw).groupBy(*transactions.KEY).count()
     valid_and_distinct = copies.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"))
     landed, (valid, distinct) = run_together(lake.spark, [raw.count, valid_and_distinct.first])

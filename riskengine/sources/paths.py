@@ -49,6 +49,14 @@ class SharedPath:
         entries = self._visible_entries()
         return {name: entry.getLen() for name, entry in entries.items() if entry.isFile()}
 
+    def data_files(self) -> tuple[int, int]:
+        """The number and the bytes of the data files in the folder and all below it."""
+        files, size = 0, 0
+        for name, entry in self._visible_entries().items():
+            count, length = (1, entry.getLen()) if entry.isFile() else (self / name).data_files()
+            files, size = files + count, size + length
+        return files, size
+
     def read_text(self) -> str | None:
         if not self.exists():
             return None

@@ -1,4 +1,4 @@
-"""The command line: run the daily flow or a single job, or print the audit report."""
+"""The command line: run the daily flow or a job, or print the audit report or a table's lineage."""
 
 import argparse
 import inspect
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from riskengine.plans.audit import WARN
 from riskengine.plans.daily import run_daily
+from riskengine.plans.lineage import downstream, upstream
 from riskengine.plans.observability import audit_report
 from riskengine.quality.scans import Expectations
 from riskengine.session import start_session
@@ -73,9 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser("daily", help="run the daily flow")
     run = commands.add_parser("run", help="run one job")
     report = commands.add_parser("report", help="print the audit report over all past runs")
+    lineage = commands.add_parser("lineage", help="list what lies upstream and downstream of a table")
+    lineage.add_argument("table", help="a stored table or a feed")
     for command in (daily, run):
         command.add_argument("--data", required=True, help="folder of the raw feeds")
-    for command in (daily, run, report):
+    for command in (daily, run, report, lineage):
         command.add_argument("--home", required=command is not run, help="folder of the lakehouse")
         command.add_argument("--namespace", default="riskengine", help="namespace of its tables")
         command.add_argument("--master", help="Spark master, unless spark-submit gives one")
@@ -119,6 +122,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if args.command == "report":
         audit_report(lake).orderBy("kind", "name").show(1000, truncate=60)
         return 0
+    if args.command == "lineage":
+        print("upstream:", *upstream(lake, args.table))
+        print("downstream:", *downstream(lake, args.table))
+        return 0
     if "lake" in inspect.signature(args.job).parameters:
         options["lake"] = lake
     result = args.job(spark, args.data, **options)
@@ -126,4 +133,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
-    return 0
+    has_failed = "passed" in result.columns and not result.where("NOT passed").isEmpty()
+    return CHECKS_FAILED if has_failed else 0

@@ -1,5 +1,6 @@
 """Views of a detection run: its figures, its trend, and the alerts to read first."""
 
+import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -126,6 +127,7 @@ class AlertSearch:
     tier: str | None = None
     banks: Sequence[str] = ()
     currencies: Sequence[str] = ()
+    payment_format: str | None = None
 
     def matches(self) -> Column:
         criteria = [is_alert()]
@@ -138,6 +140,8 @@ class AlertSearch:
             criteria.append(F.col("bank_name").isin(*self.banks))
         if self.currencies:
             criteria.append(F.col("receiving_currency").isin(*self.currencies))
+        if self.payment_format:
+            criteria.append(F.col("payment_format") == self.payment_format)
         return reduce(operator.and_, criteria)
 
 
@@ -147,6 +151,21 @@ def search(scored: DataFrame, wanted: AlertSearch, page_size: int = PAGE_SIZE) -
         *TRANSFER_KEY, "entity_name", "bank_name", "receiving_currency",
         "rule_flag", "anomaly_score", "confidence_tier",
     )
+    return _numbered(found, page_size)
+
+
+def one_page(scored: DataFrame, wanted: AlertSearch, page: int, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The matching alerts on a page, or on the nearest page that there is, with the totals to page on."""
+    found = scored.where(wanted.matches()).select(
+        *TRANSFER_KEY, "payment_format", "entity_name", "rule_flag", "anomaly_score", "confidence_tier"
+    )
+    total = found.count()
+    pages = math.ceil(total / page_size)
+    totals = {"total_alerts": F.lit(total).cast("bigint"), "total_pages": F.lit(pages).cast("bigint")}
+    return _numbered(found, page_size).where(F.col("page_no") == max(min(page, pages), 1)).withColumns(totals)
+
+
+def _numbered(found: DataFrame, page_size: int) -> DataFrame:
     ahead = F.col("rows_ahead")
     return with_rows_ahead(found, _most_suspicious_first(), F.lit(1)).select(
         *found.columns, (ahead + 1).alias("row_no"), (F.floor(ahead / page_size) + 1).alias("page_no")

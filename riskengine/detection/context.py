@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskengine.functions.labels import UNKNOWN
 from riskengine.gold.activity import CORRIDOR
-from riskengine.gold.senders import TRANSFER_KEY
+from riskengine.gold.senders import TRANSFER_KEY, sending_history
 from riskengine.operators.joins import lookup
 
 NUMERIC_FLAGS = ("is_fraud", "is_cross_currency", "is_high_value_wire")
@@ -34,8 +34,12 @@ def with_corridor_record(transfers: DataFrame, records: DataFrame) -> DataFrame:
     return known.fillna(0, ["bank_pair_launder_rate", "bank_pair_launder_count"])
 
 
-def with_queue_entry(transfers: DataFrame, queue: DataFrame) -> DataFrame:
-    """Add the sender's priority and names from the investigation queue, or 0 and 'Unknown'."""
+def with_queue_entry(transfers: DataFrame, queue: DataFrame, silver: DataFrame) -> DataFrame:
+    """Add the sender's priority and names from the investigation queue, or 0 and 'Unknown'.
+
+    Busy senders are looked for in the stored `silver` transfers, which costs one column's scan.
+    """
     defaults = {"priority_score": 0, "indicator_count": 0, "entity_name": UNKNOWN, "bank_name": UNKNOWN}
     entries = queue.select("account_id", *defaults)
-    return lookup(transfers, entries, ["account_id"], TRANSFER_KEY).fillna(defaults)
+    senders = sending_history(silver)
+    return lookup(transfers, entries, ["account_id"], TRANSFER_KEY, counted_in=senders).fillna(defaults)

@@ -1,7 +1,6 @@
-"""Detection jobs over the feeds in `data_dir`. Those that store anything take a `lake` for it."""
+"""Detection jobs. They read the silver and the scores stored in `lake`, or else the feeds in `data_dir`."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,63 +8,45 @@ from riskengine import policy
 from riskengine.detection import alerts, context, rules, samples, transfers, wallets
 from riskengine.detection.model import is_alert
 from riskengine.gold.activity import corridor_totals
-from riskengine.gold.queue import investigation_queue
 from riskengine.gold.senders import TRANSFER_KEY, aml_risk_indicators
-from riskengine.gold.wallets import DISCREPANCY_KEY, discrepancies
+from riskengine.gold.wallets import DISCREPANCY_KEY
 from riskengine.operators.scaling import SEGMENT
-from riskengine.parallel import run_together
-from riskengine.silver.tables import Silver
+from riskengine.plans.tables import QUEUE, SCORES, Recipe, Tables
+from riskengine.reports.serving import serve
+from riskengine.silver.tables import TRANSFERS
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.landing import CSV
-from riskengine.sources.scratch import materialize, materialize_all
+from riskengine.sources.scratch import materialize_all
 
+_DISCREPANCIES = "balance_discrepancy_summary"
 _VERDICT = (
     "is_fraud", "raw_score", "anomaly_score", "ml_flag", "rule_flag", "confidence_tier", "score_band",
 )
 
 
-def _scored(silver: Silver) -> DataFrame:
-    return transfers.detect(silver.stored_transactions).scored
-
-
-def _scored_in_context(silver: Silver, contamination: float = policy.CONTAMINATION) -> DataFrame:
-    stored = silver.stored_transactions
-    run, queue = run_together(
-        stored.sparkSession,
-        [
-            partial(transfers.detect, stored, contamination),
-            partial(materialize, investigation_queue(stored, silver.accounts)),
-        ],
-    )
-    return context.with_queue_entry(run.scored, queue)
-
-
-def scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_input(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Every transfer with its corridor's laundering record and its sender's place in the queue."""
-    silver = Silver(spark, data_dir)
-    stored = silver.stored_transactions
-    records, queue = materialize_all(
-        context.corridor_records(corridor_totals(stored)),
-        investigation_queue(stored, silver.accounts),
-    )
-    rows = context.detector_input(aml_risk_indicators(stored))
-    return context.with_queue_entry(context.with_corridor_record(rows, records), queue)
+    tables = Tables(spark, data_dir, lake)
+    silver = tables.stored(TRANSFERS)
+    records, queue = materialize_all(context.corridor_records(corridor_totals(silver)), tables[QUEUE])
+    rows = context.detector_input(aml_risk_indicators(silver))
+    return context.with_queue_entry(context.with_corridor_record(rows, records), queue, silver)
 
 
-def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_features(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The model's eight features of every transfer, standardised."""
-    return transfers.scaled_features(Silver(spark, data_dir).stored_transactions)
+    return transfers.scaled_features(Tables(spark, data_dir, lake).stored(TRANSFERS))
 
 
-def aml_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def aml_rule_flags(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Which of the three compliance rules each transfer breaks."""
-    flagged = transfers.apply_rules(Silver(spark, data_dir).stored_transactions)
+    flagged = transfers.apply_rules(Tables(spark, data_dir, lake).stored(TRANSFERS))
     return flagged.select(*TRANSFER_KEY, *rules.RULE_FLAGS)
 
 
-def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_quality(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Precision and recall of the compliance rules, judged by the laundering labels."""
-    return rules.rule_quality(transfers.apply_rules(Silver(spark, data_dir).stored_transactions))
+    return rules.rule_quality(transfers.apply_rules(Tables(spark, data_dir, lake).stored(TRANSFERS)))
 
 
 def anomaly_model_fit(
@@ -75,7 +56,7 @@ def anomaly_model_fit(
     contamination: float = policy.CONTAMINATION,
 ) -> DataFrame:
     """Fit and store the anomaly model, and list the nodes of its trees for audit."""
-    detector = transfers.fit_detector(Silver(spark, data_dir).stored_transactions, contamination)
+    detector = transfers.fit_detector(Tables(spark, data_dir, lake).stored(TRANSFERS), contamination)
     detector.save(lake or Lakehouse.temporary(spark))
     return detector.model.trees(spark).drop(SEGMENT)
 
@@ -87,43 +68,45 @@ def detect_anomalies(
     contamination: float = policy.CONTAMINATION,
 ) -> DataFrame:
     """Score, tier and band every transfer, and store the result for the investigation jobs."""
-    scored = _scored_in_context(Silver(spark, data_dir), contamination).drop(SEGMENT)
-    stored = (lake or Lakehouse.temporary(spark)).replace("scored_transactions", scored)
+    stored = Tables(spark, data_dir, lake).rebuild(SCORES, contamination=contamination)
     return stored.select(*TRANSFER_KEY, *_VERDICT)
 
 
 def detect_anomalies_by_format(
-    spark: SparkSession, data_dir: str, contamination: float = policy.CONTAMINATION
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    contamination: float = policy.CONTAMINATION,
 ) -> DataFrame:
     """Score every transfer against the others of its own payment format."""
-    run = transfers.detect(Silver(spark, data_dir).stored_transactions, contamination, by_format=True)
+    silver = Tables(spark, data_dir, lake).stored(TRANSFERS)
+    run = transfers.detect(silver, contamination, policy.PAYMENT_FORMATS)
     return run.scored.select(*TRANSFER_KEY, "payment_format", *_VERDICT)
 
 
-def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def contamination_sweep(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The alert load, precision and recall that four contamination settings would give."""
-    return alerts.contamination_sweep(_scored(Silver(spark, data_dir)))
+    return alerts.contamination_sweep(Tables(spark, data_dir, lake)[SCORES])
 
 
-def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_summary(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """A detection run in one row, for the executive briefing."""
-    return alerts.summary(_scored(Silver(spark, data_dir)))
+    return serve(Tables(spark, data_dir, lake), "detection_summary")
 
 
-def anomaly_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_score_trend(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Scores and alerts day by day, beside market stress."""
-    silver = Silver(spark, data_dir)
-    return alerts.daily_trend(_scored(silver), silver.stocks)
+    return serve(Tables(spark, data_dir, lake), "anomaly_score_trend")
 
 
-def stress_score_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def stress_score_comparison(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Whether scores and alerts rise on days of market stress, against the calm days."""
-    return alerts.stress_comparison(anomaly_score_trend(spark, data_dir))
+    return alerts.stress_comparison(anomaly_score_trend(spark, data_dir, lake))
 
 
-def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_alerts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The twenty alerts with the highest anomaly score."""
-    return alerts.top_alerts(_scored_in_context(Silver(spark, data_dir)))
+    return alerts.top_alerts(Tables(spark, data_dir, lake)[SCORES])
 
 
 def alert_search_export(
@@ -134,18 +117,46 @@ def alert_search_export(
     tier: str | None = None,
     banks: Sequence[str] = (),
     currencies: Sequence[str] = ("US Dollar", "Euro"),
+    payment_format: str | None = None,
 ) -> DataFrame:
     """Search the alerts, page the matches, and export all of them as CSV to `exports/alerts`."""
-    wanted = alerts.AlertSearch(text, tier, banks, currencies)
-    found = alerts.search(_scored_in_context(Silver(spark, data_dir)), wanted)
+    wanted = alerts.AlertSearch(text, tier, banks, currencies, payment_format)
+    found = alerts.search(Tables(spark, data_dir, lake)[SCORES], wanted)
     export = (lake or Lakehouse.temporary(spark)).home / "exports" / "alerts"
     found.write.options(**CSV.options).csv(export.uri, mode="overwrite")
     return found
 
 
-def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_alert_page(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    payment_format: str = policy.WIRE,
+    page: int = 2,
+    contamination: float = policy.CONTAMINATION,
+    text: str = "",
+    tier: str | None = None,
+    banks: Sequence[str] = (),
+    currencies: Sequence[str] = (),
+) -> DataFrame:
+    """Fetch one page of the alerts within a payment format, or within each of them for `All`.
+
+    The alerts of a run are stored, so that another page or search needs no new detection.
+    """
+    if payment_format not in ("All", *policy.PAYMENT_FORMATS):
+        raise ValueError(f"the payment format must be All or one of {policy.PAYMENT_FORMATS}")
+    formats = list(policy.PAYMENT_FORMATS) if payment_format == "All" else [payment_format]
+    tables = Tables.storing(spark, data_dir, lake)
+    table = f"alerts_{payment_format.lower().replace(' ', '_')}"
+    if not tables.is_current(table, contamination=contamination):
+        recipe = Recipe(transfers.format_alerts, (TRANSFERS, QUEUE))
+        tables.rebuild(table, recipe, contamination=contamination, formats=formats)
+    return alerts.one_page(tables.lake[table], alerts.AlertSearch(text, tier, banks, currencies), page)
+
+
+def stratified_sample(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """All laundering transfers and a random tenth of the normal ones, at most 50,000 of those."""
-    rows = aml_risk_indicators(Silver(spark, data_dir).transactions)
+    rows = aml_risk_indicators(Tables(spark, data_dir, lake)[TRANSFERS])
     rows = rows.select(*TRANSFER_KEY, "to_bank", "payment_format", "is_fraud")
     return samples.review_sample(rows, TRANSFER_KEY, samples.NORMAL_SHARE)
 
@@ -157,18 +168,19 @@ def balance_detect_anomalies(
     contamination: float = policy.CONTAMINATION,
 ) -> DataFrame:
     """Score and tier the unreconciled mobile-money transfers, and store the alerts among them."""
-    scored = wallets.detect(discrepancies(Silver(spark, data_dir).balances), contamination)
-    (lake or Lakehouse.temporary(spark)).replace("balance_alerts", scored.where(is_alert()))
+    scored = wallets.detect(Tables(spark, data_dir, lake)[_DISCREPANCIES], contamination)
+    lake = lake or Lakehouse.temporary(spark)
+    lake.replace("balance_alerts", scored.where(is_alert()), built_from=[_DISCREPANCIES])
     return scored
 
 
-def balance_random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_random_sample(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """All frauds among the unreconciled mobile-money transfers, and 50,000 random normal ones."""
-    rows = discrepancies(Silver(spark, data_dir).balances)
+    rows = Tables(spark, data_dir, lake)[_DISCREPANCIES]
     rows = rows.select(*DISCREPANCY_KEY, "txn_type", "balance_gap", "is_fraud")
     return samples.review_sample(rows, DISCREPANCY_KEY)
 
 
-def approx_balance_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_balance_thresholds(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """One-pass estimates of the percentiles behind the mobile-money rule."""
-    return wallets.approximate_cuts(discrepancies(Silver(spark, data_dir).balances))
+    return wallets.approximate_cuts(Tables(spark, data_dir, lake)[_DISCREPANCIES])

@@ -1,5 +1,6 @@
 """Detection on bank transfers. Every transfer is scored; only the trees are grown on samples."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskengine import policy
-from riskengine.detection.context import corridor_records, detector_input
-from riskengine.detection.model import AnomalyModel, confidence_tier, fit_and_score, one_segment
+from riskengine.detection.context import corridor_records, detector_input, with_queue_entry
+from riskengine.detection.model import AnomalyModel, confidence_tier, fit_and_score, is_alert, one_segment
 from riskengine.detection.rules import with_rule_flags
 from riskengine.functions.labels import spells
 from riskengine.functions.numbers import as_flag
@@ -43,12 +44,12 @@ def with_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def _population(silver: DataFrame, by_format: bool = False) -> DataFrame:
+def _population(silver: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """The detector's rows, each with the `segment` within which it is judged."""
     rows = detector_input(aml_risk_indicators(silver))
-    if not by_format:
+    if not formats:
         return one_segment(rows)
-    known = rows.where(F.col("payment_format").isin(*policy.PAYMENT_FORMATS))
+    known = rows.where(F.col("payment_format").isin(*formats))
     return known.withColumn(SEGMENT, F.col("payment_format"))
 
 
@@ -106,18 +107,33 @@ class DetectionRun(NamedTuple):
 
 
 def detect(
-    silver: DataFrame, contamination: float = policy.CONTAMINATION, by_format: bool = False
+    silver: DataFrame, contamination: float = policy.CONTAMINATION, formats: Sequence[str] = ()
 ) -> DetectionRun:
     """Learn from stored silver transfers; return the detector and its verdict on each of them.
 
-    With `by_format`, each known payment format gets a model and a mean amount of its own, all in
-    the same passes over the data. Corridor records always come from all transfers.
+    If payment `formats` are given, only those are scored, each with a model and a mean amount of its
+    own and all in the same passes over the data. Corridor records always come from all transfers.
     """
-    rows = _population(silver, by_format)
+    rows = _population(silver, formats)
     detector, scored = _fit(silver, rows, rows.drop(SEGMENT).columns, contamination)
     return DetectionRun(detector, detector.with_rules(scored))
 
 
+def scored_transactions(
+    silver: DataFrame, queue: DataFrame, contamination: float = policy.CONTAMINATION
+) -> DataFrame:
+    """The verdict on every transfer, with its sender's entry in the investigation queue."""
+    return with_queue_entry(detect(silver, contamination).scored, queue, silver).drop(SEGMENT)
+
+
+def format_alerts(
+    silver: DataFrame, queue: DataFrame, contamination: float, formats: Sequence[str]
+) -> DataFrame:
+    """The alerts within each of the payment formats, with their senders' queue entries."""
+    found = detect(silver, contamination, formats).scored.where(is_alert())
+    return with_queue_entry(found, queue, silver).drop(SEGMENT)
+
+
 def fit_detector(silver: DataFrame, contamination: float = policy.CONTAMINATION) -> Detector:
     """The detector of `detect`, for callers that have no use for the scored rows."""
     return _fit(silver, _population(silver), [], contamination)[0]

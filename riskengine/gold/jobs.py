@@ -1,143 +1,101 @@
-"""Jobs that build one gold table from the feeds in `data_dir`.
+"""Jobs that build one gold table from the silver in `lake`, or without one from the feeds in `data_dir`.
 
 Each replaces the table of its name in `lake`, or in a temporary one, and returns the stored rows.
-To rebuild all tables from stored silver at once, see `riskengine.plans.refresh`.
+To rebuild all tables at once, see `riskengine.plans.refresh`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskengine.gold import activity, market, queue, senders, wallets
-from riskengine.silver.tables import Silver
+from riskengine.gold import wallets
+from riskengine.plans.tables import Tables
 from riskengine.sources.lakehouse import Lakehouse
 
 
-def _stored(lake: Lakehouse | None, table: str, rows: DataFrame) -> DataFrame:
-    return (lake or Lakehouse.temporary(rows.sparkSession)).replace(table, rows)
-
-
-def daily_transaction_summary(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
+def daily_transaction_summary(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Transfers, value, laundering and distinct senders of each day."""
-    rows = activity.daily_transaction_summary(Silver(spark, data_dir).transactions)
-    return _stored(lake, "daily_transaction_summary", rows)
+    return Tables(spark, data_dir, lake).rebuild("daily_transaction_summary")
 
 
-def hourly_pattern_analysis(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
+def hourly_pattern_analysis(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Activity and laundering for each hour of the day and payment format."""
-    rows = activity.hourly_pattern_analysis(Silver(spark, data_dir).transactions)
-    return _stored(lake, "hourly_pattern_analysis", rows)
+    return Tables(spark, data_dir, lake).rebuild("hourly_pattern_analysis")
 
 
-def fraud_rate_by_type(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
+def fraud_rate_by_type(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The share of laundering in each payment format."""
-    rows = activity.fraud_rate_by_type(Silver(spark, data_dir).transactions)
-    return _stored(lake, "fraud_rate_by_type", rows)
+    return Tables(spark, data_dir, lake).rebuild("fraud_rate_by_type")
 
 
-def entity_laundering_profile(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
+def entity_laundering_profile(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Volume, laundering rate and number of banks of each account owner."""
-    silver = Silver(spark, data_dir)
-    rows = activity.entity_laundering_profile(silver.transactions, silver.accounts)
-    return _stored(lake, "entity_laundering_profile", rows)
+    return Tables(spark, data_dir, lake).rebuild("entity_laundering_profile")
 
 
 def cross_bank_flow(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Volume and laundering rate of the busy corridors between banks, with the banks' names."""
-    silver = Silver(spark, data_dir)
-    rows = activity.cross_bank_flow(silver.transactions, silver.accounts)
-    return _stored(lake, "cross_bank_flow", rows)
+    return Tables(spark, data_dir, lake).rebuild("cross_bank_flow")
 
 
-def high_risk_accounts(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
+def high_risk_accounts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The senders of more than one risk-flagged transfer."""
-    rows = senders.high_risk_accounts(Silver(spark, data_dir).transactions)
-    return _stored(lake, "high_risk_accounts", rows)
+    return Tables(spark, data_dir, lake).rebuild("high_risk_accounts")
 
 
-def aml_risk_indicators(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
+def aml_risk_indicators(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Every clean transfer, as the detection jobs read it."""
-    rows = senders.aml_risk_indicators(Silver(spark, data_dir).transactions)
-    return _stored(lake, "aml_risk_indicators", rows)
+    return Tables(spark, data_dir, lake).rebuild("aml_risk_indicators")
 
 
 def flagged_account_transactions(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """All transfers of the accounts that sent a risk-flagged one."""
-    rows = senders.flagged_account_transactions(Silver(spark, data_dir).stored_transactions)
-    return _stored(lake, "flagged_account_transactions", rows)
+    return Tables(spark, data_dir, lake).rebuild("flagged_account_transactions")
 
 
-def investigation_queue(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
+def investigation_queue(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The accounts to investigate, each with its evidence and a priority from 70 to 100."""
-    silver = Silver(spark, data_dir)
-    rows = queue.investigation_queue(silver.transactions, silver.accounts)
-    return _stored(lake, "investigation_queue", rows)
+    return Tables(spark, data_dir, lake).rebuild("investigation_queue")
 
 
 def transaction_market_context(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Daily laundering and its intensity, beside the lead bank shares and market stress."""
-    silver = Silver(spark, data_dir)
-    rows = market.transaction_market_context(silver.transactions, silver.stocks)
-    return _stored(lake, "transaction_market_context", rows)
+    return Tables(spark, data_dir, lake).rebuild("transaction_market_context")
 
 
-def daily_stock_summary(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
+def daily_stock_summary(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Prices, volume and return of each ticker and trading day."""
-    rows = market.daily_stock_summary(Silver(spark, data_dir).stocks)
-    return _stored(lake, "daily_stock_summary", rows)
+    return Tables(spark, data_dir, lake).rebuild("daily_stock_summary")
 
 
 def moving_averages(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Each ticker's mean close over 7 and 30 trading days."""
-    rows = market.moving_averages(Silver(spark, data_dir).stocks)
-    return _stored(lake, "moving_averages", rows)
+    return Tables(spark, data_dir, lake).rebuild("moving_averages")
 
 
-def volatility_metrics(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
+def volatility_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Each ticker's volatility over 7 and 30 trading days."""
-    rows = market.volatility_metrics(Silver(spark, data_dir).stocks)
-    return _stored(lake, "volatility_metrics", rows)
+    return Tables(spark, data_dir, lake).rebuild("volatility_metrics")
 
 
 def stocks_performance_ranking(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """All tickers ranked by their return over the whole period."""
-    rows = market.stocks_performance_ranking(Silver(spark, data_dir).stocks)
-    return _stored(lake, "stocks_performance_ranking", rows)
+    return Tables(spark, data_dir, lake).rebuild("stocks_performance_ranking")
 
 
 def balance_discrepancy_summary(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """The mobile-money transfers whose sender balance does not add up."""
-    rows = wallets.discrepancies(Silver(spark, data_dir).balances)
-    return _stored(lake, "balance_discrepancy_summary", rows)
+    return Tables(spark, data_dir, lake).rebuild("balance_discrepancy_summary")
 
 
 def balance_high_risk_accounts(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Store all wallets with repeated balance discrepancies, and return the worst twenty."""
-    rows = wallets.repeat_offenders(Silver(spark, data_dir).balances)
-    return wallets.worst_offenders(_stored(lake, "balance_high_risk_accounts", rows))
+    return wallets.worst_offenders(Tables(spark, data_dir, lake).rebuild("balance_high_risk_accounts"))

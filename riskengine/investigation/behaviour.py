@@ -102,25 +102,30 @@ def recent_history(
     """Each flagged account's latest transfers, with bank names and the risk of their routes."""
     newest_first = [F.desc("txn_time"), F.desc("amount"), *ascending("from_bank")]
     recent = top_per_key(history, ["account_id"], newest_first, length, "recency")
-    rows, bank_names, rates = materialize_all(
-        recent.join(flagged_accounts(history), "account_id"),
-        accounts.groupBy("bank_id").agg(F.min("bank_name").alias("name")),
-        corridors.select(*CORRIDOR, "laundering_rate_pct"),
-    )
-    for bank in CORRIDOR:
-        rows = lookup(rows, bank_names.toDF(bank, f"{bank}_name"), [bank], TRANSFER_KEY)
-    risk = F.coalesce("laundering_rate_pct", F.lit(0.0))
+    risk = F.col("corridor_risk_pct")
     bucket = (
         F.when(risk >= HIGH_RISK_RATE, "HIGH RISK")
         .when(risk >= ELEVATED_RATE, "ELEVATED")
         .when(risk > 0, "NORMAL")
         .otherwise("N/A")
     )
-    return lookup(rows, rates, CORRIDOR, TRANSFER_KEY).select(
-        "account_id", "recency", "txn_time", "amount", *CORRIDOR,
-        *(bank_label(f"{bank}_name", bank).alias(f"{bank}_name") for bank in CORRIDOR),
+    return with_routes(recent.join(flagged_accounts(history), "account_id"), accounts, corridors).select(
+        "account_id", "recency", "txn_time", "amount", *CORRIDOR, "from_bank_name", "to_bank_name",
         "payment_format", "payment_currency", "receiving_currency", "is_fraud",
-        risk.alias("corridor_risk_pct"),
-        bucket.alias("corridor_bucket"),
-        is_off_hours(utc_hour("txn_time")).alias("is_off_hours"),
+        "corridor_risk_pct", bucket.alias("corridor_bucket"), "is_off_hours",
+    )
+
+
+def with_routes(history: DataFrame, accounts: DataFrame, corridors: DataFrame) -> DataFrame:
+    """Add the names of both banks, the laundering rate of the route, and `is_off_hours`."""
+    stored, bank_names, rates = materialize_all(
+        history,
+        accounts.groupBy("bank_id").agg(F.min("bank_name").alias("name")),
+        corridors.select(*CORRIDOR, F.col("laundering_rate_pct").alias("corridor_risk_pct")),
     )
+    rows = lookup(stored, rates, CORRIDOR, TRANSFER_KEY).fillna(0, "corridor_risk_pct")
+    for bank in CORRIDOR:
+        name = f"{bank}_name"
+        rows = lookup(rows, bank_names.toDF(bank, name), [bank], TRANSFER_KEY, counted_in=stored)
+        rows = rows.withColumn(name, bank_label(name, bank))
+    return rows.withColumn("is_off_hours", is_off_hours(utc_hour("txn_time")))

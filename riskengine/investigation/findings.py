@@ -1,5 +1,6 @@
 """Turn an outside assessor's free-form replies into findings, and keep track of them."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
 
@@ -13,8 +14,15 @@ from riskengine.gold.market import with_market
 from riskengine.gold.senders import ANALYST_NAMES, TRANSFER_KEY
 from riskengine.operators.joins import lookup
 from riskengine.operators.ranking import first_per_key
+from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.landing import distinct_dates
 from riskengine.sources.scratch import materialize
+from riskengine.sources.upsert import PartitionedTable
+
+FINDINGS = "risk_findings"
+
+# The columns by which a stored finding points to its reply.
+REPLY_TRACE = ("reply_id", "assessed_at")
 
 # The answers that the assessor may give.
 ANSWERS = {
@@ -33,7 +41,8 @@ def _embedded_object(text: Column) -> Column:
     """The JSON object from the first `{` to the last `}`; null unless that is exactly one object.
 
     `from_json` ignores what follows a complete value, so the text is parsed inside an envelope
-    whose closing field is only reached if nothing is left over.
+    whose closing field is only reached if nothing is left over. Text that goes on like further
+    fields would pass for part of the envelope, but not for the only element of an array.
     """
     braced = F.regexp_extract(text, r"(?s)^[^{]*+(\{.*\})", 1)
     envelope = F.from_json(
@@ -41,7 +50,8 @@ def _embedded_object(text: Column) -> Column:
         f"reply struct<{_REPLY_SCHEMA}>, closed boolean",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.when(envelope["closed"], envelope["reply"])
+    is_single = F.json_array_length(F.concat(F.lit("["), braced, F.lit("]"))) == 1
+    return F.when(is_single & envelope["closed"], envelope["reply"])
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -105,10 +115,22 @@ def findings_table(scored_findings: DataFrame, stocks: DataFrame) -> DataFrame:
         F.col("payment_format").alias("transaction_type"),
         "anomaly_score", *ANSWERS,
         F.col("is_market_stress_day").alias("market_stress_day"),
-        "ai_confidence", "reasoning_summary",
+        "ai_confidence", "reasoning_summary", *REPLY_TRACE,
     )
 
 
+def store_findings(
+    replies: DataFrame, scored: DataFrame, stocks: DataFrame, lake: Lakehouse, built_from: Iterable[str] = ()
+) -> DataFrame:
+    """Replace the run dates of these replies in the findings and in the quarantine; return the former."""
+    assessments = Assessments(replies, scored)
+    days = assessments.run_dates
+    findings = materialize(findings_table(assessments.findings, stocks))
+    PartitionedTable(lake, "quarantined_replies", "run_date").overwrite(assessments.rejected(findings), days)
+    PartitionedTable(lake, FINDINGS, "run_date").overwrite(findings, days, built_from)
+    return lake[FINDINGS]
+
+
 def daily_tracker(findings: DataFrame) -> DataFrame:
     """Reports and freezes recommended, and flags raised, on each day of assessment."""
     action, flag = F.col("recommended_action"), F.col("regulatory_flag")

@@ -1,108 +1,122 @@
-"""Investigation jobs over the feeds in `data_dir`. Those that store anything take a `lake`."""
+"""Investigation jobs. They read the tables stored in `lake`, or without one the feeds in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskengine.detection.transfers import detect
-from riskengine.gold import activity, queue
+from riskengine.gold.activity import corridor_totals
 from riskengine.gold.senders import sending_history
-from riskengine.investigation import behaviour, cases, findings, watchlists
-from riskengine.silver.tables import Silver
+from riskengine.investigation import behaviour, cases, findings, lookups, watchlists
+from riskengine.investigation.findings import FINDINGS
+from riskengine.investigation.trail import findings_trail
+from riskengine.plans.tables import QUEUE, SCORES, Recipe, Tables
+from riskengine.reports.serving import serve
+from riskengine.silver.tables import ACCOUNTS, TRANSFERS
+from riskengine.silver.transactions import WatchLists
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.scratch import materialize_all
-from riskengine.sources.upsert import PartitionedTable
 
 
-def account_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def _corridors(tables: Tables) -> DataFrame:
+    """The stored corridors, or else their totals alone, which spares looking up the banks' names."""
+    if tables.lake:
+        return tables["cross_bank_flow"]
+    return corridor_totals(tables[TRANSFERS]).drop("sender", "receiver")
+
+
+def account_context(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Totals, warning signs, banks, currencies and usual route of each flagged account."""
-    return behaviour.account_context(sending_history(Silver(spark, data_dir).transactions))
+    return behaviour.account_context(sending_history(Tables(spark, data_dir, lake)[TRANSFERS]))
 
 
-def account_activity_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_activity_breakdown(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Each flagged account's transfers by hour of day and by payment format."""
-    return behaviour.activity_breakdown(sending_history(Silver(spark, data_dir).transactions))
+    return behaviour.activity_breakdown(sending_history(Tables(spark, data_dir, lake)[TRANSFERS]))
 
 
-def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The last hundred transfers of each flagged account, with bank names and corridor risk."""
-    silver = Silver(spark, data_dir)
-    transfers = silver.stored_transactions
-    corridors = activity.corridor_totals(transfers)
-    return behaviour.recent_history(sending_history(transfers), silver.accounts, corridors)
+    tables = Tables(spark, data_dir, lake)
+    history = sending_history(tables.stored(TRANSFERS))
+    return behaviour.recent_history(history, tables[ACCOUNTS], _corridors(tables))
 
 
-def peer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_drilldown(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, account: str | None = None
+) -> DataFrame:
+    """Open one account, by default the most exposed: all that it sent, its routes, owner and priority."""
+    tables = Tables.storing(spark, data_dir, lake)
+    tables.update(*lookups.DRILLDOWN_SOURCES)
+    if account is None:
+        peers = cases.peer_ranking(tables[QUEUE]).dropna(subset="account_id")
+        account = next((peer.account_id for peer in peers.orderBy("peer_rank").take(1)), None)
+    return lookups.drilldown(tables.lake, account)
+
+
+def peer_ranking(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The twenty-five queued accounts that moved the most money in flagged transfers."""
-    silver = Silver(spark, data_dir)
-    return cases.peer_ranking(queue.investigation_queue(silver.transactions, silver.accounts))
+    return serve(Tables(spark, data_dir, lake), "peer_ranking")
 
 
-def account_case_file(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
+def account_case_file(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store a case file for each queued account, sorted so that a lookup reads one row group."""
-    silver = Silver(spark, data_dir)
-    transfers = silver.stored_transactions
-    inputs = materialize_all(
-        queue.investigation_queue(transfers, silver.accounts),
-        behaviour.account_context(sending_history(transfers)),
-        activity.corridor_totals(transfers).drop("sender", "receiver"),
-        activity.entity_laundering_profile(transfers, silver.accounts),
-    )
+    tables, profiles = Tables(spark, data_dir, lake), "entity_laundering_profile"
+    context = behaviour.account_context(sending_history(tables.stored(TRANSFERS)))
+    inputs = materialize_all(tables[QUEUE], context, _corridors(tables), tables[profiles])
     files = cases.case_files(*inputs).orderBy("account_id")
-    return (lake or Lakehouse.temporary(spark)).replace("account_case_file", files)
+    sources = (TRANSFERS, QUEUE, "cross_bank_flow", profiles)
+    return (lake or Lakehouse.temporary(spark)).replace("account_case_file", files, built_from=sources)
 
 
-def account_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_evidence(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """A detection run per account: alerts by cause, scores, percentile and chain of evidence."""
-    return cases.evidence(detect(Silver(spark, data_dir).stored_transactions).scored)
+    return serve(Tables(spark, data_dir, lake), "account_evidence")
 
 
-def account_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_worklist(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The queue and the model's alerts as one list, with a single urgency per account."""
-    transfers = Silver(spark, data_dir).stored_transactions
-    return cases.worklist(queue.priorities(transfers), detect(transfers).scored)
+    tables = Tables(spark, data_dir, lake)
+    scored = tables[SCORES]
+    return cases.worklist(tables[QUEUE], scored)
 
 
-def watchlist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_candidates(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Banks and accounts that belong on the watch lists, and whether they are there yet."""
-    silver = Silver(spark, data_dir)
-    return watchlists.candidates(silver.transactions, silver.watched)
+    tables = Tables(spark, data_dir, lake)
+    return watchlists.candidates(tables[TRANSFERS], WatchLists.read(tables.feeds))
 
 
-def risk_findings_writeback(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
+def risk_findings_writeback(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Add the assessor's valid replies to the findings table, and quarantine the others.
 
     Both tables are partitioned by run date, and only the dates in the replies are replaced.
     """
-    lake, silver = lake or Lakehouse.temporary(spark), Silver(spark, data_dir)
-    scored = detect(silver.stored_transactions).scored
-    assessments = findings.Assessments(silver.feeds["assessor_replies"], scored)
-    table = PartitionedTable(lake, "risk_findings", "run_date")
-    table.overwrite(findings.findings_table(assessments.findings, silver.stocks), assessments.run_dates)
-    stored = table.read()
-    quarantine = PartitionedTable(lake, "quarantined_replies", "run_date")
-    quarantine.overwrite(assessments.rejected(table.read(assessments.run_dates)), assessments.run_dates)
-    return stored.select("run_date", *stored.drop("run_date").columns)
+    stored = Tables(spark, data_dir, lake).rebuild(FINDINGS)
+    return stored.select("run_date", *stored.drop("run_date", *findings.REPLY_TRACE).columns)
+
 
+def findings_lineage(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Trace every finding back to the deliveries of its transfer, and store the trail for audit."""
+    recipe = Recipe(findings_trail, (FINDINGS, SCORES, TRANSFERS, "raw_transactions"))
+    return Tables.storing(spark, data_dir, lake).rebuild("audit_findings_lineage", recipe)
 
-def _labelled_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = Silver(spark, data_dir)
-    transfers = sending_history(silver.transactions)
-    return findings.Assessments(silver.feeds["assessor_replies"], transfers).findings
 
+def _labelled_findings(tables: Tables) -> DataFrame:
+    return findings.Assessments(tables["assessor_replies"], sending_history(tables[TRANSFERS])).findings
 
-def findings_daily_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def findings_daily_tracker(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """What the assessor recommended and flagged on each day."""
-    return findings.daily_tracker(_labelled_findings(spark, data_dir))
+    return findings.daily_tracker(_labelled_findings(Tables(spark, data_dir, lake)))
 
 
-def findings_vs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_vs_labels(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The assessor's precision and recall at each risk level and confidence."""
-    return findings.against_labels(_labelled_findings(spark, data_dir))
+    return findings.against_labels(_labelled_findings(Tables(spark, data_dir, lake)))
 
 
-def findings_confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_confidence_histogram(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """How sure the assessor is of each regulatory flag, in tenths of confidence."""
-    return findings.confidence_histogram(_labelled_findings(spark, data_dir))
+    return findings.confidence_histogram(_labelled_findings(Tables(spark, data_dir, lake)))

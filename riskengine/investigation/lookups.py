@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskengine.investigation import behaviour, cases
 from riskengine.sources.lakehouse import Lakehouse
+from riskengine.sources.scratch import materialize
+
+DRILLDOWN_SOURCES = (
+    "flagged_account_transactions", "investigation_queue", "cross_bank_flow", "entity_laundering_profile",
+)
 
 
 def case_file(lake: Lakehouse, account: str) -> DataFrame:
@@ -22,3 +28,20 @@ def corridor(lake: Lakehouse, from_bank: int, to_bank: int) -> DataFrame:
     """The route's row of `cross_bank_flow`; none if it is too quiet to be a corridor."""
     route = (F.col("from_bank") == from_bank) & (F.col("to_bank") == to_bank)
     return lake["cross_bank_flow"].where(route)
+
+
+def drilldown(lake: Lakehouse, account: str | None) -> DataFrame:
+    """All that a flagged account sent, each row with its route and with the account's case file."""
+    is_own, corridors = F.col("account_id") == account, lake["cross_bank_flow"]
+    history = materialize(lake["flagged_account_transactions"].where(is_own))
+    entry, context = lake["investigation_queue"].where(is_own), behaviour.account_context(history)
+    facts = cases.case_files(entry, context, corridors, owner_profile(lake, account)).select(
+        "account_id", "priority_score", "entity_name", "entity_type", "entity_volume", "entity_rate_pct",
+        "entity_banks", "primary_from_bank", "primary_to_bank", "corridor_rate_pct",
+    )
+    transfers = behaviour.with_routes(history, lake["silver_accounts"], corridors).select(
+        "account_id", "from_bank", "txn_time", "amount", "to_bank", "from_bank_name", "to_bank_name",
+        "payment_format", "payment_currency", "receiving_currency", "is_cross_currency",
+        "is_high_value_wire", "is_fraud", "corridor_risk_pct", "is_off_hours",
+    )
+    return transfers.join(F.broadcast(facts), "account_id", "left")

@@ -1,26 +1,33 @@
-"""Network jobs over the feeds in `data_dir`."""
+"""Network jobs over the silver transfers in `lake`, or without one over the feeds in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskengine.network import layering, rings, round_trips
-from riskengine.silver.tables import Silver
+from riskengine.network import layering, rings, round_trips, smurfing
+from riskengine.plans.tables import Tables
+from riskengine.silver.tables import TRANSFERS
+from riskengine.sources.lakehouse import Lakehouse
 
 
-def laundering_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def laundering_rings(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Group the accounts that laundering transfers connect, so that a ring becomes one case."""
-    return rings.laundering_rings(Silver(spark, data_dir).transactions)
+    return rings.laundering_rings(Tables(spark, data_dir, lake)[TRANSFERS])
 
 
-def bank_routing_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_routing_rank(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Score banks by how much laundered money passes through them, directly or not."""
-    return rings.bank_routing_rank(Silver(spark, data_dir).transactions)
+    return rings.bank_routing_rank(Tables(spark, data_dir, lake)[TRANSFERS])
 
 
-def layering_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def layering_chains(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Trace chains of transfers that pass money on within 72 hours, switching currency each time."""
-    return layering.layering_chains(Silver(spark, data_dir).transactions)
+    return layering.layering_chains(Tables(spark, data_dir, lake)[TRANSFERS])
 
 
-def round_trip_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_trip_accounts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Find the accounts whose funds return to them within a week and five transfers."""
-    return round_trips.round_trip_accounts(Silver(spark, data_dir).transactions)
+    return round_trips.round_trip_accounts(Tables(spark, data_dir, lake)[TRANSFERS])
+
+
+def smurfing_fans(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Find the accounts that pay, or are paid by, five or more others by ACH within three days."""
+    return smurfing.smurfing_fans(Tables(spark, data_dir, lake)[TRANSFERS])

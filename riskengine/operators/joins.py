@@ -24,20 +24,22 @@ def lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension with one row per key (`left`, `inner`, `left_semi`, `left_anti`).
 
     A dimension within the broadcast threshold is broadcast, and the facts do not move. One that is
     not known to be that small is written out and measured; if it is indeed larger, the hot keys
     are salted. `spread_by` names fact columns that vary among the rows of one key. The facts'
-    columns keep their order.
+    columns keep their order. Facts that are themselves joined should name the stored rows that
+    they come from as `counted_in`, so that finding the hot keys does not repeat those joins.
     """
     if not fits_broadcast(dimension):
         dimension = materialize(dimension)
     if fits_broadcast(dimension):
         joined = facts.join(F.broadcast(dimension), list(on), how)
     else:
-        joined = salted_join(facts, dimension, on, spread_by, how)
+        joined = salted_join(facts, dimension, on, spread_by, how, counted_in)
     return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 
 
@@ -47,6 +49,7 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    counted_in: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key out over as many tasks as it needs.
@@ -57,7 +60,8 @@ def salted_join(
     """
     fingerprint = F.xxhash64(*on)
     hot_keys = materialize(
-        facts.groupBy(fingerprint.alias("_hot_key"))
+        (facts if counted_in is None else counted_in)
+        .groupBy(fingerprint.alias("_hot_key"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_hot_key")

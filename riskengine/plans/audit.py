@@ -3,17 +3,18 @@
 import time
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 from uuid import uuid4
 
 from riskengine.quality.checks import Scan
-from riskengine.quality.scans import ColumnTest
+from riskengine.quality.scans import ColumnTest, as_checks
+from riskengine.silver.load import today
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.scratch import small_frame
 
 STEPS_TABLE, TESTS_TABLE = "audit_steps", "audit_tests"
-_RUN = "run_id string, recorded_at timestamp"
+_RUN = "run_id string, run_date date, recorded_at timestamp"
 STEPS_SCHEMA = f"{_RUN}, kind string, name string, status string, figure bigint, seconds double"
 TESTS_SCHEMA = f"{_RUN}, table_name string, test_name string, metric double, passed boolean"
 
@@ -39,23 +40,19 @@ class AuditLog:
     """Records the outcomes of one run."""
 
     lake: Lakehouse
+    run_date: date = field(default_factory=today)
     run_id: str = field(default_factory=lambda: uuid4().hex)
 
     def record_steps(self, kind: str, steps: Iterable[Step]) -> None:
         self._append(STEPS_TABLE, STEPS_SCHEMA, [(kind, *step) for step in steps])
 
     def record_scans(self, scans: Iterable[Scan]) -> None:
-        rows = [(scan.table, *outcome) for scan in scans for outcome in scan.outcomes]
-        self._append(TESTS_TABLE, TESTS_SCHEMA, rows)
+        self._append(TESTS_TABLE, TESTS_SCHEMA, as_checks(scans=scans))
 
     def record_column_tests(self, tests: Iterable[ColumnTest]) -> None:
-        rows = [
-            (table, f"{test}({column})", float(failures), passed)
-            for table, column, test, failures, passed in tests
-        ]
-        self._append(TESTS_TABLE, TESTS_SCHEMA, rows)
+        self._append(TESTS_TABLE, TESTS_SCHEMA, as_checks(tests=tests))
 
     def _append(self, table: str, schema: str, rows: list[tuple]) -> None:
-        run = (self.run_id, datetime.now(UTC))
+        run = (self.run_id, self.run_date, datetime.now(UTC))
         entries = small_frame(self.lake.spark, [(*run, *row) for row in rows], schema)
         self.lake.append(table, entries.coalesce(1))

@@ -19,13 +19,15 @@ from riskengine.parallel import run_together
 from riskengine.plans.audit import FAILED, OK, SKIPPED, STEPS_TABLE, WARN, AuditLog, Step
 from riskengine.plans.observability import audit_report
 from riskengine.plans.publish import newest_silver, publish
-from riskengine.plans.refresh import ACCOUNTS, SILVER_SOURCES, STOCKS, TRANSFERS, refresh_gold
+from riskengine.plans.refresh import refresh_gold
 from riskengine.quality import scans
 from riskengine.silver.load import SilverLoad, silver_folders
+from riskengine.silver.tables import ACCOUNTS, SILVER_SOURCES, STOCKS, TRANSFERS
 from riskengine.silver.transactions import WatchLists
 from riskengine.sources.feeds import DELIVERED_FEEDS, Feeds
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.landing import DATE, DatedFolders
+from riskengine.sources.scratch import ScratchScope
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +39,7 @@ def run_daily(
     feeds: FeedsByName, lake: Lakehouse, run_date: date, expected: scans.Expectations = scans.Expectations()
 ) -> list[Step]:
     """Take the feeds through all stages into the lakehouse, and return each stage's outcome."""
-    return _DailyRun(feeds, lake, run_date, expected, AuditLog(lake)).run()
+    return _DailyRun(feeds, lake, run_date, expected, AuditLog(lake, run_date)).run()
 
 
 @dataclass
@@ -57,7 +59,8 @@ class _DailyRun:
         """Run a stage and put it on record at once, also if it raises."""
         started, outcome = time.monotonic(), (FAILED, None)
         try:
-            outcome = stage()
+            with ScratchScope(self.lake.spark):
+                outcome = stage()
         finally:
             step = Step.ended(stage.__name__, *outcome, started)
             log.info("%s: %s, figure %s, %.1f s", *step)
@@ -79,7 +82,7 @@ class _DailyRun:
         landed = {feed: self._landing(feed).complete_dates() for feed in DELIVERED_FEEDS}
         state = json.dumps(landed, default=date.isoformat)
         if marker.read_text() == state and all(newest_silver(self.lake, t) for t in SILVER_SOURCES):
-            return SKIPPED, sum(self._for_each(SILVER_SOURCES, lambda t: self._cleaned(t).count()))
+            return self._silver_steps(SKIPPED, self._cleaned)
 
         if any(day > self.run_date for day in silver_folders(self.lake, TRANSFERS).dates()):
             raise ValueError(f"silver dated after {self.run_date} would be published instead of this run's")
@@ -89,16 +92,18 @@ class _DailyRun:
             ACCOUNTS: load.accounts,
             STOCKS: load.stocks,
         }
+        outcome = self._silver_steps(OK, lambda table: loaders[table](self._landed(SILVER_SOURCES[table][0])))
+        marker.write_text(state)
+        return outcome
 
-        def clean(table: str) -> Step:
+    def _silver_steps(self, status: str, rows_of: Callable[[str], DataFrame]) -> Outcome:
+        def step(table: str) -> Step:
             started = time.monotonic()
-            rows = loaders[table](self._landed(SILVER_SOURCES[table][0])).count()
-            return Step.ended(table, OK, rows, started)
+            return Step.ended(table, status, rows_of(table).count(), started)
 
-        steps = self._for_each(loaders, clean)
+        steps = self._for_each(SILVER_SOURCES, step)
         self.audit.record_steps("silver", steps)
-        marker.write_text(state)
-        return OK, sum(step.figure for step in steps)
+        return status, sum(step.figure for step in steps)
 
     def quality(self) -> Outcome:
         transfers, prices, tickers = self.expected

@@ -4,7 +4,7 @@ They work on the silver that the lakehouse holds; what it lacks is made from the
 """
 
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from riskengine.functions.numbers import count_ones, round_half_up
 from riskengine.parallel import run_together
-from riskengine.plans.audit import AuditLog
+from riskengine.plans.audit import STEPS_TABLE, AuditLog
 from riskengine.plans.daily import run_daily
-from riskengine.plans.publish import BATCH, publish, publish_in_batches
-from riskengine.plans.refresh import ACCOUNTS, STOCKS, TRANSFERS, refresh_gold
+from riskengine.plans.lineage import table_states
+from riskengine.plans.observability import run_by_run
+from riskengine.plans.publish import publish, publish_in_batches
+from riskengine.plans.refresh import refresh_gold
+from riskengine.plans.tables import Tables
 from riskengine.quality import scans
+from riskengine.quality.deliveries import STALE_AFTER_HOURS
 from riskengine.silver import accounts, stocks, transactions
-from riskengine.silver.load import STAMPS, silver_folders, stamped, stored_silver, today
-from riskengine.silver.tables import Silver
+from riskengine.silver.load import STAMPS, silver_folders, stamped, today
+from riskengine.silver.tables import ACCOUNTS, SILVER_SOURCES, STOCKS, TRANSFERS, Silver
 from riskengine.sources.feeds import Feeds
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.scratch import small_frame, write_and_reread
@@ -79,7 +83,7 @@ def publish_silver_append(
     def published(table: str, rows: DataFrame) -> DataFrame:
         _ensure_silver_folder(lake, table, rows)
         publish_in_batches(lake, table, batches)
-        stored = lake[table].drop(BATCH, *STAMPS)
+        stored = lake[table].drop(*STAMPS)
         nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in stored.columns]
         return (
             stored.agg(F.count("*").alias("row_count"), *nulls)
@@ -93,7 +97,7 @@ def publish_silver_append(
 def gold_refresh(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Rebuild all fourteen gold tables from stored silver, and list those the catalog holds."""
     lake = lake or Lakehouse.temporary(spark)
-    _for_each_silver_table(spark, data_dir, partial(stored_silver, lake))
+    Tables(spark, data_dir, lake).update(*SILVER_SOURCES)
     counts = {step.name: step.figure for step in refresh_gold(AuditLog(lake))}
     listed = [(table, counts[table]) for table in lake.table_names() if table in counts]
     return small_frame(spark, listed, "table_name string, row_count bigint")
@@ -102,11 +106,9 @@ def gold_refresh(spark: SparkSession, data_dir: str, lake: Lakehouse | None = No
 def gold_schema_tests(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Test the stored gold tables for nulls and repeats, building those that are not there yet."""
+    """Test the stored gold tables for nulls and repeats, building those that are absent or behind."""
     audit = AuditLog(lake or Lakehouse.temporary(spark))
-    if missing := [table for table in scans.REQUIRED_COLUMNS if not audit.lake.exists(table)]:
-        _for_each_silver_table(spark, data_dir, partial(stored_silver, audit.lake))
-        refresh_gold(audit, missing)
+    Tables(spark, data_dir, audit.lake).update(*scans.REQUIRED_COLUMNS)
     results = scans.scan_gold(audit.lake)
     audit.record_column_tests(results)
     return small_frame(spark, results, scans.COLUMN_TEST_SCHEMA)
@@ -127,3 +129,34 @@ def medallion_full_run(
         for step in run_daily(Feeds(spark, data_dir), lake, run_date)
     ]
     return small_frame(spark, outcomes, "run_no int, stage string, status string, figure bigint")
+
+
+def observability_report(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Report lineage, outcome, checks and duration of every table and stage, run by run.
+
+    On a lakehouse that has had no run yet, the daily flow is run first.
+    """
+    lake = lake or Lakehouse.temporary(spark)
+    if not lake.exists(STEPS_TABLE):
+        run_daily(Feeds(spark, data_dir), lake, today())
+    return run_by_run(lake)
+
+
+def run_audit_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Each silver and gold table's size, growth and check results in every recorded run."""
+    return observability_report(spark, data_dir, lake).where("kind != 'stage'").selectExpr(
+        "run_no", "name AS table_name", "run_date", "figure AS row_count", "figure_change AS row_change",
+        "checks_run", "checks_failed",
+    )
+
+
+def stored_table_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    check_time: datetime | None = None,
+    stale_after_hours: float = STALE_AFTER_HOURS,
+) -> DataFrame:
+    """Tell when each stored table was last written, whether it lags, and which of its types changed."""
+    lake = lake or Lakehouse.temporary(spark)
+    return table_states(lake, check_time or datetime.now(UTC), stale_after_hours)

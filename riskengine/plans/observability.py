@@ -1,11 +1,12 @@
 """The report over the audit trail: lineage, run and test history, and builds that slow down."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskengine.functions.numbers import is_true
 from riskengine.plans import audit
-from riskengine.plans.refresh import GOLD_MODELS, SILVER_SOURCES
+from riskengine.plans.refresh import GOLD_MODELS
+from riskengine.silver.tables import SILVER_SOURCES
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.scratch import small_frame
 
@@ -29,6 +30,53 @@ def audit_report(lake: Lakehouse) -> DataFrame:
     )
 
 
+def run_by_run(lake: Lakehouse) -> DataFrame:
+    """One row per run and table or stage: its outcome and checks, against those of the runs before.
+
+    Runs are numbered in the order in which they began. Only the audit tables are read.
+    """
+    steps = _trail(lake, audit.STEPS_TABLE, audit.STEPS_SCHEMA)
+    failed = ~F.col("passed")
+    checks = (
+        _trail(lake, audit.TESTS_TABLE, audit.TESTS_SCHEMA)
+        .groupBy("run_id", F.col("table_name").alias("name"))
+        .agg(
+            F.count("*").cast("int").alias("checks_run"),
+            F.count_if(failed).cast("int").alias("checks_failed"),
+            F.sort_array(F.collect_list(F.when(failed, F.col("test_name")))).alias("failed_checks"),
+        )
+    )
+    began = steps.groupBy("run_id").agg(F.min("recorded_at").alias("began_at"))
+    runs = began.withColumn("run_no", F.row_number().over(Window.orderBy("began_at", "run_id")))
+    earlier = Window.partitionBy("name").orderBy("run_no").rowsBetween(Window.unboundedPreceding, -1)
+    full_duration = F.when(_worked(), F.col("seconds"))
+    no_names, lists = F.array().cast("array<string>"), ("failed_checks", "built_from", "source_feeds")
+    return (
+        steps.join(runs, "run_id")
+        .join(checks, ["run_id", "name"], "left")
+        .join(_lineage(lake), "name", "left")
+        .withColumn("usual_seconds", F.avg(full_duration).over(earlier))
+        .select(
+            "run_no", "run_date", "kind", "name", "status", "figure",
+            (F.col("figure") - F.last("figure", ignorenulls=True).over(earlier)).alias("figure_change"),
+            "seconds",
+            F.last(full_duration, ignorenulls=True).over(earlier).alias("previous_seconds"),
+            "usual_seconds",
+            _is_slowing(full_duration, F.col("usual_seconds")).alias("is_slowing"),
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in ("checks_run", "checks_failed")),
+            *(F.coalesce(name, no_names).alias(name) for name in lists),
+        )
+    )
+
+
+def _worked() -> Column:
+    return F.col("status").isin(audit.OK, audit.WARN)
+
+
+def _is_slowing(seconds: Column, usual: Column) -> Column:
+    return is_true(seconds > F.greatest(usual * SLOWDOWN_FACTOR, usual + SLOWDOWN_SECONDS))
+
+
 def _trail(lake: Lakehouse, table: str, schema: str) -> DataFrame:
     return lake[table] if lake.exists(table) else small_frame(lake.spark, [], schema)
 
@@ -45,9 +93,8 @@ def _lineage(lake: Lakehouse) -> DataFrame:
 
 def _run_history(steps: DataFrame) -> DataFrame:
     """Counts and the last outcome. Durations compare only runs that did their work to the end."""
-    worked = F.col("status").isin(audit.OK, audit.WARN)
+    worked = _worked()
     last_worked = F.max(F.when(worked, F.col("recorded_at"))).over(Window.partitionBy("name"))
-    last, usual = F.col("last_seconds"), F.col("usual_seconds")
     return (
         steps.withColumn("is_last", F.col("recorded_at") == last_worked)
         .groupBy("name", "kind")
@@ -60,10 +107,7 @@ def _run_history(steps: DataFrame) -> DataFrame:
             F.max(F.when(F.col("is_last"), F.col("seconds"))).alias("last_seconds"),
             F.avg(F.when(worked & ~F.col("is_last"), F.col("seconds"))).alias("usual_seconds"),
         )
-        .withColumn(
-            "is_slowing",
-            is_true(last > F.greatest(usual * SLOWDOWN_FACTOR, usual + SLOWDOWN_SECONDS)),
-        )
+        .withColumn("is_slowing", _is_slowing(F.col("last_seconds"), F.col("usual_seconds")))
     )
 
 

@@ -4,20 +4,20 @@ import hashlib
 import json
 import logging
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskengine.quality.checks import verify_row_count
 from riskengine.silver.load import silver_folders
+from riskengine.silver.tables import SILVER_SOURCES
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.paths import SharedPath
 from riskengine.sources.scratch import write_and_reread
 
 log = logging.getLogger(__name__)
 
-BATCH = "load_batch"
-
 
 def newest_silver(lake: Lakehouse, table: str) -> SharedPath | None:
     """The table's newest silver folder; None, with a warning, if it is missing or unfinished."""
@@ -40,30 +40,31 @@ def publish(lake: Lakehouse, table: str) -> int | None:
         return None
     staged = write_and_reread(lake.spark.read.parquet(source.uri), lake.home / "staging" / table)
     rows = staged.count()
-    verify_row_count(table, lake.replace(table, staged), rows)
+    verify_row_count(table, lake.replace(table, staged, built_from=SILVER_SOURCES.get(table, ())), rows)
     return rows
 
 
 def publish_in_batches(lake: Lakehouse, table: str, batches: int = 2) -> list[int]:
     """Load a fresh table batch by batch, resuming a stopped load; return the rows of each batch.
 
-    A batch is a partition of the table, so one that was written but not yet recorded as done is
-    replaced instead of doubled. Progress counts only for the very files it was made with.
+    The table's row count tells how many batches have arrived, so none is appended twice. A count
+    that fits no number of batches, or a table loaded from other files, starts the load anew.
     """
     source = newest_silver(lake, table)
     if source is None:
         return []
     files = [(source / name).uri for name in source.file_sizes()]
-    load_id = hashlib.sha256(json.dumps([batches, files]).encode()).hexdigest()
-    progress = lake.location(table) / f"_load_{load_id}"
-    counts = []
-    for number, rows in enumerate(_split(lake, files, batches)):
-        if not (progress / str(number)).exists():
-            write = lake.replace_partitions if number else lake.replace
-            write(table, rows.withColumn(BATCH, F.lit(number)), BATCH)
-            (progress / str(number)).write_text("")
-        counts.append(rows.count())
-        log.info("%s: batch %d holds %d rows", table, number, counts[-1])
+    load = {"load_id": hashlib.sha256(json.dumps([batches, files]).encode()).hexdigest()}
+    parts = list(_split(lake, files, batches))
+    counts = [rows.count() for rows in parts]
+    totals = list(accumulate(counts))
+    arrived = lake[table].count() if lake.record(table).settings == load else None
+    for number in range(totals.index(arrived) + 1 if arrived in totals else 0, batches):
+        if number:
+            lake.append(table, parts[number])
+        else:
+            lake.replace(table, parts[0], built_from=SILVER_SOURCES.get(table, ()), settings=load)
+        log.info("%s: batch %d holds %d rows", table, number, counts[number])
     verify_row_count(table, lake[table], sum(counts))
     log.info("%s: %d rows in all", table, sum(counts))
     return counts

@@ -11,19 +11,11 @@ from pyspark.sql import DataFrame
 from riskengine.gold import activity, market, queue, senders
 from riskengine.parallel import run_together
 from riskengine.plans.audit import FAILED, OK, AuditLog, Step
+from riskengine.silver.tables import ACCOUNTS, STOCKS, TRANSFERS
 from riskengine.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
-TRANSFERS, ACCOUNTS, STOCKS = "silver_transactions", "silver_accounts", "silver_stocks"
-
-# The feeds that each silver table is made from.
-SILVER_SOURCES = {
-    TRANSFERS: ("raw_transactions", "watched_banks", "watched_accounts"),
-    ACCOUNTS: ("raw_accounts",),
-    STOCKS: ("raw_stock_prices",),
-}
-
 
 class GoldModel(NamedTuple):
     build: Callable[..., DataFrame]
@@ -70,7 +62,7 @@ def _build(lake: Lakehouse, table: str) -> Step:
     model, started = GOLD_MODELS[table], time.monotonic()
     try:
         rows = model.build(*(lake[source] for source in model.sources))
-        status, count = OK, lake.replace(table, rows).count()
+        status, count = OK, lake.replace(table, rows, built_from=model.sources).count()
     except Exception:
         log.exception("could not build %s", table)
         status, count = FAILED, None

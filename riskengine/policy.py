@@ -41,6 +41,9 @@ BUSINESS_HOURS = (9, 17)
 # Amounts just below the reporting threshold: from the first, up to but not including the second.
 STRUCTURING_RANGE = (9_000, 10_000)
 
+# A suspicious activity report is due this many days after it was first recommended.
+DAYS_TO_FILE_REPORT = 30
+
 # The two bank shares whose joint fall marks a day of market stress.
 LEAD_BANK_TICKERS = ("ZBNKA", "ZBNKB")
 

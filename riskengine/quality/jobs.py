@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from riskengine.bronze.layouts import LAYOUTS
 from riskengine.bronze.records import parse_lines
 from riskengine.gold import queue
+from riskengine.plans.tables import Tables
 from riskengine.quality import deliveries, monitors, scans
+from riskengine.quality.types import type_drift
 from riskengine.silver import stocks, transactions
-from riskengine.silver.load import stored_silver
-from riskengine.silver.tables import Silver
+from riskengine.silver.tables import BALANCES, STOCKS, TRANSFERS, Silver
 from riskengine.sources.feeds import DELIVERED_FEEDS, Feeds, time_span
 from riskengine.sources.lakehouse import Lakehouse
 
@@ -27,8 +28,7 @@ def quality_scan_transactions(
     row_bounds: tuple[int, int] = scans.EXPECTED_TRANSFERS,
 ) -> DataFrame:
     """Check the stored silver transfers, giving each measured value and its verdict."""
-    lake = lake or Lakehouse.temporary(spark)
-    stored = stored_silver(lake, "silver_transactions", Silver(spark, data_dir).transactions)
+    stored = Tables.storing(spark, data_dir, lake)[TRANSFERS]
     return scans.scan_transactions(stored, row_bounds).report(spark)
 
 
@@ -39,8 +39,7 @@ def quality_scan_balances(
     row_bounds: tuple[int, int] = scans.EXPECTED_TRANSFERS,
 ) -> DataFrame:
     """Check the stored silver mobile-money table, giving each measured value and its verdict."""
-    lake = lake or Lakehouse.temporary(spark)
-    stored = stored_silver(lake, "balance_silver", Silver(spark, data_dir).balances)
+    stored = Tables.storing(spark, data_dir, lake)[BALANCES]
     return scans.scan_balances(stored, row_bounds).report(spark)
 
 
@@ -52,9 +51,8 @@ def quality_scan_stocks(
     expected_tickers: int = scans.EXPECTED_TICKERS,
 ) -> DataFrame:
     """Check the stored silver prices, and keep the rows whose high lies below their low."""
-    lake = lake or Lakehouse.temporary(spark)
-    stored = stored_silver(lake, "silver_stocks", Silver(spark, data_dir).stocks)
-    return scans.scan_stocks(stored, lake, expected_rows, expected_tickers).report(spark)
+    tables = Tables.storing(spark, data_dir, lake)
+    return scans.scan_stocks(tables[STOCKS], tables.lake, expected_rows, expected_tickers).report(spark)
 
 
 def landing_gate_report(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
@@ -91,6 +89,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.schema_drift(Feeds(spark, data_dir)["source_file_lines"])
 
 
+def column_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that the values of each delivered numeric column have, against the one expected."""
+    return type_drift(Feeds(spark, data_dir)["source_file_lines"])
+
+
 def source_freshness(
     spark: SparkSession, data_dir: str, check_time: datetime | None = None
 ) -> DataFrame:
@@ -102,14 +105,14 @@ def silver_reconciliation(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Balance the landed transfers against the stored silver table, with label and wire rates."""
-    lake, silver = lake or Lakehouse.temporary(spark), Silver(spark, data_dir)
-    stored_silver(lake, "silver_transactions", silver.transactions)
-    return monitors.reconciliation(lake, "silver_transactions", silver.feeds["raw_transactions"])
+    tables = Tables.storing(spark, data_dir, lake)
+    tables.update(TRANSFERS)
+    return monitors.reconciliation(tables.lake, TRANSFERS, tables["raw_transactions"])
 
 
-def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_anomalies(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Mark the days on which the number of transfers departs from the two weeks before."""
-    return monitors.volume_anomalies(Silver(spark, data_dir).transactions)
+    return monitors.volume_anomalies(Tables(spark, data_dir, lake)[TRANSFERS])
 
 
 def priority_score_drift(
@@ -125,6 +128,6 @@ def priority_score_drift(
     )
 
 
-def approx_unique_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_senders(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Estimate the distinct senders of each day and of its last ten days from sketches."""
-    return monitors.approx_unique_senders(Silver(spark, data_dir).transactions)
+    return monitors.approx_unique_senders(Tables(spark, data_dir, lake)[TRANSFERS])

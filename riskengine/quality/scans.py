@@ -1,5 +1,6 @@
 """The checks that the silver and gold tables are held to. They report, and remove no rows."""
 
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from riskengine.quality.checks import (
     Check, Scan, measure, never_null, no_repeats, no_rows, only_values,
 )
 from riskengine.sources.lakehouse import Lakehouse
+from riskengine.sources.scratch import small_frame
 
 # Default expectations of a full load: rows of a transfer feed, price rows and tickers.
 EXPECTED_TRANSFERS = (6_000_000, 7_000_000)
@@ -74,11 +76,11 @@ def scan_balances(stored: DataFrame, row_bounds: tuple[int, int] = EXPECTED_TRAN
 
 def scan_stocks(
     stored: DataFrame,
-    lake: Lakehouse,
+    lake: Lakehouse | None,
     expected_rows: int = EXPECTED_PRICES,
     expected_tickers: int = EXPECTED_TICKERS,
 ) -> Scan:
-    """Check the prices, and keep the rows whose high is below their low for inspection."""
+    """Check the prices, and keep the rows whose high is below their low in `lake` for inspection."""
     inverted, limit = F.col("high_price") < F.col("low_price"), PLAUSIBLE_RETURN_PCT
     row_checks = [
         Check("exact_stock_record_count", F.count("*"), lambda rows: rows == expected_rows),
@@ -93,14 +95,13 @@ def scan_stocks(
         never_null("processing_timestamp_exists", "silver_processed_at"),
     ]
     copies = stored.groupBy("ticker", "trade_date").count()
-    of_rows, of_keys, _ = run_together(
-        lake.spark,
-        [
-            partial(measure, stored, row_checks),
-            partial(measure, copies, [no_repeats("no_duplicate_ticker_dates")]),
-            partial(lake.replace, "audit_inverted_prices", stored.where(inverted)),
-        ],
-    )
+    actions = [
+        partial(measure, stored, row_checks),
+        partial(measure, copies, [no_repeats("no_duplicate_ticker_dates")]),
+    ]
+    if lake:
+        actions.append(partial(lake.replace, "audit_inverted_prices", stored.where(inverted)))
+    of_rows, of_keys, *_ = run_together(stored.sparkSession, actions)
     return Scan("silver_stocks", of_rows + of_keys)
 
 
@@ -116,18 +117,35 @@ COLUMN_TEST_SCHEMA = """
     table_name string, column_name string, test_name string, failures bigint, passed boolean"""
 
 
-def scan_gold(lake: Lakehouse) -> list[ColumnTest]:
+def scan_gold(gold: Lakehouse | Mapping[str, DataFrame]) -> list[ColumnTest]:
     """Run the column tests on the stored gold tables, one pass over each."""
+    tables = {table: gold[table] for table in REQUIRED_COLUMNS}
 
     def nulls(table: str, columns: tuple[str, ...]) -> list[ColumnTest]:
-        outcomes = measure(lake[table], [never_null(column, column) for column in columns])
+        outcomes = measure(tables[table], [never_null(column, column) for column in columns])
         return [ColumnTest(table, column, "not_null", int(n), ok) for column, n, ok in outcomes]
 
     def repeats(table: str, column: str) -> list[ColumnTest]:
-        copies = lake[table].dropna(subset=column).groupBy(column).count()
+        copies = tables[table].dropna(subset=column).groupBy(column).count()
         [outcome] = measure(copies, [no_repeats(column)])
         return [ColumnTest(table, column, "unique", int(outcome.metric), outcome.passed)]
 
     tests = [partial(nulls, *entry) for entry in REQUIRED_COLUMNS.items()]
     tests += [partial(repeats, *entry) for entry in UNIQUE_COLUMNS.items()]
-    return [result for results in run_together(lake.spark, tests) for result in results]
+    spark = next(iter(tables.values())).sparkSession
+    return [result for results in run_together(spark, tests) for result in results]
+
+
+def as_checks(scans: Iterable[Scan] = (), tests: Iterable[ColumnTest] = ()) -> list[tuple]:
+    """Both kinds of result in one form: table, name of the check, measured value and verdict."""
+    return [(scan.table, *outcome) for scan in scans for outcome in scan.outcomes] + [
+        (table, f"{test}({column})", float(count), passed) for table, column, test, count, passed in tests
+    ]
+
+
+def check_results(transfers: DataFrame, prices: DataFrame, *gold: DataFrame) -> DataFrame:
+    """All checks of silver, and of the gold tables given in the order of `REQUIRED_COLUMNS`."""
+    silver = [scan_transactions(transfers), scan_stocks(prices, lake=None)]
+    rows = as_checks(silver, scan_gold(dict(zip(REQUIRED_COLUMNS, gold, strict=True))))
+    schema = "table_name string, check_name string, metric double, passed boolean"
+    return small_frame(transfers.sparkSession, rows, schema).coalesce(1)

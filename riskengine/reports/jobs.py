@@ -1,97 +1,116 @@
-"""Reports computed straight from the feeds in `data_dir`."""
+"""Reports from the tables stored in `lake`, or without one straight from the feeds in `data_dir`."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskengine.gold import activity, market, queue, senders, wallets
-from riskengine.reports import markets, overview
-from riskengine.silver.tables import Silver
+from riskengine.gold import wallets
+from riskengine.plans.refresh import GOLD_MODELS
+from riskengine.plans.tables import SCORES, Tables
+from riskengine.reports import compliance, overview
+from riskengine.reports.serving import control_totals, serve
+from riskengine.silver.load import today
+from riskengine.silver.tables import ACCOUNTS, BALANCES
+from riskengine.sources.lakehouse import Lakehouse
 
 
-def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_totals(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The overview's headline: transfers, laundering, and exposure of the riskiest accounts."""
-    transfers = Silver(spark, data_dir).transactions
-    riskiest = overview.top_risk_accounts(senders.high_risk_accounts(transfers))
-    return overview.dashboard_totals(activity.fraud_rate_by_type(transfers), riskiest)
+    return serve(Tables(spark, data_dir, lake), "dashboard_totals")
 
 
-def top_risk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_risk_accounts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The twenty senders of the most risk-flagged transfers, with their amount in short form."""
-    return overview.top_risk_accounts(senders.high_risk_accounts(Silver(spark, data_dir).transactions))
+    return serve(Tables(spark, data_dir, lake), "top_risk_accounts")
 
 
-def top_value_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_value_transactions(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The ten transfers with the greatest amount paid."""
-    return overview.top_value_transactions(Silver(spark, data_dir).transactions)
+    return serve(Tables(spark, data_dir, lake), "top_value_transactions")
 
 
-def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_summary(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Risk and exposure of the whole investigation queue in one row."""
-    return overview.portfolio_summary(queue.priorities(Silver(spark, data_dir).transactions))
+    return serve(Tables(spark, data_dir, lake), "portfolio_summary")
 
 
-def typology_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def typology_breakdown(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Payment formats ranked by laundering rate, each with the stage of laundering it serves."""
-    transfers = Silver(spark, data_dir).transactions
-    return overview.typology_breakdown(activity.fraud_rate_by_type(transfers))
+    return serve(Tables(spark, data_dir, lake), "typology_breakdown")
 
 
-def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_trend(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Transfers, mean amount and laundering rate for each hour of the day."""
-    transfers = Silver(spark, data_dir).transactions
-    return overview.hourly_trend(activity.hourly_pattern_analysis(transfers))
+    return overview.hourly_trend(Tables(spark, data_dir, lake)["hourly_pattern_analysis"])
 
 
-def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_hours(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The five hours of the day in which most laundering happens."""
-    transfers = Silver(spark, data_dir).transactions
-    return overview.peak_hours(activity.hourly_pattern_analysis(transfers))
+    return serve(Tables(spark, data_dir, lake), "peak_hours")
 
 
-def hottest_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+def hottest_corridors(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The ten corridors with the highest laundering rate, among the busy and among the busiest."""
-    silver = Silver(spark, data_dir)
-    return overview.hottest_corridors(activity.cross_bank_flow(silver.transactions, silver.accounts))
+    return serve(Tables(spark, data_dir, lake), "hottest_corridors")
 
 
-def entity_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_risk_distribution(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Laundering compared across the owners' legal forms."""
-    silver = Silver(spark, data_dir)
-    profiles = activity.entity_laundering_profile(silver.transactions, silver.accounts)
-    return overview.entity_risk_distribution(profiles)
+    return serve(Tables(spark, data_dir, lake), "entity_risk_distribution")
 
 
-def entity_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_type_counts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Accounts and banks in the register for each legal form."""
-    return overview.entity_type_counts(Silver(spark, data_dir).accounts)
+    return overview.entity_type_counts(Tables(spark, data_dir, lake)[ACCOUNTS])
 
 
-def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_summary(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Length and means of each price series, to see at a glance whether a load is plausible."""
-    return markets.ticker_summary(Silver(spark, data_dir).stocks)
+    return serve(Tables(spark, data_dir, lake), "ticker_summary")
 
 
-def stress_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stress_uplift(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """How much more intense laundering is on days when both lead bank shares fall."""
-    silver = Silver(spark, data_dir)
-    return markets.stress_uplift(market.transaction_market_context(silver.transactions, silver.stocks))
+    return serve(Tables(spark, data_dir, lake), "stress_uplift")
 
 
-def recent_market_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_market_context(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Laundering and market stress over the last ten days."""
-    silver = Silver(spark, data_dir)
-    return markets.recent_days(market.transaction_market_context(silver.transactions, silver.stocks))
+    return serve(Tables(spark, data_dir, lake), "recent_market_context")
 
 
-def balance_type_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_type_heatmap(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Mobile-money activity, fraud and discrepancies for each transaction type and hour."""
-    return wallets.activity_by(Silver(spark, data_dir).balances, "txn_type", "hour_of_simulation")
+    return wallets.activity_by(Tables(spark, data_dir, lake)[BALANCES], "txn_type", "hour_of_simulation")
 
 
-def balance_fraud_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_fraud_rate_by_type(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """The mobile-money types in which fraud and balance discrepancies concentrate."""
-    return wallets.activity_by(Silver(spark, data_dir).balances, "txn_type")
+    return wallets.activity_by(Tables(spark, data_dir, lake)[BALANCES], "txn_type")
 
 
-def balance_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_daily_summary(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Mobile-money volume, fraud and discrepancies for each day since the feed began."""
-    return wallets.activity_by(Silver(spark, data_dir).balances, "day_of_simulation")
+    return wallets.activity_by(Tables(spark, data_dir, lake)[BALANCES], "day_of_simulation")
+
+
+def serve_stored_reports(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, contamination: float = 0.10
+) -> DataFrame:
+    """Store silver, gold and scores unless they are there, and total every report served from them."""
+    tables = Tables.storing(spark, data_dir, lake)
+    tables.update(*GOLD_MODELS)
+    if not tables.is_current(SCORES, contamination=contamination):
+        tables.rebuild(SCORES, contamination=contamination)
+    return control_totals(tables.lake)
+
+
+def compliance_report(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, report_date: date | None = None
+) -> DataFrame:
+    """List the action due on each account, and export it as JSON with the headline figures."""
+    tables = Tables.storing(spark, data_dir, lake)
+    tables.update(*compliance.SOURCES)
+    return compliance.file_report(tables.lake, report_date or today())

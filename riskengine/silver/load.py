@@ -13,6 +13,7 @@ from riskengine.functions.numbers import is_positive_amount
 from riskengine.parallel import run_together
 from riskengine.quality.checks import enforcing, verify_row_count
 from riskengine.silver import accounts, balances, stocks, transactions
+from riskengine.silver.tables import BALANCES, SILVER_SOURCES
 from riskengine.silver.transactions import WatchLists
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.landing import DatedFolders
@@ -88,14 +89,14 @@ class SilverLoad:
         is_faulty = any(seen.get[name] for name in reported)
         log.log(logging.WARNING if is_faulty else logging.INFO, "%s: %s", table, seen.get)
         if self.replace_tables:
-            stored = self.lake.replace(table, stored)
+            stored = self.lake.replace(table, stored, built_from=SILVER_SOURCES[table])
         verify_row_count(table, stored, seen.get["rows"])
         return stored
 
 
 def load_balances(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """Replace the silver mobile-money table, and report what was left out of it."""
-    stored = lake.replace("balance_silver", stamped(balances.clean(raw)))
+    stored = lake.replace(BALANCES, stamped(balances.clean(raw)), built_from=["mobile_transactions"])
     delivered, valid = raw.agg(F.count("*"), F.count_if(is_positive_amount(F.col("amount")))).first()
     log.info(
         "balance_silver: dropped %d rows for their amount and %d as repeats",
@@ -103,8 +104,3 @@ def load_balances(lake: Lakehouse, raw: DataFrame) -> DataFrame:
         valid - stored.count(),
     )
     return stored
-
-
-def stored_silver(lake: Lakehouse, table: str, rows: DataFrame) -> DataFrame:
-    """The silver table as the lakehouse holds it; one that it lacks is first made of these rows."""
-    return lake[table] if lake.exists(table) else lake.replace(table, stamped(rows))

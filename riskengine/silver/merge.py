@@ -2,9 +2,8 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskengine.functions.clock import utc_date
@@ -14,7 +13,7 @@ from riskengine.silver.transactions import WatchLists
 from riskengine.sources.feeds import time_span
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.scratch import materialize_counted
-from riskengine.sources.upsert import PartitionedTable
+from riskengine.sources.upsert import MergedTable
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +32,8 @@ def winning_copies(copies: DataFrame) -> DataFrame:
     return transactions.latest_copies(copies, source_label="source_label")
 
 
-def _winners_with_loads(copies: DataFrame, load_no: Column) -> DataFrame:
-    """New copies are reduced first, so no more than two rows of a transfer meet in the window."""
-    is_new = F.col("first_load") == load_no
-    rivals = copies.where(~is_new).unionByName(winning_copies(copies.where(is_new)))
+def _winners_with_loads(rivals: DataFrame) -> DataFrame:
+    """Each load stores one copy of a transfer at most, so only a few meet in the window."""
     transfer = Window.partitionBy(*transactions.KEY)
     loads = {"first_load": F.min("first_load"), "last_load": F.max("last_load")}
     return winning_copies(rivals.withColumns({name: loads[name].over(transfer) for name in loads}))
@@ -55,15 +52,15 @@ class DeliveryMerge:
     name: str = "merged_transactions"
 
     @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.lake, self.name, DAY)
+    def table(self) -> MergedTable:
+        return MergedTable(self.lake, self.name, DAY, transactions.KEY, _winners_with_loads)
 
     @property
     def _ledger(self) -> str:
         return f"{self.name}_deliveries"
 
     def merge(self, raw: DataFrame) -> list[str]:
-        """Upsert the deliveries that the ledger lacks, and return the days that were rewritten."""
+        """Upsert the deliveries that the ledger lacks, and return the days that they touched."""
         deliveries = raw.select("ingestion_timestamp").distinct()
         if self.lake.exists(self._ledger):
             deliveries = deliveries.exceptAll(self.lake[self._ledger].select("ingestion_timestamp"))
@@ -77,7 +74,7 @@ class DeliveryMerge:
         unseen = lookup(recent, deliveries, ["ingestion_timestamp"], ["amount_paid"], "left_semi")
         arrivals = mergeable_copies(unseen, self.watched)
         arrivals = arrivals.withColumns({"first_load": load_no, "last_load": load_no})
-        days = self._table.merge(arrivals, transactions.KEY, partial(_winners_with_loads, load_no=load_no))
+        days = self.table.merge(arrivals, reduce=winning_copies)
         self.lake.append(self._ledger, deliveries.withColumn("load_no", load_no))
         return days
 
@@ -89,7 +86,7 @@ class DeliveryMerge:
             .when(F.col("first_load") < last, "updated")
             .otherwise("inserted")
         )
-        return self._table.read().select(*transactions.COLUMNS, action.alias("merge_action"))
+        return self.table.read().select(*transactions.COLUMNS, action.alias("merge_action"))
 
     def _last_load(self) -> int:
         if not self.lake.exists(self._ledger):

@@ -10,6 +10,16 @@ from riskengine.silver import accounts, balances, stocks, transactions
 from riskengine.sources.feeds import Feeds
 from riskengine.sources.scratch import materialize
 
+TRANSFERS, ACCOUNTS, STOCKS = "silver_transactions", "silver_accounts", "silver_stocks"
+BALANCES = "balance_silver"
+
+# The silver tables of the daily flow, and the feeds that each is made from.
+SILVER_SOURCES = {
+    TRANSFERS: ("raw_transactions", "watched_banks", "watched_accounts"),
+    ACCOUNTS: ("raw_accounts",),
+    STOCKS: ("raw_stock_prices",),
+}
+
 
 class Silver:
     """Nothing is computed until a result is used, and then only the columns that it needs."""

@@ -55,21 +55,25 @@ def rejected(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def valid_copies(raw: DataFrame) -> DataFrame:
+def valid_copies(raw: DataFrame, *extra: str) -> DataFrame:
     """The raw rows that silver accepts, with their time read; a transfer may have several."""
     bad_amount, bad_timestamp, bad_label = faults(F.col("ts")).values()
     return (
         raw.withColumn("ts", computed_once(parse_minute(F.col("txn_timestamp"))))
-        .select(*FIELDS, "ingestion_timestamp")
+        .select(*FIELDS, "ingestion_timestamp", *extra)
         .where(~bad_amount & ~bad_label & ~bad_timestamp)
     )
 
 
-def latest_copies(copies: DataFrame, source_label: str = "is_laundering") -> DataFrame:
-    """One row per transfer: the last delivered, and among equals the smallest, field by field."""
+def preferred_first(source_label: str = "is_laundering") -> list[Column]:
+    """The order of a transfer's copies: the last delivered, and among equals the smallest, field by field."""
     details = [name for name in FIELDS if name not in (*KEY, "is_laundering")]
-    order = [F.desc("ingestion_timestamp"), *ascending(*details, source_label)]
-    return first_per_key(copies, KEY, order)
+    return [F.desc("ingestion_timestamp"), *ascending(*details, source_label)]
+
+
+def latest_copies(copies: DataFrame, source_label: str = "is_laundering") -> DataFrame:
+    """One row per transfer."""
+    return first_per_key(copies, KEY, preferred_first(source_label))
 
 
 def is_examined_wire() -> Column:

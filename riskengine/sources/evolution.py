@@ -7,15 +7,13 @@ from pyspark.sql.types import DataType
 
 from riskengine.sources.lakehouse import Lakehouse, checked_name
 
-_RENAMED = "riskengine.renamed."
-
 
 @dataclass(frozen=True)
 class EvolvingTable:
-    """A table that is read and appended to under its current column names.
+    """A table that is read and appended to under its current column names, in any later session too.
 
-    Parquet finds columns by name, so the files keep a column's first name for good and a table
-    property holds the current one.
+    Parquet finds columns by name, so the files keep a column's first name for good and the table's
+    record holds the current one.
     """
 
     lake: Lakehouse
@@ -37,7 +35,8 @@ class EvolvingTable:
         elif column in names.values():
             raise ValueError(f"the files of {self.name} still use the name {column}")
         else:
-            self._alter(f"ADD COLUMNS ({checked_name(column)} {data_type.simpleString()})")
+            added = {checked_name(column): data_type.simpleString()}
+            self.lake.amend(self.name, columns=self.lake.record(self.name).columns | added)
 
     def rename_column(self, old: str, new: str) -> None:
         """Rename a column in old and new rows alike. Renaming it again does nothing."""
@@ -45,14 +44,10 @@ class EvolvingTable:
         if (old in names) == (new in names):
             raise ValueError(f"cannot rename {old} to {new} among {list(names)}")
         if old in names:
-            self._alter(f"SET TBLPROPERTIES ('{_RENAMED}{names[old]}' = '{checked_name(new)}')")
-
-    def _alter(self, change: str) -> None:
-        self.lake.spark.sql(f"ALTER TABLE {self.lake.full_name(self.name)} {change}")
+            renamed = {names[old]: checked_name(new)}
+            self.lake.amend(self.name, renamed=self.lake.record(self.name).renamed | renamed)
 
     def _stored_names(self) -> dict[str, str]:
         """For each current column name, in the table's order, the name in the files."""
-        columns = self.lake[self.name].columns
-        shown = self.lake.spark.sql(f"SHOW TBLPROPERTIES {self.lake.full_name(self.name)}")
-        properties = dict(shown.collect())
-        return {properties.get(_RENAMED + stored, stored): stored for stored in columns}
+        renamed = self.lake.record(self.name).renamed
+        return {renamed.get(stored, stored): stored for stored in self.lake[self.name].columns}

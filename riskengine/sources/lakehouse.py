@@ -1,17 +1,26 @@
 """One home folder and one catalog namespace: the place where a deployment keeps its results."""
 
+import copy
+import dataclasses
+import json
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
+from functools import partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from riskengine.parallel import run_together
 from riskengine.sources.paths import SharedPath
 from riskengine.sources.scratch import scratch_folder
 
 _CLAIM = "riskengine tables in "
-_CREATED = "_CREATED"
+_registering = Lock()
 
 
 def checked_name(name: str) -> str:
@@ -21,16 +30,34 @@ def checked_name(name: str) -> str:
     return name
 
 
+@dataclass(frozen=True)
+class TableRecord:
+    """A table as its last write left it. Columns map to their types, and sources to their revisions."""
+
+    revision: int = 0
+    slot: int = 0
+    partition_by: str | None = None
+    written_at: str | None = None
+    columns: dict[str, str] = field(default_factory=dict)
+    earlier_columns: dict[str, str] = field(default_factory=dict)
+    renamed: dict[str, str] = field(default_factory=dict)
+    built_from: dict[str, int] = field(default_factory=dict)
+    settings: dict = field(default_factory=dict)
+
+
 class Lakehouse:
     """Parquet tables under `<home>/tables`, registered in a namespace that is made if absent.
 
-    A session without a lasting metastore finds the tables of earlier sessions again by their files.
+    A table has two folders that take turns, and a small record that names the one in use. A
+    replacement fills the other and then changes the record, so one that fails leaves the table as
+    it was. The records also let a session without a lasting metastore find the tables again.
     """
 
     def __init__(self, spark: SparkSession, home: str, namespace: str = "riskengine"):
         self.spark = spark
         self.home = SharedPath(spark, home).absolute()
         self.namespace = checked_name(namespace)
+        self._run_time: datetime | None = None
         location = (self.home / "tables").uri
         spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {namespace} COMMENT :comment LOCATION :location",
@@ -45,80 +72,149 @@ class Lakehouse:
         """An empty lakehouse in scratch space, whose files go when the application ends."""
         return cls(spark, scratch_folder(spark, "lakehouse").uri, f"scratch_{uuid4().hex}")
 
+    def at(self, run_time: datetime) -> "Lakehouse":
+        """The same lakehouse, recording this time with its writes instead of the clock's."""
+        dated = copy.copy(self)
+        dated._run_time = run_time
+        return dated
+
     def full_name(self, table: str) -> str:
         return f"{self.namespace}.{checked_name(table)}"
 
+    def record(self, table: str) -> TableRecord:
+        """The table's newest record that was written to its end; revision 0 if there is no table."""
+        found = [TableRecord()]
+        for turn in (0, 1):
+            with suppress(json.JSONDecodeError):
+                found.append(TableRecord(**json.loads(self._record_file(table, turn).read_text() or "")))
+        return max(found, key=lambda record: record.revision)
+
+    def revisions(self, tables: Iterable[str]) -> dict[str, int]:
+        return {table: self.record(table).revision for table in tables}
+
     def location(self, table: str) -> SharedPath:
-        return self.home / "tables" / checked_name(table)
+        return self._slot(table, self.record(table).slot)
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.full_name(table)) or self._register(table)
+        return self.record(table).revision > 0
 
     def table_names(self) -> list[str]:
         """The tables that the catalog holds in the namespace."""
-        for table in (self.home / "tables").names():
-            self.exists(table)
+        for table in filter(self.exists, (self.home / "tables").names()):
+            self._register(table, self.record(table))
         listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table as it is now, also if another session has written to it."""
-        if not self.exists(table):
+        record = self.record(table)
+        if not record.revision:
             raise KeyError(f"no table {self.full_name(table)}")
-        self.spark.catalog.refreshTable(self.full_name(table))
+        self._register(table, record)
         return self.spark.table(self.full_name(table))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make the table hold exactly these rows, and return it."""
-        writer = rows.write.options(path=self.location(table).uri, compression="snappy")
-        if partition_by:
-            writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
-        writer.saveAsTable(self.full_name(table), format="parquet", mode="overwrite")
-        (self.location(table) / _CREATED).write_text("")
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        built_from: Iterable[str] = (),
+        settings: Mapping | None = None,
+    ) -> DataFrame:
+        """Make the table hold exactly these rows, and return it.
+
+        `built_from` names the feeds and tables that they come from, and `settings` how.
+        """
+        slot, sources = 1 - self.record(table).slot, self.revisions(built_from)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._slot(table, slot).uri, "overwrite", partition_by, "snappy")
+        layout = {"slot": slot, "partition_by": partition_by, "columns": dict(rows.dtypes), "renamed": {}}
+        self._record_write(table, **layout, built_from=sources, settings=dict(settings or {}))
         return self[table]
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        if self.exists(table):
-            rows.select(self[table].columns).write.insertInto(self.full_name(table))
-        else:
-            self.replace(table, rows)
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        record = self.record(table)
+        if not record.revision:
+            self.replace(table, rows, partition_by)
+            return
+        typed = rows.select(*(F.col(name).cast(kind) for name, kind in record.columns.items()))
+        typed.write.parquet(self._slot(table, record.slot).uri, "append", record.partition_by, "snappy")
+        self._record_write(table)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, covering: Collection = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str,
+        covering: Collection = (),
+        built_from: Iterable[str] = (),
     ) -> list[str]:
         """Replace the partitions in which the rows fall, and return their values as text.
 
         Partitions in `covering` are replaced even if no row falls in them. All others stay untouched.
         """
-        seen = Observation()
-        rows = rows.observe(seen, F.collect_set(F.col(partition_by).cast("string")).alias("partitions"))
-        if self.exists(table):
-            writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.location(table).uri, mode="overwrite", compression="snappy")
-            self.spark.catalog.recoverPartitions(self.full_name(table))
-        else:
-            self.replace(table, rows, partition_by)
-        written = sorted(seen.get["partitions"])
-        self.empty_partitions(table, partition_by, set(map(str, covering)) - set(written))
-        return written
+        rows, seen = observing_values(rows, partition_by)
+        if not self.exists(table):
+            self.replace(table, rows, partition_by, built_from)
+            return sorted(seen.get["values"])
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location(table).uri, "overwrite", partition_by, "snappy")
+        self._empty(table, set(map(str, covering)) - set(seen.get["values"]))
+        self._record_write(table, built_from=self.revisions(built_from))
+        return sorted(seen.get["values"])
 
     def partitions(self, table: str) -> list[str]:
         """The partition values that the table has, as text."""
-        return [name.partition("=")[2] for name in self.location(table).names()]
+        return [name.partition("=")[2] for name in self.location(table).names()] if self.exists(table) else []
 
-    def empty_partitions(self, table: str, partition_by: str, values: Iterable) -> None:
+    def empty_partitions(self, table: str, values: Iterable) -> None:
         """Leave no rows in the partitions of these whole numbers or dates."""
-        for value in values:
-            folder = self.location(table) / f"{partition_by}={value}"
-            if folder.exists():
-                self[table].drop(partition_by).limit(0).write.parquet(folder.uri, mode="overwrite")
-
-    def _register(self, table: str) -> bool:
-        """Enter the files of an earlier session in the catalog, unless their first write was cut short."""
-        location, name = self.location(table), self.full_name(table)
-        content = location.names() if (location / _CREATED).exists() else []
-        if content:
-            self.spark.catalog.createTable(name, location.uri, "parquet")
-            if "=" in content[0]:
-                self.spark.catalog.recoverPartitions(name)
-        return bool(content)
+        self._empty(table, set(map(str, values)))
+        self._record_write(table)
+
+    def amend(self, table: str, **changes) -> None:
+        """Store the next revision of the table's record. The one before stays, in case this is cut short."""
+        record = self.record(table)
+        record = dataclasses.replace(record, revision=record.revision + 1, **changes)
+        self._record_file(table, record.revision % 2).write_text(json.dumps(asdict(record)))
+        self._register(table, record)
+
+    def _record_write(self, table: str, **changes) -> None:
+        time = (self._run_time or datetime.now(UTC)).isoformat()
+        self.amend(table, written_at=time, earlier_columns=self.record(table).columns, **changes)
+
+    def _slot(self, table: str, slot: int) -> SharedPath:
+        return self.home / "tables" / checked_name(table) / f"slot_{slot}"
+
+    def _record_file(self, table: str, turn: int) -> SharedPath:
+        return self.home / "tables" / checked_name(table) / f"_record_{turn}.json"
+
+    def _empty(self, table: str, values: set[str]) -> None:
+        if values and (values := values.intersection(self.partitions(table))):
+            column, location = self.record(table).partition_by, self.location(table)
+            nothing = self[table].drop(column).limit(0)
+            folders = [(location / f"{column}={value}").uri for value in values]
+            run_together(self.spark, [partial(nothing.write.parquet, uri, "overwrite") for uri in folders])
+
+    def _register(self, table: str, record: TableRecord) -> None:
+        """Bring the catalog's entry up to the record. It is external, so dropping it leaves the files."""
+        name, catalog = self.full_name(table), self.spark.catalog
+        details = {"comment": f"revision {record.revision}", "location": self._slot(table, record.slot).uri}
+        with _registering:
+            if catalog.tableExists(name):
+                if catalog.getTable(name).description == details["comment"]:
+                    catalog.refreshTable(name)
+                    return
+                self.spark.sql(f"DROP TABLE {name}")
+            columns = ", ".join(f"`{column}` {kind}" for column, kind in record.columns.items())
+            parts = f"PARTITIONED BY ({record.partition_by})" if record.partition_by else ""
+            create = f"CREATE TABLE {name} ({columns}) USING parquet {parts}"
+            self.spark.sql(f"{create} COMMENT :comment LOCATION :location", details)
+            if record.partition_by:
+                catalog.recoverPartitions(name)
+
+
+def observing_values(rows: DataFrame, column: str) -> tuple[DataFrame, Observation]:
+    """The rows, and what will list a column's few distinct `values` as text once they are written."""
+    seen = Observation()
+    return rows.observe(seen, F.collect_set(F.col(column).cast("string")).alias("values")), seen

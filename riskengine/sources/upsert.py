@@ -1,6 +1,6 @@
-"""Upserts into a partitioned Parquet table that touch only the partitions concerned."""
+"""Upserts into partitioned Parquet tables that write about as many rows as they bring."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,14 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskengine.operators.joins import fits_broadcast
+from riskengine.operators.ranking import first_per_key
 from riskengine.parallel import run_together
-from riskengine.sources.lakehouse import Lakehouse
+from riskengine.sources.lakehouse import Lakehouse, observing_values
 from riskengine.sources.paths import SharedPath
 from riskengine.sources.scratch import OwnFolder, materialize, write_and_reread
 
 BUCKET = "bucket"
 BUCKETS = 8
 
+# A partition is rewritten once its late rows exceed this share of its settled ones.
+COMPACTION_SHARE = 0.5
+
 _APPLIED = "_APPLIED"
 
 Resolver = Callable[[DataFrame], DataFrame]
@@ -26,10 +30,10 @@ def with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), buckets).cast("int"))
 
 
-def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
-    """The rows whose key is among the keys, or with `left_anti` is not; null is a key too."""
-    wanted = keys.select(F.col(key).alias("_wanted"))
-    return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), how)
+def rows_of_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the keys; null is a key too."""
+    wanted = keys.select(*(F.col(name).alias(f"_wanted_{name}") for name in key))
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key], "left_semi")
 
 
 def _split_by_keys(stored: DataFrame, late: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -59,76 +63,155 @@ class PartitionedTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         rows = self.lake[self.name]
-        return rows if partitions is None else rows.where(self._falls_in(partitions))
+        return rows if partitions is None else rows.where(self.falls_in(partitions))
+
+    def falls_in(self, partitions: Collection) -> Column:
+        # As text, since a placeholder date such as 0001-01-01 cannot be passed as a date literal.
+        return F.col(self.partition_by).isin(list(map(str, partitions)))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the rows fall; the calendar or the bucket count bounds them."""
         return sorted(str(row[0]) for row in rows.select(self.partition_by).distinct().collect())
 
-    def merge(self, arrivals: DataFrame, key: Sequence[str], resolve: Resolver) -> list[str]:
-        """Add rows, letting `resolve` choose among stored and new copies of a key.
-
-        All copies of a key must fall in one partition. Most rows open a new one and are simply
-        written; only the late ones meet stored rows. Returns the partitions that were touched.
-        """
-        if not self.recover():
-            return self.overwrite(resolve(arrivals))
-        is_late = self._falls_in(self.lake.partitions(self.name))
-        opened, late = run_together(
-            self.lake.spark,
-            [
-                partial(self.overwrite, resolve(arrivals.where(~is_late))),
-                partial(materialize, arrivals.where(is_late)),
-            ],
-        )
-        if reopened := self.partitions_of(late):
-            contested, settled = _split_by_keys(self.read(reopened).select(late.columns), late, key)
-            self._swap(settled.unionByName(self._clustered(resolve(contested.unionByName(late)))))
-        return sorted(opened + reopened)
-
-    def replace_keys(self, keys: DataFrame, key: str, rows: DataFrame) -> None:
-        """Delete all rows of the keys and insert the given ones, so a key may be left with none."""
-        if not self.recover():
-            self.overwrite(rows)
-        elif touched := self.partitions_of(keys):
-            others = rows_of_keys(self.read(touched), keys, key, "left_anti")
-            self.swap(others.unionByName(rows), covering=touched)
+    def append(self, rows: DataFrame) -> list[str]:
+        """Add the rows, and return the partitions in which they fall."""
+        rows, seen = observing_values(self._clustered(rows), self.partition_by)
+        self.lake.append(self.name, rows, self.partition_by)
+        return seen.get["values"]
 
-    def overwrite(self, rows: DataFrame, covering: Collection = ()) -> list[str]:
+    def overwrite(self, rows: DataFrame, covering: Collection = (), built_from: Iterable = ()) -> list[str]:
         """`Lakehouse.replace_partitions`, for rows that a rerun can compute without this table."""
-        return self.lake.replace_partitions(self.name, self._clustered(rows), self.partition_by, covering)
+        rows = self._clustered(rows)
+        return self.lake.replace_partitions(self.name, rows, self.partition_by, covering, built_from)
 
     def swap(self, rows: DataFrame, covering: Collection = ()) -> None:
         """Like `overwrite`, for rows that were computed from this table."""
-        self._swap(self._clustered(rows), covering)
+        change = OwnFolder(self._staging, "change")
+        staged = write_and_reread(self._clustered(rows), change)
+        change.mark_complete()
+        self._apply(change, staged, covering)
+        change.remove()
 
-    def recover(self) -> bool:
-        """Finish a swap that an earlier run began, and tell whether the table exists."""
+    def recover(self) -> None:
+        """Finish a swap that an earlier run began."""
         for name in self._staging.names():
             change = self._staging / name
             if change.is_complete() and not (change / _APPLIED).exists():
                 self._apply(change, self.lake.spark.read.parquet(change.uri))
-        return self.lake.exists(self.name)
 
     @property
     def _staging(self) -> SharedPath:
         return self.lake.home / "changes" / self.name
 
-    def _falls_in(self, partitions: Collection) -> Column:
-        # As text, since a placeholder date such as 0001-01-01 cannot be passed as a date literal.
-        return F.col(self.partition_by).isin(list(map(str, partitions)))
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows gathered by partition for full-sized files; a large one still spans many tasks."""
         return rows.hint("rebalance", self.partition_by)
 
-    def _swap(self, rows: DataFrame, covering: Collection = ()) -> None:
-        change = OwnFolder(self._staging, "change")
-        staged = write_and_reread(rows, change)
-        change.mark_complete()
-        self._apply(change, staged, covering)
-        change.remove()
-
     def _apply(self, change: SharedPath, staged: DataFrame, covering: Collection = ()) -> None:
         self.lake.replace_partitions(self.name, staged, self.partition_by, covering)
         (change / _APPLIED).write_text("")
+
+
+class MergedTable:
+    """One row per key, of which `resolve` chooses among all copies; these fall in one partition.
+
+    Most rows open a new partition of the table `<name>_settled`. Rows that come later are appended
+    to `<name>_late` and weighed against the stored ones on reading, so a late row does not rewrite
+    its partition. `resolve` must not mind the same copy twice: that makes any step safe to repeat.
+    """
+
+    def __init__(self, lake: Lakehouse, name: str, partition_by: str, key: Sequence[str], resolve: Resolver):
+        self.lake, self.key, self.resolve = lake, key, resolve
+        self.settled = PartitionedTable(lake, f"{name}_settled", partition_by)
+        self.late = PartitionedTable(lake, f"{name}_late", partition_by)
+
+    def exists(self) -> bool:
+        return self.lake.exists(self.settled.name)
+
+    def partitions_from(self, first: str | None) -> list[str]:
+        """The date partitions from this one on; none without one."""
+        return [day for day in self.lake.partitions(self.settled.name) if first and day >= first]
+
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        settled = self.settled.read(partitions)
+        if not (reopened := self._reopened(partitions)):
+            return settled
+        late, is_reopened = self.late.read(reopened), self.settled.falls_in(reopened)
+        contested, safe = _split_by_keys(settled.where(is_reopened), late, self.key)
+        winners = self.resolve(contested.unionByName(late))
+        return settled.where(~is_reopened).unionByName(safe).unionByName(winners)
+
+    def merge(self, arrivals: DataFrame, reduce: Resolver | None = None) -> list[str]:
+        """Add copies, and return the partitions touched. `reduce`, or else `resolve`, thins them first."""
+        self.settled.recover()
+        reduce = reduce or self.resolve
+        if not (stored := self.lake.partitions(self.settled.name)):
+            return self.settled.overwrite(reduce(arrivals))
+        is_late = self.settled.falls_in(stored)
+        opened, reopened = run_together(
+            self.lake.spark,
+            [
+                partial(self.settled.overwrite, reduce(arrivals.where(~is_late))),
+                partial(self.late.append, reduce(arrivals.where(is_late))),
+            ],
+        )
+        if reopened:
+            self._fold_in(self._crowded(reopened))
+        return sorted(opened + reopened)
+
+    def compact(self) -> None:
+        """Fold all late rows in, after which `<name>_settled` is the whole table."""
+        self.settled.recover()
+        self._fold_in(self._reopened(None))
+
+    def _fold_in(self, partitions: list[str]) -> None:
+        if partitions:
+            self.settled.swap(self.read(partitions), covering=partitions)
+            self.lake.empty_partitions(self.late.name, partitions)
+
+    def _reopened(self, partitions: Collection | None) -> list[str]:
+        return self.late.partitions_of(self.late.read(partitions)) if self.lake.exists(self.late.name) else []
+
+    def _crowded(self, partitions: list[str]) -> list[str]:
+        """Those that are due for compaction. Counting reads no column of any file."""
+        column = self.settled.partition_by
+        late, settled = (
+            part.read(partitions).select(column, F.lit(weight).alias("weight"))
+            for part, weight in ((self.late, 1.0), (self.settled, -COMPACTION_SHARE))
+        )
+        excess = late.unionByName(settled).groupBy(column).agg(F.sum("weight").alias("excess"))
+        return self.settled.partitions_of(excess.where("excess > 0"))
+
+
+class RevisedTable:
+    """A `MergedTable` of results, whose rows are replaced or withdrawn by later revisions."""
+
+    def __init__(self, lake: Lakehouse, name: str, partition_by: str, key: Sequence[str]):
+        self.key, self.partition_by = key, partition_by
+        self._rows = MergedTable(lake, name, partition_by, key, self._standing)
+        self.exists, self.partitions_of = self._rows.exists, self._rows.settled.partitions_of
+
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        return self._rows.read(partitions).drop("revision", "withdrawn")
+
+    def revise(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Withdraw some stored rows, then store `rows`. Both may be computed from this table."""
+        changes = rows.withColumn("withdrawn", F.lit(False))
+        if withdrawn is not None:
+            marks = withdrawn.select(*self.key, self.partition_by, F.lit(True).alias("withdrawn"))
+            changes = changes.unionByName(marks, allowMissingColumns=True)
+        parts = self._rows.settled, self._rows.late
+        revision = sum(part.lake.record(part.name).revision for part in parts)
+        changes = materialize(self._newest(changes.withColumn("revision", F.lit(revision))))
+        self._rows.merge(changes, reduce=lambda distinct: distinct)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Give the keys, which carry their partition, these rows; a key may be left with none."""
+        stored = self.read(self.partitions_of(keys)) if self.exists() else rows.limit(0)
+        self.revise(rows, withdrawn=rows_of_keys(stored, keys, self.key))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, [F.desc("revision"), F.asc("withdrawn")])
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows).where("NOT withdrawn")

@@ -1,17 +1,19 @@
 """Read a folder of arriving deliveries as a stream."""
 
 from dataclasses import dataclass
-from itertools import batched
-from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskengine.functions.clock import utc_date
+from riskengine.operators.joins import lookup
 from riskengine.sources.feeds import SCHEMAS
 from riskengine.sources.lakehouse import Lakehouse
-from riskengine.sources.landing import DATE, DatedFolders, distinct_dates
 from riskengine.sources.paths import SharedPath
+from riskengine.sources.scratch import ScratchScope, materialize, write_and_reread
+
+# By default Spark ignores files that are a week older than the newest, as a backfill's would be.
+_ANY_AGE = "36500d"
 
 
 class LiveTable(Protocol):
@@ -34,17 +36,23 @@ class DeliveryStream:
     max_files_per_batch: int = 10_000
 
     def drain(self, live: LiveTable) -> None:
-        """Hand all unseen files to the table, batch by batch, and stop.
+        """Hand all unseen files to the table, however old they are, batch by batch, and stop.
 
         A batch counts as done only once it is written; after a stop it is handed over again.
         """
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            with ScratchScope(batch.sparkSession):
+                live(batch, batch_id)
+
         arrivals = (
             self.lake.spark.readStream.schema(SCHEMAS[self.feed])
             .options(recursiveFileLookup=True, maxFilesPerTrigger=self.max_files_per_batch)
+            .option("maxFileAge", _ANY_AGE)
             .parquet(self.inbox.uri)
         )
         (
-            arrivals.writeStream.foreachBatch(live)
+            arrivals.writeStream.foreachBatch(take_in)
             .option("checkpointLocation", (self.lake.home / "progress" / live.name).uri)
             .trigger(availableNow=True)
             .start()
@@ -52,16 +60,36 @@ class DeliveryStream:
         )
 
     def catch_up(self, deliveries: DataFrame, live: LiveTable, instalments: int = 3) -> None:
-        """Land the delivery dates that the inbox lacks, oldest first, draining after each instalment."""
-        landing = DatedFolders(self.inbox)
-        dated = deliveries.withColumn(DATE, utc_date("ingestion_timestamp"))
-        delivered = distinct_dates(dated)
-        if not delivered:
-            # No file will ever start a batch, but the table should exist.
-            live(deliveries, 0)
-        elif missing := landing.missing(delivered):
-            for days in batched(missing, ceil(len(missing) / instalments)):
-                landing.land(dated, days)
+        """Land the deliveries that the inbox lacks, oldest first, draining after each instalment.
+
+        A ledger holds the time and size of each landed delivery; one that has grown lands again.
+        """
+        time = F.unix_micros("ingestion_timestamp")
+        with ScratchScope(self.lake.spark):
+            new = deliveries.groupBy("ingestion_timestamp").count()
+            if self.lake.exists(self._ledger):
+                new = new.exceptAll(self.lake[self._ledger])
+            new = materialize(new)
+            first, last = new.select(F.min(time), F.max(time)).first()
+            if first is not None:
+                instalment = F.width_bucket(time - first, F.lit(0), F.lit(last - first + 1), instalments)
+                for _, *ends in sorted(new.groupBy(instalment).agg(F.min(time), F.max(time)).collect()):
+                    since, until = (F.timestamp_micros(F.lit(end)) for end in ends)
+                    due = F.col("ingestion_timestamp").between(since, until)
+                    self._land(deliveries.where(due), new.where(due))
+                    self.drain(live)
+            elif self.lake.exists(self._ledger):
                 self.drain(live)
-        else:
-            self.drain(live)
+            else:
+                # No file will ever start a batch, but the table should exist.
+                live(deliveries, 0)
+
+    @property
+    def _ledger(self) -> str:
+        return f"{self.feed}_landed"
+
+    def _land(self, rows: DataFrame, deliveries: DataFrame) -> None:
+        """The ledger is written last, so a stopped landing is replaced before any stream reads it."""
+        folder = self.inbox / f"landing_{self.lake.record(self._ledger).revision:06}"
+        write_and_reread(lookup(rows, deliveries, ["ingestion_timestamp"], rows.columns, "left_semi"), folder)
+        self.lake.append(self._ledger, deliveries)

@@ -2,44 +2,59 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskengine.operators.ranking import top_per_key
 from riskengine.silver import stocks
 from riskengine.sources.lakehouse import Lakehouse
-from riskengine.sources.upsert import PartitionedTable
+from riskengine.sources.scratch import materialize
+from riskengine.sources.upsert import MergedTable, RevisedTable
 
 MONTH = "trade_month"
 
 
+def _days_present(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ticker", MONTH, "trade_year").agg(F.bit_or("days").alias("days"))
+
+
 @dataclass(frozen=True)
 class LiveIndicators:
     """The silver prices, partitioned by month.
 
-    A new or restated day changes the days after it, so a batch rewrites the months from its oldest
-    day on. Of the months before, only the rows that the longest average reaches are used.
+    A new or restated day changes the ticker's days from then on, and only those are written. A
+    calendar, with one bit for each day that a ticker has in a month, tells how many months must be
+    read before them to fill the longest average.
     """
 
     lake: Lakehouse
     name: str = "live_stocks"
 
     @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.lake, self.name, MONTH)
+    def table(self) -> RevisedTable:
+        return RevisedTable(self.lake, self.name, MONTH, stocks.KEY)
+
+    @property
+    def _calendar(self) -> MergedTable:
+        return MergedTable(self.lake, f"{self.name}_calendar", "trade_year", ["ticker", MONTH], _days_present)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         copies = stocks.valid_copies(batch).withColumn(MONTH, F.trunc("trade_date", "month"))
-        if not self.table.recover():
-            self.table.overwrite(stocks.with_indicators(stocks.latest_copies(copies)))
-        elif months := self.table.partitions_of(copies):
-            stored, is_revised = self.table.read().select(copies.columns), F.col(MONTH) >= months[0]
-            lead_in = top_per_key(
-                stored.where(~is_revised), ["ticker"], [F.desc("trade_date")], stocks.LONG_WINDOW - 1, "age"
-            )
-            revised = stocks.latest_copies(stored.where(is_revised).unionByName(copies))
-            days = revised.unionByName(lead_in.drop("age"))
-            self.table.swap(stocks.with_indicators(days).where(is_revised))
+        days = pulled = materialize(stocks.latest_copies(copies))
+        starts = pulled.groupBy("ticker").agg(F.min("trade_date").alias("first_revised"))
+        if self._calendar.exists():
+            stored = self.table.read(self._months_to_read(starts)).join(starts, "ticker", "left_semi")
+            days = stocks.latest_copies(stored.select(pulled.columns).unionByName(pulled))
+        revised = stocks.with_indicators(days).join(starts, "ticker").where("trade_date >= first_revised")
+        self.table.revise(revised.drop("first_revised"))
+        marks = {"trade_year": F.year(MONTH), "days": F.expr("shiftleft(1L, day(trade_date))")}
+        self._calendar.merge(pulled.withColumns(marks))
 
     def read(self) -> DataFrame:
         return stocks.as_published(self.table.read())
+
+    def _months_to_read(self, starts: DataFrame) -> list[str]:
+        is_earlier = F.col(MONTH) < F.trunc("first_revised", "month")
+        leading_in = F.when(is_earlier, F.bit_count("days")).otherwise(0)
+        nearer = F.sum(leading_in).over(Window.partitionBy("ticker").orderBy(F.desc(MONTH))) - leading_in
+        months = self._calendar.read().join(starts, "ticker").withColumn("nearer", nearer)
+        return self.table.partitions_of(months.where(F.col("nearer") < stocks.LONG_WINDOW - 1))

@@ -1,6 +1,7 @@
 """Structuring: one account's bursts of transfers just below the reporting threshold."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from riskengine.silver import transactions
 from riskengine.silver.merge import DAY
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.scratch import materialize
-from riskengine.sources.upsert import BUCKET, BUCKETS, PartitionedTable, rows_of_keys, with_bucket
+from riskengine.sources.upsert import BUCKET, BUCKETS, MergedTable, RevisedTable, with_bucket
 
 MIN_BURST = 3
 
@@ -61,25 +62,42 @@ def bursts(days: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LiveStructuringAlerts:
-    """The alerts of each account in a batch are replaced, so a late row can extend or join bursts."""
+    """The alerts that a batch can reach are made anew, so a late row can extend or join bursts.
+
+    Those are an account's bursts that go on until a day before its first new transfer, or longer.
+    A stored alert tells where such a burst began, and one too short to be stored began at most a
+    day before that. Only the weeks from there on are read.
+    """
 
     lake: Lakehouse
     name: str = "live_structuring_alerts"
     buckets: int = BUCKETS
 
     @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.lake, self.name, BUCKET)
+    def table(self) -> RevisedTable:
+        return RevisedTable(self.lake, self.name, BUCKET, ["account", "burst_start"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        bucketed = partial(with_bucket, key="account", buckets=self.buckets)
         # Few transfers are near the threshold, so a day of them would make a tiny partition.
         arrivals = materialize(near_threshold(batch).withColumn("week", F.trunc(DAY, "week")))
-        seen = PartitionedTable(self.lake, f"{self.name}_transfers", "week")
-        seen.merge(arrivals, transactions.KEY, lambda copies: copies.distinct())
-
-        senders = with_bucket(arrivals.select("account").distinct(), "account", self.buckets)
-        alerts = bursts(rows_of_keys(daily_totals(seen.read()), senders, "account"))
-        self.table.replace_keys(senders, "account", with_bucket(alerts, "account", self.buckets))
+        seen = MergedTable(self.lake, f"{self.name}_transfers", "week", transactions.KEY, DataFrame.distinct)
+        seen.merge(arrivals)
+        if not self.table.exists():
+            self.table.revise(bucketed(bursts(daily_totals(seen.read()))))
+            return
+
+        day = F.expr("INTERVAL 24 HOURS")
+        senders = bucketed(arrivals.groupBy("account").agg((F.min("ts") - day).alias("since")))
+
+        def in_reach(alerts: DataFrame) -> DataFrame:
+            return alerts.join(senders.drop(BUCKET), "account").where("burst_end >= since").drop("since")
+
+        outdated = in_reach(self.table.read(self.table.partitions_of(senders)))
+        starts = outdated.select("burst_start").union(senders.select(F.col("since") - day))
+        first_week = F.trunc(clock.utc_date(F.min("burst_start")), "week").cast("string")
+        weeks = seen.partitions_from(starts.select(first_week).first()[0])
+        self.table.revise(bucketed(in_reach(bursts(daily_totals(seen.read(weeks))))), withdrawn=outdated)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BUCKET)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskengine.detection.context import detector_input
 from riskengine.detection.transfers import Detector
+from riskengine.functions.clock import utc_date
 from riskengine.gold import activity, queue
 from riskengine.gold.senders import ANALYST_NAMES, TRANSFER_KEY
 from riskengine.parallel import run_together
@@ -16,20 +17,20 @@ from riskengine.silver.merge import DAY, mergeable_copies, winning_copies
 from riskengine.silver.transactions import WatchLists
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.scratch import materialize, write_and_reread
-from riskengine.sources.upsert import BUCKET, BUCKETS, PartitionedTable, rows_of_keys, with_bucket
+from riskengine.sources.upsert import BUCKET, BUCKETS, MergedTable, RevisedTable, rows_of_keys, with_bucket
 
 
 @dataclass(frozen=True)
 class LiveSilver:
-    """The silver transfers, partitioned by their own day, so a batch rewrites only its days."""
+    """The silver transfers, partitioned by their own day."""
 
     lake: Lakehouse
     watched: WatchLists
     name: str = "live_transactions"
 
     @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.lake, self.name, DAY)
+    def table(self) -> MergedTable:
+        return MergedTable(self.lake, self.name, DAY, transactions.KEY, winning_copies)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> list[str]:
         """Upsert the valid rows and quarantine the others; return the days that were touched."""
@@ -38,7 +39,7 @@ class LiveSilver:
         days, _ = run_together(
             batch.sparkSession,
             [
-                partial(self.table.merge, copies, transactions.KEY, winning_copies),
+                partial(self.table.merge, copies),
                 partial(write_and_reread, transactions.rejected(batch), quarantine),
             ],
         )
@@ -55,25 +56,24 @@ class LiveDailySummary:
     silver: LiveSilver
     name: str = "live_daily_summary"
 
-    @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.silver.lake, self.name, DAY)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.silver(batch, batch_id)
-        self.table.overwrite(activity.daily_transaction_summary(self.silver.table.read(days)))
+        lake, days = self.silver.lake, self.silver(batch, batch_id)
+        summary = activity.daily_transaction_summary(self.silver.table.read(days))
+        if lake.exists(self.name):
+            summary = summary.unionByName(self.read().where(~F.col(DAY).isin(days)))
+        lake.replace(self.name, summary.hint("rebalance"))
 
     def read(self) -> DataFrame:
-        days = self.table.read()
-        return days.select(DAY, *days.drop(DAY).columns)
+        return self.silver.lake[self.name]
 
 
 @dataclass(frozen=True)
 class LiveQueue:
     """The investigation queue, rescored for the senders in each batch.
 
-    Evidence is kept per account and day and replaced for the touched days. A correction thereby
-    withdraws what it corrects, and rescoring reads these totals instead of an account's history.
+    Evidence is kept per account and day, and replaced for just the pairs that a batch touches. A
+    correction thereby withdraws what it corrects. Rescoring reads these totals, from the buckets of
+    the batch's senders, instead of their transfers.
     """
 
     silver: LiveSilver
@@ -82,19 +82,22 @@ class LiveQueue:
     buckets: int = BUCKETS
 
     @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.silver.lake, self.name, BUCKET)
+    def table(self) -> RevisedTable:
+        return RevisedTable(self.silver.lake, self.name, BUCKET, ["account_id"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        bucketed = partial(with_bucket, key="account_id", buckets=self.buckets)
         days = self.silver(batch, batch_id)
-        evidence = PartitionedTable(self.silver.lake, f"{self.name}_evidence", DAY)
-        evidence.overwrite(queue.evidence(self.silver.table.read(days), DAY), covering=days)
+        sent = transactions.valid_copies(batch).select("account", utc_date("ts")).toDF("account_id", DAY)
+        touched = materialize(bucketed(sent.distinct()))
+
+        evidence = RevisedTable(self.silver.lake, f"{self.name}_evidence", BUCKET, ["account_id", DAY])
+        of_days = queue.evidence(self.silver.table.read(days), DAY)
+        evidence.replace_keys(touched, bucketed(rows_of_keys(of_days, touched, evidence.key)))
 
-        senders = batch.select(F.col("account").alias("account_id")).distinct()
-        senders = materialize(with_bucket(senders, "account_id", self.buckets))
-        theirs = rows_of_keys(evidence.read(), senders, "account_id")
+        theirs = rows_of_keys(evidence.read(evidence.partitions_of(touched)), touched, ["account_id"])
         entries = queue.with_owners(queue.scored(queue.combined(theirs)), self.accounts)
-        self.table.replace_keys(senders, "account_id", with_bucket(entries, "account_id", self.buckets))
+        self.table.replace_keys(touched, bucketed(entries))
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BUCKET)
@@ -112,13 +115,13 @@ class LiveScores:
     VERDICT = ("anomaly_score", "ml_flag", "rule_flag", "confidence_tier")
 
     @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.lake, self.name, DAY)
+    def table(self) -> MergedTable:
+        return MergedTable(self.lake, self.name, DAY, transactions.KEY, winning_copies)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         copies = mergeable_copies(batch, self.watched).withColumn("copy", F.struct("*"))
         scored = self.detector.score(detector_input(copies.withColumnsRenamed(ANALYST_NAMES), "copy"))
-        self.table.merge(scored.select("copy.*", *self.VERDICT), transactions.KEY, winning_copies)
+        self.table.merge(scored.select("copy.*", *self.VERDICT))
 
     def read(self) -> DataFrame:
         return self.table.read().withColumnsRenamed(ANALYST_NAMES).select(*TRANSFER_KEY, *self.VERDICT)

@@ -56,5 +56,8 @@ def test_empty_feeds(job, request, result_of, empty_dir):
     elif job in WITH_SQL:
         assert_same_rows(result_of(request), sql_result(job, empty_dir))
     else:
-        fixed_rows = {"detection_summary": 1, "contamination_sweep": 4, "approx_balance_thresholds": 15}
+        fixed_rows = {
+            "detection_summary": 1, "contamination_sweep": 4, "approx_balance_thresholds": 15,
+            "serve_stored_reports": 15, "observability_report": 24, "run_audit_history": 17,
+        }
         assert result_of(request).num_rows == fixed_rows.get(job, 0)

@@ -58,3 +58,12 @@ def test_a_strict_daily_run_fails_only_on_unmet_expectations(tmp_path, capsys):
     assert cli.main([*daily, "--transfers", "2", "9"]) == cli.CHECKS_FAILED
     assert cli.main(["report", *place]) == 0
     assert "[row_count]" in capsys.readouterr().out
+    assert cli.main(["lineage", "moving_averages", *place]) == 0
+    assert "upstream: raw_stock_prices silver_stocks" in capsys.readouterr().out
+
+
+def test_a_scan_with_a_failed_check_sets_the_exit_code(tmp_path):
+    data_dir = write_feeds(tmp_path, raw_transactions=[transfer()])
+    scan = ["run", "quality_scan_transactions", "--data", data_dir]
+    assert cli.main([*scan, "--set", "row_bounds=[1, 9]"]) == 0
+    assert cli.main(scan) == cli.CHECKS_FAILED

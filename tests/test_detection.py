@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskengine import policy
 from riskengine.detection import alerts, jobs, transfers
 from riskengine.detection.context import detector_input
 from riskengine.gold import queue
@@ -141,7 +142,7 @@ def test_contamination_is_checked(silver):
 def test_each_format_is_scored_as_if_it_were_the_whole_input(spark, silver):
     lone = silver_transfers(spark, [transfer(-5, payment_format="Reinvestment")])
     everything = silver.stored_transactions.unionByName(lone)
-    by_format = materialize(transfers.detect(everything, 0.05, by_format=True).scored)
+    by_format = materialize(transfers.detect(everything, 0.05, policy.PAYMENT_FORMATS).scored)
     wires_alone = transfers.detect(everything.where("payment_format = 'Wire'"), 0.05).scored
 
     columns = [*KEY, "raw_score", "anomaly_score", "ml_flag", "rule2_flag", "score_band"]

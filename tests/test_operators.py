@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskengine.operators.components import connected_components
+from riskengine.operators.components import EDGES_PER_TASK, connected_components
+from riskengine.operators.isolation_forest import ForestSpec, tree_candidates
 from riskengine.operators.joins import fits_broadcast, lookup, salted_join
 from riskengine.operators.pagerank import pagerank
 from riskengine.operators.quantiles import exact_quantiles
-from riskengine.operators.ranking import with_rows_ahead
+from riskengine.operators.ranking import top_per_key, with_rows_ahead
 from riskengine.operators.sampling import random_sample
 from riskengine.operators.scaling import fit_scaling, standardized
 from riskengine.sources.scratch import materialize, small_frame
@@ -97,7 +98,8 @@ def test_scaling_is_per_segment_and_zero_for_constants(spark):
     ]
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 20, EDGES_PER_TASK])
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, edges_per_task):
     random = Random(5)
     edges = [(number, number + 1) for number in range(300)] + [(1000, 1001 + n) for n in range(300)]
     edges += [(random.randrange(2000, 2300), random.randrange(2000, 2300)) for _ in range(150)]
@@ -106,7 +108,7 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
         merged = groups[one] | groups[other]
         groups |= dict.fromkeys(merged, merged)
 
-    found = connected_components(small_frame(spark, edges, "src bigint, dst bigint"))
+    found = connected_components(small_frame(spark, edges, "src bigint, dst bigint"), edges_per_task)
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert values(members, "nodes") == sorted(map(sorted, set(map(frozenset, groups.values()))))
 
@@ -139,3 +141,19 @@ def test_pagerank_equals_the_solved_linear_system(spark, weights):
     ranked = values(pagerank(edges), "node", "out_weight", "in_weight", "score")
     assert [row[:3] for row in ranked] == list(zip(nodes, sent, received))
     assert [row[3] for row in ranked] == pytest.approx(expected, abs=1e-9)
+
+
+def test_tree_samples_of_a_large_table_overlap_as_independent_draws_do(spark):
+    rows = spark.range(200_000).selectExpr("id", "'all' AS segment")
+    candidates = tree_candidates(rows, ["id"], {"all": 200_000}, ForestSpec(seed=42))
+    samples = materialize(top_per_key(candidates, ["tree_id"], [F.asc("draw")], 256, "place"))
+    assert values(samples.groupBy("tree_id").agg(F.count_distinct("id"))) == [(n, 256) for n in range(100)]
+    expected = 200_000 * (1 - (1 - 256 / 200_000) ** 100)
+    assert samples.select("id").distinct().count() == pytest.approx(expected, abs=150)
+
+
+def test_hot_keys_are_counted_without_computing_joined_facts(spark_without_broadcast):
+    stored = skewed_facts(spark_without_broadcast)
+    must_stay_lazy = stored.where(F.raise_error(F.col("id").cast("string")).isNull())
+    names = spark_without_broadcast.range(9).selectExpr("id AS k", "-id AS name")
+    assert lookup(must_stay_lazy, names, ["k"], ["id"], counted_in=stored).columns == ["id", "k", "name"]

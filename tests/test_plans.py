@@ -3,7 +3,7 @@ import pytest
 from riskengine.plans import refresh
 from riskengine.plans.audit import FAILED, OK, SKIPPED, AuditLog, Step
 from riskengine.plans.daily import run_daily
-from riskengine.plans.observability import audit_report
+from riskengine.plans.observability import audit_report, run_by_run
 from riskengine.plans.publish import publish, publish_in_batches
 from riskengine.quality.scans import ColumnTest
 from riskengine.silver.load import SilverLoad, silver_folders
@@ -43,13 +43,13 @@ def test_a_stopped_batch_load_resumes_without_doubling(lake, files, batch_was_wr
     leave_silver_folder(lake, 1, ["old"])
     publish_in_batches(lake, "t", 3)
     leave_silver_folder(lake, 2, TEXTS, files)
-    with stopping_in(Lakehouse, "replace_partitions", after=batch_was_written):
+    with stopping_in(Lakehouse, "append", after=batch_was_written):
         publish_in_batches(lake, "t", 3)
-    first_batch = (lake.location("t") / "load_batch=0").names()
+    arrived = set(lake["t"].inputFiles())
 
     assert sum(publish_in_batches(lake, "t", 3)) == len(TEXTS)
     assert values(lake["t"], "text") == TEXTS
-    assert (lake.location("t") / "load_batch=0").names() == first_batch
+    assert arrived <= set(lake["t"].inputFiles()) and lake["t"].columns == ["text"]
 
 
 def test_a_failed_gold_table_fails_the_refresh_after_all_are_on_record(spark, lake):
@@ -61,7 +61,7 @@ def test_a_failed_gold_table_fails_the_refresh_after_all_are_on_record(spark, la
     ]
 
 
-def test_the_daily_flow_survives_a_stop_and_picks_up_a_backdated_delivery(spark, lake, tmp_path):
+def test_the_daily_flow_survives_a_stop_and_picks_up_a_backdated_delivery(spark, lake, tmp_path, caplog):
     def run(folder, transfers, day_number):
         others = {"raw_accounts": [account()], "raw_stock_prices": [price()]}
         data_dir = write_feeds(tmp_path / folder, raw_transactions=transfers, **others)
@@ -71,7 +71,8 @@ def test_the_daily_flow_survives_a_stop_and_picks_up_a_backdated_delivery(spark,
     first = [transfer(1, delivered_day=5)] * 2
     with stopping_in(SilverLoad, "stocks"):
         run("first", first, 60)
-    outcome = run("again", first, 60)
+    outcome = run("again", [*first, transfer(4, delivered_day=5)], 60)
+    assert "date=2025-03-08 lacks 1 rows that came later" in caplog.text
     assert (outcome["bronze"], outcome["silver"], outcome["publish"]) == ((SKIPPED, 4), (OK, 3), (OK, 3))
 
     outcome = run("backdated", [*first, transfer(2, delivered_day=3)], 61)
@@ -107,3 +108,10 @@ def test_the_audit_report_shows_lineage_history_and_slowdowns(lake):
     }
     assert not report[flow]["is_slowing"]
     assert (report[stage]["last_status"], report[stage]["last_seconds"]) == (SKIPPED, 20)
+
+    columns = ("run_no", "figure_change", "previous_seconds", "is_slowing", "checks_run", "failed_checks")
+    assert values(run_by_run(lake).where(f"name = '{queue}'"), *columns) == [
+        (1, None, None, False, 2, ["not_null(id)", "unique(id)"]),
+        (2, None, 10, False, 2, ["unique(id)"]),
+        (3, 2, 10, True, 2, ["unique(id)"]),
+    ]

@@ -140,6 +140,7 @@ def test_a_stopped_merge_recovers_and_a_repeat_changes_nothing(spark, lake, stop
     second = [
         transfer(2, 5, account="resent", to_bank=9),
         transfer(3, 5, account="badly resent", is_laundering=2),
+        transfer(4, 5, account="late"),
         transfer(30, 5, account="new"),
     ]
     table = DeliveryMerge(lake, watch_lists(spark))
@@ -151,5 +152,6 @@ def test_a_stopped_merge_recovers_and_a_repeat_changes_nothing(spark, lake, stop
     assert table.merge(everything) == ["2025-03-03", "2025-03-04"]
     assert table.merge(everything) == []
     assert values(table.read(), "account", "to_bank", "merge_action") == [
-        ("badly resent", 2, "kept"), ("kept", 2, "kept"), ("new", 2, "inserted"), ("resent", 9, "updated"),
+        ("badly resent", 2, "kept"), ("kept", 2, "kept"), ("late", 2, "inserted"),
+        ("new", 2, "inserted"), ("resent", 9, "updated"),
     ]

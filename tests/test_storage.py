@@ -10,8 +10,8 @@ from pyspark.sql.types import DoubleType, StringType
 from riskengine.operators.ranking import first_per_key
 from riskengine.sources.evolution import EvolvingTable
 from riskengine.sources.lakehouse import Lakehouse
-from riskengine.sources.scratch import materialize, shared_root, small_frame
-from riskengine.sources.upsert import PartitionedTable
+from riskengine.sources.scratch import ScratchScope, materialize, materialize_all, shared_root, small_frame
+from riskengine.sources.upsert import MergedTable, RevisedTable
 from riskengine.sources.versions import VersionedTable
 from tests.support.compare import values
 from tests.support.failures import stopping_in, stopping_in_swap
@@ -26,6 +26,11 @@ def newest(copies):
     return first_per_key(copies, ["key"], [F.desc("version")])
 
 
+def reopened(lake):
+    """The lakehouse as a session with a fresh catalog finds it."""
+    return Lakehouse(lake.spark, lake.home.uri, f"test_{uuid4().hex}")
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     root = shared_root(spark).uri.removeprefix("file:")
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
@@ -44,10 +49,10 @@ def test_names_cannot_leave_the_lakehouse(lake, rows):
         lake.replace("../elsewhere", rows())
 
 
-def test_a_fresh_catalog_finds_earlier_tables_and_appends_to_them(spark, lake, rows):
+def test_a_fresh_catalog_finds_earlier_tables_and_appends_to_them(lake, rows):
     lake.replace("plain", rows(("a", 1, 1)))
     lake.replace("parted", rows(("a", 1, 1)), "part")
-    later = Lakehouse(spark, lake.home.uri, f"test_{uuid4().hex}")
+    later = reopened(lake)
     later.append("plain", rows(("b", 1, 2)))
     later.replace_partitions("parted", rows(("b", 1, 2)), "part")
     assert later.table_names() == ["parted", "plain"]
@@ -68,34 +73,73 @@ def test_a_namespace_serves_one_home(spark, tmp_path):
         Lakehouse(spark, str(tmp_path / "elsewhere"), namespace)
 
 
-def test_merge_rewrites_only_the_partitions_it_touches(lake, rows):
-    table = PartitionedTable(lake, "t", "part")
-    table.merge(rows(("a", 1, 1), ("b", 2, 2), ("c", 1, 2)), ["key"], newest)
-    untouched = (lake.location("t") / "part=1").names()
-    assert table.merge(rows(("b", 1, 2), ("c", 2, 2), ("d", 1, 3)), ["key"], newest) == ["2", "3"]
-    assert values(table.read()) == [("a", 1, 1), ("b", 2, 2), ("c", 2, 2), ("d", 1, 3)]
-    assert (lake.location("t") / "part=1").names() == untouched
-    assert (lake.home / "changes" / "t").names() == []
+def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, lake, rows):
+    lake.replace("t", rows(("a", 1, 1)))
+    failing = spark.range(100).selectExpr("string(id) AS key", "int(10 / (id - 99)) AS version", "1 AS part")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        lake.replace("t", failing)
+    with stopping_in(Lakehouse, "amend"):
+        lake.replace("t", rows(("written but never recorded", 1, 1)))
+    # A record that is cut short, made up for the test.
+    (lake.home / "tables" / "t" / "_record_0.json").write_text('{"revision": 2, "sl')
+    assert values(lake["t"]) == values(reopened(lake)["t"]) == [("a", 1, 1)]
+    assert values(lake.replace("t", lake["t"].withColumn("version", F.lit(2)))) == [("a", 2, 1)]
+
+
+def test_a_scope_frees_its_scratch_but_for_what_it_keeps(spark):
+    with ScratchScope(spark) as outer:
+        with ScratchScope(spark) as inner:
+            passing = materialize_all(spark.range(3), spark.range(4))
+            kept = inner.keep(passing[0].union(passing[1]))
+        assert len(inner.folders) == 2 and not any(folder.exists() for folder in inner.folders)
+        assert kept.count() == 7
+    assert [folder.exists() for folder in outer.folders] == [False]
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcast"])
+def test_late_rows_leave_settled_files_alone_until_they_are_many(request, session, tmp_path):
+    lake = Lakehouse(request.getfixturevalue(session), str(tmp_path), f"test_{uuid4().hex}")
+    table = MergedTable(lake, "t", "part", ["key"], newest)
+
+    def merge(*items):
+        return table.merge(small_frame(lake.spark, items, "key string, version int, part int"))
+
+    def settled_files():
+        return [(lake.location("t_settled") / f"part={part}").names() for part in (1, 2)]
+
+    merge(("a", 1, 1), *((key, 2, 2) for key in "bcde"))
+    before = settled_files()
+    assert merge(("b", 1, 2), ("c", 3, 2), ("c", 4, 2), ("z", 1, 3)) == ["2", "3"]
+    assert settled_files() == before and table.late.read().count() == 2
+    expected = [("a", 1, 1), ("b", 2, 2), ("c", 4, 2), ("d", 2, 2), ("e", 2, 2), ("z", 1, 3)]
+    assert values(table.read()) == expected
+
+    merge(("d", 1, 2))
+    assert [now == then for now, then in zip(settled_files(), before)] == [True, False]
+    merge(("zz", 1, 2))
+    table.compact()
+    assert values(table.settled.read()) == values(table.read()) == [*expected, ("zz", 1, 2)]
+    assert table.late.read().isEmpty() and (lake.home / "changes" / "t_settled").names() == []
 
 
 def test_a_swap_that_lost_a_partition_halfway_is_finished_once(lake, rows):
-    table = PartitionedTable(lake, "t", "part")
-    table.merge(rows(("a", 1, 1), ("b", 1, 1)), ["key"], newest)
+    table = MergedTable(lake, "t", "part", ["key"], newest)
+    table.merge(rows(("a", 1, 1), ("b", 1, 1)))
     with stopping_in_swap():
-        table.merge(rows(("b", 2, 1)), ["key"], newest)
-    lake.empty_partitions("t", "part", [1])
+        table.merge(rows(("b", 2, 1), ("d", 1, 1)))
+    lake.empty_partitions("t_settled", [1])
 
-    table.merge(rows(("b", 3, 1)), ["key"], newest)
-    table.merge(rows(("c", 1, 2)), ["key"], newest)
-    assert values(table.read()) == [("a", 1, 1), ("b", 3, 1), ("c", 1, 2)]
+    table.merge(rows(("b", 3, 1)))
+    table.merge(rows(("c", 1, 2)))
+    assert values(table.read()) == [("a", 1, 1), ("b", 3, 1), ("c", 1, 2), ("d", 1, 1)]
 
 
 def test_replacing_keys_can_empty_a_partition_and_treats_null_as_a_key(lake, rows):
-    table = PartitionedTable(lake, "t", "part")
-    table.overwrite(rows(("a", 1, 1), (None, 1, 2), ("c", 1, 2)))
-    table.replace_keys(rows(("a", 0, 1), (None, 0, 2)), "key", rows((None, 2, 2)))
+    table = RevisedTable(lake, "t", "part", ["key"])
+    table.revise(rows(("a", 1, 1), (None, 3, 2), ("c", 1, 2)))
+    table.replace_keys(rows(("a", 0, 1), (None, 0, 2)), rows((None, 2, 2)))
     assert values(table.read()) == [("c", 1, 2), (None, 2, 2)]
-    table.replace_keys(rows(("c", 0, 2), (None, 0, 2)), "key", rows())
+    table.replace_keys(rows(("c", 0, 2), (None, 0, 2)), rows())
     assert values(table.read()) == []
 
 
@@ -126,10 +170,19 @@ def test_schema_changes_are_repeatable_and_leave_files_alone(lake, rows):
         table.rename_column("version", "edition")
     table.append(rows(("b", 2, 0)).selectExpr("0.5d AS score", "version AS edition", "key", "part"))
 
-    assert values(table.read(), "key", "edition", "score") == [("a", 1, None), ("b", 2, 0.5)]
+    for found in (table, EvolvingTable(reopened(lake), "t")):
+        assert values(found.read(), "key", "edition", "score") == [("a", 1, None), ("b", 2, 0.5)]
     assert [Path(file.removeprefix("file://")).read_bytes() for file in old_files] == content
     for name, data_type in (("score", StringType()), ("version", DoubleType())):
         with pytest.raises(ValueError):
             table.add_column(name, data_type)
     with pytest.raises(ValueError):
         table.rename_column("key", "score")
+
+
+def test_a_backdated_version_does_not_hide_a_later_one_and_a_rerun_adds_none(lake, rows):
+    table = VersionedTable(lake, "t")
+    first, second = (datetime(2025, 3, day, tzinfo=UTC) for day in (1, 2))
+    for _ in range(2):
+        assert [table.commit(rows(("a", time.day, 0)), time) for time in (second, first)] == [1, 2]
+    assert [values(table.as_of(time), "version") for time in (first, second)] == [[1], [2]]

@@ -1,18 +1,26 @@
+import os
+import time
+from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 
+from riskengine.cli import all_jobs
 from riskengine.detection.transfers import Detector, detect
+from riskengine.parallel import run_together
 from riskengine.silver import accounts, stocks
 from riskengine.silver.tables import Silver
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.paths import SharedPath
+from riskengine.sources.scratch import shared_root
+from riskengine.sources.upsert import MergedTable
 from riskengine.streaming.deliveries import DeliveryStream
 from riskengine.streaming.jobs import stream_anomaly_scoring, stream_silver_transactions
 from riskengine.streaming.prices import LiveIndicators
 from riskengine.streaming.structuring import LiveStructuringAlerts
 from riskengine.streaming.transfers import LiveDailySummary, LiveQueue, LiveSilver
-from tests.support.compare import assert_same_rows, values
+from tests.support.compare import assert_same_rows, sql_result, values
 from tests.support.failures import stopping_in
 from tests.support.rows import account, at, day, frame, price, transfer, watch_lists, write_feed, write_feeds
 
@@ -57,10 +65,61 @@ def test_a_job_that_is_run_again_takes_in_only_new_deliveries(spark, lake, tmp_p
     assert spark.read.parquet(quarantine.uri).count() == 1
 
 
+def test_no_stream_misses_a_second_delivery_of_a_day_or_a_file_with_an_old_date(spark, tmp_path):
+    risky = partial(transfer, amount_paid=9000.0, payment_currency="Yen")
+    afternoon = {"ingestion_timestamp": at(24 + 14)}
+    night = {"raw_transactions": [risky(1)], "raw_stock_prices": [price(0, delivered_day=1)]}
+    same_day = {
+        "raw_transactions": [risky(1, is_laundering=1, **afternoon), risky(2, **afternoon)],
+        "raw_stock_prices": [price(0, 11.0, **afternoon), price(1, **afternoon)],
+    }
+    backfill = {"raw_transactions": [risky(3, 0)], "raw_stock_prices": [price(-1, 7.0, delivered_day=0)]}
+
+    def feeds(name, *parts):
+        rows = {feed: [row for part in parts for row in part[feed]] for feed in night}
+        return write_feeds(tmp_path / name, raw_accounts=[account()], **rows)
+
+    first, second = feeds("first", night), feeds("second", night, same_day)
+    everything = feeds("everything", night, same_day, backfill)
+
+    def check(name, job):
+        lake = Lakehouse.temporary(spark)
+        job(spark, first, lake)
+        [inbox] = Path(lake.home.uri.removeprefix("file:"), "inbox").iterdir()
+        write_feed(inbox / "backfill.parquet", inbox.name, backfill[inbox.name])
+        os.utime(inbox / "backfill.parquet", (time.time() - 30 * 86_400,) * 2)
+        if name == "stream_anomaly_scoring":
+            assert values(job(spark, second, lake), "txn_time") == [at(1), at(2), at(3)]
+        else:
+            assert_same_rows(job(spark, second, lake), sql_result(name, everything))
+
+    streams = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+    assert len(run_together(spark, [partial(check, *stream) for stream in streams.items()])) == 6
+
+
+def test_a_batch_reads_no_partition_that_it_cannot_affect_and_leaves_no_scratch(lake, deliver, monkeypatch):
+    alerts, prices, read = LiveStructuringAlerts(lake), LiveIndicators(lake), {}
+    deliver(alerts, [transfer(24 * 7 * week + 90, amount_paid=9000.0) for week in range(4)])
+    prices(frame(lake.spark, "raw_stock_prices", [price(number) for number in range(130)]), 0)
+    scratch, original = shared_root(lake.spark).names(), MergedTable.read
+
+    def noting(table, partitions=None):
+        read.setdefault(table.settled.name, partitions)
+        return original(table, partitions)
+
+    monkeypatch.setattr(MergedTable, "read", noting)
+    deliver(alerts, [transfer(24 * 7 * 3 + 91, amount_paid=9000.0)])
+    assert shared_root(lake.spark).names() == scratch
+    prices(frame(lake.spark, "raw_stock_prices", [price(130)]), 1)
+    assert read["live_structuring_alerts_transfers_settled"] == ["2025-03-24"]
+    assert read["live_stocks_settled"] == ["2025-06-01", "2025-07-01"]
+    assert lake["live_stocks_late"].count() == 1
+
+
 def test_a_batch_that_stopped_between_its_writes_is_done_again(spark, lake, deliver):
     summary = LiveDailySummary(LiveSilver(lake, watch_lists(spark)))
     deliver(summary, [transfer(1), transfer(25)])
-    with stopping_in(Lakehouse, "replace_partitions", lambda _, table, *rest: table == summary.name):
+    with stopping_in(Lakehouse, "replace", lambda _, table, *rest: table == summary.name):
         deliver(summary, [transfer(2, 30), transfer(3, 30, account="B"), transfer(1, 30, is_laundering=1)])
     columns = ("transaction_date", "total_transactions", "unique_senders", "laundering_count")
     assert values(deliver(summary), *columns) == [(day(0), 3, 2, 1), (day(1), 1, 1, 0)]
@@ -97,6 +156,9 @@ def test_a_late_transfer_joins_two_bursts_into_one_alert(lake, deliver):
     assert bursts(0, 1, 1) == []
     assert bursts(2, 50, 51, 52, 76.5) == [(at(0), at(2), 3), (at(50), at(52), 3)]
     assert bursts(26, 2) == [(at(0), at(52), 7)]
+    assert bursts(*range(70, 500, 20)) == [(at(0), at(490), 30)]
+    assert bursts(510, 660, 680) == [(at(0), at(510), 31)]
+    assert bursts(700) == [(at(0), at(510), 31), (at(660), at(700), 3)]
 
 
 def test_a_restated_day_revises_later_averages_across_long_gaps(spark, lake, deliver):

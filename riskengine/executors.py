@@ -3,6 +3,7 @@
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,8 @@ from riskengine.sources.scratch import OwnFolder, shared_root
 
 ARCHIVE = "riskengine.zip"
 
+_shipping = Lock()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send the package's source to the executors, once per application.
@@ -17,13 +20,17 @@ def ship_package(spark: SparkSession) -> None:
     Nothing is sent if the package was itself loaded from an archive, as with `--py-files`.
     """
     context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(ARCHIVE) for name in context.listFiles):
-        return
+    with _shipping:
+        if package.is_dir() and not any(name.endswith(ARCHIVE) for name in context.listFiles):
+            folder = OwnFolder(shared_root(spark), "code")
+            folder.remove_at_exit()
+            (folder / ARCHIVE).write_bytes(_zipped(package))
+            context.addPyFile((folder / ARCHIVE).absolute().uri)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    folder = OwnFolder(shared_root(spark), "code")
-    folder.remove_at_exit()
-    (folder / ARCHIVE).write_bytes(content.getvalue())
-    context.addPyFile((folder / ARCHIVE).absolute().uri)
+    return content.getvalue()

@@ -21,6 +21,9 @@ SMOOTHING_LINES = 1.0
 _MENU_LINK_SHARE = 0.7
 _LINES_BELOW_HEADLINE = 3
 
+# Dense text counts this many times in an area with a headline, so a long comment does not outweigh it.
+_HEADLINE_FACTOR = 5
+
 
 def extract_text(pages: DataFrame, smoothing_lines: float = SMOOTHING_LINES) -> DataFrame:
     """Each row's `page_id` and `url` with the main `text` of its `html`.
@@ -108,7 +111,8 @@ def _content_region(lines: list[Line], dense_text: np.ndarray, allowed: np.ndarr
         area = _area_of(lines[number].block)
         weights[area] += dense_text[number]
         kinds[area].add(lines[number].block.kind)
-    best = article = max(weights, key=weights.get)
+    headed = {_area_of(line.block) for line, ok in zip(lines, allowed) if ok and line.block.tag == "h1"}
+    best = article = max(weights, key=lambda area: weights[area] * _HEADLINE_FACTOR ** (area in headed))
     while article and article.tag != "article":
         article = article.parent
     alike = [article] if article else [area for area in weights if kinds[area] & kinds[best]]

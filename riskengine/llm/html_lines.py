@@ -34,7 +34,7 @@ _FURNITURE_WORDS = frozenset(
     "cookie cookies consent notice alert popup modal dialog newsletter subscribe signup login "
     "share sharing social comment comments reply replies".split()
 )
-_STATE_CLASS = re.compile(r"(has|with|no|tag|category)[-_]")
+_TELLING_NOTHING = re.compile(r"(has|with|no|tag|category)[-_]|(entry|post|article|story)[-_]+header")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -79,7 +79,7 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
 
 @lru_cache(maxsize=4096)
 def _furniture_words(names: str) -> frozenset[str]:
-    telling = " ".join(name for name in names.split() if not _STATE_CLASS.match(name))
+    telling = " ".join(name for name in names.split() if not _TELLING_NOTHING.match(name))
     return _FURNITURE_WORDS.intersection(map(str.lower, _NAME_PART.findall(telling)))
 
 
@@ -131,7 +131,7 @@ class _LineReader(HTMLParser):
         if attributes:
             unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
             marks |= _furniture_words(" ".join(filter(None, map(attributes.get, ("class", "id", "role")))))
-        if self._open_tags["article"]:
+        if self._open_tags["article"] or self._open_tags["main"]:
             marks -= {"header"}
         block = outer.block
         if tag in _BLOCK_TAGS:

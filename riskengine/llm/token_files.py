@@ -36,9 +36,11 @@ _SHARDS = "shard int, name string, token_type string, documents bigint, tokens b
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
-def write_token_files(docs: DataFrame, folder: str, encoder: Encoder) -> None:
+def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, shards: int | None = None) -> None:
     """Encode the documents into a folder that all executors can reach, in ascending order of id.
 
+    Unless their number is given, there are as many shards as Spark makes shuffle partitions.
+
     A null or empty text is stored as the end id alone. Every row is stored: null ids come first,
     and rows with equal ids follow the hashes of their texts. No rows give an empty manifest. A
     folder that already holds a finished corpus is refused.
@@ -54,14 +56,14 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder) -> None:
         return _write_shard(shared.value.encode(batches), uri, token_type)
 
     order = ["doc_id", F.xxhash64("text")]
-    in_order = encodable(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = in_order.mapInArrow(write, _SHARDS)
+    ranges = encodable(docs).repartitionByRange(*([shards] if shards else []), *order)
+    written = ranges.sortWithinPartitions(*order).mapInArrow(write, _SHARDS)
     bases = {
         f"{unit}_before": F.sum(unit).over(Window.orderBy("shard")) - F.col(unit)
         for unit in ("documents", "tokens")
     }
     with ScratchScope(spark):
-        shards.withColumns(bases).write.parquet((home / MANIFEST).uri, mode="append")
+        written.withColumns(bases).write.parquet((home / MANIFEST).uri, mode="append")
     (home / MANIFEST).mark_complete()
 
 

@@ -14,7 +14,7 @@ from riskengine.llm.tokenizing import END_ID, VOCABULARY_FILE, Encoder
 from tests.llm.corpora import ODD_TEXTS, documents, plain_ids, prose, vocabulary
 from tests.support.compare import records, values
 
-TEXTS = [*ODD_TEXTS, prose(6000, "long"), *(prose(7 * size, size) for size in range(40))]
+TEXTS = [*ODD_TEXTS, prose(6000, "long"), "~ a~b ~~", *(prose(7 * size, size) for size in range(40))]
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -74,15 +74,13 @@ def test_packing_takes_null_ids_repeated_rows_and_no_rows(spark, encoder):
 
 @pytest.mark.parametrize("end_id, token_type", [(END_ID, "<u2"), (70_000, "<u4")])
 def test_token_files_hold_the_corpus_in_order_of_id(spark, tmp_path, end_id, token_type):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(TEXTS)]
     folder = tmp_path / "token files"
-    write_token_files(documents(session, rows[::-1]), str(folder), Encoder(end_id=end_id))
+    write_token_files(documents(spark, rows[::-1]), str(folder), Encoder(end_id=end_id), shards=5)
 
     expected = [plain_ids(text, end_id=end_id) for _, text in rows]
     starts = np.cumsum([0, *map(len, expected)]).tolist()
-    stored = records(read_token_files(session, str(folder)).orderBy("start"))
+    stored = records(read_token_files(spark, str(folder)).orderBy("start"))
     assert [(row["doc_id"], row["start"], row["n_tokens"], unpacked(row["ids"])) for row in stored] == [
         (doc_id, start, len(ids), ids) for (doc_id, _), start, ids in zip(rows, starts, expected)
     ]

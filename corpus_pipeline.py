@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 All but the last return those documents' columns, whatever else is among them; no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from riskengine.llm.packing import pack_sequences
 from riskengine.llm.quality_rules import drop_low_quality
 from riskengine.llm.repeated_passages import cut_repeats
 from riskengine.llm.tokenizing import Encoder
+from riskengine.session import start_session
 from riskengine.sources.scratch import ScratchScope
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with ScratchScope(spark) as step:
                 docs = step.keep(stage(spark, docs, sf_dir))
         return whole_run.keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, by bucket")
+    args = parser.parse_args()
+    sequences = run(start_session(), args.data)
+    sequences.hint("rebalance", "bucket", "batch").write.partitionBy("bucket").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

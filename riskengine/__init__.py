@@ -1,3 +1,3 @@
 """Financial-crime monitoring on Spark: from delivered files to ranked investigation cases."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskengine.operators.joins import fits_broadcast, lookup
-from riskengine.sources.scratch import materialize, materialize_counted
+from riskengine.sources.scratch import ScratchScope, materialize, materialize_counted
 
 STEPS_PER_PASS = 8
 
@@ -27,6 +27,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     A walk at a node without outgoing edges jumps to any node. The scores add up to 1, and the last
     step changed them by no more than `tolerance` in total.
     """
+    with ScratchScope(edges.sparkSession) as scope:
+        return scope.keep(_converged(edges, damping, tolerance))
+
+
+def _converged(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     ends = edges.selectExpr("stack(2, src, bigint(weight), 0L, dst, 0L, bigint(weight)) AS (node, sent, got)")
     nodes, node_count = materialize_counted(
         ends.groupBy("node").agg(F.sum("sent").alias("out_weight"), F.sum("got").alias("in_weight"))

@@ -8,7 +8,9 @@ import tempfile
 from collections.abc import Iterable, Sequence
 from contextvars import ContextVar
 from functools import partial
+from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pandas as pd
 import pyarrow as pa
@@ -58,14 +60,19 @@ class ScratchScope:
     Shuffle files go as each of its queries ends, instead of whenever the JVM collects garbage.
     """
 
+    # For each session, the cleanup setting that each of its open scopes found, in any thread.
+    _settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+    _changing = Lock()
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.folders: list[OwnFolder] = []
 
     def __enter__(self) -> "ScratchScope":
+        with self._changing:
+            self._settings.setdefault(self.spark, []).append(self.spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+            self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
         self._outer = _open_scope.get()
-        self._cleanup_before = self.spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-        self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
         _open_scope.set(self)
         return self
 
@@ -75,7 +82,8 @@ class ScratchScope:
 
     def __exit__(self, *error) -> None:
         _open_scope.set(self._outer)
-        self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        with self._changing:
+            self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._settings[self.spark].pop())
         for folder in self.folders:
             folder.remove()
 

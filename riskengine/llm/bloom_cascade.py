@@ -5,11 +5,8 @@ the first lets through, the third the listed keys that the second lets through,
 level makes no mistake. Building and testing use only built-in Spark functions.
 """
 
-import json
 import math
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +27,14 @@ class Level:
     words: tuple[int, ...]
 
     def may_hold(self, key: Column) -> Column:
-        positions = _positions(key, self.depth, self.hashes, len(self.words))
-        return reduce(and_, map(self._is_set, positions))
+        # The optimizer folds this into one constant, where `lit` would build a node per word.
+        bits = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
 
-    def _is_set(self, position: Column) -> Column:
-        return F.bit_get(F.get(self._bits, F.shiftright(position, 6)), position % 64) == 1
+        def is_set(nth: Column) -> Column:
+            position = _position(key, self.depth, nth, len(self.words))
+            return F.bit_get(F.get(bits, F.shiftright(position, 6)), position % 64) == 1
 
-    @cached_property
-    def _bits(self) -> Column:
-        # The optimizer folds this into one constant, where `lit` would build a node per word.
-        return F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
+        return F.forall(F.lit(list(range(self.hashes))), is_set)
 
 
 @dataclass(frozen=True)
@@ -79,15 +74,14 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bits: int = MAX_BI
             keys = materialize(passed.groupBy("key").agg(F.max("listed").alias("listed")))
 
 
-def _positions(key: Column, depth: int, hashes: int, size: int) -> list[Column]:
-    hashed = (F.xxhash64(F.lit(depth), F.lit(nth), key) for nth in range(hashes))
-    return [F.pmod(value, 64 * size).cast("int") for value in hashed]
+def _position(key: Column, depth: int, nth: Column, size: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(depth), nth, key), 64 * size).cast("int")
 
 
 def _filled_level(members: DataFrame, depth: int, hashes: int, size: int) -> Level:
-    positions = F.explode(F.array(*_positions(F.col("key"), depth, hashes, size)))
     filled = dict(
-        members.select(positions.alias("position"))
+        members.withColumn("nth", F.explode(F.lit(list(range(hashes)))))
+        .select(_position(F.col("key"), depth, F.col("nth"), size).alias("position"))
         .groupBy(F.shiftright("position", 6))
         .agg(F.bit_or(F.expr("shiftleft(1L, position % 64)")))
         .collect()

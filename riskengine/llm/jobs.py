@@ -14,8 +14,8 @@ from riskengine.llm.quality_rules import judge_quality
 from riskengine.llm.repeated_passages import find_repeats
 from riskengine.llm.token_files import read_token_files, write_token_files
 from riskengine.llm.tokenizing import Encoder
-from riskengine.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
-from riskengine.sources.scratch import scratch_folder, small_frame
+from riskengine.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from riskengine.sources.scratch import scratch_folder
 
 URL_RULES = (
     (BLOCK, "net", "/"),
@@ -66,7 +66,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether `URL_RULES` allow each page; those that no rule fits are allowed."""
-    return judge_urls(read_table(spark, data_dir, "pages"), small_frame(spark, URL_RULES, RULE_SCHEMA))
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

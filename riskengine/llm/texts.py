@@ -124,11 +124,6 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def ascii_lower(text: Column | str) -> Column:
-    """The text with A to Z in lower case, and all other letters as they are."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 

@@ -5,12 +5,12 @@ have, and a Bloom filter cascade over all keys of the corpus tells exactly which
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskengine.llm.bloom_cascade import MAX_BITS, build_cascade
-from riskengine.llm.texts import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -39,7 +39,7 @@ def judge_urls(
     url = F.coalesce("url", F.lit(""))
     located = pages.select(
         "page_id",
-        ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
+        _lowered(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     possible = _possible_rules(F.col("host"), F.col("path"), depths, lengths)
@@ -53,9 +53,19 @@ def judge_urls(
     return located.withColumn("winner", winner).select("page_id", "host", "path", "winner.rule", verdict)
 
 
+def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """A few rules that are written out in code, as the table that `judge_urls` takes."""
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
+    return spark.range(1).select(F.inline(rows.cast(f"array<struct<{RULE_SCHEMA}>>")))
+
+
+def _lowered(host: Column | str) -> Column:
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
+
+
 def _usable(rules: DataFrame) -> DataFrame:
     """The rules that can fit a URL. In their keys the first slash, if any, begins the path."""
-    host, path = ascii_lower("host"), F.coalesce("path", F.lit(""))
+    host, path = _lowered("host"), F.coalesce("path", F.lit(""))
     valid = F.col("verdict").isin(ALLOW, BLOCK) & host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
     return rules.where(valid).select("verdict", host.alias("host"), path.alias("path"))
 

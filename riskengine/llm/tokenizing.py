@@ -1,8 +1,9 @@
 """Token ids of whole documents, from a `tokenizers` vocabulary file."""
 
 import os
-from collections.abc import Iterator
-from functools import cached_property
+import re
+from array import array
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,9 +21,12 @@ from riskengine.llm.texts import slices_by_size
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 MEMO_BYTES = 64 << 20
-_CALL_BYTES = 16 << 10
+
+_LATIN = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
+_LOWER_LATIN = re.compile(f"[{_LATIN.lower()}]+")
+_CLOSING = ".,;:!?"
 _ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -47,20 +51,26 @@ def id_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 class Encoder:
-    """Encodes texts without the vocabulary's own special tokens, and ends each with `end_id`.
+    """Encodes texts without adding the vocabulary's special tokens, and ends each with `end_id`.
 
     `path` defaults to `VOCABULARY_FILE` in the folder that TOKENIZER_DIR names. The file is read
-    where the job starts; executors need no copy. If the vocabulary drops white space, the ids of a
-    word do not depend on its neighbours, and each worker remembers up to `MEMO_BYTES` of them.
+    where the job starts; executors need no copy.
+
+    Two shortcuts are taken with vocabularies that pass a test for them. If white space is dropped,
+    the ids of a word do not depend on its neighbours, and each worker remembers up to `MEMO_BYTES`
+    of them. If Latin words are lowered and parted from closing punctuation, their spellings share
+    one entry there, and go straight to the tokenizer's model.
     """
 
     def __init__(self, path: str | None = None, end_id: int = END_ID):
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-        self._definition = file.read_text("utf-8")
+        self._tokenizer = Tokenizer.from_file(str(file))
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self.end_id = end_id
-        tokenizer = Tokenizer.from_str(self._definition)
-        self.greatest_id = max(end_id, *tokenizer.get_vocab().values())
-        self._by_word = _drops_white_space(tokenizer)
+        self.greatest_id = max(end_id, *self._tokenizer.get_vocab().values())
+        self._by_word = _drops_white_space(self._tokenizer)
+        self._alphabet = _latin_alphabet(self._tokenizer) if self._by_word else None
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
@@ -71,24 +81,31 @@ class Encoder:
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
         for batch in batches:
             for rows in slices_by_size(batch["text"], SLICE_BYTES):
-                ids, offsets = self._flat_ids(batch["text"][rows].cast(pa.string()))
-                ended = np.insert(ids, offsets[1:], self.end_id)
+                texts = batch["text"][rows].cast(pa.string())
+                lists = _word_by_word(texts, self._simplified) if self._by_word else self._tokenized(texts)
+                offsets = lists.offsets.to_numpy()
+                ended = np.insert(lists.values.to_numpy(), offsets[1:], self.end_id)
                 yield Encoded(batch["doc_id"][rows], ended, offsets + np.arange(len(offsets)))
 
-    def _flat_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            of_texts = self._tokenized(texts)
-            return of_texts.values.to_numpy(), of_texts.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts)
-        of_words = self._recalled(words.values)
-        return of_words.values.to_numpy(), of_words.offsets.to_numpy()[words.offsets.to_numpy()]
+    def _simplified(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, taking those of `Word,` from `word` and `,`."""
+        if not self._alphabet:
+            return self._recalled(words)
+        stems = pc.ascii_rtrim(words, _CLOSING)
+        parted = pc.binary_join_element_wise(pc.utf8_lower(stems), pc.utf8_ltrim(words, _LATIN), " ")
+        is_latin = pc.match_substring_regex(stems, f"^[{_LATIN}]+$")
+        return _word_by_word(pc.if_else(is_latin, parted, words), self._recalled)
 
     def _recalled(self, words: pa.Array) -> pa.ListArray:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenized(self._words[known:])])
-        ids = self._word_ids.take(coded.indices[known:])
+        """The ids of distinct words, of which only the new ones are tokenized."""
+        places = pc.index_in(self._words, words)
+        entry = np.full(len(words), -1)
+        entry[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = words.filter(entry < 0)
+        entry[entry < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenized(new)])
+        ids = self._word_ids.take(entry)
         # The words met first are mostly the frequent ones, so it is the later half that goes.
         while self._words.nbytes + self._word_ids.nbytes > MEMO_BYTES:
             half = len(self._words) // 2
@@ -96,31 +113,52 @@ class Encoder:
         return ids
 
     def _tokenized(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _ID_LISTS)]
-        for rows in slices_by_size(texts, _CALL_BYTES):
-            found = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in found], _ID_LISTS))
-        return pa.concat_arrays(parts)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        tokenizer, model, alphabet = self._tokenizer, self._tokenizer.model, self._alphabet
+        ids, offsets = array("I"), [0]
+        for text in texts.to_numpy(zero_copy_only=False):
+            if alphabet and _LOWER_LATIN.fullmatch(text):
+                ids.extend([token.id for token in model.tokenize(text.translate(alphabet))])
+            else:
+                ids.extend(_ids(tokenizer, text))
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, np.array(ids, np.uint32))
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether every kind of ASCII white space only separates words, and leaves no trace in the ids."""
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _word_by_word(texts: pa.Array, ids_of_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.values.dictionary_encode()
+    ids = ids_of_distinct(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
 
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
+
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether every kind of ASCII white space only separates words, and leaves no trace in the ids."""
     words = ["It's", "so,", "42", "...", "Über", "'s", "漢字", "the", "the"]
-    apart = [token for word in words for token in ids(word)]
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return all(token.split() == [token] for token in added) and all(
-        ids(gap + gap.join(words) + gap) == apart for gap in (*" \t\n\v\f\r", "  ", " \n ")
+    apart = [token for word in words for token in _ids(tokenizer, word)]
+    return all(token.split() == [token] for token in _added_tokens(tokenizer)) and all(
+        _ids(tokenizer, gap + gap.join(words) + gap) == apart for gap in (*" \t\n\v\f\r", "  ", " \n ")
     )
+
+
+def _latin_alphabet(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the model spells each lower-case Latin letter; None unless it sees `Word,` as `word` and `,`."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    is_distinct = all(token.strip(_LATIN + _CLOSING) for token in _added_tokens(tokenizer))
+    if not (is_distinct and tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return None
+    alphabet = {ord(letter): "".join(pieces(letter)) for letter in _LATIN.lower()}
+    stem = _LATIN.lower().translate(alphabet)
+    is_parted = all(pieces(_LATIN + end) == [stem, *pieces(end)] for end in ("", *_CLOSING, _CLOSING))
+    return alphabet if is_parted else None

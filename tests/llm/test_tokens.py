@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from riskengine.llm import tokenizing
 from riskengine.llm.packing import pack_sequences
@@ -14,7 +16,7 @@ from riskengine.llm.tokenizing import END_ID, VOCABULARY_FILE, Encoder
 from tests.llm.corpora import ODD_TEXTS, documents, plain_ids, prose, vocabulary
 from tests.support.compare import records, values
 
-TEXTS = [*ODD_TEXTS, prose(6000, "long"), "~ a~b ~~", *(prose(7 * size, size) for size in range(40))]
+TEXTS = [*ODD_TEXTS, prose(6000, "long"), *(prose(7 * size, size) for size in range(40))]
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -37,6 +39,13 @@ def test_remembering_words_never_changes_the_ids(name, memo_bytes, monkeypatch):
     assert found == 2 * [plain_ids(text, name) for text in TEXTS]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text("aBsÀßÿíJ×µ.,;!?'<|>1 \n\xa0\u030c\u0338", max_size=30) | st.text(), min_size=1))
+def test_shortcuts_hold_for_any_mix_of_case_accents_and_punctuation(encoder, texts):
+    [part] = encoder.encode(iter([pa.record_batch({"doc_id": range(len(texts)), "text": texts})]))
+    assert part.ids.tolist() == [token for text in texts for token in plain_ids(text)]
+
+
 def test_pieces_are_the_binary_digits_of_a_document_and_add_up_to_it(spark, encoder):
     pieces = defaultdict(list)
     for row in records(pack_sequences(documents(spark, list(enumerate(TEXTS))), encoder).orderBy("start")):

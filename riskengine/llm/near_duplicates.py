@@ -62,7 +62,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_documents: int) ->
     nodes = first_per_key(signed.where("n_shingles > 0"), ["digest"], ascending(*DOCUMENT_KEY))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    buckets = _shared_buckets(nodes)
+    buckets = _thinned(_shared_buckets(nodes), docs, nodes, similarity, block_documents)
     clusters = link_within_groups(buckets, partial(_by_sketch, similarity), F.lit(1), block_documents)
     members = _groups_to_confirm(clusters, buckets, block_documents * similarity.banding[0])
     members = members.join(_full_sets(docs, nodes.join(clusters, "node", "semi"), similarity), "node")
@@ -95,7 +95,42 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
         .agg(F.min("group").alias("group"))
         .select("group")
     )
-    return materialize(banded.join(shared, "group", "semi").join(nodes.select("node", "sketch"), "node"))
+    members = banded.join(shared, "group", "semi")
+    return materialize(members.join(nodes.select("node", "n_shingles", "sketch"), "node"))
+
+
+def _thinned(
+    buckets: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: Similarity, size: int
+) -> DataFrame:
+    """The buckets, with those above `size` rid of the members that cannot be like any other.
+
+    Boilerplate and heavily edited copies crowd buckets with documents that are not alike, and all
+    would have to be compared. One count of their shingles finds those that are `private` to one of
+    them. A member leaves if sharing all its others with the bucket's smallest set would not do.
+    """
+    sizes = buckets.groupBy("group").agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest"))
+    crowded, count = materialize_counted(sizes.where(F.col("size") > size))
+    if not count:
+        return buckets
+
+    def as_lists(block: TextBlock) -> dict:
+        return {"shingles": [shingles.view(np.int64) for shingles in shingle_sets(block, similarity.words)]}
+
+    shingled = text_function(docs.sparkSession, as_lists, "shingles array<bigint>", lower_case=True)
+    crowd = buckets.join(crowded, "group")
+    private = materialize(
+        _with_texts(nodes.join(crowd, "node", "semi"), docs)
+        .select("node", F.explode(shingled("text")["shingles"]).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("owners"), F.min("node").alias("node"))
+        .where("owners = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+    shared = F.col("n_shingles") - F.col("private")
+    may_link = 100 * shared >= similarity.percent * (F.greatest("smallest", shared) + F.col("private"))
+    staying = crowd.join(private, "node", "left").fillna(0, "private").where(may_link)
+    return materialize(buckets.join(crowded, "group", "anti").unionByName(staying.select(buckets.columns)))
 
 
 def _groups_to_confirm(clusters: DataFrame, buckets: DataFrame, largest: int) -> DataFrame:
@@ -116,10 +151,14 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
         return {"shingles": [shingles.tobytes() for shingles in shingle_sets(block, similarity.words)]}
 
     shingled = text_function(docs.sparkSession, as_bytes, "shingles binary", lower_case=True)
+    texts = _with_texts(nodes, docs).withColumn("set", shingled("text"))
+    return materialize(texts.select("node", "n_shingles", "sketch", "set.shingles"))
+
+
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = nodes.select(*DOCUMENT_KEY, "node", "n_shingles", "sketch")
     texts = docs.select(*document_key(docs), "text").join(wanted, list(DOCUMENT_KEY))
-    once = first_per_key(texts, ["node"], ascending("text_key")).withColumn("set", shingled("text"))
-    return materialize(once.select("node", "n_shingles", "sketch", "set.shingles"))
+    return first_per_key(texts, ["node"], ascending("text_key"))
 
 
 def _by_sketch(similarity: Similarity, rows: list[dict]) -> Callable[[int, np.ndarray], np.ndarray]:

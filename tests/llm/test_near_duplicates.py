@@ -60,6 +60,20 @@ def test_a_huge_cluster_is_confirmed_bucket_by_bucket_with_the_same_result(spark
     assert values(found) == grouped_by_hand(texts, 5)
 
 
+def test_documents_that_share_only_boilerplate_are_not_all_compared(spark, monkeypatch):
+    texts = [f"{numbered(0, 79, 'menu')} {numbered(0, 25, f'own{number}_')}" for number in range(400)]
+    texts.append(texts[0] + " and more")
+    link, largest = near_duplicates.link_within_groups, []
+
+    def measuring(members, *options):
+        largest.append(max(values(members.groupBy("group").count(), "count")))
+        return link(members, *options)
+
+    monkeypatch.setattr(near_duplicates, "link_within_groups", measuring)
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts))), block_documents=10)
+    assert values(found) == grouped_by_hand(texts, 5) and largest[0] <= 10
+
+
 def test_pairs_at_the_threshold_share_a_band_and_pass_the_sketch():
     similarity = Similarity(words=1)
     texts = [numbered(shift, shift + 90, f"p{pair}_").encode() for pair in range(2000) for shift in (0, 10)]

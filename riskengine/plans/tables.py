@@ -23,11 +23,15 @@ QUEUE, SCORES, CHECKS = "investigation_queue", "scored_transactions", "check_res
 
 
 class Recipe(NamedTuple):
-    """`build` takes the sources in order, and goes over the first several times if it `rereads`."""
+    """`build` takes the sources in order, and goes over the first several times if it `rereads`.
+
+    One that `writes` is also given the lake, since it changes only a part of its table.
+    """
 
     build: Callable[..., DataFrame]
     sources: tuple[str, ...]
     rereads: bool = False
+    writes: bool = False
 
 
 def _clean_transfers(raw: DataFrame, *watched: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ RECIPES = {
     "balance_discrepancy_summary": Recipe(wallets.discrepancies, (BALANCES,)),
     "balance_high_risk_accounts": Recipe(wallets.repeat_offenders, (BALANCES,)),
     SCORES: Recipe(scored_transactions, (TRANSFERS, QUEUE), rereads=True),
-    FINDINGS: Recipe(store_findings, ("assessor_replies", SCORES, STOCKS)),
+    FINDINGS: Recipe(store_findings, ("assessor_replies", SCORES, STOCKS), writes=True),
     CHECKS: Recipe(scans.check_results, (TRANSFERS, STOCKS, *scans.REQUIRED_COLUMNS)),
 }
 
@@ -75,7 +79,10 @@ class Tables:
         if self.lake:
             self.update(name)
             return self.lake[name]
-        return self._in_scratch[name] if name in self._in_scratch else self._built(RECIPES[name])
+        if name in self._in_scratch:
+            return self._in_scratch[name]
+        recipe = RECIPES[name]
+        return self.rebuild(name) if recipe.writes else recipe.build(*self._sources(recipe))
 
     def stored(self, name: str) -> DataFrame:
         """The table from storage, for jobs that go over it more than once."""
@@ -103,14 +110,11 @@ class Tables:
             self.update(*(source for source in recipe.sources if source in RECIPES))
         sources = self._sources(recipe)
         with ScratchScope(self.spark):
-            if name == FINDINGS:
+            if recipe.writes:
                 return recipe.build(*sources, lake=lake, built_from=recipe.sources)
             rows = recipe.build(*sources, **settings)
             return lake.replace(name, rows, built_from=recipe.sources, settings=settings)
 
-    def _built(self, recipe: Recipe) -> DataFrame:
-        return recipe.build(*self._sources(recipe))
-
     def _sources(self, recipe: Recipe) -> list[DataFrame]:
         if recipe.rereads:
             self.stored(recipe.sources[0])

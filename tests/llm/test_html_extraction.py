@@ -1,3 +1,5 @@
+"""Every page below, with its broken markup, is made up for the test."""
+
 import html
 import re
 

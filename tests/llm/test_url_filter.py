@@ -1,3 +1,5 @@
+"""Every address and rule below is made up for the test."""
+
 import re
 from random import Random
 
@@ -78,7 +80,8 @@ def test_many_rules_give_what_trying_each_gives(spark):
 
 def test_odd_rules_repeated_pages_and_empty_tables(spark):
     pages = [(None, "http://a.test"), (1, "http://b.test/"), (1, "http://b.test/")]
-    rules = [(BLOCK, "A.test", None)] * 2 + [(BLOCK, None, "/"), (None, "b.test", "/"), (BLOCK, "b.te", "st/")]
+    rules = [(BLOCK, None, "/"), (None, "b.test", "/"), (BLOCK, "b.te", "st/")]
+    rules += [(BLOCK, "A.test", None)] * 2
     assert [row[3:] for row in judged(spark, pages, rules)] == [(None, ALLOW)] * 2 + [("a.test", BLOCK)]
     assert {row[3:] for row in judged(spark, pages, [])} == {(None, ALLOW)}
     assert judged(spark, [], rules) == []

@@ -21,7 +21,7 @@ from riskengine.llm.texts import slices_by_size
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 MEMO_BYTES = 64 << 20
 
 _LATIN = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
@@ -86,6 +86,8 @@ class Encoder:
                 offsets = lists.offsets.to_numpy()
                 ended = np.insert(lists.values.to_numpy(), offsets[1:], self.end_id)
                 yield Encoded(batch["doc_id"][rows], ended, offsets + np.arange(len(offsets)))
+                # Workers outlive the job, and would otherwise hold its peak memory ever after.
+                pa.default_memory_pool().release_unused()
 
     def _simplified(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, taking those of `Word,` from `word` and `,`."""

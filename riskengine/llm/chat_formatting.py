@@ -6,7 +6,6 @@ the turns also where markers are personal names, are missing, or merely appear i
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 

@@ -30,7 +30,7 @@ LAYOUTS = {
     f'<div class="d">{COMMENTS}</div><div class="e">{MENU}{NOISE}</div>',
     "bare divisions": f"<div>{MENU}</div><div>{NOISE}</div><div>{STORY}</div>"
     f"<div>{NOISE}</div><div>{MENU}</div>",
-    "long nameless comment": f"<div>{MENU}</div><div class='a'>{STORY}</div><div class='b'><p>{prose(300, 5)}",
+    "long comment": f"<div>{MENU}</div><div class='a'>{STORY}</div><div class='b'><p>{prose(300, 5)}",
     "header of the post": f"<div class='header'>{NOISE}</div><div class='post-header'><h1>Title</h1></div>"
     f"<div class='text'>{STORY.removeprefix('<h1>Title</h1>')}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>{NOISE}</table>",

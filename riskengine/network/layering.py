@@ -19,13 +19,14 @@ from riskengine.sources.scratch import ScratchScope, materialize
 MAX_WAIT_HOURS = 72
 
 _DEPARTURE = ["account", "payment_currency", "second"]
+_LOOK_BACK_STEPS = 8
 
 
 def layering_chains(transfers: DataFrame, max_wait_hours: int = MAX_WAIT_HOURS) -> DataFrame:
     """Each transfer that continues a chain, with the length and origin of the longest such chain.
 
     A transfer continues another if it leaves the account that the other reached, in the currency
-    received, later but within the wait. Each first takes the latest such transfer as its parent.
+    received, later but within the wait. Each first takes a promising one as its parent.
     Then, in turns, chains are measured by pointer jumping and transfers change to parents with
     better ones, until none does (policy iteration). Measuring a chain of n steps takes log n joins,
     however the rows are partitioned.
@@ -40,8 +41,7 @@ def layering_chains(transfers: DataFrame, max_wait_hours: int = MAX_WAIT_HOURS)
         second.alias("second"), alone.alias("chain"), F.monotonically_increasing_id().alias("id"),
     )
     with ScratchScope(transfers.sparkSession) as scope:
-        rows = _with_offers(materialize(switches), wait, preference=F.lit(0))
-        rows, settled = materialize(rows.withColumn("parent", F.col("offer.id")).drop("offer")), []
+        rows, settled = _with_first_parents(materialize(switches), wait), []
         for turn in count(1):
             rows, changed = _with_better_parents(_measured(rows), wait)
             if not changed:
@@ -71,6 +71,25 @@ def _counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, Observatio
     return rows.observe(seen, F.count_if(condition).alias("rows")), seen
 
 
+def _with_first_parents(switches: DataFrame, wait: int) -> DataFrame:
+    """Choose the parent with the most steps, up to a few, behind it, and in the shortest time `since`.
+
+    That leaves the most time for earlier steps, so few choices need mending. Only the transfers
+    with as many steps behind them as there have been passes go into the next.
+    """
+    rows, chosen = switches.withColumns({"parent": F.lit(None).cast("bigint"), "since": F.col("second")}), []
+    further = {"parent": F.coalesce("offer.id", "parent"), "since": -F.col("offer.preference")}
+    for _ in range(_LOOK_BACK_STEPS):
+        offered = _with_offers(rows, wait, preference=-F.col("since")).withColumns(further).drop("offer")
+        offered, going_on = _counting(offered, F.col("since").isNotNull())
+        stored = materialize(offered)
+        chosen.append(stored.where("since IS NULL"))
+        rows = stored.where("since IS NOT NULL")
+        if not going_on.get["rows"]:
+            break
+    return materialize(reduce(DataFrame.unionByName, chosen, rows).drop("since"))
+
+
 def _measured(rows: DataFrame) -> DataFrame:
     """Give each transfer the chain of its parents. Every pass doubles the `steps` to the one `above`."""
     with ScratchScope(rows.sparkSession) as scope:

@@ -1,13 +1,19 @@
 """Paths on any file system that Spark can reach: HDFS, an object store or the local disk."""
 
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
 
 
+@cache
+def _path_class(jvm):
+    """Looking the class up takes longer than most calls on a path."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 @dataclass(frozen=True)
 class SharedPath:
     """A small `pathlib`-like view of the Hadoop file system API, for listings and marker files."""
@@ -23,7 +29,7 @@ class SharedPath:
 
     @cached_property
     def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return _path_class(self.spark._jvm)(self.uri)
 
     @cached_property
     def _fs(self):

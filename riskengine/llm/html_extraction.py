@@ -5,7 +5,10 @@ smoothed and split into a high and a low cluster. The high lines show in which p
 article is, and that region is then taken whole, so that its short paragraphs are not lost.
 """
 
-from collections import Counter, defaultdict
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskengine.executors import ship_package
-from riskengine.llm.html_lines import HEADINGS, PROSE_TAGS, Block, Line, read_lines
-from riskengine.llm.texts import offsets_of
+from riskengine.llm.html_furniture import furniture_lines
+from riskengine.llm.html_lines import Block, Line, read_lines
 
 SMOOTHING_LINES = 1.0
 
-_MENU_LINK_SHARE = 0.7
 _LINES_BELOW_HEADLINE = 3
 
-# Dense text counts this many times in an area with a headline, so a long comment does not outweigh it.
-_HEADLINE_FACTOR = 5
+# Dense text counts this many times below a title, so that a long notice does not outweigh it.
+_TITLE_FACTORS = {"h1": 5, "h2": 3}
 
 
 def extract_text(pages: DataFrame, smoothing_lines: float = SMOOTHING_LINES) -> DataFrame:
@@ -45,17 +47,18 @@ def extract_text(pages: DataFrame, smoothing_lines: float = SMOOTHING_LINES) ->
 
 def main_text(html: str, smoothing_lines: float = SMOOTHING_LINES) -> str:
     lines, blocks = read_lines(html)
-    sizes = np.array([len(line.text) for line in lines], np.int64)
-    allowed = ~_furniture_lines(blocks, sizes)
-    prose = allowed * (sizes - [line.link_characters for line in lines])
+    if not lines:
+        return ""
+    allowed = ~furniture_lines(lines, blocks)
+    prose = allowed * [len(line.text) - line.link_characters for line in lines]
     if not prose.any():
         return ""
-    ratios = prose / np.maximum([line.tags for line in lines], 1)
-    levels = smoothed(np.log1p(ratios), smoothing_lines)
-    dense = (prose > 0) & (levels >= min(cluster_threshold(levels), levels[prose > 0].max()))
+    ratios = np.log1p(prose / np.maximum([line.tags for line in lines], 1))
+    levels = smoothed(ratios, smoothing_lines)
+    # Smoothing lifts a short line between long ones, but must not sink a long line between short ones.
+    dense = np.maximum(levels, ratios) >= min(cluster_threshold(levels), levels[prose > 0].max())
     first, end = _content_region(lines, prose * dense, allowed)
-    kept = allowed & ~_link_lists(lines, allowed)
-    return "\n".join(line.text for line, keep in zip(lines[first:end], kept[first:end]) if keep)
+    return "\n".join(line.text for line, keep in zip(lines[first:end], allowed[first:end]) if keep)
 
 
 def smoothed(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -76,58 +79,94 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
-def _furniture_lines(blocks: list[Block], sizes: np.ndarray) -> np.ndarray:
-    """The lines that the markup itself sets apart from the article; their ratio counts as zero.
+def _content_region(lines: list[Line], dense_text: np.ndarray, allowed: np.ndarray) -> tuple[int, int]:
+    """The range of lines from the article's headline to the end of the last area that carries it on."""
+    dense = defaultdict(list)
+    for number in np.flatnonzero(dense_text).tolist():
+        dense[lines[number].area].append(number)
+    shown = np.flatnonzero(allowed).tolist()
+    best = _densest_area(lines, shown, {area: dense_text[numbers].sum() for area, numbers in dense.items()})
+    article = next((block for block in _outwards(best) if block.tag == "article"), None)
+    parts = [article] if article else _areas_like(best, lines, dense)
+    first, end = min(area.first for area in parts), max(area.end for area in parts)
+    if best.parent is None:
+        # Nothing wraps this article, so it reaches as far as its running text does.
+        own = [number for number in shown if lines[number].area is best]
+        first, end = own[0], own[-1] + 1
+    elif lines[best.first].block is best and best.end - best.first == 1 and best.parent.parent:
+        # Each paragraph is a division of its own, and the last ones need not be dense.
+        rest = [number for number in shown if end <= number < best.parent.end]
+        for number in takewhile(lambda number: _is_beside(lines[number], best), rest):
+            end = number + 1
+
+    headline = _headline(lines, shown, first, dense[best][0])
+    if headline is None:
+        return first, end
+    frame = lines[headline].area
+    if headline < first and frame is best.parent and frame.parent:
+        end = max([end, *(area.end for area in dense if _carries_on(area, best, lines))])
+    return (min(first, headline) if article or frame is best else headline), end
+
+
+def _outwards(block: Block | None) -> Iterator[Block]:
+    while block:
+        yield block
+        block = block.parent
+
 
-    A name such as `sidebar-layout` is overlooked on a block with a headline and most of the text.
+def _densest_area(lines: list[Line], shown: list[int], weights: dict[Block, int]) -> Block:
+    """The area with most dense text. A title favours the area that it opens, unless it is a link."""
+    factors = defaultdict(lambda: 1)
+    for title, following in pairwise(lines[number] for number in shown):
+        if title.block.tag in _TITLE_FACTORS and not title.is_link:
+            factors[following.area] = max(factors[following.area], _TITLE_FACTORS[title.block.tag])
+    return max(weights, key=lambda area: weights[area] * factors[area])
+
+
+def _areas_like(best: Block, lines: list[Line], dense: dict[Block, list[int]]) -> list[Block]:
+    """The areas whose dense lines are built like those of the best one.
+
+    On a page without classes all are built alike. If the best one has a title of its own there,
+    another must also read like its continuation.
     """
-    characters = offsets_of(sizes)
-    headlines = [block.first for block in blocks if block.tag in ("h1", "main") and block.end > block.first]
-    headlines_before = np.searchsorted(headlines, np.arange(len(sizes) + 1))
-    furniture, declared = np.zeros(len(sizes), bool), np.zeros(len(sizes), bool)
-    for block in blocks:
-        if block.first == block.end or furniture[block.first]:
-            continue
-        has_headline = headlines_before[block.end] > headlines_before[block.first]
-        is_most = 2 * (characters[block.end] - characters[block.first]) > characters[-1]
-        if block.named_as_furniture and not (has_headline and is_most):
-            furniture[block.first : block.end] = True
-        elif block.tag in ("article", "main") and has_headline and not declared[block.first]:
-            declared[block.first : block.end] = True
-    return furniture | ~declared if (declared & ~furniture).any() else furniture
-
-
-def _area_of(block: Block) -> Block:
-    """The block that holds a line's running text. A table cell of several lines is an area itself."""
-    while block.tag in PROSE_TAGS and not (block.tag == "td" and block.end - block.first > 1):
-        block = block.parent
-    return block
+    kinds = {lines[number].block.kind for number in dense[best]}
+    alike = [area for area in dense if any(lines[number].block.kind in kinds for number in dense[area])]
+    has_title = any(line.block.tag in _TITLE_FACTORS for line in lines[best.first : dense[best][0] + 1])
+    if best.has_class or best.tag == "section" or not has_title:
+        return alike
+    above = lines[best.parent.first : best.first] if best.parent else []
+    if any(line.block.tag == "h1" and line.area is best.parent for line in above):
+        return alike
+    return [best, *(area for area in alike if len(dense[area]) > 1 and _carries_on(area, best, lines))]
 
 
-def _content_region(lines: list[Line], dense_text: np.ndarray, allowed: np.ndarray) -> tuple[int, int]:
-    """The range of lines of the area with most dense text, of others like it, and of their headline."""
-    weights, kinds = Counter(), defaultdict(set)
-    for number in np.flatnonzero(dense_text).tolist():
-        area = _area_of(lines[number].block)
-        weights[area] += dense_text[number]
-        kinds[area].add(lines[number].block.kind)
-    headed = {_area_of(line.block) for line, ok in zip(lines, allowed) if ok and line.block.tag == "h1"}
-    best = article = max(weights, key=lambda area: weights[area] * _HEADLINE_FACTOR ** (area in headed))
-    while article and article.tag != "article":
-        article = article.parent
-    alike = [article] if article else [area for area in weights if kinds[area] & kinds[best]]
-    first, end = min(area.first for area in alike), max(area.end for area in alike)
-    if not any(line.block.tag == "h1" for line in lines[first:end]):
-        above = np.flatnonzero(allowed[:first])[-1 - _LINES_BELOW_HEADLINE :].tolist()
-        first = max((number for number in above if lines[number].block.tag == "h1"), default=first)
-    return first, end
-
-
-def _link_lists(lines: list[Line], allowed: np.ndarray) -> np.ndarray:
-    """The lines that are mostly links and stand beside another such line."""
-    is_link = allowed & [
-        line.link_characters >= _MENU_LINK_SHARE * len(line.text) and line.block.tag not in HEADINGS
-        for line in lines
-    ]
-    beside = np.concatenate([[False], is_link, [False]])
-    return is_link & (beside[:-2] | beside[2:])
+def _is_beside(line: Line, paragraph: Block) -> bool:
+    return line.block.kind == paragraph.kind or line.area is paragraph.parent
+
+
+def _carries_on(area: Block, best: Block, lines: list[Line]) -> bool:
+    """Whether the area is a later sibling that opens with a paragraph and holds no line of links."""
+    if area.parent is not best.parent or area.first < best.end or lines[area.first].block.tag != "p":
+        return False
+    return not any(line.is_link for line in lines[area.first : area.end])
+
+
+def _headline(lines: list[Line], shown: list[int], first: int, opening: int) -> int | None:
+    """The title between a region's first line and its `opening` dense one, or else just above it.
+
+    A heading further up is taken for the site's name if it is a link with furniture below it. If the
+    region opens with a title, being a link or standing in a box of its own is enough.
+    """
+    start = bisect_left(shown, first)
+    inside = shown[start : bisect_right(shown, opening)]
+    above = shown[max(start - 1 - _LINES_BELOW_HEADLINE, 0) : start]
+    top = lines[inside[0]]
+    if top.block.tag in _TITLE_FACTORS:
+        frames = set(_outwards(top.block))
+        above = [number for number in above if lines[number].area in frames and not lines[number].is_link]
+    elif above and above[-1] < first - 1:
+        above = [number for number in above if not lines[number].is_link]
+    if headlines := [number for number in above + inside if lines[number].block.tag == "h1"]:
+        return headlines[-1]
+    titles = [number for number in above[-1:] + inside[:1] if lines[number].block.tag == "h2"]
+    return min(titles, default=None)

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -23,6 +23,8 @@ _UNSEEN_TAGS = frozenset(
 _WITHOUT_CONTENT = frozenset(
     "html head body area base br col embed hr img input link meta param source track wbr".split()
 )
+_CONTROL_TAGS = frozenset("button input select textarea".split())
+_BYLINE_TAGS = frozenset("a b strong span time cite small".split())
 _ENDED_BY = {"p": _BLOCK_TAGS, "li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("dt", "dd"), {"dt", "dd"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
@@ -39,25 +41,43 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
+_LINK_SHARE = 0.7
+
 
 @dataclass(eq=False, slots=True)
 class Block:
-    """A block element, which holds the lines from `first` up to `end`."""
+    """A block element, which holds the lines from `first` up to `end`.
+
+    `names` are the words by which its tag and attributes call it furniture. Its `area` is the
+    nearest block around it, or itself, that is not a part of running text.
+    """
 
     tag: str
     parent: "Block | None"
     kind: int
-    named_as_furniture: bool
-    first: int
+    names: frozenset[str] = frozenset()
+    has_class: bool = False
+    first: int = 0
     end: int = 0
+    has_control: bool = False
+    area: "Block" = field(init=False, repr=False)
 
 
 class Line(NamedTuple):
     text: str
     link_characters: int
     tags: int
+    is_marked_up: bool
     block: Block
 
+    @property
+    def is_link(self) -> bool:
+        return self.link_characters >= _LINK_SHARE * len(self.text)
+
+    @property
+    def area(self) -> Block:
+        return self.block.area
+
 
 class _Open(NamedTuple):
     tag: str
@@ -87,15 +107,19 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.blocks = [Block("body", None, 0, False, 0)]
+        self.blocks = [Block("body", None, 0)]
         self._stack = [_Open("body", self.blocks[0], False, False)]
         self._open_tags = Counter()
         self._kinds = {}
-        self._texts, self._link_characters, self._tags = [], 0, 0
+        self._texts, self._link_characters, self._tags, self._marked_up = [], 0, 0, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("br", "hr") and not self._stack[-1].unseen:
             self._end_line()
+        elif tag in _CONTROL_TAGS:
+            self._stack[-1].block.has_control = True
+        elif tag in _BYLINE_TAGS:
+            self._marked_up = True
         if tag not in _WITHOUT_CONTENT:
             self._push(tag, dict(attrs))
         self._tags += 1
@@ -111,7 +135,9 @@ class _LineReader(HTMLParser):
         inside = self._stack[-1]
         if not inside.unseen:
             self._texts.append(data)
-            self._link_characters += len(data.strip()) * inside.in_link
+            # The bars and arrows between links count with them.
+            if inside.in_link or (self._link_characters and not any(map(str.isalnum, data))):
+                self._link_characters += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...>` as browsers do; the inherited method fails on keywords it does not know."""
@@ -122,6 +148,9 @@ class _LineReader(HTMLParser):
         self._end_line()
         for element in self._stack:
             element.block.end = len(self.lines)
+        for block in self.blocks:
+            is_column = block.tag == "td" and block.end - block.first > 1
+            block.area = block.parent.area if block.tag in PROSE_TAGS and not is_column else block
 
     def _push(self, tag: str, attributes: dict) -> None:
         while tag in _ENDED_BY.get(self._stack[-1].block.tag, ()):
@@ -137,7 +166,8 @@ class _LineReader(HTMLParser):
         if tag in _BLOCK_TAGS:
             self._end_line()
             kind = self._kinds.setdefault((block.kind, tag, attributes.get("class")), len(self._kinds) + 1)
-            block = Block(tag, block, kind, bool(marks) and tag not in HEADINGS, len(self.lines))
+            names = frozenset() if tag in HEADINGS else marks
+            block = Block(tag, block, kind, names, bool(attributes.get("class")), len(self.lines))
             self.blocks.append(block)
         elif marks and not (self._open_tags["code"] or self._open_tags["pre"]):
             unseen = True
@@ -162,6 +192,6 @@ class _LineReader(HTMLParser):
         """Tags that hold no text count towards the next line."""
         if text := " ".join("".join(self._texts).split()):
             links = min(self._link_characters, len(text))
-            self.lines.append(Line(text, links, self._tags, self._stack[-1].block))
+            self.lines.append(Line(text, links, self._tags, self._marked_up, self._stack[-1].block))
             self._tags = 0
-        self._texts, self._link_characters = [], 0
+        self._texts, self._link_characters, self._marked_up = [], 0, False

@@ -20,6 +20,14 @@ STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
 EXPECTED = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Topic {n}</a>' for n in range(6)) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader{n}</b><p>{prose(40, f'comment {n}')}</p></div>" for n in range(5))
+BODY = STORY.removeprefix("<h1>Title</h1>")
+NOTICE = f"<p>{prose(50, 'notice')}</p>"
+POSTS = [f"<a href='/{n}'>reader{n}</a> <time>today</time><p>{prose(70, f'post {n}')}</p>" for n in range(12)]
+
+
+def thread(tag: str) -> str:
+    return "".join(f"<{tag}>{post}</{tag}>" for post in POSTS)
+
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article>"
@@ -32,7 +40,7 @@ LAYOUTS = {
     f"<div>{NOISE}</div><div>{MENU}</div>",
     "long comment": f"<div>{MENU}</div><div class='a'>{STORY}</div><div class='b'><p>{prose(300, 5)}",
     "header of the post": f"<div class='header'>{NOISE}</div><div class='post-header'><h1>Title</h1></div>"
-    f"<div class='text'>{STORY.removeprefix('<h1>Title</h1>')}</div>",
+    f"<div class='text'>{BODY}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>{NOISE}</table>",
     "form around all": f"<form><div>{MENU}</div><div class='x'>{STORY}</div><button>Send</button></form>",
     "furniture inside": f"<article><header><h1>Title</h1></header><p>{FIRST}</p><div class='ad'>{NOISE}</div>"
@@ -43,13 +51,49 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div class='x'>{EXPECTED.replace(chr(10), '<br>')}</div>",
     "divisions as paragraphs": f"<div>{MENU}</div><div class='x'>{STORY.replace('p>', 'div>')}</div>"
     f"<div class='y'>{MENU}{NOISE}</div>",
+    "bare notices": f"<div>{NOTICE}</div><div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>{NOTICE}",
+    "bare sidebar": f"<div><div>{STORY}</div><div><h3>About</h3>{NOTICE}{NOTICE}{MENU}</div></div>",
+    "columns": f"<table><tr><td>{MENU}{NOTICE}<td>{STORY}<td><h3>More</h3>{NOTICE}<tr><td>{NOTICE}</table>",
+    "no wrapper": f"<div>{MENU}</div><div>{NOISE}</div>{STORY}<div>{NOISE}</div><div>{MENU}</div>",
+    "articles as comments": f"<article>{STORY}<section><h2>Talk</h2>{thread('article')}</section></article>",
+    "nameless comments inside": f"<main>{STORY}<div class='x'><h3>Talk</h3>{thread('div')}</div></main>",
+    "long list of comments": f"<div class='a'>{STORY}</div><div class='b'><ol>{thread('li')}</ol></div>",
+    "name of the site": f"<div class='a'><h1><a href='/'>Site</a></h1><p>{NOISE}</div><div class='b'>{STORY}",
+    "header in a division": f"<div>{MENU}</div><div class='x'><header><h1>Title</h1></header>{BODY}</div>",
+    "links inside": f"<article><div><a href='/'>Home</a> &gt; <a href='/n'>News</a></div>{STORY}"
+    f"<div><a href='/buy'>{NOISE}</a></div></article>",
+    "unlike parts": f"<div class='a'><h1>Title</h1><div class='b'><p>{FIRST}<p>Short.</div>"
+    f"<div class='c'><p>{SECOND}<p>End.</div></div><div class='d'>{NOISE}</div>",
+    "teaser": f"<main><article>{STORY}</article><article><h2><a href='/next'>Next</a></h2>{NOTICE * 3}",
+    "misnamed wrapper": f"<div class='layout-sidebar'>{STORY}</div><div class='comments'>{COMMENTS}</div>",
+    "nameless prompt": f"<div class='a'>{STORY}<div class='b'>{NOTICE}<button>Agree</button></div></div>",
+    "menu left open": f"<nav>{MENU}<article>{STORY}</article><footer>{NOISE}",
 }
 
+# Endings of an article that resemble comments, prompts or menus, with their lines.
+LOOKALIKES = {
+    "list": (f"<ul><li><b>A</b><br>{NOISE}<li><b>B</b><br>{NOISE}</ul>", ["A", NOISE, "B", NOISE]),
+    "boxes": (f"<div><b>A</b><p>{NOISE}</div>" * 2 + "<p>So.", ["A", NOISE, "A", NOISE, "So."]),
+    "sections": (f"<section><p><b>A</b><p>{NOISE}</section>" * 2, ["A", NOISE] * 2),
+    "code": ("<div><pre>x = 1</pre><button>Copy</button></div>", ["x = 1"]),
+    "source": ("<p><a href='/paper'>The paper</a>.</p>", ["The paper."]),
+}
 
+
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", "<h2>Title</h2>"])
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_whole_and_alone(layout):
+def test_the_article_is_found_whole_and_alone(layout, title):
     head = '<!DOCTYPE html><head><title>T</title><style>p{}</style><script>let p="</p>x"</script></head>'
-    assert main_text(f"{head}<body>{LAYOUTS[layout]}<!-- <p>note</p> --></body>") == EXPECTED
+    body = LAYOUTS[layout].replace("<h1>Title</h1>", title)
+    assert main_text(f"{head}<body>{body}<!-- <p>note</p> --></body>") == EXPECTED
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("ending", LOOKALIKES)
+def test_parts_of_the_article_that_resemble_furniture_stay(ending, wrapper):
+    markup, lines = LOOKALIKES[ending]
+    page = f"<div>{MENU}</div><{wrapper}>{STORY}{markup}</{wrapper}>"
+    assert main_text(page) == "\n".join([EXPECTED, *lines])
 
 
 def test_references_are_decoded_and_white_space_is_collapsed():

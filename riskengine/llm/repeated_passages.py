@@ -5,7 +5,7 @@ with a smaller id, or further up in the same one (after Lee and others, 2022).
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from uuid import uuid4
@@ -30,7 +30,7 @@ _ARRAY_BYTES = 1 << 18
 _FINE_SHARD_BITS = 6
 
 _ORIGIN = (*DOCUMENT_KEY, "start")
-_SPANS = "id_key bigint, text_key bigint, start bigint, end bigint"
+_STRETCHES = "id_key bigint, text_key bigint, start bigint, end bigint, content binary"
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -68,8 +68,9 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int =
 def _spans_by_document(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """A very common line, or a large family of near copies, can make a shard of any size.
 
-    Such shards are dealt out again with whole windows as anchors. That costs a row per byte, but
-    leaves shards whose size no data can raise.
+    Such a shard is first searched in parts, which settles all but the first occurrences in each part;
+    of near copies, little more than their edits is left. That rest is dealt out again with whole
+    windows as anchors. It costs a row per window, but leaves shards whose size no data can raise.
     """
     if window < 1:
         raise ValueError("a repeat has at least one byte")
@@ -81,12 +82,13 @@ def _spans_by_document(docs: DataFrame, window: int, shard_bytes: int) -> DataFr
         sizes = runs.groupBy("shard").agg(F.sum(F.length("content")).alias("size"))
         oversized, count = materialize_counted(sizes.where(F.col("size") > shard_bytes))
         if count:
-            crowded = materialize(runs.join(oversized, "shard", "semi").drop("shard"))
-            finer, copies = _distinct_runs(fine, crowded)
+            part = F.pmod(F.xxhash64(*_ORIGIN), F.ceil(F.col("size") / shard_bytes))
+            parts = runs.join(oversized, "shard").withColumn("shard", F.xxhash64("shard", part))
+            sifted = materialize(_searched(parts.drop("size"), window, with_firsts=True))
+            finer, copies = _distinct_runs(fine, sifted.where("content IS NOT NULL").drop("end"))
             runs = runs.join(oversized, "shard", "anti").unionByName(finer)
-            spans.append(copies)
-        by_shard = runs.repartition("shard").sortWithinPartitions("shard")
-        spans.append(by_shard.mapInArrow(partial(_search_shards, window=window), _SPANS))
+            spans += [sifted.where("content IS NULL").drop("content"), copies]
+        spans.append(_searched(runs, window, with_firsts=False).drop("content"))
         return scope.keep(_merged(reduce(DataFrame.unionByName, spans)))
 
 
@@ -99,21 +101,30 @@ def _distinct_runs(sharding: Sharding, pieces: DataFrame) -> tuple[DataFrame, Da
     return firsts.drop("end"), copies
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _searched(runs: DataFrame, window: int, with_firsts: bool) -> DataFrame:
+    """The spans that repeat inside their shard and, if asked for, all others with their `content`."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_stretches(some, window, with_firsts) for some in _whole_shards(batches))
+
+    return runs.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, _STRETCHES)
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     runs, size = [], 0
     for _, shard in groupby(rows_of(batches), itemgetter("shard")):
         for run in shard:
             runs.append(run)
             size += len(run["content"])
         if size >= _ARRAY_BYTES:
-            yield _later_occurrences(runs, window)
+            yield runs
             runs, size = [], 0
     if runs:
-        yield _later_occurrences(runs, window)
+        yield runs
 
 
-def _later_occurrences(runs: list[dict], window: int) -> pa.RecordBatch:
-    """The spans of those windows in the runs that have an equal at an earlier origin."""
+def _stretches(runs: list[dict], window: int, with_firsts: bool) -> pa.RecordBatch:
+    """Cut the runs into stretches of windows that have an equal at an earlier origin, or have none."""
     runs = sorted(runs, key=itemgetter(*_ORIGIN))
     id_key, text_key, start = (np.array([run[name] for run in runs], np.int64) for name in _ORIGIN)
     sizes = np.array([len(run["content"]) for run in runs])
@@ -122,23 +133,27 @@ def _later_occurrences(runs: list[dict], window: int) -> pa.RecordBatch:
     order = suffix_array(data)
     group = np.cumsum(permuted_common_prefixes(data, order)[order] < window)
     run, step = expanded(sizes)
-    in_one_run = (step + window <= sizes[run])[order]
-    order, group = order[in_one_run], group[in_one_run]
+    is_window = step + window <= sizes[run]
+    order, group = order[is_window[order]], group[is_window[order]]
 
     run_origin = (np.cumsum(run_heads(id_key, text_key)) << 32) + start
     origin = (run_origin[run] + step)[order]
     heads = np.flatnonzero(run_heads(group))
     earliest = np.repeat(np.minimum.reduceat(origin, heads), np.diff(heads, append=len(order)))
-    later = np.sort(order[origin > earliest])
+    is_later = np.zeros(len(data), bool)
+    is_later[order[origin > earliest]] = True
 
-    opens = run_heads(later - np.arange(len(later)), run[later])
-    first, last = later[opens], later[np.roll(opens, -1)]
+    places = np.flatnonzero(is_window if with_firsts else is_later)
+    opens = run_heads(places - np.arange(len(places)), run[places], is_later[places])
+    first, last = places[opens], places[np.roll(opens, -1)]
+    content = [None if is_later[at] else data[at:end].tobytes() for at, end in zip(first, last + window)]
     return pa.record_batch(
         {
             "id_key": id_key[run[first]],
             "text_key": text_key[run[first]],
             "start": start[run[first]] + step[first],
             "end": start[run[last]] + step[last] + window,
+            "content": pa.array(content, pa.binary()),
         }
     )
 

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskengine.llm.repeated_passages import SHARD_BYTES, cut_repeats, find_repeats
+from riskengine.llm.shards import Sharding
 from riskengine.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support.compare import records, values
@@ -72,6 +73,21 @@ def test_spans_equal_those_from_remembering_every_window(spark_without_broadcast
     assert found(docs, 100, shard_bytes) == removed_by_hand(texts, 100)
 
 
+def test_of_a_large_family_of_near_copies_little_is_dealt_out_window_by_window(spark, monkeypatch):
+    base = prose(500, "family")
+    texts = [f"{base[:at]}#{base[at:]}" for at in range(0, len(base), 15)]
+    runs, dealt = Sharding.runs, []
+
+    def measuring(sharding, pieces):
+        dealt.append(pieces.selectExpr("sum(length(content) - 99)").first()[0])
+        return runs(sharding, pieces)
+
+    monkeypatch.setattr(Sharding, "runs", measuring)
+    assert found(documents(spark, list(enumerate(texts))), 100, 200_000) == removed_by_hand(texts, 100)
+    by_anchor, by_window = dealt
+    assert by_window < by_anchor / 10
+
+
 def test_short_windows_over_few_letters(spark):
     random = Random(11)
     texts = ["".join(random.choices("abé", k=random.randrange(80))) for _ in range(60)]

@@ -64,7 +64,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_documents: int) ->
 
     buckets = _thinned(_shared_buckets(nodes), docs, nodes, similarity, block_documents)
     clusters = link_within_groups(buckets, partial(_by_sketch, similarity), F.lit(1), block_documents)
-    members = _groups_to_confirm(clusters, buckets, block_documents * similarity.banding[0])
+    members = _groups_to_confirm(clusters, buckets, block_documents * similarity.banding[0], block_documents)
     members = members.join(_full_sets(docs, nodes.join(clusters, "node", "semi"), similarity), "node")
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)
     components = link_within_groups(members, partial(_by_full_sets, similarity), weight, block_documents)
@@ -133,17 +133,35 @@ def _thinned(
     return materialize(buckets.join(crowded, "group", "anti").unionByName(staying.select(buckets.columns)))
 
 
-def _groups_to_confirm(clusters: DataFrame, buckets: DataFrame, largest: int) -> DataFrame:
+def _groups_to_confirm(clusters: DataFrame, buckets: DataFrame, largest: int, block: int) -> DataFrame:
     """A cluster is one group, so that each full set travels once instead of once for every band.
 
-    In a huge cluster most pairs are no candidates at all. There the buckets stay the groups.
+    In a huge cluster most pairs may be no candidates at all. There only its core is one group, and
+    the buckets that reach beyond the core stay groups of their own.
     """
     huge, count = materialize_counted(clusters.groupBy("component").count().where(F.col("count") > largest))
     as_group = F.col("component").alias("group")
     if not count:
         return clusters.select(as_group, "node")
-    by_bucket = buckets.join(clusters.join(huge, "component", "semi"), "node", "semi").select("group", "node")
-    return clusters.join(huge, "component", "anti").select(as_group, "node").unionByName(by_bucket)
+    in_huge = clusters.join(huge, "component", "semi")
+    placed = materialize(buckets.select("group", "node").join(in_huge, "node"))
+    cores = _cores(placed, block)
+    reaching_out = placed.join(cores, "node", "anti").select("group").distinct()
+    by_bucket = placed.join(materialize(reaching_out), "group", "semi").select("group", "node")
+    whole = clusters.join(huge, "component", "anti").unionByName(cores)
+    return materialize(whole.select(as_group, "node").unionByName(by_bucket))
+
+
+def _cores(placed: DataFrame, block: int) -> DataFrame:
+    """The nodes of a cluster's buckets above `block`, if they make fewer pairs together than apart.
+
+    That holds for a large family of near copies, which fills one bucket in every band.
+    """
+    crowded = materialize(placed.groupBy("component", "group").count().where(F.col("count") > block))
+    members = materialize(placed.join(crowded, "group", "semi").select("component", "node").distinct())
+    apart = crowded.groupBy("component").agg(F.sum(F.pow("count", 2)).alias("pairs"))
+    dense = members.groupBy("component").count().join(apart, "component").where("pow(count, 2) <= pairs")
+    return members.join(materialize(dense), "component", "semi")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:

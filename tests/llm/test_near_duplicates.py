@@ -52,14 +52,29 @@ def test_groups_equal_those_from_comparing_all_pairs(spark_without_broadcast, wi
     assert values(found) == grouped_by_hand(texts, width)
 
 
-def test_a_huge_cluster_is_confirmed_bucket_by_bucket_with_the_same_result(spark, monkeypatch):
+@pytest.mark.parametrize("block", [2048, 12])
+def test_a_huge_cluster_is_confirmed_bucket_by_bucket_with_the_same_result(spark, monkeypatch, block):
     to_confirm = near_duplicates._groups_to_confirm
-    monkeypatch.setattr(near_duplicates, "_groups_to_confirm", lambda *frames: to_confirm(*frames[:2], 10))
+    monkeypatch.setattr(near_duplicates, "_groups_to_confirm", lambda *args: to_confirm(*args[:2], 10, block))
     texts = awkward_texts()
     found = near_duplicate_groups(documents(spark, list(enumerate(texts))))
     assert values(found) == grouped_by_hand(texts, 5)
 
 
+def test_the_full_sets_of_a_huge_family_travel_once_and_not_for_every_band(spark, monkeypatch):
+    texts = [f"{numbered(0, at)} edit {numbered(at + 1, 600)}" for at in range(600)]
+    link, sizes = near_duplicates.link_within_groups, []
+
+    def measuring(members, *options):
+        sizes.append(members.count())
+        return link(members, *options)
+
+    monkeypatch.setattr(near_duplicates, "link_within_groups", measuring)
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts))), block_documents=8)
+    assert values(found, "component_id") == [0] * len(texts)
+    assert sizes[-1] == len(texts)
+
+
 def test_documents_that_share_only_boilerplate_are_not_all_compared(spark, monkeypatch):
     texts = [f"{numbered(0, 79, 'menu')} {numbered(0, 25, f'own{number}_')}" for number in range(400)]
     texts.append(texts[0] + " and more")

@@ -27,7 +27,9 @@ def top_per_key(
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """De-duplicate; unlike `dropDuplicates`, the order decides which copy stays."""
-    return top_per_key(rows, key, order, 1, "_copy").drop("_copy")
+    taken = {name.lower() for name in rows.columns}
+    rank = next(name for name in map("_copy{}".format, range(len(taken) + 1)) if name not in taken)
+    return top_per_key(rows, key, order, 1, rank).drop(rank)
 
 
 def top_ranked(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:

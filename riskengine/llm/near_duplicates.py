@@ -47,12 +47,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, unchanged; of rows with equal id and text, one."""
+    """The rows that `near_duplicate_groups` keeps, unchanged.
+
+    Of rows with equal id and text, the one with the least hash of all its columns stays.
+    """
     with ScratchScope(docs.sparkSession) as scope:
         verdicts = _verdicts(docs, similarity, block_documents)
         kept = scope.keep(verdicts.where("kept").groupBy(*DOCUMENT_KEY).count())
     survivors = docs.join(kept, same_document(docs, kept), "semi")
-    return survivors if kept.where("count > 1").isEmpty() else survivors.dropDuplicates(["doc_id", "text"])
+    if kept.where("count > 1").isEmpty():
+        return survivors
+    return first_per_key(survivors, ["doc_id", "text"], [F.xxhash64(F.to_json(F.struct("*")))])
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:

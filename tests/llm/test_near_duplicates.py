@@ -8,6 +8,7 @@ from riskengine.llm import near_duplicates
 from riskengine.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from riskengine.llm.odd_sketches import MISS_CHANCE, Similarity, estimated_similarity
 from riskengine.llm.texts import TextBlock
+from riskengine.sources.scratch import small_frame
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
 from tests.support.compare import values
 
@@ -115,5 +116,13 @@ def test_the_filter_keeps_one_row_of_each_group_whatever_the_ids(spark):
     assert values(kept, "doc_id", "text") == sorted([(5, one), (5, other)]) + loners
 
 
+def test_the_same_one_of_repeated_rows_stays_in_any_order(spark):
+    rows = [(1, prose(50, 1), source, {"a": 1}) for source in "abcd"]
+    schema = "doc_id bigint, text string, _copy0 string, tags map<string, int>"
+    frames = (small_frame(spark, some, schema) for some in (rows, rows[::-1]))
+    one, other = (values(drop_near_duplicates(docs), "_copy0") for docs in frames)
+    assert one == other and len(one) == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

@@ -19,30 +19,47 @@ from riskengine.llm.tokenizing import Encoder
 from riskengine.session import start_session
 from riskengine.sources.scratch import ScratchScope
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches from now on, unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the heap, and the operators work in smaller slices.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, too short, repetitive or strewn with symbols."""
+    _limit_batches(spark)
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep one row: that with the least id, null last."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes that came before, and count `n_chars` anew. Texts left empty go."""
+    _limit_batches(spark)
     rest = cut_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
     return rest.where(F.col("n_chars") > 0)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote ten words of a benchmark item, or all of a shorter one."""
+    _limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every document into sequences whose lengths are powers of two, with their ids and checksum."""
+    _limit_batches(spark)
     sequences = pack_sequences(docs, Encoder())
     return sequences.withColumns({"ids_crc32": F.crc32("ids"), "offset": F.lit(0).cast("bigint")})
 

@@ -16,12 +16,14 @@ def _epoch() -> Column:
 def parse_minute(text: Column) -> Column:
     """Read `yyyy/MM/dd HH:mm` as a UTC time; null for any other shape or an impossible time.
 
-    A shape test followed by a cast takes a fraction of the time of a format-driven parse.
+    A shape test followed by arithmetic takes a fraction of the time of a format-driven parse.
     """
-    dashed = F.replace(text, F.lit("/"), F.lit("-"))
-    well_formed = text.rlike(r"^(?!0000)\d{4}/\d\d/\d\d \d\d:\d\d\z")
-    wall_clock = F.when(well_formed, dashed.try_cast("timestamp_ntz"))
-    return F.timestamp_seconds((wall_clock - _epoch()).cast("long"))
+    places = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))
+    *date, hour, minute = (F.substring(text.cast("binary"), *place).cast("string") for place in places)
+    well_formed = text.rlike(r"^(?!0000)\d{4}/\d\d/\d\d (?:[01]\d|2[0-3]):[0-5]\d\z")
+    days = F.unix_date(F.concat_ws("-", *date).try_cast("date")).cast("long")
+    seconds = days * DAY + hour.try_cast("int") * HOUR + minute.try_cast("int") * 60
+    return F.when(well_formed, F.timestamp_seconds(seconds))
 
 
 def parse_leading_date(text: Column) -> Column:

@@ -14,7 +14,6 @@ from riskengine.silver.load import silver_folders
 from riskengine.silver.tables import SILVER_SOURCES
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.paths import SharedPath
-from riskengine.sources.scratch import write_and_reread
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +37,8 @@ def publish(lake: Lakehouse, table: str) -> int | None:
     source = newest_silver(lake, table)
     if source is None:
         return None
-    staged = write_and_reread(lake.spark.read.parquet(source.uri), lake.home / "staging" / table)
-    rows = staged.count()
-    verify_row_count(table, lake.replace(table, staged, built_from=SILVER_SOURCES.get(table, ())), rows)
+    rows = lake.load(table, lake.spark.read.parquet(source.uri), built_from=SILVER_SOURCES.get(table, ()))
+    verify_row_count(table, lake[table], rows)
     return rows
 
 

@@ -132,6 +132,22 @@ class Lakehouse:
         self._record_write(table, **layout, built_from=sources, settings=dict(settings or {}))
         return self.spark.table(self.full_name(table))
 
+    def load(self, table: str, rows: DataFrame, built_from: Iterable[str] = ()) -> int:
+        """Replace the table by way of its cleared staging folder, and return the rows counted there.
+
+        The staged files become the table's own, so the rows are encoded only once.
+        """
+        slot, sources = 1 - self.record(table).slot, self.revisions(built_from)
+        staging, target = self.home / "staging" / checked_name(table), self._slot(table, slot)
+        rows.write.parquet(staging.uri, "overwrite", None, "snappy")
+        staged = self.spark.read.schema(rows.schema).parquet(staging.uri).count()
+        rows.limit(0).write.parquet(target.uri, "overwrite")
+        for name in staging.names():
+            (staging / name).move_to(target / name)
+        layout = {"slot": slot, "partition_by": None, "columns": dict(rows.dtypes), "renamed": {}}
+        self._record_write(table, **layout, built_from=sources, settings={})
+        return staged
+
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         record = self.record(table)
         if not record.revision:

@@ -82,6 +82,10 @@ class SharedPath:
         finally:
             stream.close()
 
+    def move_to(self, target: "SharedPath") -> None:
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     def is_complete(self) -> bool:
         """Whether the write that made this folder ran to its end."""
         return (self / COMPLETE_MARKER).exists()

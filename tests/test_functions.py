@@ -100,3 +100,12 @@ def test_header_names_are_normalised_and_repeats_numbered(check):
         return csv_text.numbered_repeats(csv_text.plain_names(csv_text.split_record(line)))
 
     check(names, "string", {"From Bank,A.b,X,x,,X": ["from_bank", "a_b", "x", "x_1", None, "x_2"]})
+
+
+def test_minutes_are_parsed_at_the_ends_of_the_clock_and_the_calendar(check):
+    seconds = {
+        "0001/01/01 00:00": -62_135_596_800, "1582/10/10 00:00": -12_219_724_800, "1969/12/31 23:59": -60,
+        "9999/12/31 23:59": 253_402_300_740, "2025/03/09 12:60": None, "2025/13/01 00:00": None,
+        "2025/01/00 00:00": None, "２025/03/09 02:30": None,
+    }
+    check(lambda text: F.unix_seconds(clock.parse_minute(text)), "string", seconds)

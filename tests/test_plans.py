@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from riskengine.plans import refresh
 from riskengine.plans.audit import FAILED, OK, SKIPPED, AuditLog, Step
@@ -9,6 +10,7 @@ from riskengine.quality.scans import ColumnTest
 from riskengine.silver.load import SilverLoad, silver_folders
 from riskengine.sources.feeds import Feeds
 from riskengine.sources.lakehouse import Lakehouse
+from riskengine.sources.paths import SharedPath
 from riskengine.sources.scratch import small_frame, write_and_reread
 from tests.support.compare import records, values
 from tests.support.failures import stopping_in
@@ -115,3 +117,27 @@ def test_the_audit_report_shows_lineage_history_and_slowdowns(lake):
         (2, None, 10, False, 2, ["unique(id)"]),
         (3, 2, 10, True, 2, ["unique(id)"]),
     ]
+
+
+def test_a_publication_encodes_the_rows_once(lake, monkeypatch):
+    leave_silver_folder(lake, 1, TEXTS, files=3)
+    written, original = [], DataFrameWriter.parquet
+
+    def counting(writer, path, *args, **options):
+        original(writer, path, *args, **options)
+        written.append(lake.spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    assert publish(lake, "t") == sum(written) == len(TEXTS)
+    assert values(lake["t"], "text") == TEXTS
+
+
+def test_a_stopped_publication_leaves_the_old_table_and_doubles_nothing(lake):
+    leave_silver_folder(lake, 1, ["old"])
+    publish(lake, "t")
+    leave_silver_folder(lake, 2, TEXTS, files=3)
+    with stopping_in(SharedPath, "move_to", after=True):
+        publish(lake, "t")
+    assert values(lake["t"], "text") == ["old"]
+    publish(lake, "t")
+    assert values(lake["t"], "text") == TEXTS

@@ -17,7 +17,7 @@ from riskengine.functions.clock import utc_date
 from riskengine.parallel import run_together
 from riskengine.sources.landing import CSV, DATE, DatedFolders, distinct_dates
 from riskengine.sources.paths import SharedPath
-from riskengine.sources.scratch import write_and_reread
+from riskengine.sources.scratch import ScratchScope, write_and_reread
 
 log = logging.getLogger(__name__)
 
@@ -85,16 +85,23 @@ def ingest_ticker_files(
 def land_feed(rows: DataFrame, landing: DatedFolders, *subfolders: str) -> list[date]:
     """Land an already typed feed by the date of each delivery; return the dates that were new.
 
-    A landed date is left as it is, with a warning if the feed now holds more rows for it.
+    A landed date is left as it is, with a warning if the feed now holds more rows for it. Rows
+    are shuffled only if the dates are so mixed that writing them as they lie would leave many files.
     """
     dated = rows.withColumn(DATE, utc_date("ingestion_timestamp"))
-    delivered = dict(dated.groupBy(DATE).count().collect())
+    pieces = dated.withColumn("task", F.spark_partition_id()).groupBy(DATE, "task").count()
+    layout = pieces.groupBy(DATE).agg(F.sum("count"), F.count("*"), F.max("task")).collect()
+    delivered = {day: size for day, size, _, _ in layout}
     new_dates = landing.missing(delivered)
     if len(new_dates) < len(delivered):
         for day, landed in sorted(landing.read(rows.schema).groupBy(DATE).count().collect()):
             if delivered.get(day, 0) > landed:
                 log.warning("%s lacks %d rows that came later", landing.folder(day), delivered[day] - landed)
-    landing.land(dated, new_dates, *subfolders)
+    files = sum(writers for day, _, writers, _ in layout if day in new_dates)
+    tasks = max((last + 1 for *_, last in layout), default=0)
+    is_mixed = files > 2 * (tasks + len(new_dates))
+    with ScratchScope(rows.sparkSession):
+        landing.land(dated, new_dates, *subfolders, gather=is_mixed or bool(subfolders))
     return new_dates
 
 

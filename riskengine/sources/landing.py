@@ -64,15 +64,16 @@ class DatedFolders:
         """Those of the dates that still have to be landed."""
         return sorted(set(days) - set(self.complete_dates()))
 
-    def land(self, rows: DataFrame, days: Collection[date], *subfolders: str) -> None:
+    def land(self, rows: DataFrame, days: Collection[date], *subfolders: str, gather: bool = True) -> None:
         """Write the rows whose `date` is one of the days, replacing what a stopped run left.
 
         Rebalancing gives each folder full-sized files and spreads a huge day over many tasks.
+        Rows that already lie together by date need no such shuffle to `gather` them.
         """
         if not days:
             return
         due = rows.where(F.col(DATE).isin(list(days)))
-        self._write(due.hint("rebalance", DATE, *subfolders), *subfolders)
+        self._write(due.hint("rebalance", DATE, *subfolders) if gather else due, *subfolders)
         for day in days:
             self.folder(day).mark_complete()
 

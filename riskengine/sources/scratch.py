@@ -23,7 +23,10 @@ from riskengine.parallel import run_together
 from riskengine.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SCOPE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 _open_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
 
@@ -58,10 +61,11 @@ class ScratchScope:
     """A `with` block that frees the scratch folders made inside it, but for the results it keeps.
 
     Shuffle files go as each of its queries ends, instead of whenever the JVM collects garbage.
+    A task that writes to a few partitions keeps a file open for each, instead of spilling a sort.
     """
 
-    # For each session, the cleanup setting that each of its open scopes found, in any thread.
-    _settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+    # For each session, the settings that each of its open scopes found, in any thread.
+    _settings: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
     _changing = Lock()
 
     def __init__(self, spark: SparkSession):
@@ -70,8 +74,9 @@ class ScratchScope:
 
     def __enter__(self) -> "ScratchScope":
         with self._changing:
-            self._settings.setdefault(self.spark, []).append(self.spark.conf.get(SHUFFLE_CLEANUP_SETTING))
-            self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            found = {name: self.spark.conf.get(name) for name in SCOPE_SETTINGS}
+            self._settings.setdefault(self.spark, []).append(found)
+            self._set(SCOPE_SETTINGS)
         self._outer = _open_scope.get()
         _open_scope.set(self)
         return self
@@ -83,10 +88,14 @@ class ScratchScope:
     def __exit__(self, *error) -> None:
         _open_scope.set(self._outer)
         with self._changing:
-            self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._settings[self.spark].pop())
+            self._set(self._settings[self.spark].pop())
         for folder in self.folders:
             folder.remove()
 
+    def _set(self, settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            self.spark.conf.set(name, value)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder that lasts until the open `ScratchScope` ends, or else the application."""

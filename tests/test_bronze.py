@@ -12,6 +12,7 @@ from riskengine.sources.paths import SharedPath
 from tests.support.compare import values
 from tests.support.failures import stopping_in
 from tests.support.rows import day, file_lines, frame, price
+from tests.support.shuffles import plan_of
 
 HEADER = "Bank Name,Bank ID"
 
@@ -99,3 +100,19 @@ def test_only_the_current_file_of_the_newest_folder_is_read(spark, lake, names,
     current = ingest.current_file(landing, pulls.schema)
     assert values(current, "landing_date", "file_name") == [(day(2), chosen)]
     assert len(current.inputFiles()) == 1
+
+
+@pytest.mark.parametrize(("day_of_row", "is_shuffled"), [("id div 100", False), ("id % 8", True)])
+def test_a_feed_is_shuffled_only_if_its_dates_are_mixed(spark, lake, monkeypatch, day_of_row, is_shuffled):
+    delivered = f"timestamp_seconds(({day_of_row}) * 86400) AS ingestion_timestamp"
+    rows = spark.range(800, numPartitions=8).selectExpr("id", delivered)
+    landing, plans, original = DatedFolders(lake.home / "landed"), [], DatedFolders._write
+
+    def noting(folders, dated, *subfolders):
+        plans.append(plan_of(dated))
+        original(folders, dated, *subfolders)
+
+    monkeypatch.setattr(DatedFolders, "_write", noting)
+    assert len(ingest.land_feed(rows, landing)) == landing.root.data_files()[0] == 8
+    assert ["Exchange" in plan for plan in plans] == [is_shuffled]
+    assert values(landing.read(rows.schema), "id") == list(range(800))

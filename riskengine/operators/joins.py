@@ -1,8 +1,10 @@
 """Look values up for a large table in which a single key may hold much of the rows."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskengine.sources.scratch import materialize
@@ -11,6 +13,9 @@ ROWS_PER_SALT = 10_000
 MAX_SALTS_PER_KEY = 100_000
 MAX_HOT_KEYS = 10_000
 
+# A sieve has at most so many 64-bit words, however many keys it stands for.
+SIEVE_WORDS = 2**19
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size statistics put the rows within the session's broadcast threshold."""
@@ -18,6 +23,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def sieved(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and those that surely have none. Null is a key too.
+
+    No row is shuffled: each key sets four bits of a Bloom filter, which is broadcast. More keys
+    only make the first part larger. Keys of another type hash differently, and rule no row out.
+    """
+    if rows.select(*on).dtypes != keys.select(*on).dtypes:
+        return rows, rows.limit(0)
+    fingerprint = F.xxhash64(*on)
+    word = F.shiftrightunsigned(fingerprint, 24) % SIEVE_WORDS
+    places = (F.shiftrightunsigned(fingerprint, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    matched = partial(rows.join, F.broadcast(sieve), passes)
+    return matched("left_semi"), matched("left_anti")
+
+
+def narrowed(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows that have one of the keys and few others, so that a join with them shuffles little."""
+    return sieved(rows, keys, on)[0]
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -38,11 +67,24 @@ def lookup(
         dimension = materialize(dimension)
     if fits_broadcast(dimension):
         joined = facts.join(F.broadcast(dimension), list(on), how)
+    elif how == "left_semi" and counted_in is None:
+        joined = _sieved_semi_join(facts, dimension, on, spread_by)
     else:
         joined = salted_join(facts, dimension, on, spread_by, how, counted_in)
     return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 
 
+def _sieved_semi_join(
+    facts: DataFrame, keys: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """The facts stay where they are if the keys that pass the sieve by mistake can be broadcast."""
+    candidates = narrowed(facts, keys, on).where(reduce(and_, (F.col(name).isNotNull() for name in on)))
+    strays = materialize(candidates.select(*on).distinct().exceptAll(keys.select(*on)).hint("rebalance"))
+    if fits_broadcast(strays):
+        return candidates.join(F.broadcast(strays), list(on), "left_anti")
+    return salted_join(candidates, keys, on, spread_by, "left_semi")
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

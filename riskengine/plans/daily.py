@@ -25,8 +25,8 @@ from riskengine.silver.load import SilverLoad, silver_folders
 from riskengine.silver.tables import ACCOUNTS, SILVER_SOURCES, STOCKS, TRANSFERS
 from riskengine.silver.transactions import WatchLists
 from riskengine.sources.feeds import DELIVERED_FEEDS, Feeds
-from riskengine.sources.lakehouse import Lakehouse
-from riskengine.sources.landing import DATE, DatedFolders
+from riskengine.sources.lakehouse import COMPRESSION, Lakehouse
+from riskengine.sources.landing import DATE, DatedFolders, FileFormat
 from riskengine.sources.scratch import ScratchScope
 
 log = logging.getLogger(__name__)
@@ -140,7 +140,7 @@ class _DailyRun:
         return run_together(self.lake.spark, [partial(action, name) for name in names])
 
     def _landing(self, feed: str) -> DatedFolders:
-        return DatedFolders(self.lake.home / "bronze" / feed)
+        return DatedFolders(self.lake.home / "bronze" / feed, FileFormat("parquet", COMPRESSION))
 
     def _landed(self, feed: str) -> DataFrame:
         return self._landing(feed).read(self.feeds[feed].schema).drop(DATE)

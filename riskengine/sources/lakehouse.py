@@ -19,6 +19,9 @@ from riskengine.parallel import run_together
 from riskengine.sources.paths import SharedPath
 from riskengine.sources.scratch import scratch_folder
 
+# Zstandard at its fastest level: smaller files than Snappy's, for little more work.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _CLAIM = "riskengine tables in "
 _registering = Lock()
 
@@ -126,8 +129,8 @@ class Lakehouse:
         `built_from` names the feeds and tables that they come from, and `settings` how.
         """
         slot, sources = 1 - self.record(table).slot, self.revisions(built_from)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._slot(table, slot).uri, "overwrite", partition_by, "snappy")
+        writer = rows.write.options(partitionOverwriteMode="static", **COMPRESSION)
+        writer.parquet(self._slot(table, slot).uri, "overwrite", partition_by)
         layout = {"slot": slot, "partition_by": partition_by, "columns": dict(rows.dtypes), "renamed": {}}
         self._record_write(table, **layout, built_from=sources, settings=dict(settings or {}))
         return self.spark.table(self.full_name(table))
@@ -139,7 +142,7 @@ class Lakehouse:
         """
         slot, sources = 1 - self.record(table).slot, self.revisions(built_from)
         staging, target = self.home / "staging" / checked_name(table), self._slot(table, slot)
-        rows.write.parquet(staging.uri, "overwrite", None, "snappy")
+        rows.write.options(**COMPRESSION).parquet(staging.uri, "overwrite")
         staged = self.spark.read.schema(rows.schema).parquet(staging.uri).count()
         rows.limit(0).write.parquet(target.uri, "overwrite")
         for name in staging.names():
@@ -154,7 +157,8 @@ class Lakehouse:
             self.replace(table, rows, partition_by)
             return
         typed = rows.select(*(F.col(name).cast(kind) for name, kind in record.columns.items()))
-        typed.write.parquet(self._slot(table, record.slot).uri, "append", record.partition_by, "snappy")
+        writer = typed.write.options(**COMPRESSION)
+        writer.parquet(self._slot(table, record.slot).uri, "append", record.partition_by)
         self._record_write(table)
 
     def replace_partitions(
@@ -173,8 +177,8 @@ class Lakehouse:
         if not self.exists(table):
             self.replace(table, rows, partition_by, built_from)
             return sorted(seen.get["values"])
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location(table).uri, "overwrite", partition_by, "snappy")
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **COMPRESSION)
+        writer.parquet(self.location(table).uri, "overwrite", partition_by)
         self._empty(table, set(map(str, covering)) - set(seen.get["values"]))
         self._record_write(table, built_from=self.revisions(built_from))
         return sorted(seen.get["values"])

@@ -16,6 +16,7 @@ from riskengine.operators.sampling import random_sample
 from riskengine.operators.scaling import fit_scaling, standardized
 from riskengine.sources.scratch import materialize, small_frame
 from tests.support.compare import assert_same_rows, values
+from tests.support.shuffles import largest_shuffle
 
 
 def skewed_facts(spark):
@@ -157,3 +158,15 @@ def test_hot_keys_are_counted_without_computing_joined_facts(spark_without_broad
     must_stay_lazy = stored.where(F.raise_error(F.col("id").cast("string")).isNull())
     names = spark_without_broadcast.range(9).selectExpr("id AS k", "-id AS name")
     assert lookup(must_stay_lazy, names, ["k"], ["id"], counted_in=stored).columns == ["id", "k", "name"]
+
+
+@pytest.mark.parametrize("words", [1, 2**19])
+def test_a_semi_join_with_many_keys_leaves_the_facts_in_place(spark, monkeypatch, words):
+    monkeypatch.setattr("riskengine.operators.joins.SIEVE_WORDS", words, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    facts = session.range(100_000).selectExpr("id", "nullif(id % 100, 4) AS k")
+    keys = materialize(session.range(0, 20_000, 2).selectExpr("nullif(id, 6) AS k"))
+    kept = lookup(facts, keys, ["k"], ["id"], "left_semi")
+    assert not fits_broadcast(keys) and largest_shuffle(kept) <= 10_000
+    assert_same_rows(kept, facts.where("k % 2 = 0 AND k != 6"))

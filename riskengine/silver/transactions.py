@@ -86,6 +86,16 @@ def is_examined_wire() -> Column:
     )
 
 
+def is_cross_currency() -> Column:
+    return F.col("receiving_currency") != F.col("payment_currency")
+
+
+def is_risky() -> Column:
+    """A currency switch, or a large wire or ACH payment. Never null."""
+    is_electronic = F.col("payment_format").isin(policy.WIRE, policy.ACH)
+    return is_true(is_cross_currency() | (is_electronic & (F.col("amount_paid") > policy.RISKY_AMOUNT)))
+
+
 def _wire_signals() -> dict[str, Column]:
     amount = F.col("amount_paid")
     return {
@@ -120,8 +130,6 @@ def assessed(transfers: DataFrame, watched: WatchLists) -> DataFrame:
     The feed hardly ever labels a wire, so a large one counts as laundering on enough signals.
     """
     payment_format, amount = F.col("payment_format"), F.col("amount_paid")
-    cross_currency = F.col("receiving_currency") != F.col("payment_currency")
-    large_electronic = payment_format.isin(policy.WIRE, policy.ACH) & (amount > policy.RISKY_AMOUNT)
     signals = _wire_signals()
     signal_count = sum(map(as_flag, signals.values()))
     convincing = is_examined_wire() & (signal_count >= policy.SIGNALS_FOR_LABEL)
@@ -131,9 +139,9 @@ def assessed(transfers: DataFrame, watched: WatchLists) -> DataFrame:
             "signal_count": signal_count,
             "source_label": F.col("is_laundering"),
             "is_laundering": F.when(convincing, 1).otherwise(F.col("is_laundering")),
-            "is_cross_currency": cross_currency,
+            "is_cross_currency": is_cross_currency(),
             "is_high_value_wire": (payment_format == policy.WIRE) & (amount > policy.HIGH_VALUE_WIRE),
-            "risk_flag": is_true(cross_currency | large_electronic),
+            "risk_flag": is_risky(),
         }
     )
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskengine.operators.joins import fits_broadcast
+from riskengine.operators.joins import fits_broadcast, sieved
 from riskengine.operators.ranking import first_per_key
 from riskengine.parallel import run_together
 from riskengine.sources.lakehouse import Lakehouse, observing_values
@@ -39,12 +39,12 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
 def _split_by_keys(stored: DataFrame, late: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The stored rows that may share a key with a late one, and the rest, which need no shuffle.
 
-    If the late keys are too many to broadcast, all stored rows count among the first.
+    If the late keys are too many to broadcast, a sieve of bounded size stands in for them.
     """
     fingerprint = F.xxhash64(*key)
     late_keys = late.select(fingerprint.alias("_late"))
     if not fits_broadcast(late_keys):
-        return stored, stored.limit(0)
+        return sieved(stored, late, key)
     matched = partial(stored.join, F.broadcast(late_keys), fingerprint == F.col("_late"))
     return matched("left_semi"), matched("left_anti")
 
@@ -79,9 +79,11 @@ class PartitionedTable:
         self.lake.append(self.name, rows, self.partition_by)
         return seen.get["values"]
 
-    def overwrite(self, rows: DataFrame, covering: Collection = (), built_from: Iterable = ()) -> list[str]:
+    def overwrite(
+        self, rows: DataFrame, covering: Collection = (), built_from: Iterable = (), gather: bool = True
+    ) -> list[str]:
         """`Lakehouse.replace_partitions`, for rows that a rerun can compute without this table."""
-        rows = self._clustered(rows)
+        rows = self._clustered(rows) if gather else rows
         return self.lake.replace_partitions(self.name, rows, self.partition_by, covering, built_from)
 
     def swap(self, rows: DataFrame, covering: Collection = ()) -> None:
@@ -141,17 +143,21 @@ class MergedTable:
         winners = self.resolve(contested.unionByName(late))
         return settled.where(~is_reopened).unionByName(safe).unionByName(winners)
 
-    def merge(self, arrivals: DataFrame, reduce: Resolver | None = None) -> list[str]:
-        """Add copies, and return the partitions touched. `reduce`, or else `resolve`, thins them first."""
+    def merge(self, arrivals: DataFrame, reduce: Resolver | None = None, gather: bool = True) -> list[str]:
+        """Add copies, and return the partitions touched. `reduce`, or else `resolve`, thins them first.
+
+        Without `gather`, rows of new partitions are not shuffled again: each task writes a file to each.
+        """
         self.settled.recover()
         reduce = reduce or self.resolve
+        settle = partial(self.settled.overwrite, gather=gather)
         if not (stored := self.lake.partitions(self.settled.name)):
-            return self.settled.overwrite(reduce(arrivals))
+            return settle(reduce(arrivals))
         is_late = self.settled.falls_in(stored)
         opened, reopened = run_together(
             self.lake.spark,
             [
-                partial(self.settled.overwrite, reduce(arrivals.where(~is_late))),
+                partial(settle, reduce(arrivals.where(~is_late))),
                 partial(self.late.append, reduce(arrivals.where(is_late))),
             ],
         )

@@ -19,6 +19,13 @@ from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.scratch import materialize, write_and_reread
 from riskengine.sources.upsert import BUCKET, BUCKETS, MergedTable, RevisedTable, rows_of_keys, with_bucket
 
+# A batch with more days is gathered by day before it is written, or it would leave many small files.
+MAX_DAYS_UNGATHERED = 64
+
+
+def _spans_many_days(batch: DataFrame) -> bool:
+    return batch.select(F.substring("txn_timestamp", 1, 10)).distinct().count() > MAX_DAYS_UNGATHERED
+
 
 @dataclass(frozen=True)
 class LiveSilver:
@@ -39,7 +46,7 @@ class LiveSilver:
         days, _ = run_together(
             batch.sparkSession,
             [
-                partial(self.table.merge, copies),
+                partial(self.table.merge, copies, gather=_spans_many_days(batch)),
                 partial(write_and_reread, transactions.rejected(batch), quarantine),
             ],
         )
@@ -73,7 +80,8 @@ class LiveQueue:
 
     Evidence is kept per account and day, and replaced for just the pairs that a batch touches. A
     correction thereby withdraws what it corrects. Rescoring reads these totals, from the buckets of
-    the batch's senders, instead of their transfers.
+    the batch's senders, instead of their transfers. A harmless transfer on a new day neither brings
+    evidence nor corrects any, so it touches no pair.
     """
 
     silver: LiveSilver
@@ -87,9 +95,12 @@ class LiveQueue:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         bucketed = partial(with_bucket, key="account_id", buckets=self.buckets)
+        settled = self.silver.table.settled
+        may_correct = settled.falls_in(settled.lake.partitions(settled.name))
         days = self.silver(batch, batch_id)
-        sent = transactions.valid_copies(batch).select("account", utc_date("ts")).toDF("account_id", DAY)
-        touched = materialize(bucketed(sent.distinct()))
+        sent = transactions.valid_copies(batch).withColumn(DAY, utc_date("ts"))
+        pairs = sent.where(transactions.is_risky() | may_correct).select("account", DAY)
+        touched = materialize(bucketed(pairs.toDF("account_id", DAY).distinct()))
 
         evidence = RevisedTable(self.silver.lake, f"{self.name}_evidence", BUCKET, ["account_id", DAY])
         of_days = queue.evidence(self.silver.table.read(days), DAY)

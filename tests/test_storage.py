@@ -15,6 +15,7 @@ from riskengine.sources.upsert import MergedTable, RevisedTable
 from riskengine.sources.versions import VersionedTable
 from tests.support.compare import values
 from tests.support.failures import stopping_in, stopping_in_swap
+from tests.support.shuffles import largest_shuffle
 
 
 @pytest.fixture
@@ -186,3 +187,12 @@ def test_a_backdated_version_does_not_hide_a_later_one_and_a_rerun_adds_none(lak
     for _ in range(2):
         assert [table.commit(rows(("a", time.day, 0)), time) for time in (second, first)] == [1, 2]
     assert [values(table.as_of(time), "version") for time in (first, second)] == [[1], [2]]
+
+
+def test_late_rows_too_many_to_broadcast_do_not_shuffle_all_settled_ones(spark_without_broadcast):
+    session = spark_without_broadcast
+    table = MergedTable(Lakehouse.temporary(session), "t", "part", ["key"], newest)
+    for version, size in enumerate((2000, 20)):
+        table.merge(session.range(size).selectExpr("nullif(id, 0) key", f"{version} version", "1 part"))
+    assert largest_shuffle(table.read()) < 100
+    assert values(table.read().groupBy("version").count()) == [(0, 1980), (1, 20)]

@@ -176,3 +176,12 @@ def test_streamed_scores_equal_those_of_the_batch_run(spark, lake, awkward_dir):
     assert Detector.is_stored(lake)
     in_batch = detect(Silver(spark, awkward_dir).stored_transactions).scored
     assert_same_rows(streamed, in_batch.select(streamed.columns))
+
+
+def test_harmless_transfers_on_a_new_day_rescore_no_account(spark, lake, deliver):
+    register = accounts.clean(frame(spark, "raw_accounts", [account()]))
+    queue = LiveQueue(LiveSilver(lake, watch_lists(spark)), register)
+    deliver(queue, [transfer(1, is_laundering=1, payment_currency="Yen")])
+    files = sorted(queue.read().inputFiles())
+    assert values(deliver(queue, [transfer(50, 3)]), "account_id", "priority_score") == [("A", 80)]
+    assert sorted(queue.read().inputFiles()) == files

@@ -12,7 +12,7 @@ from riskengine.functions.labels import first_match
 from riskengine.functions.numbers import count_ones, is_true, sum_or_zero
 from riskengine.gold.market import with_market
 from riskengine.gold.senders import ANALYST_NAMES, TRANSFER_KEY
-from riskengine.operators.joins import lookup
+from riskengine.operators.joins import lookup, narrowed
 from riskengine.operators.ranking import first_per_key
 from riskengine.sources.lakehouse import Lakehouse
 from riskengine.sources.landing import distinct_dates
@@ -93,7 +93,8 @@ class Assessments:
         """The last valid reply of each day on each known transfer, with the transfer's columns."""
         last_first = [F.desc("assessed_at"), F.desc("reply_id")]
         final = first_per_key(self._valid, ["run_date", *TRANSFER_KEY], last_first)
-        return final.drop("reply_text", "reason").join(self._transfers, list(TRANSFER_KEY))
+        assessed = narrowed(self._transfers, self._valid, TRANSFER_KEY)
+        return final.drop("reply_text", "reason").join(assessed, list(TRANSFER_KEY))
 
     def rejected(self, stored_findings: DataFrame) -> DataFrame:
         """The replies that are invalid or ask about an unknown transfer, each once, with a reason."""

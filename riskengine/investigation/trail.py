@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskengine.functions.numbers import is_true
 from riskengine.gold.senders import ANALYST_NAMES, TRANSFER_KEY, sending_history
-from riskengine.operators.joins import lookup
+from riskengine.operators.joins import lookup, narrowed
 from riskengine.operators.ranking import ascending, first_per_key
 from riskengine.silver import transactions
 from riskengine.sources.scratch import materialize
@@ -21,7 +21,7 @@ def findings_trail(findings: DataFrame, scored: DataFrame, silver: DataFrame, ra
     key = list(TRANSFER_KEY)
     silver_names = {new: old for old, new in ANALYST_NAMES.items()}
     wanted = findings.select(key).distinct().withColumnsRenamed(silver_names)
-    copies = transactions.valid_copies(raw, *_STAMPS)
+    copies = materialize(narrowed(transactions.valid_copies(raw, *_STAMPS), wanted, transactions.KEY))
     copies = materialize(lookup(copies, wanted, transactions.KEY, copies.columns, "left_semi"))
     deliveries = copies.groupBy(*transactions.KEY).agg(
         F.count("*").alias("copy_count"), F.min("ingestion_timestamp").alias("first_ingested_at")
@@ -32,9 +32,10 @@ def findings_trail(findings: DataFrame, scored: DataFrame, silver: DataFrame, ra
         .join(deliveries, list(transactions.KEY))
     )
     resent = F.col("kept_ingested_at") > F.greatest("assessed_at", "first_ingested_at")
+    labels = sending_history(silver).select(*key, F.col("is_fraud").alias("is_laundering"))
     return (
-        findings.join(scored.select(*key, "rule_flag"), key, "left")
-        .join(sending_history(silver).select(*key, F.col("is_fraud").alias("is_laundering")), key, "left")
+        findings.join(narrowed(scored.select(*key, "rule_flag"), findings, key), key, "left")
+        .join(narrowed(labels, findings, key), key, "left")
         .join(kept.withColumnsRenamed(ANALYST_NAMES), key, "left")
         .select(
             "run_date", *key, "reply_id", "assessed_at", "anomaly_score", "rule_flag", "is_laundering",

@@ -14,7 +14,7 @@ from riskengine.detection.model import AnomalyModel, confidence_tier, fit_and_sc
 from riskengine.detection.rules import with_rule_flags
 from riskengine.functions.labels import spells
 from riskengine.functions.numbers import as_flag
-from riskengine.gold.activity import corridor_totals
+from riskengine.gold.activity import corridor_figures
 from riskengine.gold.senders import TRANSFER_KEY, aml_risk_indicators
 from riskengine.operators.scaling import SEGMENT, fit_scaling, standardized, z_names
 from riskengine.parallel import run_together
@@ -29,6 +29,9 @@ FEATURES = (
     "amount_x_cross_ccy", "amount_x_wire",
 )
 
+# The silver columns that detection never reads.
+UNUSED_COLUMNS = ("account_1", "amount_received")
+
 
 def with_features(rows: DataFrame) -> DataFrame:
     amount, payment_format = F.col("amount"), F.col("payment_format")
@@ -54,7 +57,7 @@ def _population(silver: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
 
 
 def _corridor_records(silver: DataFrame) -> DataFrame:
-    return materialize(corridor_records(corridor_totals(silver)))
+    return materialize(corridor_records(corridor_figures(silver)))
 
 
 def scaled_features(silver: DataFrame) -> DataFrame:

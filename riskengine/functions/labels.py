@@ -48,8 +48,12 @@ def amount_label(amount: Column) -> Column:
 
 
 def spells(text: Column, word: str) -> Column:
-    """Whether the text is the word, apart from case and surrounding white space."""
-    return text.rlike(rf"(?i)^\p{{IsWhite_Space}}*\Q{word}\E\p{{IsWhite_Space}}*\z")
+    """Whether the text is the word, apart from case and surrounding white space.
+
+    Two plain comparisons settle nearly all rows, and spare them the pattern.
+    """
+    matches = text.rlike(rf"(?i)^\p{{IsWhite_Space}}*\Q{word}\E\p{{IsWhite_Space}}*\z")
+    return (text == word) | (F.lower(text).contains(F.lower(F.lit(word))) & matches)
 
 
 def tags(*cases: tuple[Column, object]) -> Column:

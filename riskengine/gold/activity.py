@@ -79,6 +79,14 @@ def corridor_totals(
     transfers: DataFrame, min_transfers: int = policy.BUSY_CORRIDOR_TRANSFERS
 ) -> DataFrame:
     """Totals of each bank pair with more than `min_transfers`, and an account from either end."""
+    ends = F.min("account").alias("sender"), F.min("account_1").alias("receiver")
+    return corridor_figures(transfers, *ends, min_transfers=min_transfers)
+
+
+def corridor_figures(
+    transfers: DataFrame, *extra: Column, min_transfers: int = policy.BUSY_CORRIDOR_TRANSFERS
+) -> DataFrame:
+    """The totals of `corridor_totals`, which need no accounts, and any `extra` aggregates."""
     return (
         transfers.groupBy(*CORRIDOR)
         .agg(
@@ -87,8 +95,7 @@ def corridor_totals(
             _laundering().alias("laundering_count"),
             _laundering_rate().alias("laundering_rate_pct"),
             F.count_if("is_cross_currency").alias("cross_currency_count"),
-            F.min("account").alias("sender"),
-            F.min("account_1").alias("receiver"),
+            *extra,
         )
         .where(F.col("transaction_count") > min_transfers)
     )

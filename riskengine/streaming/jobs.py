@@ -5,11 +5,11 @@ Where something else lands the files, call `DeliveryStream.drain` whenever some
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskengine.detection.transfers import Detector, fit_detector
+from riskengine.detection.transfers import UNUSED_COLUMNS, Detector, fit_detector
 from riskengine.silver.tables import Silver
 from riskengine.sources.feeds import Feeds
 from riskengine.sources.lakehouse import Lakehouse
-from riskengine.sources.scratch import materialize
+from riskengine.sources.scratch import ScratchScope, materialize
 from riskengine.streaming.deliveries import DeliveryStream, LiveTable
 from riskengine.streaming.prices import LiveIndicators
 from riskengine.streaming.structuring import LiveStructuringAlerts
@@ -78,5 +78,6 @@ def stream_anomaly_scoring(
     """Score arriving transfers with the stored detector, which is fitted first if there is none."""
     lake, silver = lake or Lakehouse.temporary(spark), Silver(spark, data_dir)
     if not Detector.is_stored(lake):
-        fit_detector(silver.stored_transactions).save(lake)
+        with ScratchScope(spark):
+            fit_detector(materialize(silver.transactions.drop(*UNUSED_COLUMNS))).save(lake)
     return _caught_up(lake, data_dir, LiveScores(lake, silver.watched, Detector.load(lake)))
